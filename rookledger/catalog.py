@@ -15,8 +15,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(import_module(module.name))
-            found |= {name: member for name, member in members.items() if _is_job(member, module.name)}
+            for name, member in vars(import_module(module.name)).items():
+                if _is_job(member, module.name):
+                    found[name] = member
     return found
 
 

@@ -40,6 +40,14 @@ class Federation:
         added = edits.accepted_tournaments(judged, stored)
         return self._logged(judged, self.db.append, "tournaments", added)
 
+    def rejected_batches(self, requests: DataFrame) -> DataFrame:
+        """The batches of additions that were or would be rejected. Changes nothing."""
+        log, players, tournaments = self.db.tables("request_log", "players", "tournaments")
+        judged = edits.judge_new_players(self._pending(requests, "add_player"), players).union(
+            edits.judge_new_tournaments(self._pending(requests, "add_tournament"), tournaments)
+        )
+        return edits.rejected_batches(log.union(judged.select(*log.columns)))
+
     def seed_top_players(self, requests: DataFrame, seeds: int = 8) -> DataFrame:
         """Enter the best players wherever 'enter_top_players' asks. Returns the new rows."""
         pending = self._pending(requests, "enter_top_players")
@@ -107,7 +115,8 @@ class Federation:
 
     def purge_orphans(self) -> DataFrame:
         """Delete the players with neither history nor games, if that is certain. Returns them."""
-        orphans = materialize(quality.orphan_players(*self.db.tables("players", "rankings", "games")))
+        tables = self.db.tables("players", "rankings", "games")
+        orphans = materialize(quality.orphan_players(*tables))
         doomed = orphans.where("deleted").select("player_id")
         if not doomed.isEmpty():
             self.db.delete("players", doomed)
@@ -133,7 +142,8 @@ class Federation:
 
     def insert_listed_players(self, players_import: DataFrame) -> DataFrame:
         """Add the listed players who are not stored, and change no others. Returns the new rows."""
-        return self.db.append("players", imports.new_players(self.db.table("players"), players_import))
+        newcomers = imports.new_players(self.db.table("players"), players_import)
+        return self.db.append("players", newcomers)
 
     def merge_rankings(self, rankings_import: DataFrame) -> DataFrame:
         """Add ratings for the months that the history lacks. Returns the new rows."""
@@ -150,13 +160,14 @@ class Federation:
         arrivals = self._unlogged(imports.dated_arrivals(rankings_import), "arrival_log")
         if known_only:
             arrivals = of_known_players(arrivals, players)
-        synced = imports.sync_current_ratings(players, rankings, arrivals)
-        side_by_side(
+        applied, *_ = side_by_side(
             self.db.spark,
-            partial(self.db.replace, "players", synced),
+            partial(materialize, imports.ratings_to_apply(arrivals, rankings)),
             partial(self.db.append, "rankings", arrivals),
             partial(self.db.append, "arrival_log", arrivals),
         )
+        synced = imports.set_ratings(players.withColumn("old_rating", F.col("rating")), applied)
+        self.db.replace("players", synced)
         added = arrivals.groupBy("player_id").agg(F.count("*").alias("history_added"))
         return synced.join(added, "player_id", "left").fillna(0, ["history_added"])
 

@@ -7,7 +7,7 @@ built-in string functions.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from rookledger.schemas import DATE, ID, INT, TEXT
 
@@ -21,6 +21,19 @@ _FORMS = {
     DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
+# Fields that are readable at sight: too short to be out of range, and days that every year has.
+_PLAIN_FORMS = {
+    ID: "[0-9]{1,18}+",
+    INT: r"[0-9]{1,9}+(?:\.[0-9]++)?",
+    DATE: "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+    TEXT: _FIELD,
+}
+
+
+def plain_line(layout: StructType) -> str:
+    """A pattern that most faultless lines of the layout match, and no faulty one."""
+    return r"\A" + ",".join(f"(?:{_PLAIN_FORMS[field.dataType]})?" for field in layout) + r"\r?\z"
+
 
 def without_final_cr(line: Column) -> Column:
     """The line without the CR that a CRLF file leaves at its end."""

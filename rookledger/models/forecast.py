@@ -49,7 +49,7 @@ def forecast_rating(
         F.when(junior, long_trend),
         *age_features(F.col("age")),
     ]
-    finished = spans.where(F.col("later").isNotNull() & (F.col("month_no") + months_ahead <= origin))
+    finished = spans.where(F.col("month_no") + months_ahead <= origin).dropna(subset="later")
     forecast = rating + fit_linear(finished, features, change)
     return spans.where(F.col("month_no") == origin).select(
         "player_id",

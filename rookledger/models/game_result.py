@@ -11,6 +11,7 @@ from rookledger.functions.elo import SCALE
 from rookledger.functions.results import is_ratable, standard_result, white_score
 from rookledger.models.linear import as_numbers, clipped, weighted_sum
 from rookledger.operators.list_ratings import with_list_ratings
+from rookledger.sources.scratch import materialize
 
 # The output column of each class. A game's class is twice White's score.
 _CHANCES = ("p_black", "p_draw", "p_white")
@@ -25,9 +26,13 @@ def predict_game_result(games: DataFrame, rankings: DataFrame, first_day: date)
     time control. Training games are first counted per combination of these, so the optimizer's
     many passes read a table whose size does not depend on the number of games.
     """
-    usable = games.where(is_ratable())
-    earlier = with_list_ratings(usable.where(F.col("game_date") < first_day), rankings)
-    later = with_list_ratings(usable.where(F.col("game_date") >= first_day), rankings)
+    day = F.col("game_date")
+    rated = materialize(
+        with_list_ratings(games.where(is_ratable() & day.isNotNull()), rankings).select(
+            "game_id", "game_date", "result", "termination", "white_rating", "black_rating"
+        )
+    )
+    earlier, later = rated.where(day < first_day), rated.where(day >= first_day)
 
     features = as_numbers(_features())
     model = LogisticRegression(family="multinomial", weightCol="games", regParam=1e-4, tol=1e-4)
@@ -70,5 +75,6 @@ def _counted_examples(games: DataFrame, features: list[Column]) -> DataFrame:
     made_up = games.sparkSession.range(0, len(_CHANCES), numPartitions=1).select(
         *[F.lit(0.0)] * len(names), F.col("id").cast("double")
     )
-    counted = real.union(made_up).groupBy(*names, "label").agg(F.count("*").alias("games"))
+    cells = real.union(made_up).groupBy(*names, "label")
+    counted = materialize(cells.agg(F.count("*").alias("games")))
     return counted.select(array_to_vector(F.array(*names)).alias("features"), "label", "games")

@@ -38,7 +38,8 @@ def judge_new_tournaments(requests: DataFrame, tournaments: DataFrame) -> DataFr
 def _judge_additions(requests: DataFrame, stored: DataFrame, key: str, flaw: Column) -> DataFrame:
     """Reject flawed requests and those for a taken or already requested id, with their batches."""
     firsts = requests.groupBy(key).agg(F.min("request_id").alias("first_request"))
-    compared = flag_matches(skew_join(requests, firsts, [key], "left"), stored.select(key), "taken")
+    ids = firsts.join(stored.select(key, F.lit(True).alias("taken")), key, "left")
+    compared = skew_join(requests, ids, [key], "left")
     clash = F.when(F.col("taken"), "id_taken").when(
         F.col("first_request") < F.col("request_id"), "id_requested_before"
     )
@@ -117,8 +118,11 @@ def with_deletion_cause(
         for column in columns:
             hits = flag_matches(flagged, ids.toDF(column), "hit")
             flagged = hits.withColumn(flag, F.col(flag) | F.col("hit")).drop("hit")
-    tournament, player = F.col("by_tournament"), F.col("by_player")
-    cause = F.when(tournament & player, "both").when(tournament, "tournament").when(player, "player")
+    cause = (
+        F.when(F.col("by_tournament") & F.col("by_player"), "both")
+        .when(F.col("by_tournament"), "tournament")
+        .when(F.col("by_player"), "player")
+    )
     return flagged.select(*rows.columns, cause.alias("cause"))
 
 

@@ -61,7 +61,8 @@ def latest_rankings(rankings: DataFrame) -> DataFrame:
 
 def top_latest_ratings(rankings: DataFrame, players: DataFrame, limit: int = 20) -> DataFrame:
     """The best ratings among the stored players' newest history rows."""
-    named = of_known_players(latest_rankings(rankings), players, "name")
+    contenders = top_per_group(latest_rankings(rankings), ["player_id"], best_first(), limit)
+    named = of_known_players(contenders, players, "name")
     return best(named.select("player_id", "name", "rating"), limit)
 
 
@@ -176,10 +177,11 @@ def _earlier_and_later(rows: DataFrame, players: DataFrame) -> DataFrame:
     def suffixed(frame: DataFrame, suffix: str) -> DataFrame:
         return frame.withColumnsRenamed({name: name + suffix for name in [*MONTH, *values]})
 
-    earlier = suffixed(of_known_players(rows, players, "name"), "1")
-    months = rows.groupBy(*PLAYER_MONTH).agg(
+    earlier = suffixed(rows, "1")
+    summaries = rows.groupBy(*PLAYER_MONTH).agg(
         F.count("*").alias("size"), *[F.min(name).alias(name) for name in values]
     )
+    months = summaries.join(players.select("player_id", "name"), "player_id")
 
     def before(later_months: DataFrame) -> DataFrame:
         paired = skew_join(earlier, suffixed(later_months.drop("size"), "2"), ["player_id"])

@@ -82,17 +82,12 @@ def newest_arrivals(arrivals: DataFrame) -> DataFrame:
     return last_per_key(rows, ["player_id"], [*MONTH, "arrival_no"])
 
 
-def sync_current_ratings(players: DataFrame, rankings: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The players with the newest arriving rating as their current one, even if it is null.
-
-    An arrival does not apply if the history already holds a later month. The result also has
-    ``old_rating`` and the ``applied_arrival_no``.
-    """
+def ratings_to_apply(arrivals: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each player's newest arriving rating, even a null, unless the history has a later month."""
     flagged = flag_superseded(newest_arrivals(arrivals), newest_months(rankings))
-    applied = flagged.where("NOT superseded").selectExpr(
+    return flagged.where("NOT superseded").selectExpr(
         "player_id", "rating", "arrival_no AS applied_arrival_no"
     )
-    return set_ratings(players.withColumn("old_rating", F.col("rating")), applied)
 
 
 def set_ratings(players: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The most values that are turned into a filter which Parquet can skip row groups by.
 _MAX_PUSHED_VALUES = 2_000
 
+_SALTS = 1_024
+
 
 def skew_join(
     rows: DataFrame,
@@ -20,21 +22,26 @@ def skew_join(
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight
     from a shuffle, and nothing after it counts on the join's partitioning. Neither holds next to
-    an aggregate by the same key, which is where most joins here stand. Joining on a hash of the
-    key as well changes no match but makes both hold. Spark still broadcasts a side that it finds
-    small enough.
+    an aggregate by the same key, which is where most joins here stand. Comparing the key a second
+    time, with ``<=>``, changes no match but gives the join shuffles of its own, so that both
+    hold. Spark still broadcasts a side that it finds small enough.
 
-    The result has the columns of ``rows``, then those of ``other`` without the key.
+    Two such joins in a row on the same key would share a shuffle again, so join the two lookups
+    with each other first. The result has the columns of ``rows``, then the rest of ``other``.
     """
     theirs = {column: f"_other_{column}" for column in on}
     equal = [f"{mine} = {their}" for mine, their in theirs.items()]
-    equal.append(f"hash({', '.join(theirs)}) = hash({', '.join(theirs.values())})")
-    match = F.expr(" AND ".join(equal))
+    match = F.expr(" AND ".join([*equal, f"{on[0]} <=> {theirs[on[0]]}"]))
     if condition is not None:
         match &= condition
     return rows.join(other.withColumnsRenamed(theirs), match, how).drop(*theirs.values())
 
 
+def salt(column: str) -> Column:
+    """One of a fixed number of values, by ``column``, that divides a hot group among tasks."""
+    return F.pmod(F.hash(column), F.lit(_SALTS))
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether some row of ``keys`` has the row's values. Null matches nothing."""
     found = keys.distinct().withColumn(flag, F.lit(True))
@@ -48,12 +55,13 @@ def of_known_players(rows: DataFrame, players: DataFrame, *details: str) -> Data
 
 
 def restrict_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows that have one of the distinct ``ids``, given as a DataFrame of one column.
+    """The rows that have one of ``ids``, given as a DataFrame of one column.
 
     A few ids become a filter on the scan. Any larger number is handled by a join.
     """
     (column,) = ids.columns
-    values = [row[0] for row in ids.dropna().take(_MAX_PUSHED_VALUES + 1)]
+    ids = ids.dropna().distinct()
+    values = [row[0] for row in ids.take(_MAX_PUSHED_VALUES + 1)]
     if len(values) > _MAX_PUSHED_VALUES:
         return skew_join(rows, ids, [column], "left_semi")
     return rows.where(F.col(column).isin(values))

@@ -11,23 +11,31 @@ from rookledger.operators.history import PLAYER_MONTH, monthly_ratings
 from rookledger.operators.keyed import skew_join
 
 
-def with_list_ratings(games: DataFrame, rankings: DataFrame, day: str = "game_date") -> DataFrame:
-    """Add ``white_rating`` and ``black_rating`` from each side's newest list not after ``day``.
+def with_list_rating(
+    rows: DataFrame, rankings: DataFrame, player: str, day: str, name: str
+) -> DataFrame:
+    """Add ``name``: the rating of ``player`` on their newest list not after the month of ``day``.
 
     Each list rating holds until the player's next one. That makes the as-of lookup an equi-join
-    by player with at most one match, which can be split however many games a player has.
+    by player with at most one match, which can be split however many rows a player has.
     """
-    career = Window.partitionBy("player_id").orderBy("since")
     since = month_order(F.col("year"), F.col("month"))
-    spells = monthly_ratings(rankings).select("player_id", "rating", since.alias("since"))
-    spells = spells.withColumn("until", F.lead("since").over(career))
-    in_force = F.expr("since <= played AND (played < until OR until IS NULL)")
+    spells = monthly_ratings(rankings).select(
+        F.col("player_id").alias(player),
+        F.col("rating").alias(name),
+        since.alias("_since"),
+        F.lead(since).over(Window.partitionBy("player_id").orderBy(since)).alias("_until"),
+    )
+    dated = rows.withColumn("_month", month_order(F.year(day), F.month(day)))
+    in_force = F.expr("_since <= _month AND (_month < _until OR _until IS NULL)")
+    return skew_join(dated, spells, [player], "left", in_force).select(*rows.columns, name)
+
 
-    rated = games.withColumn("played", month_order(F.year(day), F.month(day)))
+def with_list_ratings(games: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Add the ``white_rating`` and ``black_rating`` that were in force on each game's date."""
     for colour in ("white", "black"):
-        own = spells.withColumnsRenamed({"player_id": f"{colour}_id", "rating": f"{colour}_rating"})
-        rated = skew_join(rated, own, [f"{colour}_id"], "left", in_force).drop("since", "until")
-    return rated.select(*games.columns, "white_rating", "black_rating")
+        games = with_list_rating(games, rankings, f"{colour}_id", "game_date", f"{colour}_rating")
+    return games
 
 
 def ratings_at_game_time(games: DataFrame, rankings: DataFrame) -> DataFrame:

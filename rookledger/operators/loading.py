@@ -1,9 +1,18 @@
 """From the numbered lines of CSV files to typed tables, and what is lost on the way."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rookledger.functions.csv_fields import read_value, split_fields, unquote, without_final_cr
+from pyspark.sql.types import StructType
+
+from rookledger.functions.csv_fields import (
+    plain_line,
+    read_value,
+    split_fields,
+    unquote,
+    without_final_cr,
+)
 from rookledger.functions.results import standard_result
 from rookledger.operators.history import MONTH
 from rookledger.operators.imports import as_history, as_players
@@ -97,8 +106,8 @@ def delivery_sizes(lines: DataFrame) -> DataFrame:
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The data lines that a load would not read in full, unchanged, with their ``problems``."""
-    data = lines.where(F.col("layout").isin(*CSV_LAYOUTS) & is_data_line())
-    checked = _once(_with_fields(data), "problems", _problems())
+    plain = _by_layout(lambda layout: F.col("line").rlike(plain_line(layout)))
+    checked = _once(_with_fields(lines.where(is_data_line() & ~plain)), "problems", _problems())
     return checked.where(F.size("problems") > 0).drop("fields")
 
 
@@ -108,6 +117,12 @@ def problem_rows(faulty: DataFrame) -> DataFrame:
     return listed.select(*LINE_ORDER, "field_no", "layout", "problem", "raw_value")
 
 
+def _by_layout(value: Callable[[StructType], Column]) -> Column:
+    """The ``value`` of each line's own layout; null for an unknown layout."""
+    cases = [F.when(F.col("layout") == name, value(layout)) for name, layout in CSV_LAYOUTS.items()]
+    return F.coalesce(*cases)
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return _once(lines, "fields", split_fields(without_final_cr(F.col("line"))))
 
@@ -127,12 +142,7 @@ def _problems() -> Column:
             F.lit(raw).cast("string").alias("raw_value"),
         )
 
-    kinds = F.coalesce(
-        *[
-            F.when(F.col("layout") == name, F.lit([field.dataType.typeName() for field in layout]))
-            for name, layout in CSV_LAYOUTS.items()
-        ]
-    )
+    kinds = _by_layout(lambda layout: F.lit([field.dataType.typeName() for field in layout]))
 
     def of_field(field: Column, index: Column) -> Column:
         text, kind_name = unquote(field), F.get(kinds, index)

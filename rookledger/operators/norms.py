@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from rookledger.functions.elo import SCALE
 from rookledger.functions.results import is_ratable
-from rookledger.operators.games import by_colour, scored_sides
-from rookledger.operators.keyed import of_known_players, skew_join
-from rookledger.operators.list_ratings import with_list_ratings
+from rookledger.operators.games import scored_sides
+from rookledger.operators.keyed import skew_join
+from rookledger.operators.list_ratings import with_list_rating
 from rookledger.operators.players import WOMAN
 from rookledger.operators.standings import ENTRY
+from rookledger.sources.scratch import materialize
 
 
 class Title(NamedTuple):
@@ -64,7 +65,9 @@ def title_norms(
     ``status`` is 'held' if the player has the title or a higher one, 'earned' if they meet its
     conditions, 'needs_rating' if only the rating is lacking, and otherwise 'needs_games'.
     """
-    norms = _norms(_tournament_results(games, players, rankings, tournaments))
+    sides = scored_sides(games.where(is_ratable() & (F.col("termination") == CLASSICAL)))
+    entrants = materialize(_entrants(sides, players, rankings, tournaments))
+    norms = materialize(_norms(_eligible_results(sides, entrants)))
     progress = ["player_id", "norm", "achieved_on"]
     career = Window.partitionBy("player_id", "norm").orderBy("achieved_on")
     days = norms.groupBy(*progress).agg(
@@ -73,7 +76,7 @@ def title_norms(
     )
     peaks = rankings.groupBy("player_id").agg(F.max("rating").alias("peak_rating"))
     status = (
-        F.when(_holds("title", F.col("norm")), "held")
+        F.when(_holds(F.col("norm")), "held")
         .when(F.col("games_so_far") < GAMES_FOR_TITLE, "needs_games")
         .when(F.col("peak_rating") >= _title_rating(F.col("norm")), "earned")
         .otherwise("needs_rating")
@@ -85,45 +88,50 @@ def title_norms(
     )
 
 
-def _tournament_results(
-    games: DataFrame, players: DataFrame, rankings: DataFrame, tournaments: DataFrame
+def _entrants(
+    sides: DataFrame, players: DataFrame, rankings: DataFrame, tournaments: DataFrame
 ) -> DataFrame:
-    """Each stored player's totals over the classical games of each stored tournament."""
-    classical = games.where(is_ratable() & (F.col("termination") == CLASSICAL))
+    """All who played in a stored tournament, with their score and their rating at its start."""
+    totals = sides.groupBy(*ENTRY).agg(
+        F.count("*").alias("games"),
+        F.sum("score").alias("score"),
+        F.min("game_date").alias("first_day"),
+        F.max("game_date").alias("last_day"),
+    )
     starts = tournaments.select("tournament_id", "start_date")
-    dated = skew_join(classical, starts, ["tournament_id"]).withColumn(
-        "rated_on", F.coalesce("start_date", "game_date")
+    dated = skew_join(totals, starts, ["tournament_id"]).select(
+        *ENTRY,
+        "games",
+        "score",
+        F.coalesce("start_date", "first_day").alias("rated_on"),
+        F.coalesce("last_day", "start_date").alias("achieved_on"),
+    )
+    rated = with_list_rating(dated.dropna(), rankings, "player_id", "rated_on", "rating")
+    codes = [_tidy(code).alias(code) for code in ("title", "country", "gender")]
+    return rated.join(players.select("player_id", "name", *codes), "player_id", "left")
+
+
+def _eligible_results(sides: DataFrame, entrants: DataFrame) -> DataFrame:
+    """The stored players' results that meet the conditions common to all titles."""
+    games = F.col("games")
+    candidates = entrants.where("name IS NOT NULL").where(
+        (games >= MIN_GAMES) & (F.col("score") / games >= MIN_SCORE_SHARE)
     )
-    rated = with_list_ratings(dated.where("rated_on IS NOT NULL"), rankings, "rated_on")
-    people = players.withColumns({code: _tidy(code) for code in ("title", "country", "gender")})
-    opponents = people.selectExpr(
-        "player_id AS opponent_id", "title AS opponent_title", "country AS opponent_country"
+    opponents = entrants.selectExpr(
+        "tournament_id", "player_id AS opponent_id", "rating", "title", "country"
     )
-    sides = skew_join(scored_sides(rated), opponents, ["opponent_id"], "left")
-    sides = of_known_players(sides, people, "country")
+    played = skew_join(sides, candidates.selectExpr(*ENTRY, "country AS home"), ENTRY)
+    met = skew_join(played, opponents, ["opponent_id", "tournament_id"])
 
-    rating = F.coalesce(by_colour("black_rating", "white_rating"), F.lit(UNRATED_OPPONENT))
-    foreign = F.nullif("opponent_country", "country")
-    totals = sides.groupBy(*ENTRY).agg(
-        F.count("*").alias("games"),
-        F.sum("score").alias("score"),
+    rating, foreign = F.coalesce("rating", F.lit(UNRATED_OPPONENT)), F.nullif("country", "home")
+    opposition = met.groupBy(*ENTRY).agg(
         F.sum(rating).alias("rating_sum"),
         F.min(rating).alias("weakest"),
-        F.max(F.coalesce("game_date", "start_date")).alias("achieved_on"),
         (F.min(foreign) != F.max(foreign)).alias("international"),
-        F.count_if(F.col("opponent_title").isin(*TITLE_RATINGS)).alias("titled"),
-        *[
-            F.count_if(_holds("opponent_title", F.lit(title.norm))).alias(f"met_{title.norm}")
-            for title in NORM_TITLES
-        ],
-    )
-    eligible = totals.where(
-        (F.col("games") >= MIN_GAMES)
-        & (F.col("score") >= MIN_SCORE_SHARE * F.col("games"))
-        & (F.col("titled") * 2 >= F.col("games"))
-        & F.col("international")
+        F.count_if(F.col("title").isin(*TITLE_RATINGS)).alias("titled"),
+        *[F.count_if(_holds(F.lit(norm))).alias(f"met_{norm}") for norm, *_ in NORM_TITLES],
     )
-    return of_known_players(eligible, people, "name", "title", "gender")
+    return candidates.join(opposition, ENTRY).where("international AND titled * 2 >= games")
 
 
 def _norms(results: DataFrame) -> DataFrame:
@@ -160,7 +168,8 @@ def _title_rating(title: Column) -> Column:
     return F.try_element_at(ratings, title)
 
 
-def _holds(title: str, norm: Column) -> Column:
-    """Whether ``title`` is the norm's title or a higher one that is also earned by norms."""
-    by_norms = F.col(title).isin([entry.norm for entry in NORM_TITLES])
-    return by_norms & (_title_rating(F.col(title)) >= _title_rating(norm))
+def _holds(norm: Column) -> Column:
+    """Whether the row's ``title`` is that of the norm, or a higher one also earned by norms."""
+    title = F.col("title")
+    by_norms = title.isin([entry.norm for entry in NORM_TITLES])
+    return by_norms & (_title_rating(title) >= _title_rating(norm))

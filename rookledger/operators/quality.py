@@ -2,13 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookledger.functions.results import LEGAL_RESULTS
 from rookledger.operators.edits import ID_COLUMNS
 from rookledger.operators.history import HAS_MONTH, MONTH, PLAYER_MONTH
-from rookledger.operators.keyed import last_per_key, of_known_players, skew_join
+from rookledger.operators.keyed import last_per_key, of_known_players, salt
 from rookledger.sources.scratch import materialize
 
 
@@ -27,7 +27,9 @@ def domain_violations(games: DataFrame, players_import: DataFrame) -> DataFrame:
 def _violations(rows: DataFrame, table: str, key: str, rules: dict[str, Column]) -> DataFrame:
     broken = F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()])
     listed = rows.where(reduce(lambda a, b: a | b, rules.values())).select(
-        F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.explode(broken).alias("rule")
+        F.lit(table).alias("table_name"),
+        F.col(key).alias("row_id"),
+        F.explode(broken).alias("rule"),
     )
     return listed.where("rule IS NOT NULL")
 
@@ -75,7 +77,8 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_pgn(games: DataFrame) -> DataFrame:
     """The games that share their move text, apart from white space, with another game.
 
-    Each text is read once and stands in the shuffle as the SHA-256 digest of all of it.
+    Each text is read once and stands in the shuffle as the SHA-256 digest of all of it. A
+    placeholder may fill a third of all games, so the copies of a text are counted in salted parts.
     """
     moves = F.trim(F.regexp_replace("pgn", r"[ \t\r\n]{2,}|[\t\r\n]", " "))
     digests = materialize(
@@ -83,13 +86,15 @@ def duplicate_pgn(games: DataFrame) -> DataFrame:
             "game_id", F.unhex(F.sha2(moves, 256)).alias("digest")
         )
     )
-    texts = digests.groupBy("digest").agg(
-        F.min("game_id").alias("first_game_id"), F.count("*").alias("copies")
+    salted, same_text = digests.withColumn("salt", salt("game_id")), Window.partitionBy("digest")
+    texts = salted.groupBy("digest", "salt").agg(
+        F.min(F.min("game_id")).over(same_text).alias("first_game_id"),
+        F.sum(F.count("*")).over(same_text).alias("copies"),
     )
-    return skew_join(digests, texts.where("copies > 1"), ["digest"]).drop("digest")
+    return salted.join(texts.where("copies > 1"), ["digest", "salt"]).drop("digest", "salt")
 
 
-def stale_current_ratings(players: DataFrame, rankings: DataFrame) -> DataFrame:
+def stale_current_ratings(rankings: DataFrame, players: DataFrame) -> DataFrame:
     """The players whose current rating is none of those of their newest history month."""
     history = rankings.where(HAS_MONTH).selectExpr(*PLAYER_MONTH, "rating AS listed")
     months = of_known_players(history, players, "rating").groupBy(*PLAYER_MONTH, "rating").agg(

@@ -52,7 +52,8 @@ def country_report(players: DataFrame, tournaments: DataFrame, as_of: date) -> D
     leaders = country_leaders(citizens).selectExpr(
         "country", "player_id AS leader_id", "rating AS leader_rating"
     )
-    hosts = tournaments.groupBy(F.col("category").alias("country")).agg(F.count("*").alias("hosted"))
+    host = F.col("category").alias("country")
+    hosts = tournaments.groupBy(host).agg(F.count("*").alias("hosted"))
     return totals.join(leaders, "country").join(hosts, "country", "left").fillna(0, ["hosted"])
 
 

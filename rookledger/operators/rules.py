@@ -28,7 +28,7 @@ def with_verdict(games: DataFrame, registrations: DataFrame) -> DataFrame:
     """Add ``verdict``: 'accepted', or which side is not registered. A null id never is."""
     flagged = games
     for colour in ("white", "black"):
-        entries = registrations.selectExpr("tournament_id", f"player_id AS {colour}_id")
+        entries = registrations.selectExpr(f"player_id AS {colour}_id", "tournament_id")
         flagged = flag_matches(flagged, entries, f"{colour}_entered")
     white, black = F.col("white_entered"), F.col("black_entered")
     verdict = (

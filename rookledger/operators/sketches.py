@@ -44,11 +44,12 @@ def active_players(games: DataFrame) -> DataFrame:
             F.hll_sketch_agg("black_id", _PLAYER_SKETCH_BITS),
         ).alias("players"),
     )
-    spans = months.rollup(*MONTH).agg(
+    totals = [
         F.sum("nb_games").alias("nb_games"),
         F.hll_sketch_estimate(F.hll_union_agg("players")).alias("active_players"),
-    )
-    return spans.fillna(0, MONTH)
+    ]
+    spans = months.groupingSets([MONTH, ["year"]], *MONTH).agg(*totals)
+    return spans.unionByName(months.agg(*totals), allowMissingColumns=True).fillna(0)
 
 
 def distinct_opponents(games: DataFrame) -> DataFrame:

@@ -4,17 +4,17 @@ One tournament may be an online league with a third of all games, and one accoun
 of those. Nothing here is partitioned by tournament alone until it has been reduced to counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookledger.operators.games import scored_sides
-from rookledger.operators.keyed import of_known_players, skew_join
+from rookledger.operators.keyed import of_known_players, salt, skew_join
 from rookledger.operators.ranking import best_first, count_ahead, top_per_group
 
 ENTRY = ["tournament_id", "player_id"]
 
-# Tie-breaks are multiples of a quarter, so a band holds at most four times this many values.
-_BAND_WIDTH = 65_536
+# Tie-breaks are multiples of a quarter point, and a band holds this many consecutive ones.
+_BAND_WIDTH = 4_096
 
 
 def tournament_points(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -40,12 +40,14 @@ def sonneborn_berger(games: DataFrame, players: DataFrame) -> DataFrame:
 
     Only stored opponents count, and a player who met none has no row.
     """
-    return of_known_players(_tie_breaks(games, players), players)
+    points = of_known_players(_points(games), players)
+    return of_known_players(_tie_breaks(games, points), players)
 
 
 def tournament_scores(games: DataFrame, players: DataFrame) -> DataFrame:
     """``pts`` and ``sb_score`` of everybody who has a place in a tournament's standings."""
-    return of_known_players(_points(games).join(_tie_breaks(games, players), ENTRY), players)
+    points = of_known_players(_points(games), players)
+    return _tie_breaks(games, points).join(points, ENTRY)
 
 
 def tournament_standings(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -59,19 +61,29 @@ def tournament_standings(games: DataFrame, players: DataFrame) -> DataFrame:
 def with_places(scores: DataFrame) -> DataFrame:
     """Add ``classement``: 1 plus the number of the tournament's rows with a better score.
 
-    The rows ahead are counted, not sorted: first within a narrow band of scores, over one row per
-    distinct score, and then over one row per band.
+    The rows ahead are counted, not sorted. Rows are tallied in cells of equal score, with large
+    ties salted. Cells are added up within a narrow band of scores, and a head row on each band
+    stands for all better bands, so only one row per band meets in a tournament's window.
+
+    Counts reach their rows by a union rather than a join, because Spark carries a filter on the
+    tournament into every branch of a union, but not through nested joins.
     """
-    score, band = ["tournament_id", "pts", "sb_score"], ["tournament_id", "pts", "band"]
-    ties = scores.groupBy(*score).count()
-    ties = ties.withColumn("band", F.floor(F.col("sb_score") / _BAND_WIDTH))
-    bands = ties.groupBy(*band).agg(F.sum("count").alias("size"))
-    in_better_bands = count_ahead("size", ["tournament_id"], [F.desc("pts"), F.desc("band")])
-    in_own_band = count_ahead("count", band, [F.desc("sb_score")])
-    places = ties.join(bands.withColumn("ahead", in_better_bands), band).select(
-        *score, (F.col("ahead") + in_own_band + 1).cast("int").alias("classement")
+    cell, band = ["tournament_id", "pts", "quarters", "salt"], ["tournament_id", "pts", "band"]
+    quarters = (F.col("sb_score") * 4).cast("long")
+    rows = scores.withColumns({"quarters": quarters, "salt": salt("player_id")})
+    cells = rows.groupBy(*cell).count().withColumn("band", F.expr(f"quarters div {_BAND_WIDTH}"))
+    heads = cells.groupBy(*band).agg(F.sum("count").alias("size")).select(
+        *band,
+        ((F.col("band") + 1) * _BAND_WIDTH).alias("quarters"),
+        count_ahead("size", ["tournament_id"], [F.desc("pts"), F.desc("band")]).alias("count"),
     )
-    return skew_join(scores, places, score)
+    best_down = Window.partitionBy(*band).orderBy(F.desc("quarters"))
+    ahead = F.sum("count").over(best_down.rangeBetween(Window.unboundedPreceding, -1))
+    places = cells.unionByName(heads, allowMissingColumns=True).select(*cell, ahead.alias("ahead"))
+
+    place = (F.max("ahead").over(Window.partitionBy(*cell)) + 1).cast("int")
+    placed = rows.unionByName(places, allowMissingColumns=True).withColumn("classement", place)
+    return placed.where("player_id IS NOT NULL").select(*scores.columns, "classement")
 
 
 def _points(games: DataFrame) -> DataFrame:
@@ -79,9 +91,8 @@ def _points(games: DataFrame) -> DataFrame:
     return scored_sides(games).groupBy(*ENTRY).agg(points.alias("pts"))
 
 
-def _tie_breaks(games: DataFrame, players: DataFrame) -> DataFrame:
-    opponents = of_known_players(_points(games), players)
-    opponents = opponents.withColumnRenamed("player_id", "opponent_id")
-    met = skew_join(scored_sides(games), opponents, ["tournament_id", "opponent_id"])
+def _tie_breaks(games: DataFrame, points: DataFrame) -> DataFrame:
+    opponents = points.withColumnRenamed("player_id", "opponent_id")
+    met = skew_join(scored_sides(games), opponents, ["opponent_id", "tournament_id"])
     earned = F.coalesce("score", F.lit(0.0)) * F.col("pts")
     return met.groupBy(*ENTRY).agg(F.sum(earned).alias("sb_score"))

@@ -84,7 +84,10 @@ def rebuild_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     db.commit()
     publish_views(db, only=["v_top_blitz", "v_top_rapid"], replace=True)
 
-    counts = [db.table(t).selectExpr(f"'{t}' AS layout", "count(*) AS rows_stored") for t in RECORDS]
+    counts = [
+        db.table(name).selectExpr(f"'{name}' AS layout", "count(*) AS rows_stored")
+        for name in RECORDS
+    ]
     sizes = reduce(DataFrame.union, counts).join(loading.delivery_sizes(lines), "layout", "left")
     return sizes.fillna(0).selectExpr(
         "layout AS table_name", "files", "data_lines", "rows_stored",

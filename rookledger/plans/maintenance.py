@@ -47,12 +47,7 @@ def add_tournaments(spark: SparkSession, data_dir: str, output_dir: str | None =
 def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches of additions that were or would be rejected, each with the reason."""
     db = Database(spark, data_dir)
-    requests, log = db.tables("change_requests", "request_log")
-    pending = requests.join(log, "request_id", "left_anti")
-    judged = edits.judge_new_players(pending.where("kind = 'add_player'"), db.table("players")).union(
-        edits.judge_new_tournaments(pending.where("kind = 'add_tournament'"), db.table("tournaments"))
-    )
-    return edits.rejected_batches(log.union(judged.select(*log.columns)))
+    return Federation(db).rejected_batches(db.table("change_requests"))
 
 
 def seed_top_players(

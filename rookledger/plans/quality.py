@@ -9,7 +9,9 @@ from rookledger.operators import quality, rules
 from rookledger.schemas import RECORDS
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database, read_table, read_tables
-from rookledger.sources.scratch import ScratchTable
+from rookledger.sources.scratch import materialize
+
+_GAME_IDS = ["game_id", "tournament_id", "white_id", "black_id"]
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def duplicate_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose current rating disagrees with their newest history month."""
-    return quality.stale_current_ratings(*read_tables(spark, data_dir, "players", "rankings"))
+    return quality.stale_current_ratings(*read_tables(spark, data_dir, "rankings", "players"))
 
 
 def validate_game_registrations(
@@ -46,17 +48,19 @@ def validate_game_registrations(
     Bulk loads skip this rule. Games go to the table ``accepted_games``, or with their verdict to
     ``quarantined_games``. With ``strict``, one rejected game fails the job before any write.
     """
-    judged = rules.with_verdict(*read_tables(spark, data_dir, "games", "registrations"))
+    games, registrations = read_tables(spark, data_dir, "games", "registrations")
+    # Only ids pass through the check. The move texts are read when the games are written out.
+    rejected = rules.with_verdict(games.select(*_GAME_IDS), registrations)
+    rejected = materialize(rejected.where(F.col("verdict") != rules.ACCEPTED))
     if strict:
-        rules.require_accepted(judged)
-    database, stored = Database.for_output(spark, output_dir), ScratchTable(judged)
-    passed = F.col("verdict") == rules.ACCEPTED
-    accepted, rejected = side_by_side(
+        rules.require_accepted(rejected)
+    database = Database.for_output(spark, output_dir)
+    verdicts = rejected.select("game_id", "verdict")
+    accepted, quarantined = side_by_side(
         spark,
-        partial(database.replace, "accepted_games", stored.rows.where(passed)),
-        partial(database.replace, "quarantined_games", stored.rows.where(~passed)),
+        partial(database.replace, "accepted_games", games.join(verdicts, "game_id", "left_anti")),
+        partial(database.replace, "quarantined_games", games.join(verdicts, "game_id")),
     )
     database.commit()
-    stored.discard()
-    verdicts = accepted.union(rejected)
-    return verdicts.select("game_id", "tournament_id", "white_id", "black_id", "verdict")
+    judged = accepted.withColumn("verdict", F.lit(rules.ACCEPTED)).unionByName(quarantined)
+    return judged.select(*_GAME_IDS, "verdict")

@@ -1,10 +1,12 @@
 """The two long runs: all pending maintenance, and maintenance followed by every report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookledger.federation import Federation
 from rookledger.functions.periods import DEFAULT_AS_OF
@@ -65,35 +67,47 @@ def _apply_changes(federation: Federation) -> DataFrame:
     db, summary = federation.db, []
     requests, submissions = db.tables("change_requests", "game_submissions")
 
-    def note(step: int, table: str, changed: DataFrame) -> None:
-        rows = changed.selectExpr("change", "0 AS kept").union(db.table(table).selectExpr("0", "1"))
-        summary.append(
-            rows.selectExpr(
-                f"{step} AS step",
-                f"'{table}' AS table_name",
-                "coalesce(abs(sum(change)), 0) AS rows_changed",
-                "coalesce(sum(kept), 0) AS rows_after",
-            )
-        )
-
-    def run(step: int, change: Callable[[DataFrame], object], feed: DataFrame, *tables: str) -> None:
+    @contextmanager
+    def step(number: int, *tables: str) -> Iterator[None]:
+        """Sum up a step that either inserts or deletes rows."""
         before = db.tables(*tables)
-        change(feed)
+        yield
         for table, old in zip(tables, before):
-            note(step, table, db.table(table).selectExpr("1 AS change").union(old.selectExpr("-1")))
-
-    run(1, federation.add_players, requests, "players")
-    run(2, federation.add_tournaments, requests, "tournaments")
-    run(3, federation.seed_top_players, requests, "registrations")
-    run(4, federation.record_games, submissions, "games", "rankings")
-    adjusted = federation.adjust_ratings(requests)
-    note(5, "players", adjusted.where("rating != old_rating").selectExpr("1 AS change"))
-    run(6, federation.withdraw, requests, "registrations")
-    run(7, federation.delete_tournaments, requests, "tournaments", "deletions_log")
+            summary.append(_summary_row(number, table, db.table(table), old, "abs(after - other)"))
+
+    with step(1, "players"):
+        federation.add_players(requests)
+    with step(2, "tournaments"):
+        federation.add_tournaments(requests)
+    with step(3, "registrations"):
+        federation.seed_top_players(requests)
+    with step(4, "games", "rankings"):
+        federation.record_games(submissions)
+    adjusted = federation.adjust_ratings(requests).where("rating != old_rating")
+    summary.append(_summary_row(5, "players", db.table("players"), adjusted, "other"))
+    with step(6, "registrations"):
+        federation.withdraw(requests)
+    with step(7, "tournaments", "deletions_log"):
+        federation.delete_tournaments(requests)
     db.replace("rejected_batches", rejected_batches(db.table("request_log")))
     return reduce(DataFrame.union, summary)
 
 
+def _summary_row(
+    step: int, table: str, after: DataFrame, other: DataFrame, changed: str
+) -> DataFrame:
+    """A step's line, where ``changed`` is a formula of the two row counts. Counted when read."""
+    counts = after.selectExpr("true AS is_after").union(other.selectExpr("false")).selectExpr(
+        "count_if(is_after) AS after", "count_if(NOT is_after) AS other"
+    )
+    return counts.select(
+        F.lit(step).alias("step"),
+        F.lit(table).alias("table_name"),
+        F.expr(changed).alias("rows_changed"),
+        F.col("after").alias("rows_after"),
+    )
+
+
 def _sections(federation: Federation) -> list[tuple[str, dict[str, Callable[[], DataFrame]]]]:
     """The reports by section. Those of one section are independent and run side by side."""
     db, as_of = federation.db, federation.as_of

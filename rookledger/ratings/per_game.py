@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rookledger.functions.elo import K_FACTOR, LOG_ODDS_PER_POINT
 from rookledger.functions.results import is_ratable, white_score
 from rookledger.operators.games import both_sides, by_colour
-from rookledger.operators.keyed import of_known_players, skew_join
+from rookledger.operators.keyed import of_known_players
 from rookledger.operators.ranking import number_rows
 from rookledger.operators.rules import ACCEPTED, with_verdict
 from rookledger.sources.scratch import ScratchTable
@@ -46,7 +46,8 @@ def replay_games(
 ) -> DataFrame:
     """Both ratings just after each finished game between two rated, registered players."""
     rated = players.where("rating IS NOT NULL")
-    numbered = number_rows(_games_to_rate(submissions, registrations, rated), ["submission_id"], "n")
+    eligible = _games_to_rate(submissions, registrations, rated)
+    numbered = number_rows(eligible, ["submission_id"], "n")
     games = numbered.withColumn("block", F.expr(f"(n - 1) div {games_per_block}")).drop("n")
     last_block = games.agg(F.max("block")).head()[0] or 0
 

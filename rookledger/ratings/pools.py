@@ -32,7 +32,7 @@ def rating_pools(games: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -
     links = games.selectExpr(
         "coalesce(white_id, black_id) AS a", "coalesce(black_id, white_id) AS b"
     ).where("a IS NOT NULL")
-    moves = _contract(links, batches_per_chunk)
+    moves = _shrink(links, batches_per_chunk)
 
     members = moves.pop()
     for earlier in reversed(moves):
@@ -48,7 +48,7 @@ def rating_pools(games: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -
     )
 
 
-def _contract(links: DataFrame, batches_per_chunk: int) -> list[DataFrame]:
+def _shrink(links: DataFrame, batches_per_chunk: int) -> list[DataFrame]:
     """For each pass, the ``root`` that every remaining ``node`` moved to."""
     moves = []
     for seed in count():

@@ -43,7 +43,8 @@ def strength_from_results(
         if not products.unsettled:
             stored_pairs.discard()
             return state.rows.selectExpr("player_id", "nb", "score", "rating AS strength")
-        moved = _retreat(state.rows, products) if products.overshot else _advance(state.rows, products)
+        move = _retreat if products.overshot else _advance
+        moved = move(state.rows, products)
         previous, state = state, ScratchTable(_evaluate(moved, stored_pairs.rows))
         previous.discard()
     raise RuntimeError(f"strengths have not settled after {max_passes} passes")

@@ -71,9 +71,13 @@ FEED_LOGS = {
 }
 
 _JUDGED_SUBMISSIONS = T.StructType([*FEEDS["game_submissions"], T.StructField("verdict", TEXT)])
+_SEEN_SUBMISSIONS = _columns(submitted_on=DATE, submission_id=ID)
 
 # Tables that the streaming jobs keep current.
 LIVE = {
+    "seen_by_game_validation": _SEEN_SUBMISSIONS,
+    "seen_by_standings": _SEEN_SUBMISSIONS,
+    "seen_by_daily_results": _SEEN_SUBMISSIONS,
     "accepted_submissions": _JUDGED_SUBMISSIONS,
     "quarantined_submissions": _JUDGED_SUBMISSIONS,
     "current_ratings": _columns(player_id=ID, rating=INT, year=INT, month=INT, applied=FLAG),

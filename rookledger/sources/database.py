@@ -1,9 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
-A folder starts out plain, with each table at ``<name>.parquet``. Jobs never overwrite anything:
-they write new Parquet folders under ``tables/`` and then commit a small file under ``versions/``
-that lists the paths making up each table. Readers follow the newest such file, so a job that
-stops before its commit has changed nothing.
+A folder starts out plain, with each table in a file or flat folder ``<name>.parquet``. Jobs never
+overwrite anything: they write new Parquet folders under ``tables/`` and then commit a small file
+under ``versions/`` that lists the paths making up each table. Readers follow the newest such file,
+so a job that stops before its commit has changed nothing.
 """
 
 from __future__ import annotations
@@ -82,13 +82,16 @@ class Database:
 
         ``affected`` picks rows of the table, and ``change`` must leave all other rows as they are.
         """
-        touched, untouched = self._paths_of(name), []
+        touched, untouched = self._paths_of(name), set()
         stored = self.table(name)
         if len(files := stored.inputFiles()) > 1:
-            hits = affected(stored.select("*", "_metadata.file_path")).select("file_path")
-            touched = [path_of(row.file_path) for row in hits.distinct().collect()]
-            untouched = sorted({*map(path_of, files)} - {*touched})
-        self._paths[name] = [*untouched, self._write(name, change(self._read(name, touched)))]
+            located = stored.select("*", "_metadata.file_path", "_metadata.file_size")
+            hits = affected(located).select("file_path").distinct()
+            touched, untouched = [path_of(uri) for (uri,) in hits.collect()], {*map(path_of, files)}
+            for path in touched:
+                untouched.remove(path)
+        written = self._write(name, change(self._read(name, touched)))
+        self._paths[name] = [*sorted(untouched), written]
 
     def update(self, name: str, keys: DataFrame, change: Transform) -> None:
         """Apply a ``change`` that concerns only the rows that equal a row of ``keys``."""
@@ -104,6 +107,15 @@ class Database:
         others = _matching(keys, "left_anti")
         self.update(name, keys, lambda stored: others(stored).unionByName(rows))
 
+    def merge_small_files(self) -> None:
+        """Rewrite the small files that many appends have left as fewer and larger ones."""
+        for name in [name for name, paths in self._paths.items() if len(paths) > 1]:
+            files = {*map(path_of, self.table(name).inputFiles())}
+            small = {path for path in files if self.folder.holds_small_file(path)}
+            if len(small) > 1:
+                merged = self._write(name, self._read(name, sorted(small)).hint("rebalance"))
+                self._paths[name] = [*sorted(files - small), merged]
+
     def commit(self) -> None:
         """Publish all changes at once. Fails if another job has committed in the meantime."""
         for name in [*schemas.RECORDS, "deletions_log", *schemas.FEED_LOGS]:

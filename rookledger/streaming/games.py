@@ -70,8 +70,8 @@ def stream_recent_form(
         counts = played.union(stored.select("player_id", "nb")).groupBy("player_id")
         form = latest_letters(letters.unionByName(stored.select("player_id", F.inline("recent"))))
         merged = form.join(counts.agg(F.sum("nb").alias("nb")), "player_id")
-        newest = F.col("recent")[0]["game_id"]
-        db.upsert("live_form", materialize(merged.withColumn("last_game_id", newest)), ["player_id"])
+        changed = materialize(merged.withColumn("last_game_id", F.col("recent")[0]["game_id"]))
+        db.upsert("live_form", changed, ["player_id"])
 
     feed = read_feed(spark, data_dir, "games", files_per_batch)
     run_stream(feed.select("game_id", "white_id", "black_id", "result"), db, "recent_form", merge)

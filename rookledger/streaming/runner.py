@@ -13,7 +13,10 @@ from rookledger.sources.filesystem import without_globbing
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
 
-# A copy may arrive any time later, so no watermark can bound the state. It is kept on disk.
+# Every batch leaves a few small files, which are merged after this many batches.
+BATCHES_PER_MERGE = 50
+
+# State with a row per player outgrows the executors' memory, so it is kept on their disks.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,6 +54,8 @@ def run_stream(
             rows = scratch.ScratchTable(prepare(batch), spark=db.spark).rows
             if number > db.stream_batches.get(name, -1) and not rows.isEmpty():
                 apply(rows)
+                if (number + 1) % BATCHES_PER_MERGE == 0:
+                    db.merge_small_files()
                 db.stream_batches[name] = number
                 db.commit()
 
@@ -58,8 +63,9 @@ def run_stream(
     if name in db.stream_batches and not db.folder.has(progress):
         raise FileNotFoundError(f"the saved progress {db.folder.child(progress)} is missing")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+    writer = writer.option("checkpointLocation", db.folder.child(progress))
     with _unless_set(db.spark, _STATE_ON_DISK):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=db.folder.child(progress))
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 

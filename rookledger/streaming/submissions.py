@@ -1,5 +1,6 @@
 """Jobs on the feed of submitted games, which delivers some rows twice and some weeks late."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from rookledger.sources.database import Database
 from rookledger.sources.scratch import materialize
 from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream
 
+_IDENTITY = ["submission_id", "submitted_at"]
 _RESULT = ["tournament_id", "white_id", "black_id", "result"]
 
 
@@ -27,8 +29,8 @@ def stream_game_validation(
     """Sort arriving games into ``accepted_submissions`` and ``quarantined_submissions``."""
     db = Database.for_output(spark, output_dir, data_dir)
 
-    def sort_out(batch: DataFrame) -> None:
-        judged = materialize(_judge(batch, db))
+    def sort_out(fresh: DataFrame) -> None:
+        judged = materialize(_judge(fresh, db))
         passed = F.col("verdict") == ACCEPTED
         side_by_side(
             spark,
@@ -36,7 +38,8 @@ def stream_game_validation(
             partial(db.append, "quarantined_submissions", judged.where(~passed)),
         )
 
-    run_stream(_submissions(spark, data_dir, files_per_batch), db, "game_validation", sort_out)
+    feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
+    _once_per_submission(feed, db, "game_validation", sort_out)
     verdicts = db.table("accepted_submissions").union(db.table("quarantined_submissions"))
     return verdicts.select("submission_id", "tournament_id", "white_id", "black_id", "verdict")
 
@@ -54,15 +57,15 @@ def stream_standings(
     """
     db = Database.for_output(spark, output_dir, data_dir)
 
-    def update_standings(batch: DataFrame) -> None:
-        accepted = db.append("live_results", _judge(batch, db).where(F.col("verdict") == ACCEPTED))
-        results = db.table("games").select(*_RESULT).union(db.table("live_results").select(*_RESULT))
-        touched = restrict_to(results, accepted.select("tournament_id").distinct())
+    def update_standings(fresh: DataFrame) -> None:
+        accepted = db.append("live_results", _judge(fresh, db).where(F.col("verdict") == ACCEPTED))
+        stored, submitted = (table.select(*_RESULT) for table in db.tables("games", "live_results"))
+        touched = restrict_to(stored.union(submitted), accepted.select("tournament_id"))
         standings = materialize(tournament_standings(touched, db.table("players")))
         db.upsert("live_standings", standings, ["tournament_id"])
 
-    feed = _submissions(spark, data_dir, files_per_batch, *_RESULT)
-    run_stream(feed, db, "standings", update_standings)
+    feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
+    _once_per_submission(feed.select(*_IDENTITY, *_RESULT), db, "standings", update_standings)
     return db.table("live_standings")
 
 
@@ -73,30 +76,48 @@ def stream_daily_results(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``daily_results`` current: the submitted results by kind, per UTC day."""
-    db = Database.for_output(spark, output_dir, data_dir)
-    feed = _submissions(spark, data_dir, files_per_batch, "submitted_at", "result")
+    db = Database.for_output(spark, output_dir)
     score = white_score()
-    days = feed.groupBy(utc_day("submitted_at").alias("submitted_on")).agg(
-        F.count("*").alias("nb"),
-        F.count_if(score == 1).alias("white_wins"),
-        F.count_if(score == 0).alias("black_wins"),
-        F.count_if(score == 0.5).alias("draws"),
-        F.count_if(score.isNull()).alias("other_results"),
-    )
-    store = partial(db.upsert, "daily_results", key=["submitted_on"])
-    run_stream(days, db, "daily_results", store, output_mode="update")
+    counted = {
+        "nb": F.lit(True),
+        "white_wins": score == 1,
+        "black_wins": score == 0,
+        "draws": score == 0.5,
+        "other_results": score.isNull(),
+    }
+
+    def add_up(fresh: DataFrame) -> None:
+        counts = [F.count_if(applies).alias(name) for name, applies in counted.items()]
+        days = db.table("daily_results").union(fresh.groupBy("submitted_on").agg(*counts))
+        totals = days.groupBy("submitted_on").agg(*[F.sum(name).alias(name) for name in counted])
+        db.replace("daily_results", totals)
+
+    feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
+    _once_per_submission(feed.select(*_IDENTITY, "result"), db, "daily_results", add_up)
     return db.table("daily_results")
 
 
-def _submissions(
-    spark: SparkSession, data_dir: str, files_per_batch: int, *columns: str
-) -> DataFrame:
-    """The feed with every submission once, narrowed to ``columns`` if any are given."""
-    feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
-    narrow = feed.select("submission_id", *columns) if columns else feed
-    return narrow.dropDuplicates(["submission_id"])
+def _once_per_submission(
+    feed: DataFrame, db: Database, name: str, apply: Callable[[DataFrame], None]
+) -> None:
+    """Run the stream, handing ``apply`` only the submissions that it has never seen.
+
+    A copy may come any time later, so no watermark could bound the state of ``dropDuplicates``,
+    which would also send all copies of a row to one task. The ids are kept in a table instead. A
+    copy has the timestamp of its original, so a batch looks up only the days that it holds.
+    """
+    seen = f"seen_by_{name}"
+
+    def apply_to_fresh(batch: DataFrame) -> None:
+        earlier = db.table(seen)
+        if db.has(seen):
+            earlier = restrict_to(earlier, batch.select("submitted_on"))
+        fresh = materialize(batch.distinct().join(earlier, "submission_id", "left_anti"))
+        side_by_side(db.spark, partial(apply, fresh), partial(db.append, seen, fresh))
+
+    run_stream(feed.withColumn("submitted_on", utc_day("submitted_at")), db, name, apply_to_fresh)
 
 
-def _judge(batch: DataFrame, db: Database) -> DataFrame:
-    entries = restrict_to(db.table("registrations"), batch.select("tournament_id").distinct())
-    return with_verdict(batch, entries)
+def _judge(fresh: DataFrame, db: Database) -> DataFrame:
+    entries = restrict_to(db.table("registrations"), fresh.select("tournament_id"))
+    return with_verdict(fresh, entries)

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny queries never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -54,7 +54,9 @@ ODD_FIELDS = {
     ID: [" 7 ", "+7", "007", '"7"', "-3", "", '""', " ", "7.0", "1e3", "٧", "9" * 19, "7\t", "- 7"],
     INT: ["2310.0", " -0.9", "2147483647.9", "", "2147483648", "12.", ".5", "1,5", "NaN", "0x1F"],
     DATE: [" 2024-02-29 ", "", "2025-02-29", "2025-1-01", "2025-01-01T00", "0000-01-01", "2025"],
-    TEXT: ['"a, b"', '"a ""b"""', '""""', " a ", "", '""', "#a", "a\\", "a\rb", '"a', 'a"b', '"a" '],
+    TEXT: [
+        '"a, b"', '"a ""b"""', '""""', " a ", "", '""', "#a", "a\\", "a\rb", '"a', 'a"b', '"a" ',
+    ],
 }
 
 

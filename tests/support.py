@@ -1,7 +1,8 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -42,7 +43,8 @@ def run_sql(sql, folder):
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -87,3 +89,20 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def frame(spark, table, rows):
+    """A DataFrame with a table's schema. Columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])))
+
+
+def read_rows(folder, table):
+    """All rows of an input table as dicts."""
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+def plan_of(frame):
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

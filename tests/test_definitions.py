@@ -1,10 +1,12 @@
 """Every job that has an SQL definition returns exactly what the definition states."""
 
+import re
+
 import pytest
 
 from rookledger.catalog import jobs
 from rookledger.definitions import definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # These are checked against brute force or held-out data in tests of their own.
 WITHOUT_DEFINITION = {
@@ -25,9 +27,12 @@ ORDERED = {
 @pytest.mark.parametrize("name", sorted(jobs().keys() - WITHOUT_DEFINITION))
 def test_job_matches_its_definition(spark, request, name, data):
     folder = request.getfixturevalue(data)
-    assert_matches_sql(jobs()[name](spark, folder), definition(name), folder, name in ORDERED)
+    result = jobs()[name](spark, folder)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert_matches_sql(result, definition(name), folder, name in ORDERED)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - {"run_query_script"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_nothing_but_totals(spark, empty_dir, name):
+    totals = [(0, 0, 0, 0)] if name == "approx_active_players" else []
+    assert jobs()[name](spark, empty_dir).collect() == totals
