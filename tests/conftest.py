@@ -1,21 +1,35 @@
+"""Shared fixtures, and running the Spark tests side by side.
+
+On tiny tables Spark mostly waits for its own planning. So all tests that need nothing but the
+shared fixtures are started together, each with a session and a folder of its own, and each is
+reported in its turn.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from rookledger.session import build_session
+from rookledger.sources.database import Database
 from tests.messy_federation import messy_tables
 from tests.support import write_tables
 
+SHARED_FIXTURES = {"spark", "tmp_path", "sample_dir", "messy_dir", "folders", "stop_at_commit"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             # Thousands of tiny queries never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -39,6 +53,64 @@ def messy_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    """Every table, without any rows."""
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(sample_dir, messy_dir, tmp_path_factory):
+    """The two federations by name, and one whose tables are all empty."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session")
+def stop_at_commit():
+    """Set a folder to 'before' or 'after' here, and its next commit stops the job at that point."""
+    planned, commit = {}, Database.commit
+
+    def commit_or_stop(db):
+        moment = planned.pop(db.folder.path.removeprefix("file:"), None)
+        if moment != "before":
+            commit(db)
+        if moment:
+            raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Database, "commit", commit_or_stop)
+        yield planned
+
+
+@pytest.fixture(scope="session")
+def started_tests(request, spark, tmp_path_factory):
+    def argument(name):
+        if name == "spark":
+            return spark.newSession()
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+    yield {
+        item: pool.submit(item.obj, **_cases(item), **{n: argument(n) for n in _needs(item)})
+        for item in request.session.items
+        if "started_tests" in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if {"spark"} <= _needs(item) <= SHARED_FIXTURES:
+            item.fixturenames = [*item.fixturenames, "started_tests"]
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if "started_tests" in pyfuncitem.funcargs:
+        pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+        return True
+    return None
+
+
+def _cases(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _needs(item):
+    return inspect.signature(item.obj).parameters.keys() - _cases(item).keys()

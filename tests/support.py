@@ -1,8 +1,7 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -103,6 +102,6 @@ def read_rows(folder, table):
 
 def plan_of(frame):
     """The physical plan as text; the final one if the DataFrame has been collected."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )

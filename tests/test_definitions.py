@@ -23,16 +23,16 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", sorted(jobs().keys() - WITHOUT_DEFINITION))
-def test_job_matches_its_definition(spark, request, name, data):
-    folder = request.getfixturevalue(data)
+def test_job_matches_its_definition(spark, folders, name, data):
+    folder = folders[data]
     result = jobs()[name](spark, folder)
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
     assert_matches_sql(result, definition(name), folder, name in ORDERED)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - {"run_query_script"}))
-def test_empty_tables_give_nothing_but_totals(spark, empty_dir, name):
+def test_empty_tables_give_nothing_but_totals(spark, folders, name):
     totals = [(0, 0, 0, 0)] if name == "approx_active_players" else []
-    assert jobs()[name](spark, empty_dir).collect() == totals
+    assert jobs()[name](spark, folders["empty"]).collect() == totals

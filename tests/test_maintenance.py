@@ -9,7 +9,7 @@ from rookledger.definitions import definition
 from rookledger.operators.rules import UnregisteredPlayerError
 from rookledger.plans import maintenance, quality
 from rookledger.schemas import RECORDS
-from rookledger.sources.database import Database, read_table
+from rookledger.sources.database import read_table
 from tests.messy_federation import messy_tables
 from tests.support import add_file, assert_matches_sql, rows_of, tuples, write_tables
 
@@ -44,17 +44,13 @@ def contents(spark, folder):
     return {name: tuples(read_table(spark, folder, name)) for name in STORED}
 
 
-def stop(_db):
-    raise OSError("stopped")
-
-
 @pytest.mark.parametrize("name", CHANGES)
-def test_a_job_takes_effect_exactly_once(spark, tmp_path, monkeypatch, name):
+def test_a_job_takes_effect_exactly_once(spark, tmp_path, stop_at_commit, name):
     folder = write_tables(tmp_path, files=3, **messy_tables(seed=1))
     before = contents(spark, folder)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Database, "commit", stop)
+    stop_at_commit[folder] = "before"
+    with pytest.raises(OSError, match="stopped"):
         jobs()[name](spark, folder, folder)
     assert contents(spark, folder) == before
 

@@ -22,9 +22,9 @@ WHERE white_id <> black_id AND result IN ('1-0', '0-1', '1/2-1/2', '0.5-0.5')
 """
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
-def test_every_later_game_gets_proper_chances(spark, request, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_every_later_game_gets_proper_chances(spark, folders, data):
+    folder = folders[data]
     result = ratings.predict_game_result(spark, folder)
     later = USABLE_GAMES + "AND game_date >= '2025-01-01'"
     assert_matches_sql(result.select("game_id", "result"), later, folder)
@@ -49,9 +49,9 @@ def test_chances_ignore_the_results_they_predict(spark, sample_dir):
     assert_same_rows(tuples(real.drop("result")), tuples(other.drop("result")), tolerance=1e-6)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
-def test_everybody_on_the_last_list_gets_a_forecast(spark, request, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_everybody_on_the_last_list_gets_a_forecast(spark, folders, data):
+    folder = folders[data]
     result = ratings.forecast_rating(spark, folder)
     listed = """
         SELECT player_id,
@@ -83,9 +83,9 @@ def test_forecast_ignores_later_lists_and_current_ratings(spark, sample_dir):
     assert_same_rows(*(tuples(f, "player_id", "forecast") for f in (full, blind)), tolerance=1e-6)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
-def test_every_rated_player_gets_a_blitz_estimate(spark, request, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_every_rated_player_gets_a_blitz_estimate(spark, folders, data):
+    folder = folders[data]
     result = ratings.estimate_blitz_rating(spark, folder)
     splits = """
         SELECT player_id, if(elo_blitz IS NULL, 'missing', if(player_id % 5 = 0, 'test', 'train'))

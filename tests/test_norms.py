@@ -80,8 +80,8 @@ def test_a_title_already_held_is_marked(spark):
     assert statuses == [("GM", "needs_games"), ("IM", "held")]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
-def test_stored_games_give_each_norm_once(spark, request, data):
-    result = history.title_norms(spark, request.getfixturevalue(data))
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_stored_games_give_each_norm_once(spark, folders, data):
+    result = history.title_norms(spark, folders[data])
     keys = tuples(result, "player_id", "tournament_id", "norm")
     assert len(keys) == len(set(keys))

@@ -11,12 +11,9 @@ from rookledger.plans import reports
 from tests.support import read_rows
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_quantiles_are_within_half_a_percent_of_rank(spark, folder):
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_quantiles_are_within_half_a_percent_of_rank(spark, folders, data):
+    folder = folders[data]
     lists = defaultdict(list)
     for row in read_rows(folder, "rankings"):
         if None not in (row["year"], row["month"], row["rating"]):
@@ -30,7 +27,9 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, folder):
         assert (ratings < rating).mean() - 0.005 <= pct / 100 <= (ratings <= rating).mean() + 0.005
 
 
-def test_active_players_are_within_five_percent(spark, folder):
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_active_players_are_within_five_percent(spark, folders, data):
+    folder = folders[data]
     spans = defaultdict(list)
     for game in read_rows(folder, "games"):
         if day := game["game_date"]:
@@ -44,7 +43,9 @@ def test_active_players_are_within_five_percent(spark, folder):
         assert active == pytest.approx(len({*sides} - {None}), rel=0.05, abs=2)
 
 
-def test_opponents_are_within_ten_percent(spark, folder):
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_opponents_are_within_ten_percent(spark, folders, data):
+    folder = folders[data]
     met = defaultdict(list)
     for game in read_rows(folder, "games"):
         white, black = game["white_id"], game["black_id"]

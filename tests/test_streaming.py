@@ -27,20 +27,8 @@ FEED_OF = {
 }
 
 
-def stop_at_commit(monkeypatch, after):
-    """Make the job fail just before or just after its next commit."""
-    commit = Database.commit
-
-    def stop(db):
-        if after:
-            commit(db)
-        raise OSError("stopped")
-
-    monkeypatch.setattr(Database, "commit", stop)
-
-
 @pytest.mark.parametrize("name", FEED_OF)
-def test_stops_and_late_files_change_nothing(spark, tmp_path, monkeypatch, name):
+def test_stops_and_late_files_change_nothing(spark, tmp_path, stop_at_commit, name):
     tables, feed = messy_tables(seed=2), FEED_OF[name]
     rows = tables.pop(feed)
     random.Random(3).shuffle(rows)
@@ -49,12 +37,11 @@ def test_stops_and_late_files_change_nothing(spark, tmp_path, monkeypatch, name)
     def run():
         return jobs()[name](spark, data_dir, output_dir, files_per_batch=1)
 
-    for part, after_commit in enumerate([False, True]):
+    for part, moment in enumerate(["before", "after"]):
         add_file(data_dir, feed, rows[part::4])
-        with monkeypatch.context() as patch:
-            stop_at_commit(patch, after_commit)
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                run()
+        stop_at_commit[output_dir] = moment
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run()
     add_file(data_dir, feed, rows[2::4])
     assert_matches_sql(run(), definition(name), data_dir)
     add_file(data_dir, feed, rows[3::4])
