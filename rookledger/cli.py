@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookledger.catalog import jobs
 from rookledger.functions.periods import DEFAULT_AS_OF
+from rookledger.operators.rules import UnregisteredPlayerError
 from rookledger.plans.views import publish_views
 from rookledger.session import build_session
 from rookledger.sources import scratch
@@ -23,7 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = SparkSession.getActiveSession() or build_session()
     with scratch.cleaning_up():
-        result = job(spark, **options)
+        try:
+            result = job(spark, **options)
+        except (FileNotFoundError, UnregisteredPlayerError) as error:
+            raise SystemExit(f"rookledger: {error}") from None
         if save:
             result.write.parquet(save)
         else:

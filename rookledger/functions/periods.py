@@ -43,6 +43,6 @@ def month_order(year: Column, month: Column) -> Column:
     return F.shiftleft(year.cast("long"), 32) + (month.cast("long") - BEFORE_ALL_MONTHS)
 
 
-def utc_day(instant: str) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+def utc_day_number(instant: str) -> Column:
+    """The UTC day of a timestamp as days since 1970, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int")

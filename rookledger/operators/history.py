@@ -117,9 +117,11 @@ def rating_diff(rankings: DataFrame, players: DataFrame, max_gap: int | None = N
     )
 
 
-def rank_diff(rankings: DataFrame, players: DataFrame, cross_year: bool = False) -> DataFrame:
-    """The places gained from each month to the next; December to January only if asked for."""
-    ranked = monthly_ranks(rankings, players)
+def rank_diff(ranked: DataFrame, players: DataFrame, cross_year: bool = False) -> DataFrame:
+    """The places gained in ``monthly_ranks`` from each month to the next.
+
+    December to January counts only with ``cross_year``. Gaps are never bridged.
+    """
     if cross_year:
         ranked = ranked.withColumns({"step": month_number(), "year": F.lit(0)})
     else:
@@ -134,10 +136,10 @@ def rank_diff(rankings: DataFrame, players: DataFrame, cross_year: bool = False)
 
 
 def big_movers(
-    rankings: DataFrame, players: DataFrame, min_gain: int = 50, min_places: int = 10
+    ranked: DataFrame, players: DataFrame, min_gain: int = 50, min_places: int = 10
 ) -> DataFrame:
-    """Every span over which a player gained both enough points and enough places, best first."""
-    spans = _earlier_and_later(monthly_ranks(rankings, players), players).selectExpr(
+    """Every span of ``monthly_ranks`` with enough points and places gained, largest gain first."""
+    spans = _earlier_and_later(ranked, players).selectExpr(
         "player_id", "name", "rating2 - rating1 AS gain", "rank1 AS rank_old", "rank2 AS rank_new"
     )
     places = F.col("rank_old") - F.col("rank_new")

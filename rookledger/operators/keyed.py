@@ -1,13 +1,16 @@
 """Joins and per-key choices that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # The most values that are turned into a filter which Parquet can skip row groups by.
 _MAX_PUSHED_VALUES = 2_000
 
+# The number of parts that salting divides a hot group into.
 _SALTS = 1_024
 
 
@@ -54,17 +57,20 @@ def of_known_players(rows: DataFrame, players: DataFrame, *details: str) -> Data
     return skew_join(rows, players.select("player_id", *details), ["player_id"], how)
 
 
-def restrict_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows that have one of ``ids``, given as a DataFrame of one column.
+def only_ids(ids: DataFrame) -> Transform:
+    """A filter to the rows that have one of ``ids``, which is a DataFrame of one column.
 
-    A few ids become a filter on the scan. Any larger number is handled by a join.
+    The ids are looked at once, now, so that scans can skip what holds none of them. A few become
+    a list of values, and any larger number a range followed by a join.
     """
     (column,) = ids.columns
     ids = ids.dropna().distinct()
-    values = [row[0] for row in ids.take(_MAX_PUSHED_VALUES + 1)]
-    if len(values) > _MAX_PUSHED_VALUES:
-        return skew_join(rows, ids, [column], "left_semi")
-    return rows.where(F.col(column).isin(values))
+    values = [value for (value,) in ids.take(_MAX_PUSHED_VALUES + 1)]
+    if len(values) <= _MAX_PUSHED_VALUES:
+        listed = ", ".join(str(int(value)) for value in values) or "NULL"
+        return lambda rows: rows.where(f"{column} IN ({listed})")
+    in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).head())
+    return lambda rows: skew_join(rows.where(in_range), ids, [column], "left_semi")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

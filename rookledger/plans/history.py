@@ -42,15 +42,17 @@ def rating_diff(spark: SparkSession, data_dir: str, max_gap: int | None = None)
 
 def rank_diff(spark: SparkSession, data_dir: str, cross_year: bool = False) -> DataFrame:
     """The places that each player gained from one month of a year to the next."""
-    return history.rank_diff(*read_tables(spark, data_dir, "rankings", "players"), cross_year)
+    rankings, players = read_tables(spark, data_dir, "rankings", "players")
+    return history.rank_diff(history.monthly_ranks(rankings, players), players, cross_year)
 
 
 def big_movers(
     spark: SparkSession, data_dir: str, min_gain: int = 50, min_places: int = 10
 ) -> DataFrame:
     """Every span of months over which a player gained 50 points and 10 places."""
-    tables = read_tables(spark, data_dir, "rankings", "players")
-    return history.big_movers(*tables, min_gain, min_places)
+    rankings, players = read_tables(spark, data_dir, "rankings", "players")
+    ranked = history.monthly_ranks(rankings, players)
+    return history.big_movers(ranked, players, min_gain, min_places)
 
 
 def monthly_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from rookledger.schemas import FEED_LOGS, RECORDS
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database, publish_table
 from rookledger.sources.deliveries import read_delivery
-from rookledger.sources.scratch import ScratchTable
+from rookledger.sources.scratch import cleaning_up, materialize
 
 
 def rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,10 @@ def load_players(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def load_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the history from monthly rating files, ranking the delivered players each month."""
-    lines = read_delivery(spark, data_dir, ["players", "rankings"])
-    rankings = loading.rankings_from(lines, loading.player_ids_from(lines))
-    return publish_table(rankings, output_dir, "rankings")
+    with cleaning_up():
+        lines = read_delivery(spark, data_dir, ["players", "rankings"])
+        rankings = loading.rankings_from(lines, loading.player_ids_from(lines))
+        return publish_table(rankings, output_dir, "rankings")
 
 
 def load_tournaments(
@@ -99,13 +100,11 @@ def files_to_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go straight from player and game files to a stored ``standings`` table."""
-    lines = read_delivery(spark, data_dir, ["players", "games"])
-    games, players = side_by_side(
-        spark,
-        lambda: ScratchTable(loading.games_from(lines)),
-        lambda: ScratchTable(loading.players_from(lines)),
-    )
-    written = publish_table(tournament_standings(games.rows, players.rows), output_dir, "standings")
-    games.discard()
-    players.discard()
-    return written
+    with cleaning_up():
+        lines = read_delivery(spark, data_dir, ["players", "games"])
+        games, players = side_by_side(
+            spark,
+            lambda: materialize(loading.games_from(lines)),
+            lambda: materialize(loading.players_from(lines)),
+        )
+        return publish_table(tournament_standings(games, players), output_dir, "standings")

@@ -9,6 +9,7 @@ from rookledger.models import blitz, forecast, game_result
 from rookledger.operators import list_ratings
 from rookledger.ratings import monthly, per_game, pools, strength
 from rookledger.sources.database import Database, publish_table, read_table, read_tables
+from rookledger.sources.scratch import cleaning_up
 
 
 def ratings_at_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,9 @@ def elo_monthly_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compute monthly lists from the games, each from the last, and store ``computed_lists``."""
-    lists = monthly.replay_months(*read_tables(spark, data_dir, "games", "rankings"))
-    return publish_table(lists, output_dir, "computed_lists")
+    with cleaning_up():
+        lists = monthly.replay_months(*read_tables(spark, data_dir, "games", "rankings"))
+        return publish_table(lists, output_dir, "computed_lists")
 
 
 def elo_after_each_game(
@@ -37,8 +39,9 @@ def elo_after_each_game(
         spark, data_dir, "game_submissions", "registrations", "players"
     )
     database = Database.for_output(spark, output_dir)
-    replayed = per_game.replay_games(submissions, registrations, players)
-    written = database.replace("game_ratings", replayed)
+    with cleaning_up():
+        replayed = per_game.replay_games(submissions, registrations, players)
+        written = database.replace("game_ratings", replayed)
     database.replace("final_ratings", per_game.final_ratings(written, players))
     database.commit()
     return written

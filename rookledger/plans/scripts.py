@@ -1,6 +1,6 @@
 """The two long runs: all pending maintenance, and maintenance followed by every report."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
@@ -13,8 +13,8 @@ from rookledger.functions.periods import DEFAULT_AS_OF
 from rookledger.operators import games, history, players, standings
 from rookledger.operators.edits import rejected_batches
 from rookledger.plans.maintenance import changing
-from rookledger.plans.views import view_definitions
 from rookledger.session import side_by_side
+from rookledger.sources import scratch
 
 
 def apply_change_script(
@@ -40,27 +40,24 @@ def run_query_script(
 ) -> DataFrame:
     """Apply pending changes, archive the month, purge orphans and store every standard report.
 
-    Sections run in order, each on the tables that the earlier ones left, and are committed
-    together. Every report is stored as the table ``report_<name>``. Returns a table of contents.
+    Each section reports on the tables that the earlier ones left, and all is committed together.
+    Every report is stored as the table ``report_<name>``. Returns a table of contents.
     """
-    with changing(spark, data_dir, output_dir, as_of) as (federation, db):
-
-        def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-            return db.replace(f"report_{name}", build())
-
-        contents = []
-        for section, reports in _sections(federation):
-            written = side_by_side(spark, *[partial(store, *report) for report in reports.items()])
-            for name, rows in zip(reports, written):
-                contents.append(
-                    rows.selectExpr(
-                        f"{len(contents) + 1} AS step",
-                        f"'{section}' AS section",
-                        f"'report_{name}' AS table_name",
-                        "count(*) AS nb",
-                    )
-                )
-        return reduce(DataFrame.union, contents)
+    with changing(spark, data_dir, output_dir, as_of) as (federation, db), scratch.cleaning_up():
+        reports = [
+            (section, f"report_{name}", rows)
+            for section, named in _sections(federation)
+            for name, rows in named.items()
+        ]
+        side_by_side(spark, *[partial(db.replace, table, rows) for _, table, rows in reports])
+    contents = [
+        db.table(table).selectExpr(
+            f"{step} AS step", f"'{section}' AS section", f"'{table}' AS table_name",
+            "count(*) AS nb",
+        )
+        for step, (section, table, _) in enumerate(reports, start=1)
+    ]
+    return reduce(DataFrame.union, contents)
 
 
 def _apply_changes(federation: Federation) -> DataFrame:
@@ -108,64 +105,57 @@ def _summary_row(
     )
 
 
-def _sections(federation: Federation) -> list[tuple[str, dict[str, Callable[[], DataFrame]]]]:
-    """The reports by section. Those of one section are independent and run side by side."""
-    db, as_of = federation.db, federation.as_of
-    views = view_definitions(db, as_of)
-
-    def of_players(operator: Callable[..., DataFrame], **options) -> Callable[[], DataFrame]:
-        return lambda: operator(db.table("players"), **options)
-
-    def of_history(operator: Callable[..., DataFrame], **options) -> Callable[[], DataFrame]:
-        return lambda: operator(*db.tables("rankings", "players"), **options)
+def _sections(federation: Federation) -> Iterator[tuple[str, dict[str, DataFrame]]]:
+    """Make the script's changes in order, and yield the reports between them.
 
-    leaderboards = {
-        "top_players": of_players(players.top_players),
-        "top_women": of_players(players.top_players, gender=players.WOMAN),
-        "top_men": of_players(players.top_players, gender=players.MAN),
-        "top_juniors": of_players(players.top_juniors, as_of=as_of),
-        "top_blitz": of_players(players.speed_list, rating="elo_blitz", limit=10),
-        "top_rapid": of_players(players.speed_list, rating="elo_rapid", limit=10),
+    A report keeps the state of the tables that it was built from, whenever it is computed.
+    """
+    db, as_of = federation.db, federation.as_of
+    yield "changes", {"changes": _apply_changes(federation)}
+
+    members, played, rankings = db.tables("players", "games", "rankings")
+    yield "leaderboards", {
+        "top_players": players.top_players(members),
+        "top_women": players.top_players(members, gender=players.WOMAN),
+        "top_men": players.top_players(members, gender=players.MAN),
+        "top_juniors": players.top_juniors(members, as_of),
+        "top_blitz": players.speed_list(members, "elo_blitz", limit=10),
+        "top_rapid": players.speed_list(members, "elo_rapid", limit=10),
     }
-    statistics = {
-        "title_counts": of_players(players.title_counts),
-        "average_age": of_players(players.average_age, as_of=as_of),
-        "result_distribution": lambda: games.result_distribution(db.table("games")),
-        "country_average": views["v_country_avg"],
-        "strong_countries": of_players(players.strong_countries),
-        "rating_percentile": of_players(players.rating_percentile),
-        "player_score": views["v_player_score"],
-        "tournament_performance": views["v_perf_tournament"],
-        "top_tournament_performers": lambda: standings.top_tournament_performers(
-            *db.tables("games", "players")
-        ),
+    yield "statistics", {
+        "title_counts": players.title_counts(members),
+        "average_age": players.average_age(members, as_of),
+        "result_distribution": games.result_distribution(played),
+        "country_average": players.country_average(members),
+        "strong_countries": players.strong_countries(members),
+        "rating_percentile": players.rating_percentile(members),
+        "player_score": games.player_score(played, members),
+        "tournament_performance": standings.tournament_performance(played, members),
+        "top_tournament_performers": standings.top_tournament_performers(played, members),
     }
-    latest = {
-        "latest_rankings": views["v_rankings_latest"],
-        "top_latest_ratings": of_history(history.top_latest_ratings),
+    yield "latest", {
+        "latest_rankings": history.latest_rankings(rankings),
+        "top_latest_ratings": history.top_latest_ratings(rankings, members),
     }
-    movers = {
-        "rating_diff": views["v_rating_diff"],
-        "rank_diff": views["v_rank_diff"],
-        "big_movers": of_history(history.big_movers),
+    yield "archive", {"archived_ratings": federation.archive_month()}
+
+    rankings = db.table("rankings")
+    ranked = history.monthly_ranks(rankings, members)
+    yield "movers", {
+        "rating_diff": history.rating_diff(rankings, members),
+        "rank_diff": history.rank_diff(ranked, members),
+        "big_movers": history.big_movers(ranked, members),
     }
-    analyses = {
-        "tournament_standings": views["v_tournament_standings"],
-        "head_to_head": views["v_h2h_summary"],
-        "yearly_progress": views["v_yearly_progress"],
-        "top_yearly_progress": of_history(history.top_yearly_progress, year=as_of.year),
-        "country_leaders": views["v_country_top"],
-        "top_country_leaders": of_players(players.top_country_leaders),
-        "recent_form": views["v_recent_form"],
-        "age_buckets": views["v_age_bucket"],
+    yield "purge", {"orphan_players": federation.purge_orphans()}
+
+    members = db.table("players")
+    yield "analyses", {
+        "tournament_standings": standings.tournament_standings(played, members),
+        "head_to_head": games.head_to_head(played),
+        "yearly_progress": history.yearly_progress(rankings),
+        "top_yearly_progress": history.top_yearly_progress(rankings, members, as_of.year),
+        "country_leaders": players.country_leaders(members),
+        "top_country_leaders": players.top_country_leaders(members),
+        "recent_form": games.recent_form(played),
+        "age_buckets": players.age_buckets(members, as_of),
     }
-    return [
-        ("changes", {"changes": partial(_apply_changes, federation)}),
-        ("leaderboards", leaderboards),
-        ("statistics", statistics),
-        ("latest", latest),
-        ("archive", {"archived_ratings": federation.archive_month}),
-        ("movers", movers),
-        ("purge", {"orphan_players": federation.purge_orphans}),
-        ("analyses", analyses),
-    ]

@@ -10,8 +10,8 @@ from rookledger.operators import games, history, players, standings
 from rookledger.sources.database import Database
 
 
-def view_definitions(db: Database, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
-    """Each view's name and how to build it from the tables as they are at that time."""
+def _views(db: Database, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
+    """Each view's name and how to build it, so that only the wanted ones open their tables."""
     return {
         "v_top_blitz": lambda: players.speed_list(db.table("players"), "elo_blitz"),
         "v_top_rapid": lambda: players.speed_list(db.table("players"), "elo_rapid"),
@@ -22,7 +22,9 @@ def view_definitions(db: Database, as_of: datetime) -> dict[str, Callable[[], Da
         ),
         "v_rankings_latest": lambda: history.latest_rankings(db.table("rankings")),
         "v_rating_diff": lambda: history.rating_diff(*db.tables("rankings", "players")),
-        "v_rank_diff": lambda: history.rank_diff(*db.tables("rankings", "players")),
+        "v_rank_diff": lambda: history.rank_diff(
+            history.monthly_ranks(*db.tables("rankings", "players")), db.table("players")
+        ),
         "v_tournament_standings": lambda: standings.tournament_standings(
             *db.tables("games", "players")
         ),
@@ -45,7 +47,7 @@ def publish_views(
     An existing view is kept unless ``replace`` is set. Views are computed when queried, except
     that ``v_rank_diff`` ranks the history once now, so that lookups need not rank it again.
     """
-    views = {n: v for n, v in view_definitions(db, as_of).items() if only is None or n in only}
+    views = {n: v for n, v in _views(db, as_of).items() if only is None or n in only}
     for name, build in views.items():
         if replace or not db.spark.catalog.tableExists(name):
             build().createOrReplaceTempView(name)

@@ -30,7 +30,7 @@ BATCHES_PER_CHUNK = 200
 def rating_pools(games: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Every id that has a game, with the lowest id and the size of its pool."""
     links = games.selectExpr(
-        "coalesce(white_id, black_id) AS a", "coalesce(black_id, white_id) AS b"
+        "bigint(coalesce(white_id, black_id)) AS a", "bigint(coalesce(black_id, white_id)) AS b"
     ).where("a IS NOT NULL")
     moves = _shrink(links, batches_per_chunk)
 

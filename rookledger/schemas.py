@@ -71,7 +71,7 @@ FEED_LOGS = {
 }
 
 _JUDGED_SUBMISSIONS = T.StructType([*FEEDS["game_submissions"], T.StructField("verdict", TEXT)])
-_SEEN_SUBMISSIONS = _columns(submitted_on=DATE, submission_id=ID)
+_SEEN_SUBMISSIONS = _columns(day_no=INT, submission_id=ID)
 
 # Tables that the streaming jobs keep current.
 LIVE = {

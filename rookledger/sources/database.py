@@ -9,17 +9,17 @@ so a job that stops before its commit has changed nothing.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rookledger import schemas
-from rookledger.operators.keyed import skew_join
+from rookledger.operators.keyed import Transform, skew_join
 from rookledger.sources import scratch
 from rookledger.sources.filesystem import Folder, path_of, without_globbing
 
-Transform = Callable[[DataFrame], DataFrame]
+_SMALL_FILE_BYTES = 8 * 2**20
 
 
 class Database:
@@ -85,7 +85,7 @@ class Database:
         touched, untouched = self._paths_of(name), set()
         stored = self.table(name)
         if len(files := stored.inputFiles()) > 1:
-            located = stored.select("*", "_metadata.file_path", "_metadata.file_size")
+            located = stored.select("*", "_metadata.file_path")
             hits = affected(located).select("file_path").distinct()
             touched, untouched = [path_of(uri) for (uri,) in hits.collect()], {*map(path_of, files)}
             for path in touched:
@@ -110,11 +110,13 @@ class Database:
     def merge_small_files(self) -> None:
         """Rewrite the small files that many appends have left as fewer and larger ones."""
         for name in [name for name, paths in self._paths.items() if len(paths) > 1]:
-            files = {*map(path_of, self.table(name).inputFiles())}
-            small = {path for path in files if self.folder.holds_small_file(path)}
+            paths = [*map(without_globbing, self._paths[name])]
+            files = self.spark.read.load(paths, "binaryFile").select("path", "length").collect()
+            small = [path for path, size in files if size < _SMALL_FILE_BYTES]
+            large = [path for path, size in files if size >= _SMALL_FILE_BYTES]
             if len(small) > 1:
-                merged = self._write(name, self._read(name, sorted(small)).hint("rebalance"))
-                self._paths[name] = [*sorted(files - small), merged]
+                merged = self._write(name, self._read(name, small).hint("rebalance"))
+                self._paths[name] = [*large, merged]
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another job has committed in the meantime."""

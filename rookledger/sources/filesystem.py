@@ -6,8 +6,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_SMALL_BYTES = 8 * 2**20
-
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
@@ -34,11 +32,6 @@ class Folder:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def holds_small_file(self, path: str) -> bool:
-        """Whether ``path`` lies in this folder and is too small to be read efficiently."""
-        inside = path.startswith(self.child(""))
-        return inside and self._system.getFileStatus(self._path_class(path)).getLen() < _SMALL_BYTES
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._entry(name))

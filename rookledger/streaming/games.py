@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookledger.operators.games import form_letters, latest_letters
+from rookledger.operators.keyed import only_ids
 from rookledger.operators.loading import LINE_ORDER, first_game_records
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database
@@ -32,7 +33,9 @@ def stream_load_games(
         db.clear("games")
 
     def merge(lines: DataFrame) -> None:
-        winners = materialize(_winners(first_game_records(lines), db))
+        winners = materialize(first_game_records(lines))
+        if not db.table("games").isEmpty():
+            winners = materialize(_ahead_of_stored(winners, db))
         side_by_side(
             spark,
             partial(db.upsert, "games", winners, ["game_id"]),
@@ -78,10 +81,11 @@ def stream_recent_form(
     return db.table("live_form").drop("recent")
 
 
-def _winners(records: DataFrame, db: Database) -> DataFrame:
+def _ahead_of_stored(records: DataFrame, db: Database) -> DataFrame:
     """The records of new games, and those that come before the record a game was loaded from."""
-    origins = db.table("game_origins").select("game_id", F.struct(*LINE_ORDER).alias("origin"))
-    stored = db.table("games").select("game_id", F.lit(True).alias("stored"))
+    games, origins = map(only_ids(records.select("game_id")), db.tables("games", "game_origins"))
+    stored = games.select("game_id", F.lit(True).alias("stored"))
+    origins = origins.select("game_id", F.struct(*LINE_ORDER).alias("origin"))
     compared = records.join(stored, "game_id", "left").join(origins, "game_id", "left")
     wins = F.col("stored").isNull() | (F.struct(*LINE_ORDER) < F.col("origin"))
     return compared.where(wins).drop("stored", "origin")

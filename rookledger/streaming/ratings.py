@@ -30,12 +30,15 @@ def stream_current_rating(
     their stored history reaches further.
     """
     db = Database.for_output(spark, output_dir, data_dir)
-    history = ScratchTable(newest_months(db.table("rankings")))
+    players, rankings = db.tables("players", "rankings")
+    ids = players.select("player_id")
+    reach = ScratchTable(ids.join(newest_months(rankings), "player_id", "left"))
 
     def merge(newest: DataFrame) -> None:
-        known = flag_matches(newest, db.table("players").select("player_id"), "known")
+        stored = reach.rows.join(newest, "player_id", "left_semi")
+        known = flag_matches(newest, stored.select("player_id"), "known")
         applies = F.col("known") & ~F.col("superseded")
-        ratings = materialize(flag_superseded(known, history.rows).withColumn("applied", applies))
+        ratings = materialize(flag_superseded(known, stored).withColumn("applied", applies))
         applied = ratings.where("applied").select("player_id", "rating")
         rate = partial(set_ratings, ratings=applied)
         side_by_side(
@@ -46,7 +49,7 @@ def stream_current_rating(
 
     arrivals = dated_arrivals(read_feed(spark, data_dir, "rankings_import", files_per_batch))
     run_stream(newest_arrivals(arrivals), db, "current_rating", merge, output_mode="update")
-    history.discard()
+    reach.discard()
     return db.table("current_ratings")
 
 

@@ -5,9 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookledger.operators.keyed import Transform
 from rookledger.schemas import TABLES
 from rookledger.sources import scratch
-from rookledger.sources.database import Database, Transform
+from rookledger.sources.database import Database
 from rookledger.sources.filesystem import without_globbing
 
 # A backlog is worked off in batches of at most this many files.
@@ -66,7 +67,10 @@ def run_stream(
     writer = writer.option("checkpointLocation", db.folder.child(progress))
     with _unless_set(db.spark, _STATE_ON_DISK):
         query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager

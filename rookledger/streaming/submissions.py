@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookledger.functions.periods import utc_day
+from rookledger.functions.periods import utc_day_number
 from rookledger.functions.results import white_score
-from rookledger.operators.keyed import restrict_to
+from rookledger.operators.keyed import only_ids
 from rookledger.operators.rules import ACCEPTED, with_verdict
 from rookledger.operators.standings import tournament_standings
 from rookledger.session import side_by_side
@@ -60,7 +60,7 @@ def stream_standings(
     def update_standings(fresh: DataFrame) -> None:
         accepted = db.append("live_results", _judge(fresh, db).where(F.col("verdict") == ACCEPTED))
         stored, submitted = (table.select(*_RESULT) for table in db.tables("games", "live_results"))
-        touched = restrict_to(stored.union(submitted), accepted.select("tournament_id"))
+        touched = stored.union(submitted).transform(only_ids(accepted.select("tournament_id")))
         standings = materialize(tournament_standings(touched, db.table("players")))
         db.upsert("live_standings", standings, ["tournament_id"])
 
@@ -88,7 +88,8 @@ def stream_daily_results(
 
     def add_up(fresh: DataFrame) -> None:
         counts = [F.count_if(applies).alias(name) for name, applies in counted.items()]
-        days = db.table("daily_results").union(fresh.groupBy("submitted_on").agg(*counts))
+        added = fresh.groupBy(F.date_from_unix_date("day_no")).agg(*counts)
+        days = db.table("daily_results").union(added)
         totals = days.groupBy("submitted_on").agg(*[F.sum(name).alias(name) for name in counted])
         db.replace("daily_results", totals)
 
@@ -111,13 +112,13 @@ def _once_per_submission(
     def apply_to_fresh(batch: DataFrame) -> None:
         earlier = db.table(seen)
         if db.has(seen):
-            earlier = restrict_to(earlier, batch.select("submitted_on"))
+            earlier = earlier.transform(only_ids(batch.select("day_no")))
         fresh = materialize(batch.distinct().join(earlier, "submission_id", "left_anti"))
         side_by_side(db.spark, partial(apply, fresh), partial(db.append, seen, fresh))
 
-    run_stream(feed.withColumn("submitted_on", utc_day("submitted_at")), db, name, apply_to_fresh)
+    run_stream(feed.withColumn("day_no", utc_day_number("submitted_at")), db, name, apply_to_fresh)
 
 
 def _judge(fresh: DataFrame, db: Database) -> DataFrame:
-    entries = restrict_to(db.table("registrations"), fresh.select("tournament_id"))
+    entries = db.table("registrations").transform(only_ids(fresh.select("tournament_id")))
     return with_verdict(fresh, entries)

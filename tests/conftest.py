@@ -18,6 +18,7 @@ from tests.messy_federation import messy_tables
 from tests.support import write_tables
 
 SHARED_FIXTURES = {"spark", "tmp_path", "sample_dir", "messy_dir", "folders", "stop_at_commit"}
+OUTCOME = pytest.StashKey()
 
 
 @pytest.fixture(scope="session")
@@ -86,11 +87,11 @@ def started_tests(request, spark, tmp_path_factory):
         return request.getfixturevalue(name)
 
     pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
-    yield {
-        item: pool.submit(item.obj, **_cases(item), **{n: argument(n) for n in _needs(item)})
-        for item in request.session.items
-        if "started_tests" in item.fixturenames
-    }
+    for item in request.session.items:
+        if "started_tests" in item.fixturenames and OUTCOME not in item.stash:
+            fixtures = {name: argument(name) for name in _needs(item)}
+            item.stash[OUTCOME] = pool.submit(item.obj, **_cases(item), **fixtures)
+    yield
     pool.shutdown(cancel_futures=True)
 
 
@@ -102,8 +103,8 @@ def pytest_collection_modifyitems(items):
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
-    if "started_tests" in pyfuncitem.funcargs:
-        pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
         return True
     return None
 

@@ -109,11 +109,11 @@ def test_places_equal_rank_for_scores_of_any_size(spark):
     assert tuples(standings.with_places(scores)) == tuples(in_one_task)
 
 
-@pytest.mark.parametrize(("count", "pushed"), [(3, True), (5_000, False)])
-def test_few_ids_are_pushed_to_the_scan_and_many_are_joined(spark, messy_dir, count, pushed):
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In"), (5_000, "LessThanOrEqual")])
+def test_few_ids_reach_the_scan_as_a_list_and_many_as_a_range(spark, messy_dir, count, pushed):
     games = read_table(spark, messy_dir, "games")
-    restricted = keyed.restrict_to(games, spark.range(count).toDF("game_id"))
-    assert ("In(game_id" in plan_of(restricted)) == pushed
+    restricted = games.transform(keyed.only_ids(spark.range(count).toDF("game_id")))
+    assert f"{pushed}(game_id" in plan_of(restricted)
     assert tuples(restricted) == tuples(games.where(f"game_id BETWEEN 0 AND {count - 1}"))
 
 
