@@ -77,9 +77,9 @@ def describe_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame
 
 
 def newest_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Each player's last rating to arrive for their newest month. Works on a stream too."""
-    rows = arrivals.select("player_id", "rating", *MONTH, "arrival_no")
-    return last_per_key(rows, ["player_id"], [*MONTH, "arrival_no"])
+    """Each player's last rating to arrive for their newest month, from a table or a stream."""
+    newest = F.max(F.struct(*MONTH, "arrival_no", "rating")).alias("newest")
+    return arrivals.groupBy("player_id").agg(newest).select("player_id", "newest.*")
 
 
 def ratings_to_apply(arrivals: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookledger.operators.ranking import top_per_group
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # The most values that are turned into a filter which Parquet can skip row groups by.
@@ -74,19 +76,13 @@ def only_ids(ids: DataFrame) -> Transform:
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the lowest ``order``, reduced in every task before the shuffle."""
-    return _one_per_key(rows, key, order, F.min_by)
+    """Each key's row with the lowest ``order``, chosen in every task before the shuffle."""
+    return top_per_group(rows, key, [F.asc(column) for column in order], 1)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the highest ``order``, reduced in every task before the shuffle."""
-    return _one_per_key(rows, key, order, F.max_by)
-
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    values = F.struct(*[column for column in rows.columns if column not in key])
-    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row"))
-    return picked.select(*key, "_row.*").select(*rows.columns)
+    """Each key's row with the highest ``order``, chosen in every task before the shuffle."""
+    return top_per_group(rows, key, [F.desc(column) for column in order], 1)
 
 
 def rows_to_insert(

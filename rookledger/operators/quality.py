@@ -110,8 +110,11 @@ def orphan_players(players: DataFrame, rankings: DataFrame, games: DataFrame) ->
 
     A history row or game with a null id could be anybody's, so while there is one nobody may.
     """
+    history = rankings.select("player_id")
     sides = games.select(F.explode(F.array("white_id", "black_id")))
-    used = rankings.select("player_id").union(sides).distinct()
-    all_ids_known = used.select(F.count_if(F.col("player_id").isNull()) == 0).scalar()
-    orphans = players.join(used, "player_id", "left_anti")
-    return orphans.select("player_id", "name", all_ids_known.alias("deleted"))
+    orphans = players.join(history.union(sides).distinct(), "player_id", "left_anti")
+    doubtful = history.where("player_id IS NULL").union(
+        games.where("white_id IS NULL OR black_id IS NULL").select("white_id")
+    )
+    certain = doubtful.select(F.count("*") == 0).scalar()
+    return orphans.select("player_id", "name", certain.alias("deleted"))

@@ -24,9 +24,9 @@ def replay_months(games: DataFrame, rankings: DataFrame) -> DataFrame:
     pairs = ScratchTable(monthly_pairs.hint("rebalance", "month_no"), partition_by=["month_no"])
     months = sorted(row.month_no for row in pairs.rows.select("month_no").distinct().collect())
 
-    ratings = materialize(_starting_ratings(pairs.rows, rankings))
-    lists = [_as_list(_rate_month(ratings, pairs.rows), 0).limit(0)]
-    for month in months:
+    ratings, lists = materialize(_starting_ratings(pairs.rows, rankings)), []
+    # Without any games, one empty month still gives the result its columns.
+    for month in months or [0]:
         ratings = materialize(_rate_month(ratings, pairs.rows.where(f"month_no = {month}")))
         lists.append(_as_list(ratings, month))
     pairs.discard()

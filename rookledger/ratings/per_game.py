@@ -10,33 +10,30 @@ divided in time instead, by the parareal method (Lions, Maday and Turinici, 2001
 
 The two steps repeat until no estimate moves, which is the state of a replay in sequence. Every
 pass makes at least one more block exact. Far fewer passes than blocks are needed in practice,
-since a game hands on less than 3% of an error to the opponent.
+about ten, since a game hands on less than 3% of an error to the opponent. Busy accounts that play
+each other all the time would hand an error back and forth for ever, so they are chained together.
 """
 
-import math
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookledger.functions.elo import K_FACTOR, LOG_ODDS_PER_POINT
 from rookledger.functions.results import is_ratable, white_score
 from rookledger.operators.games import both_sides, by_colour
 from rookledger.operators.keyed import of_known_players
-from rookledger.operators.ranking import number_rows
+from rookledger.operators.ranking import best_first, number_rows
 from rookledger.operators.rules import ACCEPTED, with_verdict
+from rookledger.ratings import blocks
 from rookledger.sources.scratch import ScratchTable
 
-# The functions that run in tasks travel with the job, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GAMES_PER_BLOCK = 25_000
+
+# Estimates that move by no more rating points than this have settled.
 SETTLED = 1e-9
 
+# Up to this many players are chained together, if each has at least this share of all games.
+_MAX_BUSY = 32
+_BUSY_SHARE = 0.005
+
 
 def replay_games(
     submissions: DataFrame,
@@ -49,21 +46,19 @@ def replay_games(
     eligible = _games_to_rate(submissions, registrations, rated)
     numbered = number_rows(eligible, ["submission_id"], "n")
     games = numbered.withColumn("block", F.expr(f"(n - 1) div {games_per_block}")).drop("n")
-    last_block = games.agg(F.max("block")).head()[0] or 0
+    total = games.count()
+    last_block = (total - 1) // games_per_block
+    busy = _busiest(games, total) if last_block > 0 else {}
 
     present = both_sides(games).select("block", "player_id").distinct()
     guesses = of_known_players(present, rated, "rating")
     starts = ScratchTable(guesses.selectExpr("block", "player_id", "double(rating) AS start"))
     for _ in range(last_block):
-        previous, starts = starts, ScratchTable(_better_starts(games, starts.rows))
+        previous, starts = starts, ScratchTable(_better_starts(games, starts.rows, busy))
         previous.discard()
         if starts.rows.where(F.col("moved") > SETTLED).isEmpty():
             break
-    return _by_block(games, starts.rows).applyInPandas(
-        _game_ratings,
-        "submission_id bigint, white_id bigint, black_id bigint,"
-        " white_rating double, black_rating double",
-    )
+    return _by_block(games, starts.rows).applyInPandas(blocks.game_ratings, blocks.GAME_RATINGS)
 
 
 def final_ratings(replayed: DataFrame, players: DataFrame) -> DataFrame:
@@ -87,52 +82,16 @@ def _by_block(games: DataFrame, starts: DataFrame):
     return games.groupBy("block").cogroup(starts.groupBy("block"))
 
 
-def _better_starts(games: DataFrame, starts: DataFrame) -> DataFrame:
+def _busiest(games: DataFrame, total: int) -> dict[int, int]:
+    counts = both_sides(games).groupBy("player_id").count()
+    frequent = counts.where(F.col("count") >= _BUSY_SHARE * total).orderBy(*best_first("count"))
+    return {row.player_id: slot for slot, row in enumerate(frequent.take(_MAX_BUSY))}
+
+
+def _better_starts(games: DataFrame, starts: DataFrame, busy: dict[int, int]) -> DataFrame:
     outcomes = _by_block(games, starts).applyInPandas(
-        _player_outcomes, "block bigint, player_id bigint, start double, end double, kept double"
+        lambda played, started: blocks.outcomes(played, started, busy), blocks.OUTCOMES
     )
-    careers = outcomes.repartition("player_id").sortWithinPartitions("player_id", "block")
-    return careers.mapInPandas(_chain, "block bigint, player_id bigint, start double, moved double")
-
-
-def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> tuple[pd.DataFrame, dict, dict]:
-    """Play through one block.
-
-    Returns its games with both new ratings, each player's last rating, and the share of a change
-    in each player's start that would be left at the end.
-    """
-    games = games.sort_values("submission_id")
-    rating = dict(zip(starts.player_id.tolist(), starts.start.tolist()))
-    kept = dict.fromkeys(rating, 1.0)
-    after = np.empty((len(games), 2))
-    for i, (white, black, score) in enumerate(zip(games.white_id, games.black_id, games.score)):
-        expected = 0.5 + 0.5 * math.tanh(0.5 * LOG_ODDS_PER_POINT * (rating[white] - rating[black]))
-        gain = K_FACTOR * (score - expected)
-        after[i] = rating[white], rating[black] = rating[white] + gain, rating[black] - gain
-        damping = 1 - K_FACTOR * LOG_ODDS_PER_POINT * expected * (1 - expected)
-        kept[white] *= damping
-        kept[black] *= damping
-    return games.assign(white_rating=after[:, 0], black_rating=after[:, 1]), rating, kept
-
-
-def _game_ratings(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    return _replay(games, starts)[0].drop(columns=["block", "score"])
-
-
-def _player_outcomes(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    _, rating, kept = _replay(games, starts)
-    outcomes = starts[["block", "player_id", "start"]]
-    return outcomes.assign(end=list(rating.values()), kept=list(kept.values()))
-
-
-def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Start each of a player's blocks where the one before would end from its own new start."""
-    player, rating = None, 0.0
-    for batch in batches:
-        starts = []
-        for player_id, start, end, kept in zip(batch.player_id, batch.start, batch.end, batch.kept):
-            if player_id != player:
-                player, rating = player_id, start
-            starts.append(rating)
-            rating = end + kept * (rating - start)
-        yield batch[["block", "player_id"]].assign(start=starts, moved=(batch.start - starts).abs())
+    career = F.when(~F.col("player_id").isin(list(busy)), F.col("player_id"))
+    careers = outcomes.repartition(career).sortWithinPartitions(career, "block")
+    return careers.mapInPandas(lambda batches: blocks.chain(batches, busy), blocks.STARTS)

@@ -9,7 +9,7 @@ from rookledger.operators.keyed import Transform
 from rookledger.schemas import TABLES
 from rookledger.sources import scratch
 from rookledger.sources.database import Database
-from rookledger.sources.filesystem import without_globbing
+from rookledger.sources.filesystem import Folder, without_globbing
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
@@ -28,9 +28,12 @@ _STATE_ON_DISK = {
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of ``<name>.parquet``, one file or a folder that files are added to."""
+    folder = Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet"):
+        raise FileNotFoundError(f"no feed {name}.parquet in {folder.path}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file source takes a plain path for a folder. As a pattern, it may match a single file too.
-    return reader.parquet(f"{without_globbing(data_dir)}/{{{name}.parquet}}")
+    return reader.parquet(f"{without_globbing(folder.path)}/{{{name}.parquet}}")
 
 
 def run_stream(

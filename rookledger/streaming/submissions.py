@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from rookledger.functions.periods import utc_day_number
 from rookledger.functions.results import white_score
 from rookledger.operators.keyed import only_ids
-from rookledger.operators.rules import ACCEPTED, with_verdict
+from rookledger.operators.rules import ACCEPTED, RECORDED, with_verdict
 from rookledger.operators.standings import tournament_standings
 from rookledger.session import side_by_side
-from rookledger.sources.database import Database
+from rookledger.sources.database import Database, read_table, read_tables
 from rookledger.sources.scratch import materialize
 from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream
 
@@ -27,10 +27,11 @@ def stream_game_validation(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Sort arriving games into ``accepted_submissions`` and ``quarantined_submissions``."""
-    db = Database.for_output(spark, output_dir, data_dir)
+    db = Database.for_output(spark, output_dir)
+    registrations = read_table(spark, data_dir, "registrations")
 
     def sort_out(fresh: DataFrame) -> None:
-        judged = materialize(_judge(fresh, db))
+        judged = materialize(_judge(fresh, registrations))
         passed = F.col("verdict") == ACCEPTED
         side_by_side(
             spark,
@@ -53,15 +54,21 @@ def stream_standings(
     """Keep ``live_standings`` current for every tournament that results are submitted for.
 
     One result moves the tie-break of all earlier opponents of its players, so the tournaments that
-    a batch touches are computed anew, from their stored games and all their accepted results.
+    a batch touches are computed anew, from their stored games and all their accepted results. A
+    result that has meanwhile been recorded as a game counts only as that.
     """
-    db = Database.for_output(spark, output_dir, data_dir)
+    db = Database.for_output(spark, output_dir)
+    registrations, games, players, log = read_tables(
+        spark, data_dir, "registrations", "games", "players", "submission_log"
+    )
+    recorded = log.where(F.col("status") == RECORDED)
 
     def update_standings(fresh: DataFrame) -> None:
-        accepted = db.append("live_results", _judge(fresh, db).where(F.col("verdict") == ACCEPTED))
-        stored, submitted = (table.select(*_RESULT) for table in db.tables("games", "live_results"))
-        touched = stored.union(submitted).transform(only_ids(accepted.select("tournament_id")))
-        standings = materialize(tournament_standings(touched, db.table("players")))
+        accepted = _judge(fresh, registrations).where(F.col("verdict") == ACCEPTED)
+        touched = only_ids(db.append("live_results", accepted).select("tournament_id"))
+        live = touched(db.table("live_results")).join(recorded, "submission_id", "left_anti")
+        results = touched(games).select(*_RESULT).union(live.select(*_RESULT))
+        standings = materialize(tournament_standings(materialize(results), players))
         db.upsert("live_standings", standings, ["tournament_id"])
 
     feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
@@ -119,6 +126,5 @@ def _once_per_submission(
     run_stream(feed.withColumn("day_no", utc_day_number("submitted_at")), db, name, apply_to_fresh)
 
 
-def _judge(fresh: DataFrame, db: Database) -> DataFrame:
-    entries = db.table("registrations").transform(only_ids(fresh.select("tournament_id")))
-    return with_verdict(fresh, entries)
+def _judge(fresh: DataFrame, registrations: DataFrame) -> DataFrame:
+    return with_verdict(fresh, registrations.transform(only_ids(fresh.select("tournament_id"))))

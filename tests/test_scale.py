@@ -7,10 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rookledger.catalog import jobs
-from rookledger.operators import history, keyed, list_ratings, quality, rules, standings
+from rookledger.operators import history, imports, keyed, list_ratings, quality, rules, standings
+from rookledger.operators.careers import title_history
+from rookledger.operators.games import recent_form
+from rookledger.operators.loading import games_from
+from rookledger.operators.players import country_leaders
 from rookledger.operators.ranking import best_first, rank_by_rating
 from rookledger.plans.views import publish_views
-from rookledger.sources.database import Database, read_table
+from rookledger.sources.database import Database, read_table, read_tables
 from tests.support import plan_of, settings, tuples
 
 # Nothing is small enough to broadcast, and a few kilobytes are a large partition.
@@ -117,9 +121,24 @@ def test_few_ids_reach_the_scan_as_a_list_and_many_as_a_range(spark, messy_dir,
     assert tuples(restricted) == tuples(games.where(f"game_id BETWEEN 0 AND {count - 1}"))
 
 
-@pytest.mark.parametrize("name", ["recent_form", "country_leaders", "top_tournament_performers"])
-def test_groups_are_cut_to_their_limit_before_the_shuffle(spark, sample_dir, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(jobs()[name](spark, sample_dir)))
+@pytest.mark.parametrize(
+    ("operator", "tables"),
+    [
+        (recent_form, "games"),
+        (country_leaders, "players"),
+        (standings.top_tournament_performers, "games players"),
+        (history.top_latest_ratings, "rankings players"),
+        (imports.new_players, "players players_import"),
+        (imports.new_history, "rankings rankings_import players"),
+        (imports.upsert_players, "players players_import"),
+        (title_history, "players_import"),
+        (games_from, "csv_lines"),
+    ],
+)
+def test_groups_are_cut_to_their_limit_before_the_shuffle(spark, sample_dir, operator, tables):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(operator(*read_tables(spark, sample_dir, *tables.split())))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
 @pytest.mark.parametrize(

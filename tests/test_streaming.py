@@ -8,12 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from rookledger.catalog import jobs
 from rookledger.definitions import definition
+from rookledger.plans.maintenance import record_games, seed_top_players
 from rookledger.sources.database import Database, read_table
 from rookledger.streaming import runner
 from rookledger.streaming.games import stream_load_games
 from rookledger.streaming.ratings import stream_archive_on_game, stream_current_rating
-from rookledger.streaming.submissions import stream_daily_results, stream_game_validation
-from tests.messy_federation import messy_tables
+from rookledger.streaming.submissions import (
+    stream_daily_results,
+    stream_game_validation,
+    stream_standings,
+)
+from tests.messy_federation import MIDNIGHT, messy_tables
 from tests.support import add_file, assert_matches_sql, rows_of, settings, tuples, write_tables
 
 FEED_OF = {
@@ -74,6 +79,29 @@ def test_streamed_ratings_reach_the_players_table(spark, messy_dir, tmp_path):
     assert_matches_sql(read_table(spark, str(tmp_path), "players"), synced, messy_dir)
 
 
+def test_live_standings_follow_the_records_and_count_a_recorded_game_once(spark, tmp_path):
+    columns = "submission_id batch_id submitted_at tournament_id white_id black_id result"
+    data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
+    write_tables(
+        data_dir,
+        players=rows_of("player_id name", (1, "Ada"), (2, "Bo"), (3, "Cy")),
+        registrations=rows_of("tournament_id player_id", (30, 1), (30, 2)),
+        game_submissions=rows_of(columns, (1, 1, MIDNIGHT, 30, 1, 2, "1-0")),
+        change_requests=rows_of("request_id kind tournament_id", (1, "enter_top_players", 30)),
+    )
+    stream_standings(spark, data_dir, output_dir)
+    record_games(spark, data_dir, data_dir)
+    seed_top_players(spark, data_dir, data_dir)
+    add_file(data_dir, "game_submissions", rows_of(columns, (2, 2, MIDNIGHT, 30, 3, 1, "1-0")))
+    standings = stream_standings(spark, data_dir, output_dir)
+    assert tuples(standings, "classement", "player_id", "pts") == [(1, 3, 1), (2, 1, 1), (3, 2, 0)]
+
+
+def test_a_missing_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="game_submissions"):
+        stream_daily_results(spark, str(tmp_path))
+
+
 def test_without_games_nothing_is_archived(spark, tmp_path):
     data_dir = write_tables(tmp_path, players=rows_of("player_id name", (1, "Ada")))
     assert stream_archive_on_game(spark, data_dir).collect() == []
