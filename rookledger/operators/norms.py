@@ -106,7 +106,7 @@ def _entrants(
         F.coalesce("start_date", "first_day").alias("rated_on"),
         F.coalesce("last_day", "start_date").alias("achieved_on"),
     )
-    rated = with_list_rating(dated.dropna(), rankings, "player_id", "rated_on", "rating")
+    rated = with_list_rating(dated, rankings, "player_id", "rated_on", "rating")
     codes = [_tidy(code).alias(code) for code in ("title", "country", "gender")]
     return rated.join(players.select("player_id", "name", *codes), "player_id", "left")
 
@@ -114,7 +114,7 @@ def _entrants(
 def _eligible_results(sides: DataFrame, entrants: DataFrame) -> DataFrame:
     """The stored players' results that meet the conditions common to all titles."""
     games = F.col("games")
-    candidates = entrants.where("name IS NOT NULL").where(
+    candidates = entrants.dropna(subset=["name", "achieved_on"]).where(
         (games >= MIN_GAMES) & (F.col("score") / games >= MIN_SCORE_SHARE)
     )
     opponents = entrants.selectExpr(

@@ -13,7 +13,6 @@ WITHOUT_DEFINITION = {
     "approx_active_players", "approx_distinct_opponents", "approx_rating_quantiles",
     "elo_after_each_game", "elo_monthly_replay", "estimate_blitz_rating", "forecast_rating",
     "predict_game_result", "rating_pools", "run_query_script", "strength_from_results",
-    "title_norms",
 }
 
 ORDERED = {

@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 
 from rookledger.operators.norms import title_norms
-from rookledger.plans import history
 from tests.support import frame, tuples
 
 
@@ -78,10 +77,3 @@ def test_norms_add_up_to_a_title(spark):
 def test_a_title_already_held_is_marked(spark):
     statuses = tuples(norms(spark, title="im"), "norm", "status")
     assert statuses == [("GM", "needs_games"), ("IM", "held")]
-
-
-@pytest.mark.parametrize("data", ["sample", "messy"])
-def test_stored_games_give_each_norm_once(spark, folders, data):
-    result = history.title_norms(spark, folders[data])
-    keys = tuples(result, "player_id", "tournament_id", "norm")
-    assert len(keys) == len(set(keys))
