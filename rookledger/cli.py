@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -22,6 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command, then show or save its result."""
     options = vars(_parser().parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    logging.basicConfig(format="rookledger: %(message)s")
+    logging.getLogger("rookledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with scratch.cleaning_up():
         try:

@@ -93,7 +93,7 @@ def rebuild_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return sizes.fillna(0).selectExpr(
         "layout AS table_name", "files", "data_lines", "rows_stored",
         "data_lines - rows_stored AS rows_skipped",
-    )
+    ).orderBy("table_name")
 
 
 def files_to_standings(

@@ -9,6 +9,7 @@ each player's own curvature. All vectors are columns of one table with a row per
 joins that table to the pairings once, and only a few dozen dot products leave the cluster.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from rookledger.operators.keyed import skew_join
 from rookledger.ratings.pairings import against_expectation, pairings
 from rookledger.sources.scratch import ScratchTable
 
+_log = logging.getLogger(__name__)
+
 IMAGINARY_DRAWS = 10
 
 # The last few steps, oldest first, and the fall in surplus that each of them brought.
@@ -38,8 +41,9 @@ def strength_from_results(
     stored_pairs = ScratchTable(pairs)
 
     state = ScratchTable(_evaluate(_start(stored_pairs.rows, players), stored_pairs.rows))
-    for _ in range(max_passes):
+    for number in range(1, max_passes + 1):
         products = _Products.of(state.rows, tolerance)
+        _log.info("pass %d: %d strengths have not settled", number, products.unsettled)
         if not products.unsettled:
             stored_pairs.discard()
             return state.rows.selectExpr("player_id", "nb", "score", "rating AS strength")
@@ -80,6 +84,7 @@ class _Products:
 
     @property
     def overshot(self) -> bool:
+        """Whether the last step went so far past the maximum that part of it is taken back."""
         return self.overshoot > 1 / 3
 
     def weights(self) -> tuple[np.ndarray, np.ndarray]:

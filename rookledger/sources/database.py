@@ -9,6 +9,7 @@ so a job that stops before its commit has changed nothing.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ from rookledger.operators.keyed import Transform, skew_join
 from rookledger.sources import scratch
 from rookledger.sources.filesystem import Folder, path_of, without_globbing
 
+_log = logging.getLogger(__name__)
+
 _SMALL_FILE_BYTES = 8 * 2**20
 
 
@@ -130,6 +133,7 @@ class Database:
         content = json.dumps({"tables": tables, "stream_batches": self.stream_batches}, indent=1)
         self.folder.publish_text("versions", f"{self._version + 1:012d}.json", content)
         self._version += 1
+        _log.info("committed version %d of %s", self._version, self.folder.path)
 
     def _load(self, version_file: str) -> None:
         content = json.loads(self.folder.read_text(f"versions/{version_file}"))
