@@ -1,15 +1,15 @@
 """What the jobs that change tables leave in the database, also after a stop or a second run."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from rookledger.catalog import jobs
 from rookledger.definitions import definition
 from rookledger.operators.rules import UnregisteredPlayerError
-from rookledger.plans import maintenance, quality
+from rookledger.plans import loading, maintenance, quality
 from rookledger.schemas import RECORDS
-from rookledger.sources.database import read_table
+from rookledger.sources.database import Database, read_table
 from tests.messy_federation import messy_tables
 from tests.support import add_file, assert_matches_sql, rows_of, tuples, write_tables
 
@@ -158,6 +158,38 @@ def test_strict_validation_fails_before_any_write(spark, messy_dir, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_strict_validation_passes_registered_games_on_whole(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        games=rows_of("game_id tournament_id white_id black_id pgn", (1, 30, 1, 2, "1. e4")),
+        registrations=rows_of("tournament_id player_id", (30, 1), (30, 2), (30, 2)),
+    )
+    quality.validate_game_registrations(spark, folder, folder, strict=True)
+    db = Database(spark, folder)
+    assert tuples(db.table("accepted_games")) == tuples(db.table("games"))
+    assert db.table("quarantined_games").isEmpty()
+
+
+def test_ratings_of_an_unknown_player_wait_until_the_player_is_listed(spark, tmp_path):
+    arrival = rows_of("arrival_no player_id list_date elo_standard", (1, 7, date(2025, 6, 1), 1850))
+    folder = write_tables(tmp_path, rankings_import=arrival)
+    assert tuples(maintenance.monthly_import(spark, folder, folder)) == []
+    add_file(folder, "players_import", rows_of("arrival_no player_id nom", (1, 7, "Ada")))
+    imported = maintenance.monthly_import(spark, folder, folder)
+    assert tuples(imported) == [(7, "Ada", None, 1850, True, 1)]
+
+
+def test_requests_apply_again_to_rebuilt_tables(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        csv_lines=rows_of("file_no line_no layout line", (1, 2, "players", "0,1,Ada,,,,,,2000")),
+        change_requests=rows_of("request_id kind player_id delta", (1, "adjust_rating", 1, 10)),
+    )
+    for _ in range(2):
+        loading.rebuild_tables(spark, folder, folder)
+        assert tuples(maintenance.adjust_rating(spark, folder, folder)) == [(1, 2000, 2010)]
+
+
 def test_changes_can_be_made_from_dataframes_with_only_the_needed_columns(spark, tmp_path):
     folder = write_tables(tmp_path)
     requests = spark.sql(
