@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookledger.sources.filesystem import OwnFolder, without_globbing
 
-_to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("to_remove", default=None)
+_scope: ContextVar["Scope | None"] = ContextVar("scope", default=None)
 
 
 def new_folder(spark: SparkSession) -> OwnFolder:
@@ -36,8 +36,8 @@ class ScratchTable:
     ):
         spark = spark or rows.sparkSession
         self._folder = new_folder(spark)
-        if (folders := _to_remove.get()) is not None:
-            folders.append(self._folder)
+        if scope := _scope.get():
+            scope.tables.append(self)
         rows.write.parquet(self._folder.path, partitionBy=list(partition_by) or None)
         self.rows = spark.read.schema(rows.schema).parquet(without_globbing(self._folder.path))
 
@@ -51,17 +51,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+class Scope:
+    """The scratch tables that go when a ``cleaning_up`` block ends."""
+
+    def __init__(self):
+        self.tables: list[ScratchTable] = []
+        self._outer = _scope.get()
+
+    def keep(self, table: ScratchTable) -> ScratchTable:
+        """Let a table outlive this block. It then belongs to the block around it, if any."""
+        self.tables.remove(table)
+        if self._outer:
+            self._outer.tables.append(table)
+        return table
+
+
 @contextmanager
-def cleaning_up() -> Iterator[None]:
+def cleaning_up() -> Iterator[Scope]:
     """Remove the scratch tables made inside the block when it ends.
 
     Results are lazy and may rest on such tables, so write or show them inside the block.
     """
-    folders: list[OwnFolder] = []
-    token = _to_remove.set(folders)
+    scope = Scope()
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for table in scope.tables:
+            table.discard()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as soon as the action ends.
+
+    They otherwise stay until a garbage collection, although a written table has replaced them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        _to_remove.reset(token)
-        for folder in folders:
-            folder.remove()
+        spark.conf.set(setting, before)
