@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookledger.llm.arrays import as_lists, bounds_of, flat_lists, owners, split_words
-from rookledger.llm.texts import flat_map, whole_text, with_fields
+from rookledger.llm.texts import flat_map, whole_text
 from rookledger.operators.keyed import skew_join
 from rookledger.sources.scratch import materialize, releasing_shuffles
 
@@ -52,47 +52,40 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """Take out each word in a window that also occurs in a document with a smaller ``doc_id``.
 
     Words lie between ASCII white space and are compared as they are. Windows are judged on the
-    input, and a repeat within one document stays. Adds ``n_words``, ``n_removed``, the ``removed``
-    stretches as ``[first word, end]`` from 0, and ``kept_text`` with single spaces between words.
+    input, and a repeat within one document stays. Every row, a repeated one too, gives its
+    ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` stretches as ``[first word, end]`` from
+    0, and ``kept_text`` with single spaces between the words. Other columns are ignored.
 
     A null text has no words. Rows with the same id take nothing from each other, and a row without
-    an id neither loses words nor takes any. Every row is kept, repeated ones too, with its other
-    columns; namesakes of the four new ones are replaced.
+    an id neither loses words nor takes any.
     """
     geometry = _Geometry(window_words)
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    inputs = [whole_text(), F.col("doc_id")]
 
-    anchors = flat_map(
-        docs, [whole_text(), doc_id], "hash long, doc_id long", lambda: partial(_anchors, geometry)
-    )
+    anchors = flat_map(docs, inputs, "hash long, doc_id long", lambda: partial(_anchors, geometry))
     holders = anchors.groupBy("hash").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")
     )
     with releasing_shuffles(docs.sparkSession):
         unshared = materialize(_per_document(holders.where("doc_id = last_id"), "own_anchors"))
 
-    # Both joins below start from the same shuffle of these rows.
-    packed = docs.select(doc_id, F.struct("*").alias("row"))
-    inputs = [whole_text("row.text"), doc_id, F.col("own_anchors")]
+    # Both joins of the documents start from one and the same shuffle of the texts.
     windows = flat_map(
-        skew_join(packed, unshared, ["doc_id"], "left"),
-        inputs,
+        skew_join(docs, unshared, ["doc_id"], "left"),
+        [*inputs, F.col("own_anchors")],
         "hash long, more_hash int, doc_id long",
         lambda: partial(_extended_windows, geometry),
     )
     firsts = windows.groupBy("hash", "more_hash").agg(F.min("doc_id").alias("doc_id"))
     owned = unshared.join(_per_document(firsts, "own_windows"), "doc_id", "full")
 
-    cut = with_fields(
-        skew_join(packed, owned, ["doc_id"], "left"),
-        [*inputs, F.col("own_windows")],
-        "n_words long, n_removed long, removed array<array<int>>, kept_text string",
+    return flat_map(
+        skew_join(docs, owned, ["doc_id"], "left"),
+        [*inputs, F.col("own_anchors"), F.col("own_windows")],
+        "doc_id long, n_words long, n_removed long, removed array<array<int>>, kept_text string",
         lambda: partial(_cut, geometry),
     )
-    row = F.col("row")
-    for name in ("n_words", "n_removed", "removed", "kept_text"):
-        row = row.withField(name, F.col(name))
-    return cut.select(row.alias("row")).select("row.*")
 
 
 def _per_document(hashes: DataFrame, name: str) -> DataFrame:
@@ -197,7 +190,7 @@ def _cut(
     kept = as_lists(words.words.filter(~gone), kept_bounds)
     n_words = np.diff(words.bounds)
     stretches = _stretches(np.flatnonzero(gone), words)
-    return [n_words, n_words - np.diff(kept_bounds), stretches, pc.binary_join(kept, " ")]
+    return [ids, n_words, n_words - np.diff(kept_bounds), stretches, pc.binary_join(kept, " ")]
 
 
 def _stretches(positions: np.ndarray, words: _Words) -> pa.ListArray:
