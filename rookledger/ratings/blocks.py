@@ -1,14 +1,8 @@
-"""The two steps of the game-by-game replay that run inside tasks; see ``per_game``.
-
-``kept`` says how much of a change in starting ratings is left in a player's rating at the end of a
-block. For most players it is one number, about their own start. The few ``busy`` players, given as
-a dict from id to slot, have one number for each busy player's start.
-"""
+"""The steps of the game-by-game replay that run inside tasks; see ``per_game``."""
 
 import math
 import sys
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,67 +16,87 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GAME_RATINGS = (
     "submission_id long, white_id long, black_id long, white_rating double, black_rating double"
 )
-OUTCOMES = "block long, player_id long, start double, end double, kept array<double>"
-STARTS = "block long, player_id long, start double, moved double"
+OUTCOMES = (
+    "block long, player_id long, circle long, members long, "
+    "start double, end double, alone double, together double"
+)
 
-_ROWS_PER_BATCH = 10_000
+# Games that share no player are rated as vectors while a wave has this many, and this share of
+# what is left. Beyond that, as in the chain of a busy account, one by one is faster.
+_MIN_WAVE, _MIN_WAVE_SHARE = 32, 0.01
 
 
 def game_ratings(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     """A block's games with both ratings just after each."""
-    return _replay(games, starts, {})[0].drop(columns=["block", "score"])
-
-
-def outcomes(games: pd.DataFrame, starts: pd.DataFrame, busy: dict[int, int]) -> pd.DataFrame:
-    """Where each player ends a block, and how that depends on the starting ratings."""
-    _, rating, kept = _replay(games, starts, busy)
-    return starts[["block", "player_id", "start"]].assign(
-        end=list(rating.values()),
-        kept=[list(shares) if player in busy else [shares] for player, shares in kept.items()],
-    )
-
-
-def chain(batches: Iterator[pd.DataFrame], busy: dict[int, int]) -> Iterator[pd.DataFrame]:
-    """New starts from outcomes that are sorted by player, the busy ones as one, and then block."""
-    starts = _chained((row for batch in batches for row in batch.itertuples()), busy)
-    while rows := list(islice(starts, _ROWS_PER_BATCH)):
-        yield pd.DataFrame(rows, columns=["block", "player_id", "start", "moved"])
-
-
-def _chained(rows: Iterator, busy: dict[int, int]) -> Iterator[tuple]:
-    """Start each block where the one before would have ended from its own new start."""
-    for _, career in groupby(rows, lambda row: None if row.player_id in busy else row.player_id):
-        rating = {}
-        for block, together in groupby(career, lambda row: row.block):
-            present = {busy.get(row.player_id, 0): row for row in together}
-            shift = {slot: rating.get(slot, row.start) - row.start for slot, row in present.items()}
-            for slot, row in present.items():
-                yield block, row.player_id, row.start + shift[slot], abs(shift[slot])
-                rating[slot] = row.end + sum(row.kept[other] * shift[other] for other in shift)
-
-
-def _replay(
-    games: pd.DataFrame, starts: pd.DataFrame, busy: dict[int, int]
-) -> tuple[pd.DataFrame, dict, dict]:
     games = games.sort_values("submission_id")
-    rating = dict(zip(starts.player_id.tolist(), starts.start.tolist()))
-    unit = np.eye(len(busy))
-    kept = {player: unit[busy[player]] if player in busy else 1.0 for player in rating}
-    after = np.empty((len(games), 2))
-    for i, (white, black, score) in enumerate(zip(games.white_id, games.black_id, games.score)):
-        # The Elo expectation, in a form that cannot overflow.
-        expected = 0.5 + 0.5 * math.tanh(0.5 * LOG_ODDS_PER_POINT * (rating[white] - rating[black]))
-        gain = K_FACTOR * (score - expected)
-        rating[white] += gain
-        rating[black] -= gain
-        after[i] = rating[white], rating[black]
-
-        passed_on = K_FACTOR * LOG_ODDS_PER_POINT * expected * (1 - expected)
-        if white in busy and black in busy:
-            flow = passed_on * (kept[white] - kept[black])
-            kept[white] -= flow
-            kept[black] += flow
-        else:
-            kept[white] *= 1 - passed_on
-            kept[black] *= 1 - passed_on
-    return games.assign(white_rating=after[:, 0], black_rating=after[:, 1]), rating, kept
+    white, black = _replay(games, starts)[0]
+    return games.assign(white_rating=white, black_rating=black).drop(columns=["block", "score"])
+
+
+def outcomes(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """Where each player ends a block, and how much of an error at its start is left by then.
+
+    ``together`` is for an error that the player's whole circle shares, and ``alone`` for one by
+    which the player differs from the circle.
+    """
+    end, alone, together = _replay(games.sort_values("submission_id"), starts)[1]
+    return starts.assign(end=end, alone=alone, together=together)
+
+
+def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add ``carried``: each row's ``term`` plus its ``factor`` times that of the row before."""
+    last = 0.0
+    for batch in batches:
+        factor, value = (batch[name].to_numpy(copy=True) for name in ("factor", "term"))
+        value[:1] += factor[:1] * last
+        for span in 2 ** np.arange(len(batch).bit_length()):
+            value[span:] += factor[span:] * value[:-span]
+            factor[span:] = factor[span:] * factor[:-span]
+        last = value[-1] if len(value) else last
+        yield batch.assign(carried=value)
+
+
+def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> tuple[np.ndarray, list]:
+    """Both ratings after each game, and each player's state after the last."""
+    players = pd.Index(starts.player_id)
+    white, black = players.get_indexer(games.white_id), players.get_indexer(games.black_id)
+    circle, members = starts.circle.to_numpy(), starts.members.to_numpy()
+    inside = (circle[white] == circle[black]).astype(float)
+    # In a small circle, what one member has too much, the opponent tends to have too little.
+    pull = 1 + inside / np.maximum(members[white] - 1, 1)
+    facts = white, black, games.score.to_numpy(), inside, pull
+
+    state = [starts.start.to_numpy(copy=True), np.ones(len(starts)), np.ones(len(starts))]
+    after, left = np.empty((2, len(games))), np.arange(len(games))
+    while True:
+        next_game = np.full(len(starts), len(games))
+        for side in (white, black):
+            np.minimum.at(next_game, side[left], left)
+        ready = (next_game[white[left]] == left) & (next_game[black[left]] == left)
+        if ready.sum() < max(_MIN_WAVE, _MIN_WAVE_SHARE * len(left)):
+            break
+        wave, left = left[ready], left[~ready]
+        after[:, wave] = _play(state, np.tanh, *(fact[wave] for fact in facts))
+
+    state = [values.tolist() for values in state]
+    rest = zip(*(fact[left].tolist() for fact in facts))
+    after[:, left] = np.reshape([_play(state, math.tanh, *game) for game in rest], (-1, 2)).T
+    return after, state
+
+
+def _play(state: list, tanh: Callable, white, black, score, inside, pull) -> tuple:
+    """Rate one game, or arrays of games that share no player."""
+    rating, alone, together = state
+    # The Elo expectation, in a form that cannot overflow.
+    expected = 0.5 + 0.5 * tanh(0.5 * LOG_ODDS_PER_POINT * (rating[white] - rating[black]))
+    gain = K_FACTOR * (score - expected)
+    rating[white] += gain
+    rating[black] -= gain
+
+    passed_on = K_FACTOR * LOG_ODDS_PER_POINT * expected * (1 - expected)
+    alone[white] *= 1 - passed_on * pull
+    alone[black] *= 1 - passed_on * pull
+    of_white, of_black = together[white], together[black]
+    together[white] += passed_on * (inside * of_black - of_white)
+    together[black] += passed_on * (inside * of_white - of_black)
+    return rating[white], rating[black]

@@ -4,61 +4,86 @@ Each game needs the ratings that its players' previous games left. A busy accoun
 all games into one chain, so neither players nor groups of players can be rated apart. The work is
 divided in time instead, by the parareal method (Lions, Maday and Turinici, 2001):
 
-1. The games are cut into blocks of a fixed size, and all blocks are replayed in parallel, each
-   from an estimate of its players' ratings at its start.
-2. Each player's results are chained from block to block into better estimates.
-
-The two steps repeat until no estimate moves, which is the state of a replay in sequence. Every
-pass makes at least one more block exact. Far fewer passes than blocks are needed in practice,
-about ten, since a game hands on less than 3% of an error to the opponent. Busy accounts that play
-each other all the time would hand an error back and forth for ever, so they are chained together.
+1. The games are cut into blocks, and the blocks are replayed in parallel, each from an estimate of
+   its players' ratings at its start. A block whose estimates have settled is not replayed.
+2. Each player's error is carried from block to block, less what their games hand on to opponents.
+3. Players who mostly meet each other form a circle, of any size. Games conserve the sum of ratings,
+   so what members hand on to each other stays in the circle. It is carried as one sum per circle
+   and given back to all members; otherwise it would advance by only one block per pass.
+
+The steps repeat until no estimate moves, which is the state of a replay in sequence. Every pass
+makes at least one more block exact, and ten to twenty passes do for any number of blocks unless a
+circle of very long careers falls into parts that rarely meet.
 """
 
-from pyspark.sql import DataFrame
+import logging
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookledger.functions.results import is_ratable, white_score
+from rookledger.operators.components import connected_components
 from rookledger.operators.games import both_sides, by_colour
-from rookledger.operators.keyed import of_known_players
-from rookledger.operators.ranking import best_first, number_rows
+from rookledger.operators.keyed import of_known_players, only_ids, skew_join
+from rookledger.operators.ranking import number_rows
 from rookledger.operators.rules import ACCEPTED, with_verdict
 from rookledger.ratings import blocks
-from rookledger.sources.scratch import ScratchTable
+from rookledger.sources.scratch import ScratchTable, materialize
+
+_log = logging.getLogger(__name__)
 
-GAMES_PER_BLOCK = 25_000
+# Between these sizes the games are cut into one block per core.
+MIN_BLOCK, MAX_BLOCK = 500, 25_000
 
 # Estimates that move by no more rating points than this have settled.
 SETTLED = 1e-9
 
-# Up to this many players are chained together, if each has at least this share of all games.
-_MAX_BUSY = 32
-_BUSY_SHARE = 0.005
+# Two players share a circle if they met at least this often, relative to the opponent that either
+# of them met most.
+_CLOSE_SHARE = 0.25
+
+_START = ["block", "player_id", "circle", "members", "start"]
 
 
 def replay_games(
     submissions: DataFrame,
     registrations: DataFrame,
     players: DataFrame,
-    games_per_block: int = GAMES_PER_BLOCK,
+    games_per_block: int | None = None,
+    progress: Callable[[int], None] = partial(_log.info, "%d blocks have not settled"),
 ) -> DataFrame:
-    """Both ratings just after each finished game between two rated, registered players."""
+    """Both ratings just after each finished game between two rated, registered players.
+
+    After each pass, ``progress`` is told the number of blocks that the next one replays.
+    """
     rated = players.where("rating IS NOT NULL")
     eligible = _games_to_rate(submissions, registrations, rated)
-    numbered = number_rows(eligible, ["submission_id"], "n")
+    numbered = materialize(number_rows(eligible, ["submission_id"], "n"))
+    if games_per_block is None:
+        per_core = numbered.count() / players.sparkSession.sparkContext.defaultParallelism
+        games_per_block = min(max(MIN_BLOCK, math.ceil(per_core)), MAX_BLOCK)
     games = numbered.withColumn("block", F.expr(f"(n - 1) div {games_per_block}")).drop("n")
-    total = games.count()
-    last_block = (total - 1) // games_per_block
-    busy = _busiest(games, total) if last_block > 0 else {}
 
     present = both_sides(games).select("block", "player_id").distinct()
-    guesses = of_known_players(present, rated, "rating")
-    starts = ScratchTable(guesses.selectExpr("block", "player_id", "double(rating) AS start"))
-    for _ in range(last_block):
-        previous, starts = starts, ScratchTable(_better_starts(games, starts.rows, busy))
-        previous.discard()
-        if starts.rows.where(F.col("moved") > SETTLED).isEmpty():
+    stored = rated.selectExpr("player_id", "double(rating) AS start")
+    entrants = _circles(games).join(stored, "player_id")
+    guesses = of_known_players(present, entrants, "circle", "members", "start")
+    estimates = _better_starts(_outcomes(games, guesses))
+    while True:
+        moving = estimates.rows.where("moving")
+        progress(remaining := moving.select("block").distinct().count())
+        if not remaining:
             break
-    return _by_block(games, starts.rows).applyInPandas(blocks.game_ratings, blocks.GAME_RATINGS)
+        unsettled = games.transform(only_ids(moving.select("block")))
+        replayed = _outcomes(unsettled, moving.withColumn("start", F.col("better")))
+        settled = estimates.rows.where("NOT moving").select(*replayed.columns)
+        previous, estimates = estimates, _better_starts(replayed.union(settled))
+        previous.discard()
+    starts = estimates.rows.withColumn("start", F.col("better"))
+    return _by_block(games, starts).applyInPandas(blocks.game_ratings, blocks.GAME_RATINGS)
 
 
 def final_ratings(replayed: DataFrame, players: DataFrame) -> DataFrame:
@@ -78,20 +103,71 @@ def _games_to_rate(submissions: DataFrame, registrations: DataFrame, rated: Data
     return judged.where(F.col("verdict") == ACCEPTED).drop("tournament_id", "verdict")
 
 
+def _circles(games: DataFrame) -> DataFrame:
+    """Each player's ``circle`` and its number of ``members``, which may be one."""
+    met = both_sides(games).groupBy("player_id", "opponent_id").count()
+    most = met.groupBy("player_id").agg(F.max("count").alias("most"))
+    pairs = skew_join(met, most, ["player_id"]).groupBy(
+        F.least("player_id", "opponent_id").alias("a"),
+        F.greatest("player_id", "opponent_id").alias("b"),
+    )
+    judged = pairs.agg(F.every(F.col("count") >= _CLOSE_SHARE * F.col("most")).alias("close"))
+    linked = connected_components(judged.where("close")).withColumnRenamed("node", "player_id")
+    sizes = linked.groupBy("root").agg(F.count("*").alias("members"))
+    return most.join(skew_join(linked, sizes, ["root"]), "player_id", "left").selectExpr(
+        "player_id", "coalesce(root, player_id) AS circle", "coalesce(members, 1) AS members"
+    )
+
+
 def _by_block(games: DataFrame, starts: DataFrame):
-    return games.groupBy("block").cogroup(starts.groupBy("block"))
+    return games.groupBy("block").cogroup(starts.select(*_START).groupBy("block"))
 
 
-def _busiest(games: DataFrame, total: int) -> dict[int, int]:
-    counts = both_sides(games).groupBy("player_id").count()
-    frequent = counts.where(F.col("count") >= _BUSY_SHARE * total).orderBy(*best_first("count"))
-    return {row.player_id: slot for slot, row in enumerate(frequent.take(_MAX_BUSY))}
+def _outcomes(games: DataFrame, starts: DataFrame) -> DataFrame:
+    # Named anew, since the starts may stem from these very games.
+    starts = starts.withColumn("block", F.col("block"))
+    return _by_block(games, starts).applyInPandas(blocks.outcomes, blocks.OUTCOMES)
 
 
-def _better_starts(games: DataFrame, starts: DataFrame, busy: dict[int, int]) -> DataFrame:
-    outcomes = _by_block(games, starts).applyInPandas(
-        lambda played, started: blocks.outcomes(played, started, busy), blocks.OUTCOMES
+def _better_starts(outcomes: DataFrame) -> ScratchTable:
+    """The outcomes with a ``better`` start, and whether any start of their block is ``moving``."""
+    career = Window.partitionBy("player_id").orderBy("block")
+    jump = F.lag("end").over(career) - F.col("start")
+    chained = _carried(
+        outcomes.withColumn("debut", jump.isNull()), "player_id", F.lag("alone").over(career), jump
+    )
+    own = ScratchTable(chained.withColumnRenamed("carried", "error"))
+
+    shared = F.when(F.col("debut"), 0).otherwise(F.col("level"))
+    corrected = own.rows.join(_circle_levels(own.rows), ["block", "circle"]).select(
+        *outcomes.columns, (F.col("start") + F.col("error") + shared).alias("better")
+    )
+    moved = F.max(F.abs(F.col("better") - F.col("start"))).over(Window.partitionBy("block"))
+    estimates = ScratchTable(corrected.withColumn("moving", moved > SETTLED))
+    own.discard()
+    return estimates
+
+
+def _circle_levels(own: DataFrame) -> DataFrame:
+    """At the start of each block, the error that each member has been handed by the others."""
+    sums = own.groupBy("circle", "block").agg(
+        F.sum(F.expr("(together - alone) * error")).alias("handed_on"),
+        F.sum(1 - F.col("together")).alias("leaked"),
+        F.count_if("debut").alias("debuts"),
     )
-    career = F.when(~F.col("player_id").isin(list(busy)), F.col("player_id"))
-    careers = outcomes.repartition(career).sortWithinPartitions(career, "block")
-    return careers.mapInPandas(lambda batches: blocks.chain(batches, busy), blocks.STARTS)
+    history = Window.partitionBy("circle").orderBy("block")
+    sums = sums.withColumn("active", F.sum("debuts").over(history))
+    stays = F.lag(1 - F.col("leaked") / F.col("active")).over(history)
+    pooled = _carried(sums, "circle", stays, F.lag("handed_on").over(history))
+    return pooled.selectExpr("block", "circle", "try_divide(carried, active - debuts) AS level")
+
+
+def _carried(rows: DataFrame, key: str, factor: Column, term: Column) -> DataFrame:
+    """Add ``carried``: ``term`` plus ``factor`` times its value in the key's previous block.
+
+    Both are windows by ``key``, which bring its rows together, and are null in its first block.
+    """
+    steps = rows.withColumns({"factor": F.zeroifnull(factor), "term": F.zeroifnull(term)})
+    schema = steps.withColumn("carried", F.col("term")).schema
+    carried = steps.sortWithinPartitions(key, "block").mapInPandas(blocks.carry, schema)
+    return carried.drop("factor", "term")
