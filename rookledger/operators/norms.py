@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookledger.functions.elo import SCALE
+from rookledger.functions.periods import month_order
 from rookledger.functions.results import is_ratable
 from rookledger.operators.games import scored_sides
+from rookledger.operators.history import monthly_ratings
 from rookledger.operators.keyed import skew_join
 from rookledger.operators.list_ratings import with_list_rating
 from rookledger.operators.players import WOMAN
@@ -61,9 +63,10 @@ def title_norms(
 ) -> DataFrame:
     """One row per norm, with the player's progress toward that title as of its last day.
 
-    ``norms_so_far`` and ``games_so_far`` cover the norms for the title up to ``achieved_on``.
-    ``status`` is 'held' if the player has the title or a higher one, 'earned' if they meet its
-    conditions, 'needs_rating' if only the rating is lacking, and otherwise 'needs_games'.
+    ``norms_so_far`` and ``games_so_far`` cover the norms for the title up to ``achieved_on``, and
+    ``peak_rating`` the lists up to its month. ``status`` is 'held' if the player now has the title
+    or a higher one, 'earned' if they met its conditions on that day, 'needs_rating' if only the
+    rating was lacking, and otherwise 'needs_games'.
     """
     sides = scored_sides(games.where(is_ratable() & (F.col("termination") == CLASSICAL)))
     entrants = materialize(_entrants(sides, players, rankings, tournaments))
@@ -74,14 +77,17 @@ def title_norms(
         F.sum(F.count("*")).over(career).alias("norms_so_far"),
         F.sum(F.sum("games")).over(career).alias("games_so_far"),
     )
-    peaks = rankings.groupBy("player_id").agg(F.max("rating").alias("peak_rating"))
+    month = month_order(F.year("achieved_on"), F.month("achieved_on"))
+    by_then = F.when(month_order(F.col("year"), F.col("month")) <= month, F.col("rating"))
+    listed = skew_join(days, monthly_ratings(rankings), ["player_id"], "left")
+    days = listed.groupBy(*days.columns).agg(F.max(by_then).alias("peak_rating"))
     status = (
         F.when(_holds(F.col("norm")), "held")
         .when(F.col("games_so_far") < GAMES_FOR_TITLE, "needs_games")
         .when(F.col("peak_rating") >= _title_rating(F.col("norm")), "earned")
         .otherwise("needs_rating")
     )
-    return skew_join(norms, days.join(peaks, "player_id", "left"), progress).select(
+    return skew_join(norms, days, progress).select(
         "player_id", "name", "norm", "tournament_id", "achieved_on", "games", "score",
         "opposition", "performance", "norms_so_far", "games_so_far", "peak_rating",
         status.alias("status"),

@@ -46,7 +46,13 @@ WITH titles(norm, min_performance, min_opposition, opponent_floor, min_rating, h
     SELECT *,
         opposition + if(score = games, 800, least(800, 400 * log10(score / (games - score))))
             AS performance,
-        (SELECT max(rating) FROM rankings WHERE player_id = results.player_id) AS peak_rating
+        (
+            SELECT max(rating)
+            FROM (${monthly_ratings}) listed
+            WHERE listed.player_id = results.player_id AND if(
+                year = year(achieved_on), month <= month(achieved_on), year < year(achieved_on)
+            )
+        ) AS peak_rating
     FROM results JOIN titles USING (norm)
     WHERE opposition >= min_opposition AND performance >= min_performance
 )

@@ -9,8 +9,10 @@ from rookledger.operators.norms import title_norms
 from tests.support import frame, tuples
 
 
-def norms(spark, points=(7,), rating=2450, opponent=lambda n: {}, game=lambda n: {}, **candidate):
-    """Player 0's norms after a tournament per entry of ``points``."""
+def norms(
+    spark, points=(7,), rating=2450, opponent=lambda n: {}, game=lambda n: {}, lists=(), **candidate
+):
+    """Player 0's norms after a tournament per entry of ``points``, with further ``lists``."""
     players = [{"player_id": 0, "name": "Ada", "country": "AAA", "rating": 2450} | candidate]
     players += [
         {"player_id": n, "name": "", "title": "GM", "country": f"C{n}", "rating": rating}
@@ -28,7 +30,7 @@ def norms(spark, points=(7,), rating=2450, opponent=lambda n: {}, game=lambda n:
         for t, wins in enumerate(points)
         for n in range(1, 10)
     ]
-    rankings = [player | {"year": 2024, "month": 12} for player in players]
+    rankings = [player | {"year": 2024, "month": 12} for player in players] + list(lists)
     tables = {"games": games, "players": players, "rankings": rankings, "tournaments": tournaments}
     return title_norms(*(frame(spark, *table) for table in tables.items())).where("player_id = 0")
 
@@ -74,6 +76,19 @@ def test_norms_add_up_to_a_title(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("month", "peak", "status"), [(3, 2510, "earned"), (4, 2450, "needs_rating")]
+)
+def test_a_later_rating_changes_no_earlier_row(spark, month, peak, status):
+    later = {"player_id": 0, "year": 2025, "month": month, "rating": 2510}
+    result = norms(spark, points=(7, 7, 7), lists=[later]).where("norm = 'GM'")
+    assert tuples(result, "achieved_on", "peak_rating", "status") == [
+        (date(2025, 1, 9), 2450, "needs_games"),
+        (date(2025, 2, 9), 2450, "needs_games"),
+        (date(2025, 3, 9), peak, status),
+    ]
+
+
 def test_a_title_already_held_is_marked(spark):
     statuses = tuples(norms(spark, title="im"), "norm", "status")
     assert statuses == [("GM", "needs_games"), ("IM", "held")]
