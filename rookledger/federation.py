@@ -21,6 +21,9 @@ class Federation:
     Each change sees the tables as the earlier ones left them. Feed rows are logged in the same
     commit as their effect, and logged rows are skipped, so a feed may be offered again, or again
     with more rows, without anything being applied twice.
+
+    A batch that has failed stays failed for rows of it that arrive later. If only a late row
+    fails, the batch fails from then on, and what an earlier run has stored of it stays.
     """
 
     def __init__(self, db: Database, as_of: datetime = DEFAULT_AS_OF):
@@ -29,23 +32,19 @@ class Federation:
 
     def add_players(self, requests: DataFrame) -> DataFrame:
         """Add the players of the faultless 'add_player' batches. Returns the new rows."""
-        pending = self._pending(requests, "add_player")
-        judged = materialize(edits.judge_new_players(pending, self.db.table("players")))
+        judged = materialize(self._judge_players(requests))
         return self._logged(judged, self.db.append, "players", edits.accepted_players(judged))
 
     def add_tournaments(self, requests: DataFrame) -> DataFrame:
         """Add the tournaments of the faultless 'add_tournament' batches. Returns the new rows."""
-        pending, stored = self._pending(requests, "add_tournament"), self.db.table("tournaments")
-        judged = materialize(edits.judge_new_tournaments(pending, stored))
-        added = edits.accepted_tournaments(judged, stored)
+        judged = materialize(self._judge_tournaments(requests))
+        added = edits.accepted_tournaments(judged, self.db.table("tournaments"))
         return self._logged(judged, self.db.append, "tournaments", added)
 
     def rejected_batches(self, requests: DataFrame) -> DataFrame:
         """The batches of additions that were or would be rejected. Changes nothing."""
-        log, players, tournaments = self.db.tables("request_log", "players", "tournaments")
-        judged = edits.judge_new_players(self._pending(requests, "add_player"), players).union(
-            edits.judge_new_tournaments(self._pending(requests, "add_tournament"), tournaments)
-        )
+        log = self.db.table("request_log")
+        judged = self._judge_players(requests).union(self._judge_tournaments(requests))
         return edits.rejected_batches(log.union(judged.select(*log.columns)))
 
     def seed_top_players(self, requests: DataFrame, seeds: int = 8) -> DataFrame:
@@ -128,8 +127,8 @@ class Federation:
         Returns the status of every submission that had not been dealt with before.
         """
         pending = self._unlogged(conform(submissions, "game_submissions"), "submission_log")
-        judged = rules.judge_submissions(pending, *self.db.tables("registrations", "games"))
-        logged = self.db.append("submission_log", judged)
+        tables = self.db.tables("submission_log", "registrations", "games")
+        logged = self.db.append("submission_log", rules.judge_submissions(pending, *tables))
         if not logged.where(F.col("status") == rules.RECORDED).isEmpty():
             store = partial(self.db.append, "games", rules.recorded_games(logged, pending))
             side_by_side(self.db.spark, store, self.archive_month)
@@ -167,7 +166,8 @@ class Federation:
             partial(self.db.append, "arrival_log", arrivals),
         )
         synced = imports.set_ratings(players.withColumn("old_rating", F.col("rating")), applied)
-        self.db.replace("players", synced)
+        rate = partial(imports.set_ratings, ratings=applied)
+        self.db.update("players", applied.select("player_id"), rate)
         added = arrivals.groupBy("player_id").agg(F.count("*").alias("history_added"))
         return synced.join(added, "player_id", "left").fillna(0, ["history_added"])
 
@@ -181,6 +181,18 @@ class Federation:
         of_kind = conform(requests, "change_requests").where(F.col("kind") == kind)
         return self._unlogged(of_kind, "request_log")
 
+    def _judge_players(self, requests: DataFrame) -> DataFrame:
+        new_and_old = self._new_and_old(requests, "add_player")
+        return edits.judge_new_players(*new_and_old, self.db.table("players"))
+
+    def _judge_tournaments(self, requests: DataFrame) -> DataFrame:
+        new_and_old = self._new_and_old(requests, "add_tournament")
+        return edits.judge_new_tournaments(*new_and_old, self.db.table("tournaments"))
+
+    def _new_and_old(self, requests: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+        log = self.db.table("request_log")
+        return self._pending(requests, kind), log.where(F.col("kind") == kind)
+
     def _logged(self, requests: DataFrame, write, *arguments):
         """Call ``write`` and log the requests that it carries out, side by side."""
         log = partial(self.db.append, "request_log", requests)

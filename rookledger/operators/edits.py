@@ -22,29 +22,36 @@ ID_COLUMNS = {
 }
 
 
-def judge_new_players(requests: DataFrame, players: DataFrame) -> DataFrame:
+def judge_new_players(requests: DataFrame, log: DataFrame, players: DataFrame) -> DataFrame:
     """Add ``rejection``, null if the request is accepted. A player needs a free id and a name."""
     incomplete = F.when(F.col("player_id").isNull(), "missing_id").when(
         F.col("name").isNull(), "missing_name"
     )
-    return _judge_additions(requests, players, "player_id", incomplete)
+    return _judge_additions(requests, log, players, "player_id", incomplete)
 
 
-def judge_new_tournaments(requests: DataFrame, tournaments: DataFrame) -> DataFrame:
+def judge_new_tournaments(requests: DataFrame, log: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Add ``rejection``, null if the request is accepted. An id may be left out, but not taken."""
-    return _judge_additions(requests, tournaments, "tournament_id", F.lit(None))
+    return _judge_additions(requests, log, tournaments, "tournament_id", F.lit(None))
 
 
-def _judge_additions(requests: DataFrame, stored: DataFrame, key: str, flaw: Column) -> DataFrame:
-    """Reject flawed requests and those for a taken or already requested id, with their batches."""
-    firsts = requests.groupBy(key).agg(F.min("request_id").alias("first_request"))
+def _judge_additions(
+    requests: DataFrame, log: DataFrame, stored: DataFrame, key: str, flaw: Column
+) -> DataFrame:
+    """Reject flawed requests and those for a taken or already requested id, with their batches.
+
+    The requests in ``log`` were judged earlier. Their ids and their failed batches still count.
+    """
+    asked = requests.select(key, "request_id").union(log.select(key, "request_id"))
+    firsts = asked.groupBy(key).agg(F.min("request_id").alias("first_request"))
     ids = firsts.join(stored.select(key, F.lit(True).alias("taken")), key, "left")
     compared = skew_join(requests, ids, [key], "left")
     clash = F.when(F.col("taken"), "id_taken").when(
         F.col("first_request") < F.col("request_id"), "id_requested_before"
     )
     judged = compared.withColumn("fault", F.coalesce(flaw, clash))
-    failed_batches = judged.where("fault IS NOT NULL").select("batch_id")
+    failed_before = log.where("rejection IS NOT NULL").select("batch_id")
+    failed_batches = judged.where("fault IS NOT NULL").select("batch_id").union(failed_before)
     rejection = F.coalesce("fault", F.when(F.col("in_failed_batch"), "batch_rejected"))
     return flag_matches(judged, failed_batches, "in_failed_batch").select(
         *requests.columns, rejection.alias("rejection")

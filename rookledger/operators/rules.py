@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from rookledger.functions.periods import is_month_of
 from rookledger.functions.results import standard_result
-from rookledger.operators.keyed import flag_matches, highest_id
+from rookledger.operators.keyed import first_per_key, flag_matches, highest_id
 from rookledger.operators.ranking import number_rows, rank_by_rating
 from rookledger.schemas import conform
+from rookledger.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 RECORDED = "recorded"
+UNREGISTERED = "unregistered"
+
+# The columns of a submission that no rule looks at. The move text may run to many kilobytes.
+DETAILS = ["round", "game_date", "pgn"]
 
 
 class UnregisteredPlayerError(ValueError):
@@ -51,33 +56,45 @@ def require_accepted(judged: DataFrame) -> None:
 
 
 def judge_submissions(
-    submissions: DataFrame, registrations: DataFrame, games: DataFrame
+    submissions: DataFrame, log: DataFrame, registrations: DataFrame, games: DataFrame
 ) -> DataFrame:
     """One row per submission with its ``status`` and, if it is recorded, its new ``game_id``.
 
-    A batch stands or falls together: one 'unregistered' submission makes the others
-    'batch_aborted'. New ids follow the highest stored one in the order of submission.
+    A batch stands or falls together: one 'unregistered' submission, here or in the ``log`` of
+    earlier ones, makes the others 'batch_aborted'. New ids follow the highest stored one in the
+    order of submission.
     """
     distinct = submissions.select(
         "submission_id", "batch_id", "tournament_id", "white_id", "black_id",
         standard_result().alias("result"),
     ).distinct()
-    judged = with_verdict(distinct, registrations)
+    judged = materialize(with_verdict(distinct, registrations))
     failed = F.col("verdict") != ACCEPTED
-    status = F.when(failed, "unregistered").when(F.col("aborted"), "batch_aborted")
-    decided = flag_matches(judged, judged.where(failed).select("batch_id"), "aborted").select(
+    failed_before = log.where(F.col("status") == UNREGISTERED).select("batch_id")
+    failed_batches = judged.where(failed).select("batch_id").union(failed_before)
+    status = F.when(failed, UNREGISTERED).when(F.col("aborted"), "batch_aborted")
+    decided = flag_matches(judged, failed_batches, "aborted").select(
         *distinct.columns, status.otherwise(RECORDED).alias("status")
     )
-    numbered = number_rows(decided, ["submission_id"], "number", within=["status"])
-    game_id = F.when(F.col("status") == RECORDED, highest_id(games, "game_id") + F.col("number"))
-    return conform(numbered.withColumn("game_id", game_id), "submission_log")
+    is_recorded = F.col("status") == RECORDED
+    numbered = number_rows(decided.where(is_recorded), ["submission_id"], "number")
+    recorded = numbered.withColumn("game_id", highest_id(games, "game_id") + F.col("number"))
+    both = recorded.unionByName(decided.where(~is_recorded), allowMissingColumns=True)
+    return conform(both, "submission_log")
 
 
 def recorded_games(judged: DataFrame, submissions: DataFrame) -> DataFrame:
     """The rows for the games table, from the output of ``judge_submissions``."""
-    details = submissions.select("submission_id", "round", "game_date", "pgn").distinct()
-    recorded = judged.where(F.col("status") == RECORDED)
-    return conform(recorded.join(details, "submission_id"), "games")
+    return conform(with_details(judged.where(F.col("status") == RECORDED), submissions), "games")
+
+
+def with_details(chosen: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Add the ``DETAILS`` of each chosen submission, from any one of its copies.
+
+    The move texts are shuffled once, by id, and copies that a task holds are dropped before that.
+    """
+    key = ["submission_id"]
+    return first_per_key(submissions.select(*key, *DETAILS), key, key).join(chosen, key)
 
 
 def not_archived(players: DataFrame, rankings: DataFrame, as_of: date) -> DataFrame:

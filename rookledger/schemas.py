@@ -62,7 +62,9 @@ FEEDS = {
 
 # The feed rows that have been dealt with. A rerun skips what these hold.
 FEED_LOGS = {
-    "request_log": _columns(request_id=ID, batch_id=ID, kind=TEXT, rejection=TEXT),
+    "request_log": _columns(
+        request_id=ID, batch_id=ID, kind=TEXT, player_id=ID, tournament_id=ID, rejection=TEXT,
+    ),
     "arrival_log": _columns(arrival_no=ID),
     "submission_log": _columns(
         submission_id=ID, batch_id=ID, status=TEXT, game_id=ID, tournament_id=ID, white_id=ID,
@@ -78,6 +80,7 @@ LIVE = {
     "seen_by_game_validation": _SEEN_SUBMISSIONS,
     "seen_by_standings": _SEEN_SUBMISSIONS,
     "seen_by_daily_results": _SEEN_SUBMISSIONS,
+    "seen_by_archive_on_game": _columns(game_id=ID),
     "accepted_submissions": _JUDGED_SUBMISSIONS,
     "quarantined_submissions": _JUDGED_SUBMISSIONS,
     "current_ratings": _columns(player_id=ID, rating=INT, year=INT, month=INT, applied=FLAG),
@@ -85,7 +88,11 @@ LIVE = {
     "live_results": _columns(
         submission_id=ID, tournament_id=ID, white_id=ID, black_id=ID, result=TEXT,
     ),
-    "game_origins": _columns(game_id=ID, file_no=ID, line_no=ID),
+    "live_pairs": _columns(
+        tournament_id=ID, white_id=ID, black_id=ID, white_pts=REAL, black_pts=REAL,
+        games_version=TEXT,
+    ),
+    "game_origins": _columns(game_id=ID, file_key=TEXT, line_no=ID),
     "live_standings": _columns(
         tournament_id=ID, player_id=ID, name=TEXT, pts=REAL, sb_score=REAL, classement=INT,
     ),
@@ -99,6 +106,13 @@ LIVE = {
     ),
 }
 
+# The order that these tables keep when their files are merged, so that lookups skip most of them.
+LOOKUP_ORDER = {
+    **{name: table.names for name, table in LIVE.items() if name.startswith("seen_by_")},
+    "live_pairs": ["tournament_id", "white_id", "black_id"],
+    "game_origins": ["game_id"],
+}
+
 # Tables that read as empty until something is written to them.
 CREATED_ON_DEMAND = {
     "deletions_log": _columns(id=ID, entity=TEXT, entity_id=ID, deleted_at=INSTANT),

@@ -121,6 +121,42 @@ def test_later_submissions_continue_the_game_ids_and_archive_their_own_month(spa
     assert history == [(7, 1, 2), (7, 2, 1), (8, 1, 2), (8, 2, 1)]
 
 
+def test_a_failed_batch_of_games_stays_failed_in_later_runs(spark, tmp_path):
+    columns = "submission_id batch_id tournament_id white_id black_id"
+    folder = write_tables(
+        tmp_path, registrations=rows_of("tournament_id player_id", (30, 1), (30, 2))
+    )
+    for arriving in (
+        [(1, 5, 30, 1, 9), (2, 6, 30, 1, 2)],
+        [(3, 5, 30, 1, 2), (4, 6, 30, 9, 2)],
+        [(5, 6, 30, 2, 1)],
+    ):
+        add_file(folder, "game_submissions", rows_of(columns, *arriving))
+        log = maintenance.record_games(spark, folder, folder)
+    statuses = ["unregistered", "recorded", "batch_aborted", "unregistered", "batch_aborted"]
+    assert tuples(log, "submission_id", "status") == list(enumerate(statuses, 1))
+    assert tuples(read_table(spark, folder, "games"), "game_id", "white_id") == [(1, 1)]
+
+
+@pytest.mark.parametrize("subject", ["player", "tournament"])
+def test_failed_batches_and_requested_ids_are_remembered(spark, tmp_path, subject):
+    kind, key, table = f"add_{subject}", f"{subject}_id", f"{subject}s"
+    folder = write_tables(tmp_path, **{table: [{key: 1, "name": "Stored"}]})
+
+    def request(*rows):
+        named = [(*row, kind, "New") for row in rows]
+        add_file(folder, "change_requests", rows_of(f"request_id batch_id {key} kind name", *named))
+
+    request((1, 5, 1), (2, 5, 20))
+    jobs()[f"{kind}s"](spark, folder, folder)
+    request((3, 5, 30), (4, 6, 20), (5, 6, 40), (6, 7, 50))
+    rejected = [(kind, 5, 3, 1, "id_taken"), (kind, 6, 2, 4, "id_requested_before")]
+    assert tuples(maintenance.rejected_batches(spark, folder)) == rejected
+    jobs()[f"{kind}s"](spark, folder, folder)
+    assert tuples(read_table(spark, folder, table), key) == [(1,), (50,)]
+    assert tuples(maintenance.rejected_batches(spark, folder)) == rejected
+
+
 def test_rejections_are_still_reported_after_the_additions(spark, tmp_path):
     folder = write_tables(tmp_path, **messy_tables(seed=1))
     foreseen = tuples(maintenance.rejected_batches(spark, folder))
