@@ -16,12 +16,15 @@ from rookledger.functions.periods import (
 )
 from rookledger.operators.keyed import of_known_players, skew_join
 from rookledger.operators.players import best
-from rookledger.operators.ranking import best_first, rank_by_rating, top_per_group
+from rookledger.operators.ranking import best_first, rank_by_counting, rank_by_rating, top_per_group
+from rookledger.sources.scratch import materialize
 
 MONTH = ["year", "month"]
 PLAYER_MONTH = ["player_id", *MONTH]
 HAS_MONTH = "year IS NOT NULL AND month IS NOT NULL"
 
+_IS_LATER = "year2 > year1 OR (year2 = year1 AND month2 > month1)"
+
 
 def monthly_ratings(rankings: DataFrame) -> DataFrame:
     """One ``rating`` per player and month: the highest of that month's complete rows."""
@@ -96,21 +99,26 @@ def rating_trends(rankings: DataFrame) -> DataFrame:
     )
 
 
-def monthly_ranks(rankings: DataFrame, players: DataFrame) -> DataFrame:
-    """The stored players' history rows, each with its own ``rank`` on its month's list."""
-    dated = rankings.where(HAS_MONTH).select(*PLAYER_MONTH, "rating")
-    return rank_by_rating(of_known_players(dated, players), within=MONTH)
+def monthly_ranks(rankings: DataFrame, players: DataFrame, lazy: bool = False) -> DataFrame:
+    """The stored players' history rows, each with its own ``rank`` on its month's list.
+
+    The rows are sorted now and stored. With ``lazy`` they are counted whenever the result is read.
+    """
+    dated = of_known_players(rankings.where(HAS_MONTH).select(*PLAYER_MONTH, "rating"), players)
+    return rank_by_counting(dated, MONTH) if lazy else rank_by_rating(dated, within=MONTH)
 
 
 def rating_diff(rankings: DataFrame, players: DataFrame, max_gap: int | None = None) -> DataFrame:
     """The rating gain from every earlier to every later history row of each stored player.
 
-    A player with m months has m(m-1)/2 rows. ``max_gap`` keeps only those at most that many
-    months apart.
+    A player with m months has m(m-1)/2 rows. With ``max_gap`` only the months that lie one to that
+    many months later are looked up.
     """
-    pairs = _earlier_and_later(rankings.select(*PLAYER_MONTH, "rating"), players)
-    if max_gap is not None:
-        pairs = pairs.where(F.expr("(year2 - year1) * 12 + month2 - month1") <= max_gap)
+    rows = rankings.select(*PLAYER_MONTH, "rating")
+    if max_gap is None:
+        pairs = _earlier_and_later(rows, players)
+    else:
+        pairs = _within_gap(rows, players, max_gap)
     return pairs.selectExpr(
         "player_id", "name", "year1", "month1", "rating1", "year2", "month2", "rating2",
         "rating2 - rating1 AS gain",
@@ -139,11 +147,12 @@ def big_movers(
     ranked: DataFrame, players: DataFrame, min_gain: int = 50, min_places: int = 10
 ) -> DataFrame:
     """Every span of ``monthly_ranks`` with enough points and places gained, largest gain first."""
-    spans = _earlier_and_later(ranked, players).selectExpr(
+    spans = _earlier_and_later(ranked, players, min_gain).selectExpr(
         "player_id", "name", "rating2 - rating1 AS gain", "rank1 AS rank_old", "rank2 AS rank_new"
     )
     places = F.col("rank_old") - F.col("rank_new")
-    big = spans.where((F.col("gain") >= min_gain) & (places >= min_places))
+    # Stored, because a sort reads its input twice.
+    big = materialize(spans.where((F.col("gain") >= min_gain) & (places >= min_places)))
     return big.orderBy(*best_first("gain"), "rank_old", "rank_new")
 
 
@@ -167,32 +176,49 @@ def monthly_movers(rankings: DataFrame, players: DataFrame, limit: int = 10) ->
     )
 
 
-def _earlier_and_later(rows: DataFrame, players: DataFrame) -> DataFrame:
+def _earlier_and_later(
+    rows: DataFrame, players: DataFrame, min_gain: int | None = None
+) -> DataFrame:
     """Each row of a stored player beside each of their rows of a later month, suffixed 1 and 2.
 
-    A self-join by player would compare all rows of a much-repeated month with each other. So rows
-    meet only a summary of each month, which is the whole of it if it has a single row. The other
-    months are then opened by an equi-join, and the work stays proportional to the result.
+    A self-join by player would compare all rows of a much-repeated month with each other. So a row
+    meets its player's calendar, which has a summary of each month. That is the whole of a month
+    with a single row, and only the pairs that end in another month go through a second join. With
+    ``min_gain``, rows too close to their player's peak are left out before any pairing.
     """
+    rows = rows.where("player_id IS NOT NULL")
     values = [column for column in rows.columns if column not in PLAYER_MONTH]
-
-    def suffixed(frame: DataFrame, suffix: str) -> DataFrame:
-        return frame.withColumnsRenamed({name: name + suffix for name in [*MONTH, *values]})
-
-    earlier = suffixed(rows, "1")
     summaries = rows.groupBy(*PLAYER_MONTH).agg(
-        F.count("*").alias("size"), *[F.min(name).alias(name) for name in values]
+        F.count("*").alias("size"), *[F.max(name).alias(name) for name in values]
     )
-    months = summaries.join(players.select("player_id", "name"), "player_id")
-
-    def before(later_months: DataFrame) -> DataFrame:
-        paired = skew_join(earlier, suffixed(later_months.drop("size"), "2"), ["player_id"])
-        return paired.where("year2 > year1 OR (year2 = year1 AND month2 > month1)")
+    month = F.struct("size", *[F.col(name).alias(f"{name}2") for name in [*MONTH, *values]])
+    calendars = summaries.repartition("player_id").groupBy("player_id").agg(
+        F.collect_list(month).alias("months"), F.max("rating").alias("peak")
+    )
+    named = calendars.join(players.select("player_id", "name"), "player_id")
+    earlier = skew_join(_suffixed(rows, "1"), named, ["player_id"])
+    if min_gain is not None:
+        earlier = earlier.where(F.col("peak") - F.col("rating1") >= min_gain)
+    kept = earlier.drop("months", "peak").columns
+    pairs = earlier.select(*kept, F.inline_outer("months")).where(_IS_LATER)
 
     later_month = F.struct("year2", "month2")
     repeated = skew_join(
-        before(months.where("size > 1").drop(*values)).withColumn("later", later_month),
-        suffixed(rows, "2").withColumn("later", later_month).drop("year2", "month2"),
+        pairs.where("size > 1").select(*kept, later_month.alias("later")),
+        _suffixed(rows, "2").withColumn("later", later_month),
         ["player_id", "later"],
     )
-    return before(months.where("size = 1")).unionByName(repeated.drop("later"))
+    return pairs.where("size = 1").drop("size").unionByName(repeated.drop("later"))
+
+
+def _within_gap(rows: DataFrame, players: DataFrame, max_gap: int) -> DataFrame:
+    """The pairs of ``_earlier_and_later`` that lie one to ``max_gap`` months apart."""
+    gap = F.explode(F.slice(F.sequence(F.lit(1), F.lit(max_gap)), 1, max(max_gap, 0)))
+    numbered = rows.withColumn("month_no", month_number())
+    earlier = of_known_players(_suffixed(numbered, "1"), players, "name").withColumn("gap", gap)
+    wanted = earlier.withColumn("month_no2", F.col("month_no1") + F.col("gap"))
+    return skew_join(wanted, _suffixed(numbered, "2"), ["player_id", "month_no2"]).where(_IS_LATER)
+
+
+def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.withColumnsRenamed({x: x + suffix for x in rows.columns if x != "player_id"})

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from rookledger.sources.scratch import materialize
 
+# Equal ratings are counted in cells of 2 ** this consecutive ids.
+_CELL_BITS = 16
+
 
 def best_first(measure: str = "rating") -> list[Column]:
     """The order of every leaderboard: highest first, nulls last, ties to the lower id."""
@@ -29,10 +32,17 @@ def top_per_group(
     """The first ``limit`` rows of each group.
 
     Spark applies the limit in every task before the shuffle, so a huge group arrives as at most
-    ``limit`` rows per task. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    ``limit`` rows per task. Above ``spark.sql.optimizer.windowGroupLimitThreshold`` it does not,
+    and each task's share of a group is cut in a step of its own.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+    def cut(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows.withColumn("_task", F.spark_partition_id()), *group, "_task").drop("_task")
+    return cut(rows, *group)
 
 
 def number_rows(
@@ -80,3 +90,26 @@ def rank_by_rating(
     """Add each row's position on the rating list of its group, as an int."""
     ranked = number_rows(rows, [*best_first(), *then], name, within)
     return ranked.withColumn(name, F.col(name).cast("int"))
+
+
+def rank_by_counting(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the ``rank`` of ``rank_by_rating`` without storing anything, as a view must.
+
+    A rank is the rows of better ratings, plus those of earlier cells of the same rating, plus the
+    place in the cell. A cell is a range of ids, so a large tie is divided. Groups may not be null.
+    """
+    keyed = rows.withColumns(
+        {"_tie": F.struct("rating"), "_cell": F.shiftright("player_id", _CELL_BITS)}
+    )
+    tie, cell = [*within, "_tie"], [*within, "_tie", "_cell"]
+    cells = keyed.groupBy(*cell).count()
+    # The head row of a rating has no cell, so it comes first, and stands for all better ratings.
+    heads = cells.groupBy(*tie).agg(F.sum("count").alias("size")).select(
+        *tie, count_ahead("size", within, [F.desc_nulls_last("_tie.rating")]).alias("count")
+    )
+    ahead = cells.unionByName(heads, allowMissingColumns=True).select(
+        *cell, count_ahead("count", tie, ["_cell"]).alias("_ahead")
+    )
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("player_id"))
+    rank = (F.col("_ahead") + place).cast("int")
+    return keyed.join(ahead, cell).select(*rows.columns, rank.alias("rank"))

@@ -20,7 +20,7 @@ from rookledger.operators.players import (
     with_percentile,
 )
 from rookledger.operators.ranking import rank_by_rating, top_per_group
-from rookledger.operators.standings import ENTRY, tournament_scores
+from rookledger.operators.standings import ENTRY, pair_totals, tournament_scores
 
 
 def player_profile(
@@ -76,7 +76,8 @@ def tournament_report(
         F.count("*").alias("nb_games"), F.count_if(is_draw()).alias("draws")
     )
     best_score = [F.desc("pts"), F.desc("sb_score"), F.asc("player_id")]
-    winners = top_per_group(tournament_scores(games, players), ["tournament_id"], best_score, 1)
+    scores = tournament_scores(pair_totals(games), players)
+    winners = top_per_group(scores, ["tournament_id"], best_score, 1)
     winners = winners.selectExpr("tournament_id", "player_id AS winner_id", "pts AS winner_pts")
 
     report = tournaments.select("tournament_id", "name")

@@ -7,11 +7,14 @@ of those. Nothing here is partitioned by tournament alone until it has been redu
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookledger.operators.games import scored_sides
+from rookledger.functions.results import white_score
+from rookledger.operators.games import both_sides, by_colour, scored_sides
 from rookledger.operators.keyed import of_known_players, salt, skew_join
 from rookledger.operators.ranking import best_first, count_ahead, top_per_group
+from rookledger.sources.scratch import materialize
 
 ENTRY = ["tournament_id", "player_id"]
+PAIRING = ["tournament_id", "white_id", "black_id"]
 
 # Tie-breaks are multiples of a quarter point, and a band holds this many consecutive ones.
 _BAND_WIDTH = 4_096
@@ -19,7 +22,8 @@ _BAND_WIDTH = 4_096
 
 def tournament_points(games: DataFrame, players: DataFrame) -> DataFrame:
     """Each stored player's points per tournament. A game without a proper result gives none."""
-    return of_known_players(_points(games), players, "name").select(*ENTRY, "name", "pts")
+    points = scored_sides(games).groupBy(*ENTRY).agg(F.sum(F.zeroifnull("score")).alias("pts"))
+    return of_known_players(points, players, "name").select(*ENTRY, "name", "pts")
 
 
 def tournament_performance(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -35,25 +39,50 @@ def top_tournament_performers(games: DataFrame, players: DataFrame, limit: int =
     return top_per_group(performance, ["tournament_id"], best_first("points_par_partie"), limit)
 
 
+def pair_totals(games: DataFrame) -> DataFrame:
+    """The points of White and of Black per tournament and pairing, which is all standings need.
+
+    Totals of separate lots of games may be put together with a plain union.
+    """
+    score = white_score()
+    return games.where("tournament_id IS NOT NULL").groupBy(*PAIRING).agg(
+        F.sum(F.zeroifnull(score)).alias("white_pts"),
+        F.sum(F.zeroifnull(1 - score)).alias("black_pts"),
+    )
+
+
 def sonneborn_berger(games: DataFrame, players: DataFrame) -> DataFrame:
     """Each stored player's tie-break: the points of beaten opponents plus half those of drawn ones.
 
     Only stored opponents count, and a player who met none has no row.
     """
-    points = of_known_players(_points(games), players)
-    return of_known_players(_tie_breaks(games, points), players)
+    return tournament_scores(pair_totals(games), players).drop("pts")
+
 
+def tournament_scores(totals: DataFrame, players: DataFrame) -> DataFrame:
+    """From ``pair_totals``, ``pts`` and ``sb_score`` of all who have a place in the standings."""
+    sides = both_sides(totals).withColumn("score", by_colour("white_pts", "black_pts"))
+    points = of_known_players(sides.groupBy(*ENTRY).agg(F.sum("score").alias("pts")), players)
+    opponents = points.withColumnRenamed("player_id", "opponent_id")
+    met = skew_join(sides, opponents, ["opponent_id", "tournament_id"])
+    parts = met.selectExpr(*ENTRY, "score * pts AS earned").unionByName(points, True)
+    scores = parts.groupBy(*ENTRY).agg(F.max("pts").alias("pts"), F.sum("earned").alias("sb_score"))
+    return scores.dropna(subset=["pts", "sb_score"])
 
-def tournament_scores(games: DataFrame, players: DataFrame) -> DataFrame:
-    """``pts`` and ``sb_score`` of everybody who has a place in a tournament's standings."""
-    points = of_known_players(_points(games), players)
-    return _tie_breaks(games, points).join(points, ENTRY)
 
+def tournament_standings(games: DataFrame, players: DataFrame, lazy: bool = False) -> DataFrame:
+    """Every tournament's standings, by points and then tie-break. Full ties share a place.
 
-def tournament_standings(games: DataFrame, players: DataFrame) -> DataFrame:
-    """Every tournament's standings, by points and then tie-break. Full ties share a place."""
-    placed = with_places(tournament_scores(games, players))
-    return of_known_players(placed, players, "name").select(
+    The scores are computed now and stored. With ``lazy`` they are not, and a later filter on the
+    tournament reaches the scans.
+    """
+    scores = tournament_scores(pair_totals(games), players)
+    return standings_of(scores if lazy else materialize(scores), players)
+
+
+def standings_of(scores: DataFrame, players: DataFrame) -> DataFrame:
+    """``tournament_scores`` with names and places."""
+    return of_known_players(with_places(scores), players, "name").select(
         *ENTRY, "name", "pts", "sb_score", "classement"
     )
 
@@ -84,15 +113,3 @@ def with_places(scores: DataFrame) -> DataFrame:
     place = (F.max("ahead").over(Window.partitionBy(*cell)) + 1).cast("int")
     placed = rows.unionByName(places, allowMissingColumns=True).withColumn("classement", place)
     return placed.where("player_id IS NOT NULL").select(*scores.columns, "classement")
-
-
-def _points(games: DataFrame) -> DataFrame:
-    points = F.sum(F.coalesce("score", F.lit(0.0)))
-    return scored_sides(games).groupBy(*ENTRY).agg(points.alias("pts"))
-
-
-def _tie_breaks(games: DataFrame, points: DataFrame) -> DataFrame:
-    opponents = points.withColumnRenamed("player_id", "opponent_id")
-    met = skew_join(scored_sides(games), opponents, ["opponent_id", "tournament_id"])
-    earned = F.coalesce("score", F.lit(0.0)) * F.col("pts")
-    return met.groupBy(*ENTRY).agg(F.sum(earned).alias("sb_score"))

@@ -2,12 +2,25 @@
 
 from collections.abc import Callable, Collection
 from datetime import datetime
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rookledger.functions.periods import DEFAULT_AS_OF
 from rookledger.operators import games, history, players, standings
-from rookledger.sources.database import Database
+from rookledger.sources.database import Database, after_commit
+
+
+class _Published(NamedTuple):
+    """What a view was built from, and the hash by which its plan is recognised."""
+
+    folder: str
+    as_of: datetime
+    plan_hash: int
+
+
+_published: WeakKeyDictionary[SparkSession, dict[str, _Published]] = WeakKeyDictionary()
 
 
 def _views(db: Database, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
@@ -23,10 +36,10 @@ def _views(db: Database, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
         "v_rankings_latest": lambda: history.latest_rankings(db.table("rankings")),
         "v_rating_diff": lambda: history.rating_diff(*db.tables("rankings", "players")),
         "v_rank_diff": lambda: history.rank_diff(
-            history.monthly_ranks(*db.tables("rankings", "players")), db.table("players")
+            history.monthly_ranks(*db.tables("rankings", "players"), lazy=True), db.table("players")
         ),
         "v_tournament_standings": lambda: standings.tournament_standings(
-            *db.tables("games", "players")
+            *db.tables("games", "players"), lazy=True
         ),
         "v_h2h_summary": lambda: games.head_to_head(db.table("games")),
         "v_yearly_progress": lambda: history.yearly_progress(db.table("rankings")),
@@ -44,23 +57,41 @@ def publish_views(
 ) -> list[str]:
     """Make the views, or ``only`` some, available to SQL in the session. Returns their names.
 
-    An existing view is kept unless ``replace`` is set. Views are computed when queried, except
-    that ``v_rank_diff`` ranks the history once now, so that lookups need not rank it again.
+    A view that somebody else has defined under one of the names is kept unless ``replace`` is set.
+    The library's own views show the database that they were last published for, and follow its
+    commits in this session. They are computed when queried and rest on no scratch table.
     """
     views = {n: v for n, v in _views(db, as_of).items() if only is None or n in only}
     for name, build in views.items():
-        if replace or not db.spark.catalog.tableExists(name):
+        if replace or not db.spark.catalog.tableExists(name) or _is_own(db.spark, name):
             build().createOrReplaceTempView(name)
+            record = _Published(db.folder.path, as_of, db.spark.table(name).semanticHash())
+            _published.setdefault(db.spark, {})[name] = record
     return list(views)
 
 
 def register_views(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, replace: bool = True
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, replace: bool = False
 ) -> DataFrame:
     """Publish the fourteen views over the stored tables, and count the rows of each.
 
-    The job asks for replacement, since its counts are to describe ``data_dir``.
+    A user's own view of the same name is kept, and counted, unless ``replace`` is set.
     """
     names = publish_views(Database(spark, data_dir), as_of, replace=replace)
     counts = [f"SELECT '{name}' AS view_name, count(*) AS nb FROM {name}" for name in names]
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def _is_own(spark: SparkSession, name: str) -> bool:
+    record = _published.get(spark, {}).get(name)
+    exists = record is not None and spark.catalog.tableExists(name)
+    return exists and spark.table(name).semanticHash() == record.plan_hash
+
+
+def _follow_commit(db: Database) -> None:
+    for name, record in list(_published.get(db.spark, {}).items()):
+        if record.folder == db.folder.path and _is_own(db.spark, name):
+            publish_views(db, record.as_of, only=[name], replace=True)
+
+
+after_commit.append(_follow_commit)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ _log = logging.getLogger(__name__)
 
 _SMALL_FILE_BYTES = 8 * 2**20
 
+# Each of these is called with a database once it has committed.
+after_commit: list[Callable[[Database], None]] = []
+
 
 class Database:
     """The tables in a folder, with the changes made through this object since its last commit.
@@ -35,7 +38,7 @@ class Database:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._base = base
-        self._version = 0
+        self.version = 0
         self._paths: dict[str, list[str]] = {}
         self.stream_batches: dict[str, int] = {}
         if versions := self.folder.names("versions"):
@@ -55,7 +58,7 @@ class Database:
 
     def table(self, name: str) -> DataFrame:
         """The table as it is now. Later changes do not show in the returned DataFrame."""
-        return self._read(name, self._paths_of(name))
+        return self._read(name, self.paths_of(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""
@@ -65,6 +68,13 @@ class Database:
         """The names of all existing tables."""
         return sorted(name for name in {*schemas.TABLES, *self._paths} if self.has(name))
 
+    def paths_of(self, name: str) -> list[str]:
+        """The table's files and folders. The first stays the same only while rows are appended."""
+        paths = self._find(name)
+        if paths is None and name not in schemas.CREATED_ON_DEMAND:
+            raise FileNotFoundError(f"no table {name} in {(self._base or self).folder.path}")
+        return paths or []
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self._paths[name] = [self._write(name, rows)]
@@ -73,7 +83,7 @@ class Database:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as written."""
         written = self._write(name, rows)
-        self._paths[name] = [*self._paths_of(name), written]
+        self._paths[name] = [*self.paths_of(name), written]
         return self._read(name, [written])
 
     def clear(self, name: str) -> None:
@@ -85,7 +95,7 @@ class Database:
 
         ``affected`` picks rows of the table, and ``change`` must leave all other rows as they are.
         """
-        touched, untouched = self._paths_of(name), set()
+        touched, untouched = self.paths_of(name), set()
         stored = self.table(name)
         if len(files := stored.inputFiles()) > 1:
             located = stored.select("*", "_metadata.file_path")
@@ -94,7 +104,8 @@ class Database:
             for path in touched:
                 untouched.remove(path)
         written = self._write(name, change(self._read(name, touched)))
-        self._paths[name] = [*sorted(untouched), written]
+        appended = [*self.paths_of(name), written]
+        self._paths[name] = [written, *sorted(untouched)] if touched else appended
 
     def update(self, name: str, keys: DataFrame, change: Transform) -> None:
         """Apply a ``change`` that concerns only the rows that equal a row of ``keys``."""
@@ -118,8 +129,9 @@ class Database:
             small = [path for path, size in files if size < _SMALL_FILE_BYTES]
             large = [path for path, size in files if size >= _SMALL_FILE_BYTES]
             if len(small) > 1:
-                merged = self._write(name, self._read(name, small).hint("rebalance"))
-                self._paths[name] = [*large, merged]
+                rows, order = self._read(name, small), schemas.LOOKUP_ORDER.get(name)
+                merged = rows.orderBy(*order) if order else rows.hint("rebalance")
+                self._paths[name] = [self._write(name, merged), *large]
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another job has committed in the meantime."""
@@ -131,13 +143,15 @@ class Database:
             name: [path.removeprefix(own) for path in paths] for name, paths in self._paths.items()
         }
         content = json.dumps({"tables": tables, "stream_batches": self.stream_batches}, indent=1)
-        self.folder.publish_text("versions", f"{self._version + 1:012d}.json", content)
-        self._version += 1
-        _log.info("committed version %d of %s", self._version, self.folder.path)
+        self.folder.publish_text("versions", f"{self.version + 1:012d}.json", content)
+        self.version += 1
+        _log.info("committed version %d of %s", self.version, self.folder.path)
+        for notify in after_commit:
+            notify(self)
 
     def _load(self, version_file: str) -> None:
         content = json.loads(self.folder.read_text(f"versions/{version_file}"))
-        self._version = int(version_file.removesuffix(".json"))
+        self.version = int(version_file.removesuffix(".json"))
         self.stream_batches = content["stream_batches"]
         self._paths = {
             name: [path if ":/" in path else self.folder.child(path) for path in paths]
@@ -152,12 +166,6 @@ class Database:
         # A live table belongs with the saved progress of its stream, so it is not inherited.
         return self._base._find(name) if self._base and name not in schemas.LIVE else None
 
-    def _paths_of(self, name: str) -> list[str]:
-        paths = self._find(name)
-        if paths is None and name not in schemas.CREATED_ON_DEMAND:
-            raise FileNotFoundError(f"no table {name} in {(self._base or self).folder.path}")
-        return paths or []
-
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return schemas.conform(self.spark.range(0), name).limit(0)

@@ -1,21 +1,24 @@
 """The properties that keep jobs fast on large and lopsided data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rookledger.catalog import jobs
+from rookledger.definitions import definition
 from rookledger.operators import history, imports, keyed, list_ratings, quality, rules, standings
 from rookledger.operators.careers import title_history
 from rookledger.operators.games import recent_form
 from rookledger.operators.loading import games_from
 from rookledger.operators.players import country_leaders
-from rookledger.operators.ranking import best_first, rank_by_rating
+from rookledger.operators.ranking import best_first, rank_by_counting, rank_by_rating, top_per_group
 from rookledger.plans.views import publish_views
 from rookledger.sources.database import Database, read_table, read_tables
-from tests.support import plan_of, settings, tuples
+from rookledger.sources.scratch import materialize
+from tests.support import assert_matches_sql, plan_of, settings, tuples
 
 # Nothing is small enough to broadcast, and a few kilobytes are a large partition.
 AS_IF_LARGE = {
@@ -53,6 +56,11 @@ def splits_a_partition(result):
     return "skew=true" in plan_of(result)
 
 
+def shuffles_run(result):
+    result.toArrow()
+    return len(re.findall(r"- Exchange \(", plan_of(result).partition("== Initial Plan")[0]))
+
+
 def test_a_hot_key_next_to_an_aggregate_is_split_only_by_skew_join(lopsided):
     counts = lopsided.groupBy("player_id").count()
     assert not splits_a_partition(lopsided.join(counts, "player_id"))
@@ -62,7 +70,7 @@ def test_a_hot_key_next_to_an_aggregate_is_split_only_by_skew_join(lopsided):
 @pytest.mark.parametrize(
     "operator",
     [
-        standings.tournament_standings,
+        pytest.param(partial(standings.tournament_standings, lazy=True), id="standings"),
         history.top_latest_ratings,
         history.rating_diff,
         quality.stale_current_ratings,
@@ -141,6 +149,15 @@ def test_groups_are_cut_to_their_limit_before_the_shuffle(spark, sample_dir, ope
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
+def test_a_limit_above_sparks_own_cut_still_divides_a_group(lopsided):
+    order = [F.desc("rating"), F.asc("game_id")]
+    top = top_per_group(lopsided, ["tournament_id"], order, 2_000)
+    place = F.row_number().over(Window.partitionBy("tournament_id").orderBy(*order))
+    in_one_task = lopsided.withColumn("place", place).where("place <= 2000")
+    assert tuples(top, "game_id") == tuples(in_one_task, "game_id")
+    assert re.search(r"hashpartitioning\(tournament_id#\w+, _task", plan_of(top))
+
+
 @pytest.mark.parametrize(
     "name",
     ["tournament_report", "elo_changes", "check_foreign_keys", "player_score", "head_to_head"],
@@ -155,3 +172,41 @@ def test_a_lookup_of_one_tournament_reaches_every_scan_of_the_games(spark, sampl
     filters = re.findall(r"games\.parquet\]\nPushedFilters: (.*)", plan)
     assert len(filters) == plan.count("games.parquet") > 0
     assert all("EqualTo(tournament_id,1)" in pushed for pushed in filters)
+
+
+def test_standings_and_month_pairs_keep_to_their_shuffles(spark, messy_dir):
+    games, rankings, players = read_tables(spark, messy_dir, "games", "rankings", "players")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scores = standings.tournament_scores(standings.pair_totals(games), players)
+        assert shuffles_run(scores) <= 7
+        assert shuffles_run(standings.tournament_standings(games, players)) <= 7
+        assert shuffles_run(history.rating_diff(rankings, players)) <= 7
+        assert "Join" not in plan_of(jobs()["big_movers"](spark, messy_dir))
+
+
+@pytest.mark.parametrize("max_gap", [0, 1, 14])
+def test_a_gap_between_months_is_a_join_key(spark, sample_dir, max_gap):
+    result = jobs()["rating_diff"](spark, sample_dir, max_gap)
+    near = f"FROM ({definition('rating_diff')}) WHERE (year2 - year1) * 12 + month2 - month1"
+    assert_matches_sql(result, f"{near} <= {max_gap}", sample_dir)
+    assert not max_gap or re.search(r"Left keys.*month_no2", plan_of(result))
+
+
+def test_ranks_by_counting_equal_ranks_by_sorting(spark):
+    rows = spark.range(5_000).selectExpr(
+        "pmod(hash(id), 2000) * 1000L - 500000 AS player_id",
+        "nullif(pmod(hash(-id), 5), 0) AS rating",
+        "id % 2 AS month",
+    )
+    by_sorting = rank_by_rating(rows, within=["month"])
+    assert tuples(rank_by_counting(rows, ["month"])) == tuples(by_sorting)
+
+
+def test_move_texts_are_shuffled_once_and_never_as_a_key(spark, sample_dir):
+    tables = "game_submissions", "submission_log", "registrations", "games"
+    submissions, *others = read_tables(spark, sample_dir, *tables)
+    judged = materialize(rules.judge_submissions(submissions, *others))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        games = rules.recorded_games(judged, submissions)
+        assert shuffles_run(games) == 2
+    assert not re.search(r"(Keys \[|hashpartitioning).*pgn", plan_of(games))

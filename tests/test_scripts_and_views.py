@@ -5,8 +5,10 @@ import pytest
 from rookledger import cli
 from rookledger.definitions import definition
 from rookledger.plans.loading import rebuild_tables
+from rookledger.plans.maintenance import record_games
 from rookledger.plans.scripts import run_query_script
-from rookledger.plans.views import publish_views
+from rookledger.plans.views import publish_views, register_views
+from rookledger.sources import scratch
 from rookledger.sources.database import Database
 from tests.support import assert_matches_sql, rows_of, tuples, write_tables
 
@@ -89,6 +91,40 @@ def test_an_existing_view_is_replaced_only_on_request(spark, messy_dir):
     assert spark.table("v_top_blitz").columns == ["player_id", "name", "elo_blitz"]
 
 
+def test_the_job_keeps_a_users_view_and_its_own_outlive_the_scratch_tables(spark, messy_dir):
+    spark.range(1).createOrReplaceTempView("v_top_blitz")
+    with scratch.cleaning_up():
+        counts = dict(register_views(spark, messy_dir).collect())
+    assert spark.table("v_top_blitz").columns == ["id"]
+    assert {view: len(spark.table(view).collect()) for view in VIEWS} == counts
+    register_views(spark, messy_dir, replace=True)
+    assert "elo_blitz" in spark.table("v_top_blitz").columns
+
+
+def test_views_show_a_game_that_is_recorded_later(spark, tmp_path):
+    submission = {"submission_id": 1, "batch_id": 1, "tournament_id": 30, "result": "0-1"}
+    folder = write_tables(
+        tmp_path,
+        players=rows_of("player_id name", (1, "Ada"), (2, "Bo")),
+        registrations=rows_of("tournament_id player_id", (30, 1), (30, 2)),
+        game_submissions=[submission | {"white_id": 1, "black_id": 2}],
+    )
+    register_views(spark, folder)
+    spark.range(1).createOrReplaceTempView("v_player_score")
+    record_games(spark, folder)
+    assert spark.table("v_recent_form").isEmpty()
+    record_games(spark, folder, folder)
+    assert tuples(spark.sql("SELECT * FROM v_recent_form")) == [(1, "L"), (2, "W")]
+    assert tuples(spark.table("v_tournament_standings"), "classement", "name")[0] == (1, "Bo")
+    assert spark.table("v_rankings_latest").count() == 2
+    assert spark.table("v_player_score").columns == ["id"]
+
+
+def test_the_librarys_views_show_the_folder_they_were_last_published_for(spark, folders):
+    register_views(spark, folders["messy"])
+    assert {nb for _, nb in register_views(spark, folders["empty"]).collect()} == {0}
+
+
 def test_a_rebuild_publishes_the_speed_lists(spark, messy_dir):
     rebuild_tables(spark, messy_dir)
     for view in ("v_top_blitz", "v_top_rapid"):
