@@ -71,6 +71,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
         elif kind is datetime:
             now = datetime.now(UTC).replace(microsecond=0)
             command.add_argument(flag, type=_moment, default=now, help="default: now, in UTC")
+        elif kind == list[str]:
+            command.add_argument(flag, nargs="+")
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:

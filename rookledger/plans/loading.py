@@ -1,4 +1,8 @@
-"""Loading a delivery of CSV files. Here ``data_dir`` is the delivery folder."""
+"""Loading a delivery of CSV files. Here ``data_dir`` is the delivery folder.
+
+The first row of an id wins, so the order of the files matters. It is that of their names, with
+numbers compared by value, unless ``files`` gives another: ``players/Mars.csv players/Avril.csv``.
+"""
 
 from functools import reduce
 
@@ -13,61 +17,73 @@ from rookledger.sources.database import Database, publish_table
 from rookledger.sources.deliveries import read_delivery
 from rookledger.sources.scratch import cleaning_up, materialize
 
+Files = list[str] | None
+
 
-def rating_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_records(spark: SparkSession, data_dir: str, files: Files = None) -> DataFrame:
     """The typed records of the rating files with their file and line, as a load would read them."""
-    return loading.records(read_delivery(spark, data_dir, ["rankings"]), "rankings")
+    return loading.records(read_delivery(spark, data_dir, ["rankings"], files), "rankings")
 
 
-def load_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_players(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
+) -> DataFrame:
     """Replace the players table from monthly player files. A player's first row wins."""
-    lines = read_delivery(spark, data_dir, ["players"])
+    lines = read_delivery(spark, data_dir, ["players"], files)
     return publish_table(loading.players_from(lines), output_dir, "players")
 
 
-def load_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_rankings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
+) -> DataFrame:
     """Replace the history from monthly rating files, ranking the delivered players each month."""
     with cleaning_up():
-        lines = read_delivery(spark, data_dir, ["players", "rankings"])
+        lines = read_delivery(spark, data_dir, ["players", "rankings"], files)
         rankings = loading.rankings_from(lines, loading.player_ids_from(lines))
         return publish_table(rankings, output_dir, "rankings")
 
 
 def load_tournaments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
 ) -> DataFrame:
     """Replace the tournaments table from files. A tournament's first row wins."""
-    lines = read_delivery(spark, data_dir, ["tournaments"])
+    lines = read_delivery(spark, data_dir, ["tournaments"], files)
     return publish_table(loading.tournaments_from(lines), output_dir, "tournaments")
 
 
 def load_registrations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
 ) -> DataFrame:
     """Replace the registrations table from files, keeping repeats."""
-    lines = read_delivery(spark, data_dir, ["registrations"])
+    lines = read_delivery(spark, data_dir, ["registrations"], files)
     return publish_table(loading.registrations_from(lines), output_dir, "registrations")
 
 
-def load_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_games(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
+) -> DataFrame:
     """Replace the games table from files, with one spelling of a draw. A game's first row wins."""
-    lines = read_delivery(spark, data_dir, ["games"])
+    lines = read_delivery(spark, data_dir, ["games"], files)
     return publish_table(loading.games_from(lines), output_dir, "games")
 
 
-def import_problems(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_problems(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
+) -> DataFrame:
     """List every malformed line and unreadable value; keep the lines in ``quarantined_lines``."""
-    faulty = loading.faulty_lines(read_delivery(spark, data_dir))
+    faulty = loading.faulty_lines(read_delivery(spark, data_dir, files=files))
     return loading.problem_rows(publish_table(faulty, output_dir, "quarantined_lines"))
 
 
-def rebuild_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
+) -> DataFrame:
     """Replace all five tables from files in one commit, and report what each one kept.
 
     Publishes the blitz and rapid views. The audit log stays. The logs of applied feed rows are
     emptied, since what those rows changed is gone with the old tables.
     """
-    lines, db = read_delivery(spark, data_dir), Database.for_output(spark, output_dir)
+    lines, db = read_delivery(spark, data_dir, files=files), Database.for_output(spark, output_dir)
 
     def players_then_history() -> None:
         players = db.replace("players", loading.players_from(lines))
@@ -97,11 +113,11 @@ def rebuild_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def files_to_standings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
 ) -> DataFrame:
     """Go straight from player and game files to a stored ``standings`` table."""
     with cleaning_up():
-        lines = read_delivery(spark, data_dir, ["players", "games"])
+        lines = read_delivery(spark, data_dir, ["players", "games"], files)
         games, players = side_by_side(
             spark,
             lambda: materialize(loading.games_from(lines)),

@@ -3,10 +3,11 @@
 Loads let the first row of a key win, and problem reports point at lines, so the order of files
 and lines has to survive a parallel read. A delivery folder holds either
 
-* a subfolder of files per layout, such as ``players/2025-03.csv``, loaded in name order, or
+* a subfolder of files per layout, such as ``players/2025-03.csv``, or
 * lines that are already numbered, packed into ``csv_lines.parquet``.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,20 +20,42 @@ from rookledger.sources.filesystem import Folder, without_globbing
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, layouts: Iterable[str] = tuple(CSV_LAYOUTS)
+    spark: SparkSession,
+    folder: str,
+    layouts: Iterable[str] = tuple(CSV_LAYOUTS),
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The lines of a delivery folder that have one of the given layouts."""
-    delivery, layouts = Database(spark, folder), list(layouts)
-    if delivery.has("csv_lines"):
+    """The lines of a delivery folder that have one of the given layouts.
+
+    Files load in the order of ``file_key``. If ``files`` names any of a layout, as in
+    ``players/Mars.csv``, then just those load, in the order given.
+    """
+    delivery, layouts, files = Database(spark, folder), list(layouts), files or []
+    for file in files:
+        if file.partition("/")[0] not in CSV_LAYOUTS or not delivery.folder.has(file):
+            raise FileNotFoundError(f"{file} is no <layout>/<file> of {delivery.folder.path}")
+    if not files and delivery.has("csv_lines"):
         return delivery.table("csv_lines").where(F.col("layout").isin(layouts))
-    files = [
-        (delivery.folder.child(f"{layout}/{name}"), layout)
-        for layout in layouts
-        for name in delivery.folder.names(layout)
-    ]
-    if not files:
+
+    def in_order(layout: str) -> list[str]:
+        given = [file for file in files if file.startswith(f"{layout}/")]
+        found = sorted(delivery.folder.names(layout), key=file_key)
+        return given or [f"{layout}/{name}" for name in found]
+
+    paths = [(delivery.folder.child(x), layout) for layout in layouts for x in in_order(layout)]
+    if not paths:
         raise FileNotFoundError(f"no files for {', '.join(layouts)} in {delivery.folder.path}")
-    return read_csv_files(spark, files)
+    return read_csv_files(spark, paths)
+
+
+def file_key(name: str) -> str:
+    """A text that sorts file names as people do, with ``2.csv`` before ``10.csv``. No two tie."""
+
+    def by_size(digits: re.Match) -> str:
+        number = str(int(digits[0]))
+        return f"{len(number):03}{number}"
+
+    return f"{re.sub('[0-9]+', by_size, name)}\0{name}"
 
 
 def read_csv_files(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:

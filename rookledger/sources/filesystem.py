@@ -1,6 +1,8 @@
 """Folder operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import re
+from collections.abc import Sequence
+from os.path import commonprefix
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -75,3 +77,13 @@ def path_of(uri: str) -> str:
 def without_globbing(path: str) -> str:
     """The path with the characters escaped that Spark's readers take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def any_of(paths: Sequence[str]) -> str:
+    """One pattern that matches just these paths, which must lie on one file system."""
+    parent = commonprefix(paths).rpartition("/")[0]
+    names = [without_globbing(path[len(parent) + 1 :]).replace(",", r"\,") for path in paths]
+    if any("/" in name for name in names):
+        # Hadoop takes such alternatives apart before matching, which uses up one escape.
+        names = [re.sub(r"\\(.)", r"\\\\\\\1", name) for name in names]
+    return f"{without_globbing(parent)}/{{{','.join(names)}}}"

@@ -2,18 +2,26 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookledger.operators.games import form_letters, latest_letters
 from rookledger.operators.keyed import only_ids
-from rookledger.operators.loading import LINE_ORDER, first_game_records
+from rookledger.operators.loading import first_game_records
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database
-from rookledger.sources.deliveries import number_lines, with_origin
+from rookledger.sources.deliveries import file_key, number_lines, with_origin
 from rookledger.sources.filesystem import Folder, without_globbing
 from rookledger.sources.scratch import materialize
-from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream
+from rookledger.streaming.runner import (
+    FILES_PER_BATCH,
+    file_reader,
+    follow_table,
+    read_feed,
+    run_stream,
+    version_of,
+)
 
 
 def stream_load_games(
@@ -26,14 +34,14 @@ def stream_load_games(
 
     ``game_origins`` remembers the file and line of every loaded game, so a file that arrives late
     still takes its place in the order. Games that came another way are never replaced. Raw files
-    under ``games/`` are ordered by the number that the digits in their names make up.
+    under ``games/`` are ordered by name, exactly as ``load_games`` orders them.
     """
     db = Database.for_output(spark, output_dir)
     if not db.has("games"):
         db.clear("games")
 
     def merge(lines: DataFrame) -> None:
-        winners = materialize(first_game_records(lines))
+        winners = materialize(first_game_records(lines).withColumnRenamed("file_no", "file_key"))
         if not db.table("games").isEmpty():
             winners = materialize(_ahead_of_stored(winners, db))
         side_by_side(
@@ -45,11 +53,18 @@ def stream_load_games(
     delivery = Folder(spark, data_dir)
     if delivery.has("csv_lines.parquet"):
         lines = read_feed(spark, data_dir, "csv_lines", files_per_batch).where("layout = 'games'")
-        run_stream(lines, db, "load_games", merge)
+        unsigned = F.expr(f"lpad(file_no + {2**63}BD, 20, '0')")
+        run_stream(lines.withColumn("file_no", unsigned), db, "load_games", merge)
     else:
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_reader(spark, [delivery.path, *delivery.names("games")], files_per_batch)
         text = reader.text(without_globbing(delivery.child("games")), lineSep="\n")
-        run_stream(with_origin(text), db, "load_games", merge, prepare=_numbered_game_lines)
+        run_stream(
+            with_origin(text),
+            db,
+            "load_games",
+            lambda lines: merge(_in_name_order(lines)),
+            prepare=number_lines,
+        )
     return db.table("games").drop("round", "board", "pgn")
 
 
@@ -63,8 +78,19 @@ def stream_recent_form(
 
     The table holds the five sides behind each string, which is all that a new batch has to be
     merged with. A busy account's games are cut down to five in every task.
+
+    Games arrive as new files of the table, committed ones included. Once stored games have been
+    deleted or replaced, five sides no longer tell what is left, and the form is built up afresh.
     """
-    db = Database.for_output(spark, output_dir)
+    source, db = Database(spark, data_dir), Database.for_output(spark, output_dir)
+    generation = f"recent_form-{version_of(source.paths_of('games')[:1])}"
+    name = next((name for name in db.stream_batches if name.startswith("recent_form")), None)
+    if name and not name.startswith(generation):
+        del db.stream_batches[name]
+        db.clear("live_form")
+        db.commit()
+    if name not in db.stream_batches:
+        name = f"{generation}-{db.version}"
 
     def merge(games: DataFrame) -> None:
         letters = form_letters(games).where("player_id IS NOT NULL")
@@ -76,8 +102,8 @@ def stream_recent_form(
         changed = materialize(merged.withColumn("last_game_id", F.col("recent")[0]["game_id"]))
         db.upsert("live_form", changed, ["player_id"])
 
-    feed = read_feed(spark, data_dir, "games", files_per_batch)
-    run_stream(feed.select("game_id", "white_id", "black_id", "result"), db, "recent_form", merge)
+    feed = follow_table(source, "games", files_per_batch)
+    run_stream(feed.select("game_id", "white_id", "black_id", "result"), db, name, merge)
     return db.table("live_form").drop("recent")
 
 
@@ -85,16 +111,16 @@ def _ahead_of_stored(records: DataFrame, db: Database) -> DataFrame:
     """The records of new games, and those that come before the record a game was loaded from."""
     games, origins = map(only_ids(records.select("game_id")), db.tables("games", "game_origins"))
     stored = games.select("game_id", F.lit(True).alias("stored"))
-    origins = origins.select("game_id", F.struct(*LINE_ORDER).alias("origin"))
+    place = F.struct("file_key", "line_no")
+    origins = origins.select("game_id", place.alias("origin"))
     compared = records.join(stored, "game_id", "left").join(origins, "game_id", "left")
-    wins = F.col("stored").isNull() | (F.struct(*LINE_ORDER) < F.col("origin"))
+    wins = F.col("stored").isNull() | (place < F.col("origin"))
     return compared.where(wins).drop("stored", "origin")
 
 
-def _numbered_game_lines(text: DataFrame) -> DataFrame:
-    digits = F.regexp_replace(F.substring_index("path", "/", -1), "[^0-9]", "")
-    unnumbered = F.raise_error(F.concat(F.lit("no number in the name of "), F.col("path")))
-    file_no = F.coalesce(digits.try_cast("bigint"), unnumbered)
-    return number_lines(text).select(
-        file_no.alias("file_no"), "line_no", F.lit("games").alias("layout"), "line"
-    )
+def _in_name_order(lines: DataFrame) -> DataFrame:
+    """The lines of one batch of raw files, with the key of the file's name as ``file_no``."""
+    paths = [path for (path,) in lines.select("path").distinct().collect()]
+    keys = {"path": paths, "file_no": [file_key(path.rpartition("/")[2]) for path in paths]}
+    keyed = lines.join(lines.sparkSession.createDataFrame(pa.table(keys)), "path")
+    return keyed.select("file_no", "line_no", F.lit("games").alias("layout"), "line")

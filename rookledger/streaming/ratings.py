@@ -10,11 +10,11 @@ from rookledger.federation import Federation
 from rookledger.functions.periods import DEFAULT_AS_OF, is_month_of
 from rookledger.operators.history import flag_superseded, newest_months
 from rookledger.operators.imports import dated_arrivals, newest_arrivals, set_ratings
-from rookledger.operators.keyed import flag_matches
+from rookledger.operators.keyed import flag_matches, only_ids
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database
-from rookledger.sources.scratch import ScratchTable, materialize
-from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream
+from rookledger.sources.scratch import materialize
+from rookledger.streaming.runner import FILES_PER_BATCH, follow_table, read_feed, run_stream
 
 
 def stream_current_rating(
@@ -32,11 +32,11 @@ def stream_current_rating(
     db = Database.for_output(spark, output_dir, data_dir)
     players, rankings = db.tables("players", "rankings")
     ids = players.select("player_id")
-    reach = ScratchTable(ids.join(newest_months(rankings), "player_id", "left"))
 
     def merge(newest: DataFrame) -> None:
-        stored = reach.rows.join(newest, "player_id", "left_semi")
-        known = flag_matches(newest, stored.select("player_id"), "known")
+        arrived = only_ids(newest.select("player_id"))
+        stored = newest_months(arrived(rankings))
+        known = flag_matches(newest, arrived(ids), "known")
         applies = F.col("known") & ~F.col("superseded")
         ratings = materialize(flag_superseded(known, stored).withColumn("applied", applies))
         applied = ratings.where("applied").select("player_id", "rating")
@@ -49,7 +49,6 @@ def stream_current_rating(
 
     arrivals = dated_arrivals(read_feed(spark, data_dir, "rankings_import", files_per_batch))
     run_stream(newest_arrivals(arrivals), db, "current_rating", merge, output_mode="update")
-    reach.discard()
     return db.table("current_ratings")
 
 
@@ -62,18 +61,23 @@ def stream_archive_on_game(
 ) -> DataFrame:
     """Archive the month's ratings as soon as a game arrives, and only once.
 
-    Returns the month's history, with ``is_new`` and a rank on the rows that this job added.
+    Games arrive as new files of the table, committed ones included. Their ids are remembered, so
+    the games of a file that was only rewritten do not arrive again. Returns the month's history,
+    with ``is_new`` and a rank on the rows that this job added.
     """
     db = Database.for_output(spark, output_dir, data_dir)
     archived = False
 
-    def archive(_games: DataFrame) -> None:
+    def archive(games: DataFrame) -> None:
         nonlocal archived
-        if not archived:
+        seen = "seen_by_archive_on_game"
+        if db.has(seen):
+            games = games.join(db.table(seen).transform(only_ids(games)), "game_id", "left_anti")
+        if not db.append(seen, games).isEmpty() and not archived:
             db.append("archived_on_game", Federation(db, as_of).archive_month())
             archived = True
 
-    games = read_feed(spark, data_dir, "games", files_per_batch).select("game_id")
+    games = follow_table(Database(spark, data_dir), "games", files_per_batch).select("game_id")
     run_stream(games, db, "archive_on_game", archive)
     month, added = (
         table.where(is_month_of(as_of)) for table in db.tables("rankings", "archived_on_game")

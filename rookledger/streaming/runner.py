@@ -1,15 +1,17 @@
 """Reading a feed as a stream, and committing each of its micro-batches exactly once."""
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rookledger.operators.keyed import Transform
 from rookledger.schemas import TABLES
 from rookledger.sources import scratch
 from rookledger.sources.database import Database
-from rookledger.sources.filesystem import Folder, without_globbing
+from rookledger.sources.filesystem import Folder, any_of, without_globbing
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
@@ -31,9 +33,28 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
     folder = Folder(spark, data_dir)
     if not folder.has(f"{name}.parquet"):
         raise FileNotFoundError(f"no feed {name}.parquet in {folder.path}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A file source takes a plain path for a folder. As a pattern, it may match a single file too.
-    return reader.parquet(f"{without_globbing(folder.path)}/{{{name}.parquet}}")
+    return _read_paths(spark, name, [folder.child(f"{name}.parquet")], files_per_batch)
+
+
+def follow_table(db: Database, name: str, files_per_batch: int) -> DataFrame:
+    """The committed rows of a table, file by file. A file that was rewritten arrives anew."""
+    paths = db.paths_of(name) or [db.folder.child(f"tables/{name}/none")]
+    return _read_paths(db.spark, name, paths, files_per_batch)
+
+
+def file_reader(spark: SparkSession, paths: Sequence[str], files: int) -> DataStreamReader:
+    """A reader for ``paths`` that takes at most so many ``files`` in a batch.
+
+    Spark reads all files of a batch once more for each whose path looks like a pattern, such as
+    ``copy[1].csv``. With such a path about, files are taken one at a time.
+    """
+    is_plain = all(path == without_globbing(path) for path in paths)
+    return spark.readStream.option("maxFilesPerTrigger", files if is_plain else 1)
+
+
+def version_of(paths: Sequence[str]) -> str:
+    """A short name that changes whenever the paths do."""
+    return hashlib.sha256(repr(sorted(paths)).encode()).hexdigest()[:16]
 
 
 def run_stream(
@@ -76,6 +97,12 @@ def run_stream(
         query.stop()
 
 
+def _read_paths(spark: SparkSession, table: str, paths: Sequence[str], files: int) -> DataFrame:
+    reader = file_reader(spark, paths, files).schema(TABLES[table])
+    # A file source takes a plain path for a folder. As a pattern, it may match a single file too.
+    return reader.parquet(any_of(paths))
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A starting stream takes a copy of them."""

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rookledger.functions.periods import utc_day_number
 from rookledger.functions.results import white_score
-from rookledger.operators.keyed import only_ids
-from rookledger.operators.rules import ACCEPTED, RECORDED, with_verdict
-from rookledger.operators.standings import tournament_standings
+from rookledger.operators.keyed import first_per_key, flag_matches, only_ids, skew_join
+from rookledger.operators.rules import ACCEPTED, DETAILS, RECORDED, with_details, with_verdict
+from rookledger.operators.standings import pair_totals, standings_of, tournament_scores
+from rookledger.schemas import LOOKUP_ORDER
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database, read_table, read_tables
 from rookledger.sources.scratch import materialize
-from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream
+from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream, version_of
 
 _IDENTITY = ["submission_id", "submitted_at"]
 _RESULT = ["tournament_id", "white_id", "black_id", "result"]
@@ -30,17 +31,17 @@ def stream_game_validation(
     db = Database.for_output(spark, output_dir)
     registrations = read_table(spark, data_dir, "registrations")
 
-    def sort_out(fresh: DataFrame) -> None:
-        judged = materialize(_judge(fresh, registrations))
+    def sort_out(judged: DataFrame, batch: DataFrame) -> None:
         passed = F.col("verdict") == ACCEPTED
+        accepted, rejected = (with_details(judged.where(side), batch) for side in (passed, ~passed))
         side_by_side(
             spark,
-            partial(db.append, "accepted_submissions", judged.where(passed)),
-            partial(db.append, "quarantined_submissions", judged.where(~passed)),
+            partial(db.append, "accepted_submissions", accepted),
+            partial(db.append, "quarantined_submissions", rejected),
         )
 
     feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
-    _once_per_submission(feed, db, "game_validation", sort_out)
+    _once_per_submission(feed, db, "game_validation", sort_out, registrations)
     verdicts = db.table("accepted_submissions").union(db.table("quarantined_submissions"))
     return verdicts.select("submission_id", "tournament_id", "white_id", "black_id", "verdict")
 
@@ -53,8 +54,10 @@ def stream_standings(
 ) -> DataFrame:
     """Keep ``live_standings`` current for every tournament that results are submitted for.
 
-    One result moves the tie-break of all earlier opponents of its players, so the tournaments that
-    a batch touches are computed anew, from their stored games and all their accepted results. A
+    ``live_pairs`` holds the points per tournament and pairing. A tournament's stored games are
+    added to it once, and each batch adds its own results. One result moves the tie-break of all
+    earlier opponents of its players, so the touched tournaments are placed anew from those totals.
+    If the stored games have changed since the last run, the totals are built up again, and a
     result that has meanwhile been recorded as a game counts only as that.
     """
     db = Database.for_output(spark, output_dir)
@@ -62,17 +65,31 @@ def stream_standings(
         spark, data_dir, "registrations", "games", "players", "submission_log"
     )
     recorded = log.where(F.col("status") == RECORDED)
-
-    def update_standings(fresh: DataFrame) -> None:
-        accepted = _judge(fresh, registrations).where(F.col("verdict") == ACCEPTED)
-        touched = only_ids(db.append("live_results", accepted).select("tournament_id"))
-        live = touched(db.table("live_results")).join(recorded, "submission_id", "left_anti")
-        results = touched(games).select(*_RESULT).union(live.select(*_RESULT))
-        standings = materialize(tournament_standings(materialize(results), players))
-        db.upsert("live_standings", standings, ["tournament_id"])
+    version = F.lit(version_of(games.inputFiles()))
+    if db.table("live_pairs").limit(1).where(F.col("games_version") != version).count():
+        db.clear("live_pairs")
+
+    def unrecorded(results: DataFrame) -> DataFrame:
+        return results.join(recorded, "submission_id", "left_anti").select(*_RESULT)
+
+    def update_standings(judged: DataFrame, _batch: DataFrame) -> None:
+        arrived = db.append("live_results", judged.where(F.col("verdict") == ACCEPTED))
+        ids = arrived.select("tournament_id").distinct()
+        touched = only_ids(ids)
+        totalled = touched(db.table("live_pairs")).select("tournament_id")
+        ids = materialize(flag_matches(ids, totalled, "known"))
+        old, new = (ids.where(side).select("tournament_id") for side in ("known", "NOT known"))
+        results = unrecorded(skew_join(arrived, old, ["tournament_id"], "left_semi"))
+        if not new.isEmpty():
+            stored, live = map(only_ids(new), (games, db.table("live_results")))
+            results = results.union(stored.select(*_RESULT)).union(unrecorded(live))
+        db.append("live_pairs", pair_totals(results).withColumn("games_version", version))
+        scores = materialize(tournament_scores(touched(db.table("live_pairs")), players))
+        db.upsert("live_standings", materialize(standings_of(scores, players)), ["tournament_id"])
 
     feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
-    _once_per_submission(feed.select(*_IDENTITY, *_RESULT), db, "standings", update_standings)
+    results = feed.select(*_IDENTITY, *_RESULT)
+    _once_per_submission(results, db, "standings", update_standings, registrations)
     return db.table("live_standings")
 
 
@@ -93,7 +110,7 @@ def stream_daily_results(
         "other_results": score.isNull(),
     }
 
-    def add_up(fresh: DataFrame) -> None:
+    def add_up(fresh: DataFrame, _batch: DataFrame) -> None:
         counts = [F.count_if(applies).alias(name) for name, applies in counted.items()]
         added = fresh.groupBy(F.date_from_unix_date("day_no")).agg(*counts)
         days = db.table("daily_results").union(added)
@@ -106,25 +123,33 @@ def stream_daily_results(
 
 
 def _once_per_submission(
-    feed: DataFrame, db: Database, name: str, apply: Callable[[DataFrame], None]
+    feed: DataFrame,
+    db: Database,
+    name: str,
+    apply: Callable[[DataFrame, DataFrame], None],
+    registrations: DataFrame | None = None,
 ) -> None:
-    """Run the stream, handing ``apply`` only the submissions that it has never seen.
+    """Run the stream, handing ``apply`` the submissions that it has never seen, and their batch.
+
+    They come without the bulky ``DETAILS``, and with a verdict if ``registrations`` are given.
 
     A copy may come any time later, so no watermark could bound the state of ``dropDuplicates``,
-    which would also send all copies of a row to one task. The ids are kept in a table instead. A
-    copy has the timestamp of its original, so a batch looks up only the days that it holds.
+    which would also send all copies of a row to one task. The ids are kept in a table instead, in
+    the order of their days. A copy has the timestamp of its original, so a batch looks up only the
+    days that it holds.
     """
-    seen = f"seen_by_{name}"
+    seen, key = f"seen_by_{name}", ["submission_id"]
 
     def apply_to_fresh(batch: DataFrame) -> None:
-        earlier = db.table(seen)
+        fresh = first_per_key(batch.drop(*DETAILS), key, key)
         if db.has(seen):
-            earlier = earlier.transform(only_ids(batch.select("day_no")))
-        fresh = materialize(batch.distinct().join(earlier, "submission_id", "left_anti"))
-        side_by_side(db.spark, partial(apply, fresh), partial(db.append, seen, fresh))
+            earlier = db.table(seen).transform(only_ids(batch.select("day_no")))
+            fresh = fresh.join(earlier, key, "left_anti")
+        if registrations is not None:
+            entries = registrations.transform(only_ids(batch.select("tournament_id")))
+            fresh = with_verdict(fresh, entries)
+        fresh = materialize(fresh)
+        remember = partial(db.append, seen, fresh.sortWithinPartitions(*LOOKUP_ORDER[seen]))
+        side_by_side(db.spark, partial(apply, fresh, batch), remember)
 
     run_stream(feed.withColumn("day_no", utc_day_number("submitted_at")), db, name, apply_to_fresh)
-
-
-def _judge(fresh: DataFrame, registrations: DataFrame) -> DataFrame:
-    return with_verdict(fresh, registrations.transform(only_ids(fresh.select("tournament_id"))))

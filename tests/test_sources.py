@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rookledger import cli
 from rookledger.definitions import definition
 from rookledger.operators.loading import faulty_lines, problem_rows, records
 from rookledger.plans import loading
@@ -99,6 +100,19 @@ def test_a_folder_of_files_loads_like_the_same_lines_packed(spark, messy_dir, tm
         assert_matches_sql(stored, definition(f"load_{table}"), messy_dir)
 
 
+def test_files_load_in_the_order_that_the_user_gives(spark, tmp_path):
+    delivery, saved = tmp_path / "delivery", str(tmp_path / "saved")
+    (delivery / "players").mkdir(parents=True)
+    for month in ("Mars", "Avril"):
+        (delivery / "players" / f"{month}.csv").write_text(f"header\n0,1,{month}")
+    assert tuples(loading.load_players(spark, str(delivery)), "name") == [("Avril",)]
+    order = ["--files", "players/Mars.csv", "players/Avril.csv"]
+    cli.main(["load_players", str(delivery), *order, "--save", saved])
+    assert tuples(spark.read.parquet(saved), "name") == [("Mars",)]
+    with pytest.raises(FileNotFoundError, match="Mai"):
+        loading.load_players(spark, str(delivery), files=["players/Mai.csv"])
+
+
 def test_a_delivery_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_delivery(spark, str(tmp_path))

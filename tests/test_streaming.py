@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rookledger.catalog import jobs
 from rookledger.definitions import definition
-from rookledger.plans.maintenance import record_games, seed_top_players
+from rookledger.plans.games import recent_form
+from rookledger.plans.loading import load_games, rebuild_tables
+from rookledger.plans.maintenance import cascade_delete, record_games, seed_top_players
 from rookledger.sources.database import Database, read_table
 from rookledger.streaming import runner
-from rookledger.streaming.games import stream_load_games
+from rookledger.streaming.games import stream_load_games, stream_recent_form
 from rookledger.streaming.ratings import stream_archive_on_game, stream_current_rating
 from rookledger.streaming.submissions import (
     stream_daily_results,
@@ -136,6 +139,93 @@ def test_an_earlier_game_file_wins_even_if_it_arrives_later(spark, tmp_path):
     assert deliver("2025-05.csv", *april) == with_march
 
 
+def test_batch_and_stream_agree_on_the_order_of_any_file_names(spark, tmp_path):
+    names, files = ["2.csv", "10.csv", "Games.csv", "a1.csv", "b1.csv"], tmp_path / "in" / "games"
+    files.mkdir(parents=True)
+    for place in (3, 1, 4, 0, 2):
+        lines = [f"{game},1,2025-01-01,1,2,{names[place]},Blitz" for game in range(place + 1)]
+        (files / names[place]).write_text("\n".join(["header", *lines]))
+    streamed = stream_load_games(spark, str(files.parent), files_per_batch=2)
+    for games in (streamed, load_games(spark, str(files.parent))):
+        assert tuples(games, "game_id", "result") == list(enumerate(names))
+
+
+def test_streams_follow_the_commits_of_their_folder(spark, tmp_path):
+    lines = {
+        "players": ["0,1,Ada", "0,2,Bo", "0,3,Cy"],
+        "tournaments": ["30", "31"],
+        "registrations": ["30,1", "30,2"],
+        "games": ["1,30,,1,2,1-0", "2,31,,3,1,1-0"],
+    }
+    numbered = [
+        (file_no, line_no, layout, line)
+        for file_no, layout in enumerate(lines)
+        for line_no, line in enumerate(lines[layout], 2)
+    ]
+    submission = {"submission_id": 1, "batch_id": 1, "tournament_id": 30}
+    folder = write_tables(
+        tmp_path,
+        csv_lines=rows_of("file_no line_no layout line", *numbered),
+        game_submissions=[submission | {"white_id": 2, "black_id": 1}],
+        change_requests=rows_of("request_id kind tournament_id", (1, "delete_tournament", 31)),
+    )
+
+    def form_and_archived(month):
+        form = stream_recent_form(spark, folder, folder)
+        assert tuples(form, "player_id", "last5_results") == tuples(recent_form(spark, folder))
+        archive = stream_archive_on_game(spark, folder, folder, MIDNIGHT.replace(2026, month, 1))
+        return tuples(form, "player_id", "nb"), archive.where("is_new").count()
+
+    rebuild_tables(spark, folder, folder)
+    assert form_and_archived(1) == ([(1, 2), (2, 1), (3, 1)], 3)
+    record_games(spark, folder, folder)
+    assert form_and_archived(2) == ([(1, 3), (2, 2), (3, 1)], 3)
+    cascade_delete(spark, folder, folder)
+    assert form_and_archived(3) == ([(1, 2), (2, 2)], 0)
+    assert read_table(spark, folder, "rankings").where("year = 2026").count() == 6
+
+
+def test_a_stream_follows_games_that_lie_in_two_oddly_named_folders(spark, tmp_path):
+    base = write_tables(tmp_path / "a, b[1]{x}", **messy_tables(seed=1))
+    record_games(spark, base, folder := str(tmp_path / "c*"))
+    wanted = tuples(recent_form(spark, folder).where("player_id IS NOT NULL"))
+    assert tuples(stream_recent_form(spark, folder), "player_id", "last5_results") == wanted
+
+
+def test_a_later_batch_does_not_read_the_stored_games_of_its_tournament_again(spark, tmp_path):
+    columns = "submission_id submitted_at tournament_id white_id black_id result"
+    data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
+    write_tables(
+        data_dir,
+        players=rows_of("player_id name", (1, "Ada"), (2, "Bo")),
+        registrations=rows_of("tournament_id player_id", (1, 1), (1, 2)),
+        games=rows_of("game_id tournament_id white_id black_id result", (1, 1, 1, 2, "1-0")),
+        game_submissions=rows_of(columns, (1, MIDNIGHT, 1, 1, 2, "0-1")),
+    )
+    stream_standings(spark, str(data_dir), output_dir)
+    # Deliberately corrupted for the test, so that any read of the games would fail.
+    for file in (data_dir / "games.parquet").iterdir():
+        file.write_bytes(b"unreadable")
+    add_file(data_dir, "game_submissions", rows_of(columns, (2, MIDNIGHT, 1, 2, 1, "1-0")))
+    standings = stream_standings(spark, str(data_dir), output_dir)
+    assert tuples(standings, "classement", "player_id", "pts", "sb_score") == [
+        (1, 2, 2, 2),
+        (2, 1, 1, 2),
+    ]
+
+
+def test_after_a_merge_the_ids_of_a_day_lie_together(spark, tmp_path):
+    db, seen = Database(spark, str(tmp_path)), "seen_by_game_validation"
+    for batch in range(3):
+        ids = spark.range(batch, 9_000, 3)
+        db.append(seen, ids.selectExpr("pmod(hash(id), 100) AS day_no", "id AS submission_id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        db.merge_small_files()
+    spans = db.table(seen).groupBy("_metadata.file_path").agg(F.min("day_no"), F.max("day_no"))
+    reads_day_50 = [first <= 50 <= last for _, first, last in spans.collect()]
+    assert len(reads_day_50) == 8 and sum(reads_day_50) <= 2
+
+
 def test_a_stream_refuses_to_run_without_its_saved_progress(spark, messy_dir, tmp_path):
     db = Database(spark, str(tmp_path))
     db.stream_batches["daily_results"] = 4
