@@ -44,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A federation of about 1,500 players and 25,000 games."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
