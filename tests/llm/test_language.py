@@ -37,8 +37,8 @@ def test_decoding_corrects_wrong_bits(n):
 def test_a_bit_that_was_unreliable_for_a_language_counts_less_against_it():
     words, bits = np.array([[1, 1], [-1, -1]]), np.array([[0.8, -0.9]])
     even, weighted = np.ones((2, 2)), np.array([[9.0, 1], [1, 1]])
-    choices = [LanguageModel(("a", "b"), words, None, x).decode(bits)[0][0] for x in (even, weighted)]
-    assert choices == [1, 0]
+    models = [LanguageModel(("a", "b"), words, None, weights) for weights in (even, weighted)]
+    assert [model.decode(bits)[0][0] for model in models] == [1, 0]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):

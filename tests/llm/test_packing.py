@@ -56,7 +56,8 @@ def pieces_of(spark, lengths):
 )
 def test_pieces_have_the_ids_of_the_whole_text(spark, file, by_word):
     tricky = "ΟΔΟΣ e\u0301 \u0301a it's 'S a<|endoftext|>b \x85 x\u3000y \x1c 12,5"
-    rows = [*odd_rows(), (1, tricky), (2, "a " * 63), (3, "a " * 64)]
+    letters_only = f"{prose(4, 2_000)} İstanbul {prose(5, 2_000)} a.b,'s c?! d:<|endoftext|>"
+    rows = [*odd_rows(), (1, tricky), (2, "a " * 63), (3, "a " * 64), (4, letters_only), (5, ".a")]
     docs = with_clashes(documents(spark, rows))
     pieces = token_pieces(docs, share_vocabulary(spark, file), 64, 1, by_word)
     assert tuples(pieces) == in_order(plain_pieces(rows, 64, file))
@@ -100,7 +101,8 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark):
 
 def test_sequences_hold_the_ids_of_their_documents_in_order(spark):
     rows = [(n, prose(n, 4 + n % 3)) for n in range(30)]
-    pieces = token_pieces(documents(spark, rows), share_vocabulary(spark, PACKING_VOCABULARY), 48, 1)
+    vocabulary = share_vocabulary(spark, PACKING_VOCABULARY)
+    pieces = token_pieces(documents(spark, rows), vocabulary, 48, 1)
     ids = {doc_id: content for doc_id, *_, content in plain_pieces(rows, 48)}
     for sequence in packed_sequences(pieces, 48).collect():
         assert sequence.ids == b"".join(ids.pop(doc_id) for doc_id in sequence.doc_ids)

@@ -19,7 +19,11 @@ from tests.support import in_order, tuples
 INDIFFERENT = RandomnessModel(np.zeros((len(ALPHABET), len(ALPHABET))))
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 FRAGMENTS = "Token toKen paſſwd API_KEY secret = : ' \" AKIA 0123456789 abcdef ABCDEFGH x 😀".split()
 

@@ -100,7 +100,7 @@ def test_near_copies_odd_rows_and_clashing_columns(spark):
     rows = [(n, f"{original} note {n}") for n in range(10, 40)]
     rows += [(1, "One two"), (2, "one\tTWO"), (3, "É"), (4, "é"), (5, "a b c d e"), *odd_rows()]
     docs = with_clashes(documents(spark, rows))
-    groups = [(n, value % 2**64, lowest) for n, value, lowest in tuples(near_duplicate_groups(docs))]
+    groups = [(n, x % 2**64, lowest) for n, x, lowest in tuples(near_duplicate_groups(docs))]
     assert in_order(groups) == in_order(by_all_pairs(rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

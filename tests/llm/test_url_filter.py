@@ -51,7 +51,7 @@ def test_an_oversized_cascade_is_refused(spark):
 
 def test_hand_worked_urls(spark):
     cases = {
-        "https://WWW.Example.ORG/es/x?q=1": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "http://WWW.Example.ORG/es/x?q": ("www.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
