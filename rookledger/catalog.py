@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +16,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(module.name)).items():
-                if _is_job(member, module.name):
-                    found[name] = member
+            found |= jobs_in(import_module(module.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
+    return {name: job for name, job in vars(module).items() if _is_job(job, module.__name__)}
+
+
 def _is_job(member: object, module: str) -> bool:
-    if not inspect.isfunction(member) or member.__module__ != module:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__[0] == "_":
         return False
     signature = inspect.signature(member)
     required = [p.name for p in signature.parameters.values() if p.default is p.empty]

@@ -18,10 +18,12 @@ from rookledger.session import build_session
 from rookledger.sources import scratch
 from rookledger.sources.database import Database
 
+Commands = dict[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command, then show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+
+def main(arguments: Sequence[str] | None = None, commands: Commands | None = None) -> None:
+    """Run one of the ``commands``, by default the federation's, then show or save its result."""
+    options = vars(_parser(commands or {**jobs(), "sql": sql}).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="rookledger: %(message)s")
     logging.getLogger("rookledger").setLevel(logging.INFO)
@@ -48,10 +50,10 @@ def sql(
     return spark.sql(statement)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rookledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted({**jobs(), "sql": sql}.items()):
+    for name, job in sorted(offered.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(command, job)

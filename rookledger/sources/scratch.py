@@ -4,10 +4,13 @@ Writing a DataFrame there cuts its lineage, survives the loss of any executor, a
 optimizer the table's true size to choose joins by.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +26,18 @@ def new_folder(spark: SparkSession) -> OwnFolder:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rookledger-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_for_local_mode()
     return OwnFolder(spark, shared)
 
 
+@cache
+def _folder_for_local_mode() -> str:
+    """A temporary folder that goes with this process, for when all tasks run on this machine."""
+    folder = tempfile.mkdtemp(prefix="rookledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 class ScratchTable:
     """``rows``, computed once and read back from the shared folder by ``spark``."""
 

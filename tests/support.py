@@ -40,10 +40,9 @@ def run_sql(sql, folder):
     """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(folder) / f"{table}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(table)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
