@@ -40,6 +40,7 @@ _SILENT_GRAMS = 10
 # Small enough for the n-grams to stay in the processor's cache from one bit to the next.
 _PORTION_BYTES = 2**16
 
+_LETTER = r"\pL"
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array(
     [byte if byte >= 128 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8
@@ -79,7 +80,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The language and score of each text."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
             nearest, scores[has_letter] = self.decode(self.bits(texts.filter(has_letter)))
             names[has_letter] = np.array(self.languages, object)[nearest]
@@ -141,7 +142,12 @@ def identify_languages(
 def drop_ambiguous(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose language the model can tell."""
+    """The rows, unchanged, whose language the model can tell.
+
+    A model that knows no language has no ground to reject any text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(_LETTER))
     packed = docs.select(F.struct("*").alias("row"), "text")
     return identify_languages(packed, model, min_score).where("NOT ambiguous").select("row.*")
 

@@ -17,6 +17,9 @@ from rookledger.llm.arrays import portions
 
 PORTION_BYTES = 2 * 2**20
 
+# What a row counts for besides its text, so that a portion of empty texts is bounded too.
+_ROW_BYTES = 64
+
 # From the Arrow arrays of the input columns, the text first, to the output columns.
 Compute = Callable[..., Sequence]
 
@@ -81,7 +84,8 @@ def _in_portions(
     columns: Sequence[pa.Array], compute: Compute, schema: pa.Schema, portion_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     size_of = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
-    for portion in portions(size_of(columns[0]).fill_null(0).to_numpy(), portion_bytes):
+    sizes = size_of(columns[0]).fill_null(0).to_numpy() + _ROW_BYTES
+    for portion in portions(sizes, portion_bytes):
         results = compute(*(column[portion] for column in columns))
         arrays = [pa.array(x, field.type) for x, field in zip(results, schema, strict=True)]
         yield pa.record_batch(arrays, schema=schema)

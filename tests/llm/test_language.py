@@ -98,6 +98,8 @@ def test_fewer_than_two_languages(spark, rows, wanted):
     told = identify_languages(documents(spark, [(1, "abc")]), model)
     assert tuples(told, "lang_pred", "score") == [wanted]
     assert identify_languages(documents(spark, []), model).collect() == []
+    kept = drop_ambiguous(documents(spark, [(1, "abc"), (2, "123"), (3, None)]), model)
+    assert tuples(kept, "doc_id") == [(1,)]
 
 
 def test_the_sample_is_bounded_per_label_and_keeps_rare_labels(spark):
