@@ -19,7 +19,7 @@ from rookledger.sources.scratch import ScratchTable, cleaning_up, releasing_shuf
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or lie between two languages.
 
-    The model is learnt from the ``lang`` labels of ``docs``. Without any, no text can be told.
+    The model is learnt from the ``lang`` labels of ``docs``. Without any, texts with a letter stay.
     """
     return drop_ambiguous(docs, fit_languages(docs.where(~is_held_out())))
 
