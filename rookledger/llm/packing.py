@@ -8,10 +8,11 @@ A gap is the free end of a sequence. Each pass does this for all pieces and gaps
    smallest free gap that holds it. The height of the stack is a prefix sum, so every row works out
    its own from one offset per run of equal rows. Pieces that want the same gap get different
    heights by their rank in the run, and a piece takes the gap that precedes it at its height.
-3. Gaps shrink by what they took, and pieces that got none wait for the next pass.
+3. Gaps shrink by what they took. Pieces that got none wait for the next pass, and so do those
+   that are far smaller than theirs: small pieces are needed last, to close small gaps.
 
 A gap with room for the largest waiting piece several times over is stacked as often, so the
-passes follow the logarithm of the capacity and not the pieces per sequence: six to twelve for
+passes follow the logarithm of the capacity and not the pieces per sequence: about a dozen for
 4,096. No height or sequence has more than a few times ``capacity`` rows. Only the sizes of the runs
 are collected, at most ``2 * capacity`` and one more per partition. Every pass is written to the
 shared folder, so a lost executor costs a part of one pass.
@@ -26,10 +27,13 @@ from pyspark.sql import functions as F
 
 from rookledger.sources.scratch import ScratchTable, materialize
 
+# A piece must fill this much of the room that it is offered. More is tighter and takes more passes.
+SNUGNESS = 0.6
+
 _GAP, _WAITING, _PLACED = 0, 1, 2
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, snugness: float = SNUGNESS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     A piece takes ``length`` of a sequence's ``capacity``. One whose length is null, below 1 or
@@ -37,6 +41,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     but travel through the passes and should be narrow; namesakes of the two new ones are replaced.
     Ties are broken by a hash of the row, so the result does not depend on the partitioning.
     """
+    if not 0 <= snugness <= 1:
+        raise ValueError("snugness must lie between 0 and 1")
     pieces = pieces.drop("sequence_id", "offset")
     fits = F.col("length").between(1, capacity)
     unsorted = ScratchTable(
@@ -54,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     unsorted.discard()
     while (runs := _Runs(passes[-1], capacity)).waiting.any():
         new_ids = range(opened, opened + runs.sequences_needed())
-        matched = _with_successors(_stacked(passes[-1], runs, new_ids))
+        matched = _with_successors(_stacked(passes[-1], runs, new_ids), runs, snugness)
         passes.append(_sorted(_after_placing(matched, runs)))
         opened = new_ids.stop
     placed = reduce(DataFrame.unionByName, passes).where(F.col("kind") == _PLACED)
@@ -137,10 +143,12 @@ def _stacked(rows: DataFrame, runs: _Runs, new_ids: range) -> DataFrame:
     return copied.withColumn("height", F.expr(f"before + if(kind = {_GAP}, copy, 0)"))
 
 
-def _with_successors(stacked: DataFrame) -> DataFrame:
+def _with_successors(stacked: DataFrame, runs: _Runs, snugness: float) -> DataFrame:
     """Give each piece the ``sequence_id`` of its gap, if any: the two alternate at a height."""
-    preceding = F.lag("sequence_id").over(Window.partitionBy("height").orderBy("position"))
-    return stacked.withColumn("sequence_id", F.coalesce("sequence_id", preceding)).where("copy = 1")
+    height = Window.partitionBy("height").orderBy("position")
+    offered = F.least(F.lag("size").over(height), F.lit(runs.lengths[-1]))
+    taken = F.when(F.col("size") >= snugness * offered, F.lag("sequence_id").over(height))
+    return stacked.withColumn("sequence_id", F.coalesce("sequence_id", taken)).where("copy = 1")
 
 
 def _after_placing(matched: DataFrame, runs: _Runs) -> DataFrame:
