@@ -5,13 +5,13 @@ together by less than one period, both land on it (Burkhardt and Kärkkäinen, 2
 windows, wherever they start, hold an equal shorter stretch that starts on the cover in both.
 
 1. Only those anchors are hashed and shuffled: 6 in every 31 positions for windows of 50 words.
-2. An anchor that another document shares is extended to the windows around it. Only those are
-   hashed in full, with 96 bits, and each belongs to the smallest id that has it.
+2. An anchor that occurs more than once is extended to the windows around it. Only those are hashed
+   in full, with 96 bits, and each belongs to the smallest id that has it.
 3. Each document loses the words of its extended windows that belong to another.
 
-Both shuffles by hash end in a plain minimum, so a passage in a third of all documents leaves one
-row per task, and documents are never paired. What comes back to a document is the list of the
-hashes that are its own, which is no longer than the document.
+Both shuffles by hash end in a count or a minimum, so a passage in a third of all documents leaves
+one row per task, and nothing is joined by hash. A document only learns which anchors and windows
+are its own, in lists that are no longer than it is, and concludes that the others are not.
 """
 
 from dataclasses import dataclass
@@ -63,35 +63,46 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     inputs = [whole_text(), F.col("doc_id")]
 
-    anchors = flat_map(docs, inputs, "hash long, doc_id long", lambda: partial(_anchors, geometry))
-    holders = anchors.groupBy("hash").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")
-    )
+    schema = "hash long, doc_id long, number int"
+    anchors = flat_map(docs, inputs, schema, lambda: partial(_anchors, geometry))
     with releasing_shuffles(docs.sparkSession):
-        unshared = materialize(_per_document(holders.where("doc_id = last_id"), "own_anchors"))
+        shared = materialize(_shared_anchors(anchors))
 
     # Both joins of the documents start from one and the same shuffle of the texts.
     windows = flat_map(
-        skew_join(docs, unshared, ["doc_id"], "left"),
-        [*inputs, F.col("own_anchors")],
+        skew_join(docs, shared, ["doc_id"], "left").where("shared IS NULL OR size(shared) > 0"),
+        [*inputs, F.col("shared")],
         "hash long, more_hash int, doc_id long",
         lambda: partial(_extended_windows, geometry),
     )
     firsts = windows.groupBy("hash", "more_hash").agg(F.min("doc_id").alias("doc_id"))
-    owned = unshared.join(_per_document(firsts, "own_windows"), "doc_id", "full")
+    findings = shared.join(_per_document(firsts, "hash"), "doc_id", "full")
 
     return flat_map(
-        skew_join(docs, owned, ["doc_id"], "left"),
-        [*inputs, F.col("own_anchors"), F.col("own_windows")],
+        skew_join(docs, findings, ["doc_id"], "left"),
+        [*inputs, F.col("shared"), F.col("own")],
         "doc_id long, n_words long, n_removed long, removed array<array<int>>, kept_text string",
         lambda: partial(_cut, geometry),
     )
 
 
-def _per_document(hashes: DataFrame, name: str) -> DataFrame:
-    # A task holds too few hashes of one document for lists to be worth making before the shuffle.
-    together = hashes.select("doc_id", "hash").repartition("doc_id")
-    return together.groupBy("doc_id").agg(F.collect_list("hash").alias(name))
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """The numbers of each document's anchors that occur again, as the list ``shared``.
+
+    An id with several rows has no tally of its own, and so no list. All its anchors are extended.
+    """
+    groups = anchors.groupBy("hash").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("number").alias("number")
+    )
+    lone = _per_document(groups.where("n = 1"), "number").withColumn("total", -F.array_min("own"))
+    others = F.array_except(F.sequence(F.lit(0), F.col("total") - 1), "own")
+    return lone.where("total > 0").select("doc_id", others.alias("shared"))
+
+
+def _per_document(rows: DataFrame, value: str) -> DataFrame:
+    # A task holds too few rows of one document for lists to be worth making before the shuffle.
+    together = rows.select("doc_id", value).repartition("doc_id")
+    return together.groupBy("doc_id").agg(F.collect_list(value).alias("own"))
 
 
 @dataclass(frozen=True)
@@ -133,26 +144,31 @@ class _Words:
         np.cumsum(self._halves[half][self._codes] * self._powers, out=sums[1:])
         return ((sums[starts + length] - sums[starts]) * self._inverses[starts]).view(np.int64)
 
-    def anchors(self) -> np.ndarray:
-        """Where anchors start."""
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where anchors start, and the bounds of each document among them."""
         period = self.geometry.period
         on_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])
         offset = np.arange(len(self.words)) - self.bounds[self.document]
         fits = self._takes_part[self.document] & (self._ahead >= self.geometry.anchor)
-        return np.flatnonzero(on_cover[offset % period] & fits)
-
-    def extended_windows(self, own_anchors: pa.ListArray) -> np.ndarray:
-        """Where the windows start that hold an anchor which is not the document's alone."""
-        shared = self.not_own(self.anchors(), self.geometry.anchor, own_anchors)
+        starts = np.flatnonzero(on_cover[offset % period] & fits)
+        return starts, np.searchsorted(starts, self.bounds)
+
+    def extended_windows(self, numbers: pa.ListArray) -> np.ndarray:
+        """Where the windows start that hold a listed anchor, or any anchor if the list is null."""
+        starts, firsts = self.anchors()
+        listed, bounds = flat_lists(numbers)
+        chosen = np.repeat(np.asarray(numbers.is_null()), np.diff(firsts))
+        chosen[firsts[owners(bounds)] + listed] = True
+        shared = starts[chosen]
         earliest = np.maximum(shared - self.geometry.period + 1, self.bounds[self.document[shared]])
         reached = self.covered(earliest, shared + 1)
         return np.flatnonzero(reached & (self._ahead >= self.geometry.window))
 
-    def not_own(self, starts: np.ndarray, length: int, own: pa.ListArray) -> np.ndarray:
-        """Those stretches whose hash is missing from their document's list."""
+    def not_own(self, starts: np.ndarray, own: pa.ListArray) -> np.ndarray:
+        """Those windows whose hash is missing from their document's list."""
         listed, bounds = flat_lists(own)
         tag = np.cumprod(np.full(len(own), _BASE, np.uint64)).view(np.int64)
-        tagged = self.hashes(starts, length) ^ tag[self.document[starts]]
+        tagged = self.hashes(starts, self.geometry.window) ^ tag[self.document[starts]]
         return starts[~np.asarray(pc.is_in(tagged, pa.array(listed ^ tag[owners(bounds)])))]
 
     def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -162,29 +178,31 @@ class _Words:
 
 
 def _anchors(geometry: _Geometry, texts: pa.Array, ids: pa.Array) -> list:
+    """Each anchor with its number. Each row adds a tally: minus their count, hashed by its id."""
     words = _Words(geometry, texts, ids)
-    starts = words.anchors()
-    return [words.hashes(starts, geometry.anchor), words.ids[words.document[starts]]]
+    starts, firsts = words.anchors()
+    document, has_any = words.document[starts], np.flatnonzero(np.diff(firsts))
+    return [
+        np.r_[words.hashes(starts, geometry.anchor), words.ids[has_any]],
+        words.ids[np.r_[document, has_any]],
+        np.r_[np.arange(len(starts)) - firsts[document], -np.diff(firsts)[has_any]],
+    ]
 
 
 def _extended_windows(
-    geometry: _Geometry, texts: pa.Array, ids: pa.Array, own_anchors: pa.ListArray
+    geometry: _Geometry, texts: pa.Array, ids: pa.Array, shared: pa.ListArray
 ) -> list:
     words = _Words(geometry, texts, ids)
-    starts = words.extended_windows(own_anchors)
+    starts = words.extended_windows(shared)
     more = words.hashes(starts, geometry.window, half=1) >> 32
     return [words.hashes(starts, geometry.window), more, words.ids[words.document[starts]]]
 
 
 def _cut(
-    geometry: _Geometry,
-    texts: pa.Array,
-    ids: pa.Array,
-    own_anchors: pa.ListArray,
-    own_windows: pa.ListArray,
+    geometry: _Geometry, texts: pa.Array, ids: pa.Array, shared: pa.ListArray, own: pa.ListArray
 ) -> list:
     words = _Words(geometry, texts, ids)
-    repeated = words.not_own(words.extended_windows(own_anchors), geometry.window, own_windows)
+    repeated = words.not_own(words.extended_windows(shared), own)
     gone = words.covered(repeated, repeated + geometry.window)
     kept_bounds = bounds_of(~gone)[words.bounds]
     kept = as_lists(words.words.filter(~gone), kept_bounds)

@@ -1,10 +1,13 @@
 """Documents as token ids, cut into pieces that each fit a training sequence."""
 
+import os
 from collections.abc import Callable
 from functools import partial
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from rookledger.llm.arrays import (
     as_binary,
     as_lists,
     bounds_of,
+    flat_bytes,
     flat_lists,
     owners,
     ranges,
@@ -23,7 +27,10 @@ from rookledger.llm.texts import Compute, flat_map, whole_text
 from rookledger.llm.vocabularies import WordMemory
 
 _ID = np.dtype("<u4")
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 500
+
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def token_pieces(
@@ -35,23 +42,64 @@ def token_pieces(
     binary: unsigned 32-bit integers, little-endian. A null or empty text is ``end_id`` alone. Each
     row gives pieces of its own, even if its id is null or repeated. Other columns are ignored.
 
-    ``vocabulary`` is a shared ``tokenizers`` file. Set ``by_word`` if that tokenizer splits at
-    white space and drops it: the ids are the same, and each distinct word is encoded only once.
+    ``vocabulary`` is a shared ``tokenizers`` file. Set ``by_word`` for a BPE with word ends that
+    drops white space and parts letters from punctuation: the ids are the same, and each distinct
+    word is encoded only once.
     """
 
     def start() -> Compute:
         tokenizer = Tokenizer.from_buffer(vocabulary.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if not by_word:
-            return partial(_cut, partial(_encode_texts, tokenizer), capacity, end_id)
-        memory = WordMemory(partial(_encode_words, tokenizer))
-        return partial(_cut, lambda texts: memory.encode(*split_words(texts)), capacity, end_id)
+        encode = WordEncoder(tokenizer).encode if by_word else partial(_encode_texts, tokenizer)
+        return partial(_cut, encode, capacity, end_id)
 
     fields = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return flat_map(docs, [whole_text(), F.col("doc_id").cast("bigint")], fields, start, 4 * 2**20)
 
 
+class WordEncoder:
+    """A BPE tokenizer with word ends, applied to each distinct word of a task once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._memory = tokenizer, WordMemory(self._encode_words)
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        suffix = tokenizer.model.end_of_word_suffix
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        data, bounds = flat_bytes(texts)
+        stops = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+        stops = stops[_IS_LETTER[data[stops - 1]]]
+        data, bounds = np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds)
+        return self._memory.encode(*split_words(as_binary(data, bounds).view(pa.string())))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = np.asarray(pc.utf8_is_alpha(words))
+        order = np.argsort(~is_plain, kind="stable")
+        words, encoded = np.asarray(words), []
+        for some in np.split(order, range(_WORDS_PER_CALL, len(order), _WORDS_PER_CALL)):
+            encode = self._as_one_text if is_plain[some].all() else self._one_by_one
+            ids, bounds = encode(words[some].tolist())
+            encoded.append(as_lists(ids, bounds))
+        return pa.concat_arrays(encoded).take(np.argsort(order, kind="stable"))
+
+    def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Twice as fast. Every word has an end, so as many ends as words show where each lies."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        bounds = np.r_[0, np.flatnonzero(self._ends_word[ids]) + 1]
+        return (ids, bounds) if len(bounds) == len(words) + 1 else self._one_by_one(words)
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return np.array(encoding.ids, np.int32), bounds_of(sizes)
+
+
 def _cut(
     encode: Callable[[pa.Array], pa.ListArray],
     capacity: int,
@@ -71,13 +119,3 @@ def _cut(
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
     return pa.array(ids, pa.list_(pa.int32()))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    words, ids, sizes = words.to_numpy(zero_copy_only=False).tolist(), [], []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    return as_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
