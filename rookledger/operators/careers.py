@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from rookledger.operators.calendars import carry_forward
 from rookledger.operators.keyed import last_per_key
+from rookledger.sources.scratch import materialize
+
+_MOVES = ["newcomers", "arrivals", "departures"]
 
 
 def federation_changes(players_import: DataFrame) -> DataFrame:
@@ -42,10 +46,48 @@ def title_history(players_import: DataFrame) -> DataFrame:
     )
 
 
-def _standing_rows(players_import: DataFrame, column: str) -> DataFrame:
+def federation_membership(players_import: DataFrame) -> DataFrame:
+    """Each country's members, moves and mean rating on every list from its first one on.
+
+    Missing a list ends no membership. The totals are running sums of what each list changes, so
+    players are never repeated per list, and a large country is one row per list.
+    """
+    changes = materialize(_membership_changes(players_import))
+    so_far = Window.partitionBy("country").orderBy("list_date")
+    totals = changes.withColumns({x: F.sum(x).over(so_far) for x in ("members", "rated", "points")})
+    return carry_forward(totals, ["country"], changes.select("list_date")).selectExpr(
+        "country",
+        "list_date",
+        "members",
+        *[f"if(carried, 0, {move}) AS {move}" for move in _MOVES],
+        "try_divide(points, rated) AS elo_moyen",
+    )
+
+
+def _membership_changes(players_import: DataFrame) -> DataFrame:
+    """What each list changes per country. A row counts for its own, and cancels the one before."""
+    listed = _standing_rows(players_import.where(F.col("pays") != ""), "pays", "elo_standard")
+    own = F.struct(F.col("pays").alias("country"), F.col("elo_standard").alias("elo"))
+    steps = listed.select("list_date", own.alias("new"), F.lag(own).over(_career()).alias("old"))
+    entries = steps.selectExpr(
+        "list_date",
+        "stack(2, 1L, new.country, new.elo, old.country, -1L, old.country, old.elo, new.country)"
+        " AS (sign, country, elo, other)",
+    )
+    return entries.where("country IS NOT NULL").groupBy("country", "list_date").agg(
+        F.expr("sum(sign) AS members"),
+        F.expr("sum(sign) FILTER (WHERE elo IS NOT NULL) AS rated"),
+        F.expr("sum(sign * elo) AS points"),
+        F.expr("count_if(other IS NULL) AS newcomers"),
+        F.expr("count_if(sign > 0 AND other != country) AS arrivals"),
+        F.expr("count_if(sign < 0 AND other != country) AS departures"),
+    )
+
+
+def _standing_rows(players_import: DataFrame, *columns: str) -> DataFrame:
     """One row per player and list, the last to arrive, so that a career is as long as the lists."""
     key = ["player_id", "list_date"]
-    rows = players_import.select(*key, column, "arrival_no").dropna(subset=key)
+    rows = players_import.select(*key, *columns, "arrival_no").dropna(subset=key)
     return last_per_key(rows, key, ["arrival_no"])
 
 

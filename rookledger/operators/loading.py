@@ -73,8 +73,7 @@ def rankings_from(lines: DataFrame, players: DataFrame) -> DataFrame:
 
 def tournaments_from(lines: DataFrame) -> DataFrame:
     """The tournaments table. A tournament's first record wins."""
-    listed = records(lines, "tournaments").where("tournament_id IS NOT NULL")
-    firsts = first_per_key(listed, ["tournament_id"], LINE_ORDER)
+    firsts = first_per_key(_tournament_records(lines), ["tournament_id"], LINE_ORDER)
     return conform(firsts.withColumnsRenamed(TOURNAMENT_COLUMNS), "tournaments")
 
 
@@ -86,9 +85,7 @@ def registrations_from(lines: DataFrame) -> DataFrame:
 
 def first_game_records(lines: DataFrame) -> DataFrame:
     """Each game's first record, under the games table's names, with its file and line."""
-    listed = records(lines, "games").where("game_id IS NOT NULL")
-    firsts = first_per_key(listed, ["game_id"], LINE_ORDER)
-    return firsts.withColumn("result", standard_result()).withColumnRenamed("format", "termination")
+    return first_per_key(_game_records(lines), ["game_id"], LINE_ORDER)
 
 
 def games_from(lines: DataFrame) -> DataFrame:
@@ -96,6 +93,32 @@ def games_from(lines: DataFrame) -> DataFrame:
     return conform(first_game_records(lines), "games")
 
 
+def origins(lines: DataFrame) -> DataFrame:
+    """The line that each player, tournament and game is loaded from.
+
+    ``candidates`` counts the records of its id, and ``overruled`` those of them that would have
+    stored another row. Both come from partial aggregates, however often an id is repeated.
+    """
+
+    def traced(table: str, key: str, listed: DataFrame) -> DataFrame:
+        versions = listed.groupBy(*listed.drop(*LINE_ORDER).columns).agg(
+            F.min(F.struct(*LINE_ORDER)).alias("line"), F.count("*").alias("nb")
+        )
+        ids = versions.groupBy(F.col(key).alias("row_id")).agg(
+            F.min(F.struct("line", "nb")).alias("winner"), F.sum("nb").alias("candidates")
+        )
+        return ids.selectExpr(
+            f"'{table}' AS table_name", "row_id", "winner.line.*", "candidates",
+            "candidates - winner.nb AS overruled",
+        )
+
+    return (
+        traced("players", "player_id", as_players(records(lines, "players")))
+        .union(traced("tournaments", "tournament_id", _tournament_records(lines)))
+        .union(traced("games", "game_id", _game_records(lines)))
+    )
+
+
 def delivery_sizes(lines: DataFrame) -> DataFrame:
     """The number of ``files`` and ``data_lines`` per layout, malformed lines included."""
     per_file = lines.groupBy("layout", "file_no").agg(F.count_if(is_data_line()).alias("lines"))
@@ -117,6 +140,15 @@ def problem_rows(faulty: DataFrame) -> DataFrame:
     return listed.select(*LINE_ORDER, "field_no", "layout", "problem", "raw_value")
 
 
+def _tournament_records(lines: DataFrame) -> DataFrame:
+    return records(lines, "tournaments").where("tournament_id IS NOT NULL")
+
+
+def _game_records(lines: DataFrame) -> DataFrame:
+    listed = records(lines, "games").where("game_id IS NOT NULL")
+    return listed.withColumn("result", standard_result()).withColumnRenamed("format", "termination")
+
+
 def _by_layout(value: Callable[[StructType], Column]) -> Column:
     """The ``value`` of each line's own layout; null for an unknown layout."""
     cases = [F.when(F.col("layout") == name, value(layout)) for name, layout in CSV_LAYOUTS.items()]

@@ -12,14 +12,18 @@ from rookledger.operators.keyed import last_per_key, of_known_players, salt
 from rookledger.sources.scratch import materialize
 
 
-def domain_violations(games: DataFrame, players_import: DataFrame) -> DataFrame:
-    """One row per broken rule: illegal results, games against oneself and nameless list rows."""
-    game_rules = {
+def game_faults() -> dict[str, Column]:
+    """The rules that a game can break on its own. A missing result or id breaks none."""
+    return {
         "bad_result": ~F.col("result").isin(*LEGAL_RESULTS),
         "self_play": F.col("white_id") == F.col("black_id"),
     }
+
+
+def domain_violations(games: DataFrame, players_import: DataFrame) -> DataFrame:
+    """One row per broken rule: illegal results, games against oneself and nameless list rows."""
     list_rules = {"null_name": F.col("nom").isNull()}
-    return _violations(games, "games", "game_id", game_rules).unionByName(
+    return _violations(games, "games", "game_id", game_faults()).unionByName(
         _violations(players_import, "players_import", "arrival_no", list_rules)
     )
 
@@ -74,6 +78,24 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return missing.selectExpr("relationship", "id AS missing_id", "nb")
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts two states of a table, and the whole rows that only one of them has.
+
+    Null equals null, and each surplus copy of a repeated row counts.
+    """
+    states = before.withColumn("_new", F.lit(False)).union(after.withColumn("_new", F.lit(True)))
+    copies = states.groupBy(*before.columns).agg(
+        F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")
+    )
+    totals = {
+        "nb_before": "_before",
+        "nb_after": "_after",
+        "rows_added": "greatest(_after - _before, 0)",
+        "rows_removed": "greatest(_before - _after, 0)",
+    }
+    return copies.selectExpr(*[f"coalesce(sum({n}), 0) AS {name}" for name, n in totals.items()])
+
+
 def duplicate_pgn(games: DataFrame) -> DataFrame:
     """The games that share their move text, apart from white space, with another game.
 

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookledger.functions.periods import DEFAULT_AS_OF
 from rookledger.operators import careers, history, norms
+from rookledger.operators.rating_lists import rating_lists
+from rookledger.schemas import conform
 from rookledger.sources.database import publish_table, read_table, read_tables
+from rookledger.sources.scratch import cleaning_up
 
 
 def latest_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,27 @@ def monthly_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
     return history.monthly_movers(*read_tables(spark, data_dir, "rankings", "players"), limit)
 
 
+def publish_rating_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every month's standard, rapid and blitz list, with ranks, gains and games played.
+
+    The table ``rating_lists`` is replaced whole, and has a folder per time control and month.
+    """
+    with cleaning_up():
+        lists = rating_lists(*read_tables(spark, data_dir, "rankings", "players", "games"))
+        return conform(publish_table(lists, output_dir, "rating_lists"), "rating_lists")
+
+
+def federation_membership(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store ``federations``: each country's members, transfers and mean rating on every list."""
+    with cleaning_up():
+        members = careers.federation_membership(read_table(spark, data_dir, "players_import"))
+        return publish_table(members, output_dir, "federations")
+
+
 def federation_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ numbers compared by value, unless ``files`` gives another: ``players/Mars.csv pl
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookledger.operators import loading
 from rookledger.operators.standings import tournament_standings
@@ -84,20 +85,7 @@ def rebuild_tables(
     emptied, since what those rows changed is gone with the old tables.
     """
     lines, db = read_delivery(spark, data_dir, files=files), Database.for_output(spark, output_dir)
-
-    def players_then_history() -> None:
-        players = db.replace("players", loading.players_from(lines))
-        db.replace("rankings", loading.rankings_from(lines, players))
-
-    side_by_side(
-        spark,
-        players_then_history,
-        lambda: db.replace("tournaments", loading.tournaments_from(lines)),
-        lambda: db.replace("registrations", loading.registrations_from(lines)),
-        lambda: db.replace("games", loading.games_from(lines)),
-    )
-    for log in FEED_LOGS:
-        db.clear(log)
+    _replace_records(db, lines)
     db.commit()
     publish_views(db, only=["v_top_blitz", "v_top_rapid"], replace=True)
 
@@ -112,6 +100,29 @@ def rebuild_tables(
     ).orderBy("table_name")
 
 
+def load_in_given_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
+) -> DataFrame:
+    """Replace all five tables, and trace each player, tournament and game to the line that won.
+
+    With ``files``, ``file_no`` is the place in that list. Without, the usual order is reversed, so
+    that later deliveries overrule earlier ones. The trace is stored as the table ``row_origins``.
+    """
+
+    def turned(rows: DataFrame) -> DataFrame:
+        return rows if files else rows.withColumn("file_no", F.bitwise_not("file_no"))
+
+    lines = turned(read_delivery(spark, data_dir, files=files))
+    db = Database.for_output(spark, output_dir)
+    origins, _ = side_by_side(
+        spark,
+        lambda: db.replace("row_origins", turned(loading.origins(lines))),
+        lambda: _replace_records(db, lines),
+    )
+    db.commit()
+    return origins
+
+
 def files_to_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Files = None
 ) -> DataFrame:
@@ -124,3 +135,19 @@ def files_to_standings(
             lambda: materialize(loading.players_from(lines)),
         )
         return publish_table(tournament_standings(games, players), output_dir, "standings")
+
+
+def _replace_records(db: Database, lines: DataFrame) -> None:
+    def players_then_history() -> None:
+        players = db.replace("players", loading.players_from(lines))
+        db.replace("rankings", loading.rankings_from(lines, players))
+
+    side_by_side(
+        db.spark,
+        players_then_history,
+        lambda: db.replace("tournaments", loading.tournaments_from(lines)),
+        lambda: db.replace("registrations", loading.registrations_from(lines)),
+        lambda: db.replace("games", loading.games_from(lines)),
+    )
+    for log in FEED_LOGS:
+        db.clear(log)

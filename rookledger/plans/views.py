@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from datetime import datetime
+from functools import partial, reduce
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -9,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookledger.functions.periods import DEFAULT_AS_OF
 from rookledger.operators import games, history, players, standings
+from rookledger.operators.quality import row_changes
+from rookledger.plans import maintenance
+from rookledger.session import side_by_side
 from rookledger.sources.database import Database, after_commit
+from rookledger.sources.scratch import cleaning_up, materialize
 
 
 class _Published(NamedTuple):
@@ -82,6 +87,31 @@ def register_views(
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def live_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Record games, update players and delete rows under the views, and say how each changed.
+
+    The views are published once and follow the three commits. An altered row counts as both added
+    and removed. Commits leave the old files in place, so the earlier state needs no copy.
+    """
+    db = Database.for_output(spark, output_dir, data_dir)
+    before = {name: spark.table(name) for name in publish_views(db, as_of)}
+    with cleaning_up():
+        maintenance.record_games(spark, data_dir, db.folder.path, as_of)
+        maintenance.upsert_players(spark, data_dir, db.folder.path)
+        maintenance.cascade_delete(spark, data_dir, db.folder.path, as_of)
+
+    def compare(name: str) -> DataFrame:
+        changes = row_changes(before[name], spark.table(name))
+        return materialize(changes.selectExpr(f"'{name}' AS view_name", "*"))
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(compare, x) for x in before]))
+
+
 def _is_own(spark: SparkSession, name: str) -> bool:
     record = _published.get(spark, {}).get(name)
     exists = record is not None and spark.catalog.tableExists(name)

@@ -113,14 +113,31 @@ LOOKUP_ORDER = {
     "game_origins": ["game_id"],
 }
 
+# The rows that repairs have taken out of the records.
+QUARANTINE = {
+    f"removed_{name}": T.StructType([*table, T.StructField("reason", TEXT)])
+    for name, table in RECORDS.items()
+}
+
 # Tables that read as empty until something is written to them.
 CREATED_ON_DEMAND = {
     "deletions_log": _columns(id=ID, entity=TEXT, entity_id=ID, deleted_at=INSTANT),
     **FEED_LOGS,
     **LIVE,
+    **QUARANTINE,
+}
+
+PUBLISHED = {
+    "rating_lists": _columns(
+        time_control=TEXT, year=INT, month=INT, player_id=ID, rating=INT, carried=FLAG, rank=INT,
+        gain=INT, nb_games=COUNT,
+    ),
 }
 
-TABLES = {**RECORDS, **FEEDS, **CREATED_ON_DEMAND}
+# These tables have a subfolder for each value of the columns, and are only ever replaced whole.
+PARTITIONS = {"rating_lists": ["time_control", "year", "month"]}
+
+TABLES = {**RECORDS, **FEEDS, **CREATED_ON_DEMAND, **PUBLISHED}
 
 # The fields of each kind of CSV file, in file order.
 CSV_LAYOUTS = {

@@ -176,7 +176,8 @@ class Database:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = self.folder.child(f"tables/{name}/{uuid4().hex}")
-        (schemas.conform(rows, name) if name in schemas.TABLES else rows).write.parquet(path)
+        typed = schemas.conform(rows, name) if name in schemas.TABLES else rows
+        typed.write.parquet(path, partitionBy=schemas.PARTITIONS.get(name))
         return path
 
 

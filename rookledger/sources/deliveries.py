@@ -28,7 +28,7 @@ def read_delivery(
     """The lines of a delivery folder that have one of the given layouts.
 
     Files load in the order of ``file_key``. If ``files`` names any of a layout, as in
-    ``players/Mars.csv``, then just those load, in the order given.
+    ``players/Mars.csv``, then just those load, and are numbered first, in the order given.
     """
     delivery, layouts, files = Database(spark, folder), list(layouts), files or []
     for file in files:
@@ -37,12 +37,12 @@ def read_delivery(
     if not files and delivery.has("csv_lines"):
         return delivery.table("csv_lines").where(F.col("layout").isin(layouts))
 
-    def in_order(layout: str) -> list[str]:
-        given = [file for file in files if file.startswith(f"{layout}/")]
+    named = [(file, file.partition("/")[0]) for file in files]
+    given = {layout for _, layout in named}
+    for layout in [layout for layout in layouts if layout not in given]:
         found = sorted(delivery.folder.names(layout), key=file_key)
-        return given or [f"{layout}/{name}" for name in found]
-
-    paths = [(delivery.folder.child(x), layout) for layout in layouts for x in in_order(layout)]
+        named += [(f"{layout}/{name}", layout) for name in found]
+    paths = [(delivery.folder.child(file), layout) for file, layout in named if layout in layouts]
     if not paths:
         raise FileNotFoundError(f"no files for {', '.join(layouts)} in {delivery.folder.path}")
     return read_csv_files(spark, paths)

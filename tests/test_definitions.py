@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql, plan_of
 WITHOUT_DEFINITION = {
     "approx_active_players", "approx_distinct_opponents", "approx_rating_quantiles",
     "elo_after_each_game", "elo_monthly_replay", "estimate_blitz_rating", "forecast_rating",
-    "predict_game_result", "rating_pools", "run_query_script", "strength_from_results",
+    "live_views", "predict_game_result", "rating_pools", "run_query_script",
+    "strength_from_results",
 }
 
 ORDERED = {
@@ -31,7 +32,7 @@ def test_job_matches_its_definition(spark, folders, name, data):
     assert_matches_sql(result, definition(name), folder, name in ORDERED)
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - {"run_query_script"}))
+@pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - {"live_views", "run_query_script"}))
 def test_empty_tables_give_nothing_but_totals(spark, folders, name):
     totals = [(0, 0, 0, 0)] if name == "approx_active_players" else []
     assert jobs()[name](spark, folders["empty"]).collect() == totals
