@@ -49,7 +49,8 @@ def test_rows_are_traced_to_their_place_in_the_given_order(spark, tmp_path):
     for name, result in results.items():
         (tmp_path / "games" / name).write_text(f"header\n7,30,2025-01-02,1,2,{result},Blitz\n")
     db, files = str(tmp_path / "db"), ["games/b.csv", "games/a.csv", "games/c.csv"]
-    assert tuples(load_in_given_order(spark, str(tmp_path), db, files)) == [("games", 7, 1, 2, 3, 1)]
+    traced = load_in_given_order(spark, str(tmp_path), db, files)
+    assert tuples(traced) == [("games", 7, 1, 2, 3, 1)]
     assert tuples(read_table(spark, db, "games"), "result") == [("1/2-1/2",)]
 
 
