@@ -80,9 +80,12 @@ def drop_near_duplicates(
     rows = materialize(with_fingerprints(docs, shingle_words).select(identity, "fingerprint"))
     lowest = _lowest_linked(rows, "identity", max_distance)
     staying = lowest.select(F.col("lowest").alias("identity")).distinct()
-    packed = docs.select(identity, F.struct("*").alias("row"))
+    # With the very type of the stored key, the choice and the join share one shuffle of the texts.
+    as_stored = identity.cast(staying.schema["identity"].dataType).alias("identity")
+    packed = docs.select(as_stored, F.struct("*").alias("row"))
     unrepeated = first_per_key(packed, ["identity"], ["identity"])
-    return unrepeated.join(staying, "identity", "left_semi").select("row.*")
+    # A semi join would be pushed below the choice, and send all repeats of a row to one task.
+    return unrepeated.join(staying, "identity").select("row.*")
 
 
 def hamming_links(

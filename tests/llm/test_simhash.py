@@ -108,6 +108,16 @@ def test_near_copies_odd_rows_and_clashing_columns(spark):
     assert tuples(kept, "doc_id") == [(n,) for n in staying]
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    docs = documents(spark, [(n, prose(n % 3, 40)) for n in range(6)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(docs)
+        exchanges = [line for line in plan_of(kept).splitlines() if "hashpartitioning(" in line]
+        by_identity = [line for line in exchanges if "identity" in line or "text" in line]
+        assert len(by_identity) == 2, "one of the texts, and one of the identities that stay"
+        assert tuples(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert near_duplicate_groups(docs).collect() == drop_near_duplicates(docs).collect() == []
