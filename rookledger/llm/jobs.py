@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a folder, with a compact report as its result.
 
-The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url) and ``embeddings``
-(vec_id, embedding), each as ``<name>.parquet``. Reports carry digests in place of long outputs.
+The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url), ``embeddings``
+(vec_id, embedding) and ``benchmark`` (item_id, text), each as ``<name>.parquet``. Reports carry
+digests in place of long outputs.
 """
 
 from collections.abc import Sequence
@@ -9,19 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookledger.llm import personal_data, secret_scan
+from rookledger.llm import lexical_search, personal_data, resampling, secret_scan
 from rookledger.llm.exact_dedup import copy_groups
 from rookledger.llm.language import fit_languages, identify_languages
 from rookledger.llm.markov import fit_randomness
 from rookledger.llm.packing import pack
 from rookledger.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages
 from rookledger.llm.sentence_pieces import encode_texts
+from rookledger.llm.sharding import assign_shards, shard_of, write_shards
 from rookledger.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from rookledger.llm.token_pieces import token_pieces
 from rookledger.llm.top_k import top_inner_products
 from rookledger.llm.url_filter import judge_urls
 from rookledger.llm.vocabularies import share_vocabulary
 from rookledger.sources.filesystem import without_globbing
+from rookledger.sources.scratch import materialize
 
 URL_RULES = """
     VALUES ('allow', 'org', '/'),
@@ -36,6 +39,9 @@ SEQUENCE_TOKENS = 4_096
 PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
+# What a record takes in a shard besides its text.
+_ID_BYTES = 8
+
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule.
@@ -117,6 +123,51 @@ def sentencepiece_ids(
     return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trip")
 
 
+def shard_manifest(
+    spark: SparkSession, data_dir: str, shards: int = 24, output_dir: str | None = None
+) -> DataFrame:
+    """Each document's shard and slot, its size and checksum, and its shard if there were one more.
+
+    The ``law`` is ``key``: the id and the number of shards decide, whatever else the corpus holds.
+    With ``output_dir`` the documents are also written there, in a subfolder for each shard.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    if output_dir:
+        write_shards(docs, output_dir, shards)
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    size = F.length(content).cast("bigint") + _ID_BYTES
+    # Stored, because a sort reads its input twice.
+    records = materialize(docs.select("doc_id", size.alias("size"), F.crc32(content).alias("crc")))
+    return assign_shards(records, shards).select(
+        "doc_id",
+        "size",
+        F.col("crc").alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+    )
+
+
+def importance_sample(
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = resampling.PERCENT,
+    max_words: int = 1,
+    seed: int = resampling.SEED,
+) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is drawn for that."""
+    docs, target = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    features = resampling.Features(max_words)
+    return resampling.importance_ranks(docs, target, features, percent, seed=seed).drop("text_hash")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = lexical_search.K) -> DataFrame:
+    """The documents that match each benchmark item best, where leaked items are to be sought."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return lexical_search.search_documents(_texts(spark, data_dir), items, k)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(without_globbing(f"{data_dir}/{name}.parquet"))

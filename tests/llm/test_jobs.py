@@ -12,10 +12,13 @@ from rookledger.llm import jobs
 from rookledger.llm.definitions import definition
 from tests.support import assert_matches_sql
 
+DEFINED = [
+    "url_verdicts", "nearest_vectors", "repeated_passage_report", "exact_duplicates",
+    "importance_sample", "benchmark_matches",
+]
 
-@pytest.mark.parametrize(
-    "name", ["url_verdicts", "nearest_vectors", "repeated_passage_report", "exact_duplicates"]
-)
+
+@pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_definition(spark, sample_dir, name):
     assert_matches_sql(jobs_in(jobs)[name](spark, sample_dir), definition(name), sample_dir)
 
