@@ -7,6 +7,7 @@ reported in its turn.
 
 import inspect
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -88,6 +89,8 @@ def started_tests(request, spark, tmp_path_factory):
             return tmp_path_factory.mktemp("test")
         return request.getfixturevalue(name)
 
+    # Otherwise each call to the JVM waits five milliseconds for any test that computes in Python.
+    sys.setswitchinterval(0.0002)
     pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
     for item in request.session.items:
         if "started_tests" in item.fixturenames and OUTCOME not in item.stash:
