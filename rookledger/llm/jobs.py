@@ -59,10 +59,15 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, personal_data.BASE_KINDS)
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials and random-looking tokens in each document."""
+def secret_report(spark: SparkSession, data_dir: str, samples_path: str | None = None) -> DataFrame:
+    """The credentials and random-looking tokens in each document.
+
+    ``samples_path`` names a Parquet table of token and is_random to learn from, in place of samples
+    that are made up.
+    """
     docs = _texts(spark, data_dir)
-    model = fit_randomness(secret_scan.labelled_tokens(docs))
+    labelled = spark.read.parquet(samples_path) if samples_path else None
+    model = fit_randomness(labelled or secret_scan.labelled_tokens(docs))
     return _span_report(secret_scan.find_secrets(docs, model), secret_scan.BASE_KINDS)
 
 

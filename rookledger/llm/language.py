@@ -9,6 +9,7 @@ Training reads a bounded sample. Prediction reads every whole text where it lies
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookledger.llm.arrays import bounds_of, flat_bytes
-from rookledger.llm.sampling import sample_per_label
+from rookledger.llm.arrays import as_binary, bounds_of, flat_bytes
+from rookledger.llm.sampling import distinct_per_label, sample_per_label
 from rookledger.llm.texts import Compute, flat_map, whole_text, with_fields
 from rookledger.sources.scratch import ScratchTable
 
@@ -58,12 +59,13 @@ class LanguageModel:
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """Each classifier's answer for each text, from -1 to 1."""
-        grams, bounds = _grams(texts)
-        sums = np.zeros((len(texts), len(self.weights)))
-        for bit, weights in enumerate(self.weights):
-            evidence = sum(weights.take(buckets) for buckets in grams)
-            sums[:, bit] = np.add.reduceat(evidence, bounds[:-1])
-        return np.tanh(2 * sums / (len(grams) * np.diff(bounds)[:, None] + _SILENT_GRAMS))
+        sums, n_grams = np.zeros((len(texts), len(self.weights))), _SILENT_GRAMS
+        for grams, bounds in _gram_lots(texts):
+            n_grams = n_grams + len(grams) * np.diff(bounds)[:, None]
+            for bit, weights in enumerate(self.weights):
+                evidence = sum(weights.take(buckets) for buckets in grams)
+                sums[:, bit] += np.add.reduceat(evidence, bounds[:-1])
+        return np.tanh(2 * sums / n_grams)
 
     def decode(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest codeword, and a score from 0 (a tie with another) to 1 (a perfect match)."""
@@ -92,13 +94,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_per_language`` rows per language.
 
-    ``doc_id`` only helps to draw the sample. Rows without a language are passed over, and repeated
-    rows count once. More than ``MAX_LANGUAGES`` different labels raise ``ValueError``.
+    Rows without a language or without a letter are passed over, so a label that has only such rows
+    is not learnt. Equal texts of a language count once, however many there are. More than
+    ``MAX_LANGUAGES`` different labels raise ``ValueError``.
     """
-    rows = labelled.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string").alias("label"), "doc_id", "text"
-    )
-    sizes = dict(rows.groupBy("label").count().take(MAX_LANGUAGES + 1))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    rows = usable.select(F.col("lang").cast("string").alias("label"), "text")
+    sizes = dict(distinct_per_label(rows).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     languages, codewords = tuple(sorted(sizes)), codebook(len(sizes))
@@ -131,7 +133,8 @@ def identify_languages(
     Only ``text`` is read. It is ``und``, with score 0, if it is null or has no letter, or if the
     model knows no language. Ambiguous means ``und`` or a score below ``min_score``; of tied
     languages the first by name is given. Every row is kept, repeated ones too, with its other
-    columns; namesakes of the three new ones are replaced.
+    columns; namesakes of the three new ones are replaced. A long text is read in pieces of 64 KB,
+    and takes little more memory than a copy of itself.
     """
     fields = "lang_pred string, score double"
     told = with_fields(docs, [whole_text()], fields, lambda: model.predict, _PORTION_BYTES)
@@ -180,10 +183,12 @@ def _classifiers(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(texts: pa.Array, language: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    grams, bounds = _grams(texts)
-    row = np.repeat(language.to_numpy() * (_BUCKETS + 1), np.diff(bounds))
-    cells = np.concatenate([row + buckets for buckets in grams], dtype=np.int32)
-    return np.unique(cells, return_counts=True)
+    tallies = []
+    for grams, bounds in _gram_lots(texts):
+        row = np.repeat(language.to_numpy() * (_BUCKETS + 1), np.diff(bounds))
+        cells = np.concatenate([row + buckets for buckets in grams], dtype=np.int32)
+        tallies.append(np.unique(cells, return_counts=True))
+    return tuple(np.concatenate(tallies, axis=1))
 
 
 def _count_right_bits(
@@ -194,15 +199,42 @@ def _count_right_bits(
     return np.unique(language[text] * model.codewords.shape[1] + bit, return_counts=True)
 
 
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each order, the bucket of the n-gram at each byte of the lower-cased, spaced words."""
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
-    data, bounds = flat_bytes(padded)
+def _gram_lots(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The ``_grams`` and bounds of several short texts at once, or of a long one in pieces."""
+    data, _ = flat_bytes(texts)
+    if len(texts) > 1 or len(data) <= _PORTION_BYTES:
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
+        spaced, bounds = _spaced(*flat_bytes(padded))
+        yield _grams(spaced, bounds), bounds
+        return
+    cuts = np.arange(0, len(data), _PORTION_BYTES)
+    while (inside_character := data[cuts] >> 6 == 2).any():
+        cuts -= inside_character
+    pieces = as_binary(data, np.r_[cuts, len(data)]).view(pa.string())
+    tail = space = np.array([_SPACE], np.uint8)
+    for n in range(len(pieces)):
+        joined = np.r_[tail, flat_bytes(pc.utf8_lower(pieces[n : n + 1]))[0]]
+        spaced, bounds = _spaced(joined, np.array([0, len(joined)]))
+        # The n-grams at the last bytes reach into the next piece, and are left to it.
+        done = max(0, len(spaced) - max(_ORDERS) + 1)
+        if done:
+            yield [buckets[:done] for buckets in _grams(spaced, bounds)], np.array([0, done])
+        tail = spaced[done:]
+    spaced, bounds = _spaced(np.r_[tail, space], np.array([0, len(tail) + 1]))
+    yield _grams(spaced, bounds), bounds
+
+
+def _spaced(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with one space in place of each run of ASCII characters that are no letters."""
     data = _LETTER_OR_SPACE.take(data)
     kept = np.r_[True, (data[1:] != _SPACE) | (data[:-1] != _SPACE)]
     kept[bounds[:-1]] = True
-    bounds = bounds_of(np.add.reduceat(kept, bounds[:-1], dtype=np.int64))
-    data = np.r_[data[kept], np.zeros(3, np.uint8)]
+    return data[kept], bounds_of(np.add.reduceat(kept, bounds[:-1], dtype=np.int64))
+
+
+def _grams(spaced: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For each order, the bucket of the n-gram at each byte."""
+    data = np.r_[spaced, np.zeros(3, np.uint8)]
     next_four = np.ndarray(len(data) - 3, "<u4", data, strides=1).copy()
     grams = []
     for order in _ORDERS:
@@ -211,4 +243,4 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         for back in range(1, order):
             buckets[np.maximum(bounds[1:] - back, bounds[:-1])] = _BUCKETS
         grams.append(buckets)
-    return grams, bounds
+    return grams

@@ -46,8 +46,8 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     """Train both models from rows of a ``token`` and its label ``is_random``.
 
     Pairs are counted in the tasks, and at most two tables of 67 by 67 counts are fetched. Rows
-    with a null, and characters outside ``ALPHABET``, are passed over. Without samples no token
-    has any evidence for it.
+    with a null, and characters outside ``ALPHABET``, are passed over. Raises ``ValueError`` unless
+    there are samples of both kinds, since such a model would silently find nothing.
     """
     inputs = [whole_text("token"), F.col("is_random").cast("int")]
     labelled = samples.where(F.col("is_random").isNotNull())
@@ -55,6 +55,8 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * _SIZE * _SIZE)
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    if not counts.reshape(2, -1).any(axis=1).all():
+        raise ValueError("both random and ordinary samples are needed")
     ordinary, random = map(_transitions, counts.reshape(2, _SIZE, _SIZE))
     return RandomnessModel(np.log2(random / ordinary))
 

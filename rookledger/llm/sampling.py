@@ -7,14 +7,24 @@ from rookledger.operators.ranking import top_per_group
 
 _LOTS = 2**48
 
+# With these, not even a very small draw falls short by chance.
+_SPARE_ROWS = 32
+
+
+def distinct_per_label(rows: DataFrame) -> DataFrame:
+    """Each ``label`` with about its number of distinct rows, from sketches of fixed size."""
+    return rows.groupBy("label").agg(F.approx_count_distinct(F.xxhash64(*rows.columns)))
+
 
 def sample_per_label(rows: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """At most ``limit`` distinct rows of each ``label``, chosen by a hash of the whole row.
 
-    ``sizes`` has the number of rows of each label. With it the scan lets through only about twice
-    the rows that are needed, so that the shuffle does not grow with the table.
+    ``sizes`` is ``distinct_per_label``. With it the scan lets through only about twice the rows
+    that are needed, so that the shuffle does not grow with the table.
     """
-    cuts = [min(_LOTS, _LOTS * 2 * limit // size) for size in sizes.values()]
+    if not sizes:
+        return rows.limit(0)
+    cuts = [min(_LOTS, _LOTS * (2 * limit + _SPARE_ROWS) // size) for size in sizes.values()]
     cut = F.map_from_arrays(F.lit(list(sizes)), F.lit(cuts))[F.col("label")]
     lots = rows.withColumn("lot", F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS)))
     drawn = lots.where(F.col("lot") < cut).distinct()

@@ -7,7 +7,7 @@ each text is scanned where it lies; nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookledger.llm.markov import TOKEN_CHARACTER, RandomnessModel
-from rookledger.llm.sampling import sample_per_label
+from rookledger.llm.sampling import distinct_per_label, sample_per_label
 from rookledger.llm.spans import Span, search, with_redacted_text, with_spans, without_echoes
 from rookledger.llm.texts import flat_map, whole_text
 
@@ -49,19 +49,40 @@ _ALPHABETS = (
     digits + ascii_letters + "+/",
     digits + ascii_letters + "-_",
 )
-_DRAWS_PER_DOCUMENT = 20
+
+# Words that are common in the names of variables, settings and files.
+_COMMON_WORDS = """
+    account action add address application array backup base batch buffer build cache callback
+    change check child class client close column command component config connection content
+    context control count create current data date default delete description directory document
+    download element end entry environment error event exception export factory field file filter
+    find first format from function get group handler header height history host image import index
+    info input instance interface item last length level library limit line list load local log
+    main manager map max message method min model module name network new next node number object
+    offset open option order output package page parent parse path position process product
+    project property provider query queue range read record release remove report request resource
+    response result retry row search server service session set setting size source start state
+    status storage stream string system table target task template test text thread time timeout
+    type update user validate value version view width window with worker write
+""".split()
+_WORD = r"\b[a-z]{2,19}\b"
+
+_STOCK_DRAWS, _DRAWS_PER_DOCUMENT = 1_000, 20
+_SAMPLES = "token string, is_random boolean"
 
 
 def labelled_tokens(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Samples for ``fit_randomness``, for a corpus that comes without any of its own.
 
-    Words are drawn from each of at most ``sample_documents`` documents. The ordinary samples are
-    these words, joined as programmers join them. As many random ones are drawn from the alphabets
-    of common credentials. The same documents always give the same samples.
+    The random ones are drawn from the alphabets of common credentials, and the ordinary ones are
+    common words, joined as programmers join them. Both are there whatever the corpus holds. Up to
+    ``sample_documents`` distinct texts add identifiers made of their own lower-case ASCII words.
+    The same documents always give the same samples.
     """
-    rows = docs.select(F.lit("").alias("label"), "doc_id", "text")
-    sample = sample_per_label(rows, {"": max(1, docs.count())}, sample_documents)
-    return flat_map(sample, [whole_text()], "token string, is_random boolean", lambda: _samples)
+    rows = docs.where(F.col("text").rlike(_WORD)).select(F.lit("").alias("label"), "text")
+    sample = sample_per_label(rows, dict(distinct_per_label(rows).collect()), sample_documents)
+    of_corpus = flat_map(sample, [whole_text()], _SAMPLES, lambda: _corpus_samples)
+    return docs.sparkSession.createDataFrame(_stock_samples()).union(of_corpus)
 
 
 def find_secrets(
@@ -105,14 +126,24 @@ def scan(
     ]
 
 
-def _samples(texts: pa.Array) -> list[list]:
-    ordinary, made_up = [], []
+def _stock_samples() -> pa.Table:
+    random = Random(0)
+    ordinary = list(_ordinary(_COMMON_WORDS, _STOCK_DRAWS, random))
+    made_up = ["".join(random.choices(alphabet, k=32)) for alphabet in _STOCK_DRAWS * _ALPHABETS]
+    labels = [False] * len(ordinary) + [True] * len(made_up)
+    return pa.table({"token": ordinary + made_up, "is_random": labels})
+
+
+def _corpus_samples(texts: pa.Array) -> list[list]:
+    tokens = []
     for text in texts.to_pylist():
-        words, random = re.findall(r"\b[a-z]{2,19}\b", text), Random(text)
-        for _ in range(_DRAWS_PER_DOCUMENT if words else 0):
-            ordinary += _identifiers(*random.choices(words, k=3), random.randrange(3_000))
-            made_up += ("".join(random.choices(alphabet, k=32)) for alphabet in _ALPHABETS)
-    return [ordinary + made_up, [False] * len(ordinary) + [True] * len(made_up)]
+        tokens += _ordinary(re.findall(_WORD, text), _DRAWS_PER_DOCUMENT, Random(text))
+    return [tokens, [False] * len(tokens)]
+
+
+def _ordinary(words: Sequence[str], draws: int, random: Random) -> Iterator[str]:
+    for _ in range(draws if words else 0):
+        yield from _identifiers(*random.choices(words, k=3), random.randrange(3_000))
 
 
 def _identifiers(a: str, b: str, c: str, number: int) -> list[str]:

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ SYLLABLES = {
 }
 
 
+@cache
 def prose(seed, words=120, lang="en"):
     pick, syllables = random.Random(seed), SYLLABLES[lang].split()
     return " ".join("".join(pick.choices(syllables, k=pick.randint(2, 5))) for _ in range(words))

@@ -1,7 +1,10 @@
 """Language identification, on held-out documents and on made-up languages."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,68 @@ from tests.support import in_order, read_rows, tuples
 LABELLED = [(n, prose(n, 80, lang), lang) for n, lang in enumerate(20 * list(SYLLABLES))]
 
 
+def plain_grams(text):
+    """The count of each bucket, and the number of n-grams with those that run over the end."""
+    spaced = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = Counter(spaced[at : at + n] for n in (2, 3, 4) for at in range(len(spaced) - n + 1))
+    buckets = np.zeros(2**17)
+    for gram, count in grams.items():
+        buckets[int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 15] += count
+    return buckets, 3 * len(spaced)
+
+
+def plain_model(rows):
+    """Training and decoding, one text and one bit at a time."""
+    languages = sorted({lang for *_, lang in rows})
+    codeword = dict(zip(languages, codebook(len(languages)).tolist()))
+    counts = {x: sum(plain_grams(text)[0] for _, text, lang in rows if lang == x) for x in codeword}
+    shares = {lang: n / n.sum() for lang, n in counts.items()}
+    classifiers = []
+    for bit in range(len(codeword[languages[0]])):
+        yes, no = ([shares[x] for x in languages if codeword[x][bit] == side] for side in (1, -1))
+        odds = np.log((np.mean(yes, axis=0) + 0.02 / 2**17) / (np.mean(no, axis=0) + 0.02 / 2**17))
+        low, high = max(x @ odds for x in no), min(x @ odds for x in yes)
+        classifiers.append((odds != 0) * (2 * odds - low - high) / (high - low))
+
+    def bits(text):
+        buckets, n = plain_grams(text)
+        return [math.tanh(2 * (weights @ buckets) / (n + 10)) for weights in classifiers]
+
+    right = {lang: np.ones(len(classifiers)) for lang in languages}
+    for _, text, lang in rows:
+        right[lang] += np.multiply(bits(text), codeword[lang]) > 0
+
+    def predict(text):
+        answers, losses = bits(text), []
+        for lang in languages:
+            each = [math.exp(-a * b) - math.exp(-1) for a, b in zip(answers, codeword[lang])]
+            losses.append((np.average(each, weights=right[lang]), lang))
+        (best, lang), (second, _) = sorted(losses)[:2]
+        return lang, pytest.approx(1 - best / second, abs=1e-4)
+
+    return predict
+
+
+def test_predictions_equal_the_plain_model(spark):
+    texts = [prose(n, 40, "de") + ", 7: " + prose(n, 3 * n, "es").upper() for n in range(20)]
+    texts += ["é", prose(1, 30_000, "fr") + " " + prose(2, 25_000), "a" + "-" * 200_000 + "ün"]
+    model, predict = fit_languages(documents(spark, LABELLED)), plain_model(LABELLED)
+    told = identify_languages(documents(spark, list(enumerate(texts))), model)
+    wanted = [(n, *predict(text)) for n, text in enumerate(texts)]
+    assert tuples(told, "doc_id", "lang_pred", "score") == wanted
+
+
+def test_masses_of_null_and_repeated_texts_change_nothing(spark):
+    docs = documents(spark, LABELLED)
+    masses = [(None, "de"), ("12 + 3", "fr"), (LABELLED[1][1], "de"), ("", "xx")]
+    spoilt = docs
+    for text, lang in masses:
+        spoilt = spoilt.union(spark.range(200_000).select("id", F.lit(text), F.lit(lang)))
+    clean, model = fit_languages(docs), fit_languages(spoilt)
+    assert model.languages == clean.languages == tuple(sorted(SYLLABLES))
+    assert np.array_equal(model.weights, clean.weights)
+
+
 @pytest.mark.parametrize("n", [4, 5, 12, 60])
 def test_decoding_corrects_wrong_bits(n):
     words = codebook(n)

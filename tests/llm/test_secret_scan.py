@@ -2,11 +2,16 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,8 +55,14 @@ def test_base_spans_equal_the_plain_patterns(text):
     assert [span[:3] for span in scan(pa.array([text]), INDIFFERENT)[0]] == plain_spans(text)
 
 
-def test_unseen_random_tokens_are_found_and_identifiers_are_not(spark, sample_dir):
-    model = fit_randomness(labelled_tokens(read_corpus_table(spark, sample_dir, "documents")))
+@pytest.mark.parametrize("corpus", ["sample", "russian", "empty"])
+def test_unseen_random_tokens_are_found_and_identifiers_are_not(spark, sample_dir, corpus):
+    docs = {
+        "sample": read_corpus_table(spark, sample_dir, "documents"),
+        "russian": documents(spark, [(1, "здесь нет латинских слов"), (2, None)]),
+        "empty": documents(spark, []),
+    }
+    model = fit_randomness(labelled_tokens(docs[corpus]))
     pick = random.Random(2)
     encodings = base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode
     tokens = [encode(pick.randbytes(30)).decode() for encode in encodings for _ in range(250)]
@@ -65,6 +76,38 @@ def test_the_labels_decide_what_counts_as_random(spark):
     assert model.evidence("babab") > 2 and model.evidence("dcdcd") < -2
 
 
+def test_evidence_equals_the_ratio_of_two_plain_markov_models(spark):
+    samples = labelled_tokens(documents(spark, odd_rows()))
+    classes = ascii_lowercase, ascii_uppercase, digits, "+/_=-"
+    class_of = {symbol: members for members in classes for symbol in members}
+    pairs = {label: Counter() for label in (False, True)}
+    for token, label in samples.collect():
+        pairs[label].update(pairwise(token))
+
+    def chance(a, b, seen):
+        after_a = sum(seen[a, y] for y in ALPHABET)
+        after_class = {c: 1 + sum(seen[x, y] for x in class_of[a] for y in c) for c in classes}
+        by_class = after_class[class_of[b]] / sum(after_class.values()) / len(class_of[b])
+        trust = 0.7 * after_a / (after_a + 50)
+        return trust * seen[a, b] / max(after_a, 1) + (1 - trust) * by_class
+
+    model = fit_randomness(samples)
+    for token in [*IDENTIFIERS, "q8Zr2LxV0bNw7KfT4yHc9Pd3", "+="]:
+        ratios = [chance(*x, pairs[True]) / chance(*x, pairs[False]) for x in pairwise(token)]
+        assert model.evidence(token) == pytest.approx(sum(map(math.log2, ratios)) / len(ratios))
+
+
+def test_the_job_learns_from_a_labelled_table_but_not_from_one_label(spark, tmp_path):
+    token = "abcdefgh" * 3
+    documents(spark, [(1, token)]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = 50 * [(token, True), (token[::-1], False)]
+    samples = spark.createDataFrame(rows, "token string, is_random boolean")
+    samples.write.parquet(path := str(tmp_path / "samples"))
+    assert tuples(secret_report(spark, str(tmp_path), path), "spans") == [("random:0:24",)]
+    with pytest.raises(ValueError, match="both"):
+        fit_randomness(samples.where("is_random"))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     leaky = "é" * 100_000 + " password: hunter22 and q8Zr2LxV0bNw7KfT4yHc9Pd3."
     docs = with_clashes(documents(spark, [*odd_rows(), (1, leaky)]))
