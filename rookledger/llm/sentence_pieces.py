@@ -13,17 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rookledger.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, portions
+from rookledger.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes
 from rookledger.llm.texts import Compute, whole_text, with_fields
 from rookledger.llm.viterbi import UNKNOWN, Segmenter
 from rookledger.llm.vocabularies import WordMemory
 
-# The search takes a step per character, and a longer word would take nearly all of them alone.
-# Such a word is handed to the model's own encoder, whole.
-LONGEST_BATCHED_WORD = 1_024
-
 _MARK = "▁"
-_CHARACTERS_AT_ONCE = 2**17
 
 
 def encode_texts(
@@ -35,7 +30,8 @@ def encode_texts(
     symbols. With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave
     the text back. It does not where the model normalises something away, as every model does the
     character U+2581. A null or empty text has no ids. Every row is kept, repeated ones too, with
-    its other columns; namesakes of the new ones are replaced.
+    its other columns; namesakes of the new ones are replaced. Words of any length go through the
+    same search. A long text is held whole, with its words and ids, while it is encoded.
     """
     segmenter = Codec(model.value).segmenter(by_merges)
 
@@ -111,15 +107,7 @@ class Codec:
         """The ids of each normalised word."""
         sizes = pc.utf8_length(words).to_numpy()
         order = np.argsort(sizes, kind="stable")
-        short, long = np.split(order, [np.count_nonzero(sizes <= LONGEST_BATCHED_WORD)])
-        encoded = [
-            self._search(words.take(short[some]), sizes[short[some]], segmenter)
-            for some in portions(sizes[short], _CHARACTERS_AT_ONCE)
-        ]
-        added = _MARK if self._adds_mark else ""
-        rest = [self._model.encode(x.removeprefix(added)) for x in words.take(long).to_pylist()]
-        encoded.append(pa.array(rest, pa.list_(pa.int32())))
-        return pa.concat_arrays(encoded).take(np.argsort(order))
+        return self._search(words.take(order), sizes[order], segmenter).take(np.argsort(order))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

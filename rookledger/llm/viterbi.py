@@ -9,6 +9,9 @@ priorities, and their best sum is not what the model was trained on. Its encodin
 on which no merge across two neighbours would have come before their own. So for BPE a step has the
 score 0 if its two pieces are such neighbours, and minus infinity if not. Every prefix then has
 exactly one path, and the ids equal those of merging.
+
+A long word, such as a text without spaces, is cut into lanes that advance together like words. A
+lane begins from a guess of the backpointers before it, and is searched again if that was wrong.
 """
 
 import math
@@ -16,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from rookledger.llm.arrays import bounds_of
+from rookledger.llm.arrays import bounds_of, owners, portions, ranges
 
 # In the lattice and in results: no piece, and a character that the vocabulary lacks.
 _ABSENT, UNKNOWN = -2, -1
@@ -25,6 +28,9 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _DIRECTORY_BITS = 18
 _UNKNOWN_PENALTY = 10.0
 
+_LANE_CHARACTERS = 256
+_CHARACTERS_AT_ONCE = 2**17
+
 
 class Segmenter:
     """The search over ``pieces``, whose ids are their positions. None marks an id to pass over."""
@@ -46,6 +52,8 @@ class Segmenter:
             ids = {piece: n for piece, n in ids.items() if merges.get(piece, True)}
 
         self._longest = max(map(len, ids))
+        # A step looks back over two pieces at most.
+        self._context = 2 * self._longest
         prefixes = {piece[:end] for piece in ids for end in range(1, len(piece) + 1)}
         keyed = sorted((_key(prefix), ids.get(prefix, _ABSENT)) for prefix in prefixes)
         self._keys = np.array([*(key for key, _ in keyed), 2**64 - 1], np.uint64)
@@ -55,17 +63,68 @@ class Segmenter:
 
     def segment(self, characters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of words whose code points lie end to end, and the last position of each."""
-        bounds = bounds_of(sizes)
-        lattice = self._lattice(characters, np.repeat(bounds[1:], sizes))
-        by_length = np.argsort(-sizes, kind="stable")
-        starts, descending = bounds[:-1][by_length], -sizes[by_length]
+        bounds, width = bounds_of(sizes), max(_LANE_CHARACTERS, self._context)
+        n_lanes = -(-sizes // width)
+        word, depths = owners(bounds_of(n_lanes)), width * ranges(np.zeros_like(n_lanes), n_lanes)
+        starts, lengths = bounds[word] + depths, np.minimum(width, sizes[word] - depths)
+        is_cut = np.zeros(len(characters) + 1, bool)
+        is_cut[bounds] = True
+
+        back, best = np.full(len(characters), UNKNOWN, np.int32), np.zeros(len(characters))
+        for some in portions(lengths, _CHARACTERS_AT_ONCE):
+            first = starts[some][0] - min(depths[some][0], self._context)
+            held = slice(first, starts[some][-1] + lengths[some][-1])
+            lattice = self._lattice(characters[held], np.r_[~is_cut[held][1:], False])
+            lanes = np.stack([starts[some] - first, lengths[some], depths[some]])
+            self._settle(lanes, lattice, back[held], best[held])
+
+        # The backpointers are followed from the ends of the words, in strides that double.
+        stride = np.arange(len(is_cut), dtype=np.int32)
+        stride[1:] -= self._length[back]
+        for _ in range(int(sizes.max(initial=0)).bit_length()):
+            is_cut[stride[is_cut]] = True
+            stride = stride[stride]
+        return back[is_cut[1:]], np.flatnonzero(is_cut[1:])
+
+    def _settle(
+        self, lanes: np.ndarray, lattice: np.ndarray, back: np.ndarray, best: np.ndarray
+    ) -> None:
+        """Fill in ``back`` and ``best`` as if each word were searched from its start to its end.
+
+        A search soon forgets how it began, so a first pass nearly always ends each lane as the true
+        one does, and a second begins the next from there. The exception is a long repetition, whose
+        lanes are searched in order, each different one once.
+        """
 
-        back, best = np.empty(len(characters), np.int32), np.zeros(len(characters))
-        for step in range(sizes.max(initial=0)):
+        def state_before(start: int) -> bytes:
+            last = slice(start - self._longest, start)
+            return (back[last] if self._by_merges else best[last] - best[start - 1]).tobytes()
+
+        self._advance(lanes, lattice, back, best)
+        inner = lanes[:, lanes[2] > 0]
+        guesses, searched = [*map(state_before, inner[0])], {}
+        self._advance(inner, lattice, back, best)
+        for lane, guess in zip(inner.T, guesses):
+            start, end = lane[0], lane[0] + lane[1]
+            if (state := state_before(start)) != guess:
+                case = state, lattice[start - self._longest : end].tobytes()
+                if case not in searched:
+                    self._advance(lane[:, None], lattice, back, best)
+                    searched[case] = back[start:end].copy(), best[start:end].copy()
+                back[start:end], best[start:end] = searched[case]
+
+    def _advance(
+        self, lanes: np.ndarray, lattice: np.ndarray, back: np.ndarray, best: np.ndarray
+    ) -> None:
+        """Search ``lanes`` together. Each has a start, a length, and a depth in its word."""
+        starts, lengths, depths = lanes[:, np.argsort(-lanes[1], kind="stable")]
+        descending, deepest = -lengths, depths.max(initial=0)
+        for step in range(lengths.max(initial=0)):
             ends = starts[: np.searchsorted(descending, -step)] + step
-            options = lattice[ends, : step + 1]
+            options = lattice[ends, : deepest + step + 1]
             word, extra = np.nonzero(options != _ABSENT)
-            piece, before, is_first = options[word, extra], ends[word] - extra - 1, extra == step
+            piece, before = options[word, extra], ends[word] - extra - 1
+            is_first = extra == depths[word] + step
             if self._by_merges:
                 fits, later = is_first.copy(), np.flatnonzero(~is_first)
                 cut = before[later]
@@ -78,15 +137,7 @@ class Segmenter:
             chosen = np.arange(len(ends)), paths.argmax(axis=1)
             back[ends], best[ends] = options[chosen], paths[chosen]
 
-        on_path = np.zeros(len(characters), bool)
-        ends, starts = bounds[1:] - 1, bounds[:-1]
-        while (inside := ends >= starts).any():
-            ends, starts = ends[inside], starts[inside]
-            on_path[ends] = True
-            ends = ends - self._length[back[ends]]
-        return back[on_path], np.flatnonzero(on_path)
-
-    def _lattice(self, characters: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    def _lattice(self, characters: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
         """At ``[position, length - 1]``, the piece of that length whose last character is there.
 
         The keys include all prefixes of pieces, so a substring is extended only while it is one.
@@ -94,7 +145,6 @@ class Segmenter:
         lattice = np.full((len(characters), self._longest), _ABSENT, np.int32)
         values = characters.astype(np.uint64) + np.uint64(1)
         at, keys = np.arange(len(characters)), np.zeros(len(characters), np.uint64)
-        goes_on = at + 1 < word_ends
         for extra in range(self._longest):
             keys = (keys ^ keys >> np.uint64(29) ^ values[at]) * np.uint64(_MULTIPLIER)
             slot = self._probe(keys)

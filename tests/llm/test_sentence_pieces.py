@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from rookledger.llm import sentence_pieces
 from rookledger.llm.jobs import SENTENCEPIECE_MODEL, sentencepiece_ids
 from rookledger.llm.sentence_pieces import Codec, decode_ids, encode_texts
 from rookledger.llm.viterbi import UNKNOWN, Segmenter
@@ -48,6 +49,40 @@ def test_ids_equal_merging_on_awkward_texts():
         assert memory.encode(*codec.words(pa.array(some))).to_pylist() == encoder.encode(some)
 
 
+class WithoutEncoder(SentencePieceProcessor):
+    encode = Encode = None
+
+
+def test_long_texts_without_spaces_go_through_the_search(monkeypatch):
+    pick = random.Random(13)
+    texts = [
+        "".join(pick.choices("天地人中国的一是不了，。\n龘", k=5_000)),
+        "".join(pick.choices("acgt", k=300_000)),
+        "".join(pick.choice("=-*a") * pick.randint(1, 900) for _ in range(40)),
+        "=" * 150_000,
+        "the" * 2_000 + " " * 1_500 + "end",
+        *("a" * size for size in (254, 255, 256, 511, 512)),
+    ]
+    monkeypatch.setattr(sentence_pieces, "SentencePieceProcessor", WithoutEncoder)
+    codec = Codec(model_file())
+    monkeypatch.undo()
+    segmenter = codec.segmenter(by_merges=True)
+    memory = WordMemory(lambda words: codec.encode_words(words, segmenter))
+    assert memory.encode(*codec.words(pa.array(texts))).to_pylist() == own_encoder().encode(texts)
+
+
+def test_a_long_unigram_word_has_the_highest_score():
+    pieces, scores = ["a", "b", "aaa", "ab", "bab"], [-5, -4, -6, -7, -8]
+    segmenter = Segmenter(pieces, scores, by_merges=False)
+    for word in ["a" * 2_002, "".join(random.Random(14).choices("aab", k=3_000))]:
+        best = [0]
+        for end in range(1, len(word) + 1):
+            fitting = (n for n, piece in enumerate(pieces) if word.endswith(piece, 0, end))
+            best.append(max(best[end - len(pieces[n])] + scores[n] for n in fitting))
+        ids = segment(segmenter, [word])
+        assert "".join(pieces[n] for n in ids) == word and sum(scores[n] for n in ids) == best[-1]
+
+
 def test_unigram_paths_have_the_highest_score():
     pick = random.Random(12)
     drawn = {"".join(pick.choices("abc", k=pick.randint(2, 5))) for _ in range(60)}
