@@ -1,9 +1,15 @@
 """Running array code over a text column, a few megabytes at a time.
 
 Spark sizes its Arrow batches for transport. Array code needs many times the memory of its input,
-so each batch is worked off in smaller portions. A text is never divided.
+so each batch is worked off in smaller portions. A text that is larger than a portion comes alone
+and whole; ``words`` can read it in pieces.
+
+Spark reuses its Python workers, so each task gives the memory that it took back to the system.
 """
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -45,11 +51,9 @@ def with_fields(
 
     @F.arrow_udf(declared)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = None
-        for batch in batches:
-            compute = compute or start()
-            for portion in _in_portions(batch.flatten(), compute, schema, portion_bytes):
-                yield portion.to_struct_array()
+        columns = (batch.flatten() for batch in batches)
+        for portion in _then_releasing(_in_portions(columns, start, schema, portion_bytes)):
+            yield portion.to_struct_array()
 
     # Filters are not pushed through a generator, so none of them runs the function again.
     once = F.inline(F.array(computed(F.struct(*_numbered(inputs)))))
@@ -68,10 +72,8 @@ def flat_map(
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = None
-        for batch in batches:
-            compute = compute or start()
-            yield from _in_portions(batch.columns, compute, schema, portion_bytes)
+        columns = (batch.columns for batch in batches)
+        return _then_releasing(_in_portions(columns, start, schema, portion_bytes))
 
     return rows.select(*_numbered(inputs)).mapInArrow(run, fields)
 
@@ -81,11 +83,28 @@ def _numbered(inputs: Sequence[Column]) -> list[Column]:
 
 
 def _in_portions(
-    columns: Sequence[pa.Array], compute: Compute, schema: pa.Schema, portion_bytes: int
+    batches: Iterator[Sequence[pa.Array]],
+    start: Callable[[], Compute],
+    schema: pa.Schema,
+    portion_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    size_of = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
-    sizes = size_of(columns[0]).fill_null(0).to_numpy() + _ROW_BYTES
-    for portion in portions(sizes, portion_bytes):
-        results = compute(*(column[portion] for column in columns))
-        arrays = [pa.array(x, field.type) for x, field in zip(results, schema, strict=True)]
-        yield pa.record_batch(arrays, schema=schema)
+    compute = None
+    for columns in batches:
+        compute = compute or start()
+        size_of = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
+        sizes = size_of(columns[0]).fill_null(0).to_numpy() + _ROW_BYTES
+        for portion in portions(sizes, portion_bytes):
+            results = compute(*(column[portion] for column in columns))
+            arrays = [pa.array(x, field.type) for x, field in zip(results, schema, strict=True)]
+            yield pa.record_batch(arrays, schema=schema)
+
+
+def _then_releasing(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    try:
+        yield from results
+    finally:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        # The GNU allocator keeps what was freed unless it is asked for it.
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,9 @@ from rookledger.llm.arrays import as_lists
 
 MAX_FILE_BYTES = 64 * 2**20
 
-# A task remembers the first so many distinct words that it meets; frequent ones come early.
-_REMEMBERED_WORDS = 500_000
+# A task remembers the first distinct words that it meets, up to this size with their ids. Frequent
+# ones come early. Each word counts for some more bytes, which it takes in the hash table.
+_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 24 * 2**20, 24
 
 
 def share_vocabulary(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast:
@@ -45,6 +47,8 @@ class WordMemory:
         ids = self._ids
         if len(coded.dictionary) > known:
             ids = pa.concat_arrays([ids, self._encode(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        sizes = pc.binary_length(coded.dictionary).to_numpy() + 4 * np.diff(ids.offsets)
+        fitting = np.searchsorted(np.cumsum(sizes + _BYTES_PER_ENTRY), _REMEMBERED_BYTES)
+        self._words, self._ids = coded.dictionary[:fitting], ids[:fitting]
         per_word = ids.take(coded.indices[known:])
         return as_lists(per_word.flatten(), per_word.offsets.to_numpy()[bounds])
