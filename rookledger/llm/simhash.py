@@ -14,14 +14,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookledger.llm.arrays import as_lists, bounds_of, flat_bytes, owners, ranges, split_words
+from rookledger.llm.arrays import as_lists, bounds_of, owners
 from rookledger.llm.bk_trees import Forest, build_forest, search_forest
 from rookledger.llm.texts import whole_text, with_fields
+from rookledger.llm.words import ALL_BUT_WHITE_SPACE, LOT_BYTES, word_lots
+from rookledger.llm.xxh64 import xxh64
 from rookledger.operators.components import connected_components, join_up
 from rookledger.operators.keyed import first_per_key, skew_join
 from rookledger.sources.scratch import materialize
@@ -47,10 +47,11 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """Add ``fingerprint``: the bits that are set in the XXH64 of over half of the text's shingles.
 
     Words lie between ASCII white space, with A-Z in lower case. Repeated shingles count each time.
-    A text with too few words is one shingle, and a null text or one without words has zero.
+    A text with too few words is one shingle, and a null text or one without words has zero. A long
+    text is read in overlapping pieces of whole words, whose counts of bits are added up.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
-    return with_fields(docs, [whole_text()], "fingerprint bigint", lambda: compute, 2**19)
+    return with_fields(docs, [whole_text()], "fingerprint bigint", lambda: compute, LOT_BYTES)
 
 
 def near_duplicate_groups(
@@ -154,21 +155,21 @@ def _as_bigint(bits: int) -> Column:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    words, bounds = split_words(pc.ascii_lower(texts))
-    spaced, starts = flat_bytes(pc.binary_join_element_wise(words, "", " "))
-    spaced, n_words = spaced.tobytes(), np.diff(bounds)
-    width = np.minimum(n_words, shingle_words)
-    n_shingles = np.where(n_words > 0, n_words - width + 1, 0)
-    text, first = owners(bounds_of(n_shingles)), ranges(bounds[:-1], n_shingles)
-    stretches = zip(starts[first].tolist(), (starts[first + width[text]] - 1).tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(spaced[start:end], _SEED) for start, end in stretches], np.uint64)
-
-    result = np.empty((len(texts), 8), np.uint8)
-    for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        tally = np.bincount(256 * text + values, minlength=256 * len(texts)).reshape(-1, 256)
-        result[:, place] = np.packbits(2 * (tally @ _BITS_OF_BYTE) > n_shingles[:, None])
-    return [result.view(np.int64).ravel()]
+    ones, n_shingles = np.zeros((len(texts), 8, 8)), np.zeros(len(texts), np.int64)
+    for words in word_lots(texts, ALL_BUT_WHITE_SPACE, shingle_words - 1):
+        counts, starts, ends = words.runs(shingle_words)
+        hashes, cell = xxh64(words.data, starts, ends, _SEED), 256 * owners(bounds_of(counts))
+        n_shingles += counts
+        for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            tally = np.bincount(cell + values, minlength=256 * len(texts))
+            ones[:, place] += tally.reshape(-1, 256) @ _BITS_OF_BYTE
+    fingerprints = np.packbits(2 * ones > n_shingles[:, None, None]).view(np.uint64)
+
+    # A text with too few words for a shingle has all of them in its last lot.
+    short = np.flatnonzero((n_shingles == 0) & (np.diff(words.bounds) > 0))
+    edges = words.starts[words.bounds]
+    fingerprints[short] = xxh64(words.data, edges[short], edges[short + 1] - 1, _SEED)
+    return [fingerprints.view(np.int64)]
 
 
 def _grow(entries: pa.Table) -> pa.Table:

@@ -14,7 +14,9 @@ from rookledger.llm.simhash import (
     drop_near_duplicates,
     hamming_links,
     near_duplicate_groups,
+    with_fingerprints,
 )
+from rookledger.llm.xxh64 import xxh64
 from tests.llm.corpus import documents, odd_rows, prose, sample_texts, with_clashes
 from tests.support import in_order, plan_of, settings, tuples
 
@@ -62,6 +64,22 @@ def clustered(count):
     return np.array(sorted(values), np.uint64).view(np.int64)
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_stretches_of_every_length_have_the_hash_of_their_bytes(seed):
+    data = random.Random(8).randbytes(300)
+    starts, ends = np.triu_indices(len(data) + 1)
+    wanted = [xxhash.xxh64_intdigest(data[a:b], seed) for a, b in zip(starts, ends)]
+    assert xxh64(np.frombuffer(data, np.uint8), starts, ends, seed).tolist() == wanted
+
+
+def test_a_text_that_is_read_in_pieces_keeps_its_fingerprint(spark):
+    gap = " " * 600_000
+    texts = [prose(1, 200_000, "de"), gap.join("abcdef"), gap.join("AB"), "x" * 2**20 + " y", gap]
+    printed = with_fingerprints(documents(spark, list(enumerate(texts))))
+    found = [value % 2**64 for _, value in tuples(printed, "doc_id", "fingerprint")]
+    assert found == [fingerprint(text) for text in texts]
+
+
 def test_a_tree_search_finds_exactly_the_close_nodes_of_the_cell():
     values = clustered(1_500)
     cells = np.arange(len(values)) % 2
