@@ -5,6 +5,7 @@ two columns is then a ripple-carry adder on bitmaps, which serves 64 rows per ma
 highest rows follow from the slices of the sum alone (Rinfret, O'Neil and O'Neil, 2001).
 """
 
+from collections.abc import Iterator
 from itertools import zip_longest
 
 import numpy as np
@@ -12,6 +13,9 @@ import numpy as np
 # Bitmaps from the least significant digit upward. Their last axis is the words of 64 rows.
 Slices = list[np.ndarray]
 
+# Rows are ranked by their true scores, but a score is reported only up to this size.
+SCORE_LIMIT = 2**63 - 1
+
 _NONE = np.uint64(0)
 
 # The sums of all subsets of this many attributes are made once and shared by all queries.
@@ -21,17 +25,27 @@ _GROUP = 4
 _WORDS_AT_ONCE = 2**14
 
 
+def attribute_slices(vectors: np.ndarray) -> np.ndarray:
+    """The bitmaps by digit and attribute, for whole numbers of any size that doubles hold.
+
+    The value of the top digit is added to every number, so that none is negative. That adds the
+    same to all scores of a query, and changes no order.
+    """
+    *digits, is_negative = map(_bitmap, _twos_complement(vectors.T))
+    return np.stack([*digits, ~is_negative])
+
+
 class BitSlicedIndex:
-    """The index of ``vectors``, whose ``ids`` ascend. All inner products must fit in 64 bits."""
+    """The search over ``attribute_slices`` of rows whose ``ids`` ascend."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        # A shift of an attribute adds the same to all scores of a query, so it changes no order.
-        attributes = _in_groups(vectors - vectors.min(axis=0)).transpose(1, 2, 0)
-        self._sum_digits = _digits(attributes.max(axis=2).sum())
-        digits = [_bitmap(attributes >> digit & 1) for digit in range(_digits(attributes.max()))]
+    def __init__(self, ids: np.ndarray, slices: np.ndarray):
+        n_digits, width, words = slices.shape
+        self._ids, self._shift = ids, 2 ** (n_digits - 1)
+        self._sum_digits = _digits(width * (2**n_digits - 1))
+        padded = np.pad(slices, [(0, 0), (0, -width % _GROUP), (0, 0)])
+        digits = padded.reshape(n_digits, -1, _GROUP, words)
 
-        sums = [np.zeros_like(digits[0][:, :1])] * _digits(attributes.sum(axis=1).max())
+        sums = [np.zeros_like(digits[0][:, :1])] * _digits(_GROUP * (2**n_digits - 1))
         for member in range(_GROUP):
             with_it = add(sums, [bitmaps[:, member, None] for bitmaps in digits], len(sums))
             sums = [np.concatenate(halves, axis=1) for halves in zip(sums, with_it)]
@@ -46,30 +60,32 @@ class BitSlicedIndex:
         step, found = max(1, _WORDS_AT_ONCE // words), []
         for first in range(0, len(queries), step):
             some = slice(first, first + step)
-            eligible = _bitmap(ids[some, None] != self._ids)
-            query, row = highest(self._scores(queries[some]), eligible, k)
-            score = (queries[first + query] * self._vectors[row]).sum(axis=1)
-            found.append((first + query, self._ids[row], score))
+            scores, surplus = self._scores(queries[some])
+            query, row = highest(scores, _bitmap(ids[some, None] != self._ids), k)
+            score = np.clip(_values(scores, query, row) - surplus[query], -SCORE_LIMIT, SCORE_LIMIT)
+            found.append((first + query, self._ids[row], score.astype(np.int64)))
         return [np.concatenate(column) for column in zip(*found)]
 
-    def _scores(self, queries: np.ndarray) -> Slices:
-        """Each query's inner products with all rows, but for a constant of the query.
+    def _scores(self, queries: np.ndarray) -> tuple[Slices, np.ndarray]:
+        """Each query's inner products with all rows plus a surplus, and that surplus.
 
         For each binary digit of the weights, the attributes whose weight has it are summed. The
         top digit is negative in two's complement, so the complement of its sum is taken.
         """
-        n_digits = _digits(np.abs(queries).max()) + 1
+        padded = np.pad(queries, [(0, 0), (0, -queries.shape[1] % _GROUP)])
+        has_digit = np.stack([*_twos_complement(padded.reshape(len(queries), -1, _GROUP))])
+        n_digits, subsets = len(has_digit), (has_digit << np.arange(_GROUP)).sum(axis=-1)
         sums: Slices = []
-        for group, weights in enumerate(_in_groups(queries).transpose(1, 0, 2)):
-            has_digit = weights >> np.arange(n_digits)[:, None, None] & 1
-            subsets = (has_digit << np.arange(_GROUP)).sum(axis=-1)
-            chosen = [bitmaps[group][subsets] for bitmaps in self._subset_sums]
+        for group in range(subsets.shape[-1]):
+            chosen = [bitmaps[group][subsets[..., group]] for bitmaps in self._subset_sums]
             sums = add(sums, chosen, self._sum_digits)
         scores = [~bitmaps[-1] for bitmaps in sums]
         for digit in reversed(range(n_digits - 1)):
             part = [bitmaps[digit] for bitmaps in sums]
             scores = add([_NONE, *scores], part, len(sums) + n_digits - digit)
-        return scores
+        complement = (2 ** len(sums) - 1) * 2 ** (n_digits - 1)
+        surplus = [complement + self._shift * sum(map(int, query)) for query in queries.tolist()]
+        return scores, np.array(surplus, object)
 
 
 def add(a: Slices, b: Slices, digits: int) -> Slices:
@@ -102,12 +118,21 @@ def highest(scores: Slices, eligible: np.ndarray, k: int) -> tuple[np.ndarray, n
     return np.nonzero(winners)
 
 
-def _in_groups(vectors: np.ndarray) -> np.ndarray:
-    padded = np.pad(vectors, [(0, 0), (0, -vectors.shape[1] % _GROUP)])
-    return padded.reshape(len(vectors), -1, _GROUP)
+def _twos_complement(values: np.ndarray) -> Iterator[np.ndarray]:
+    """Whether each value has each digit, from the lowest up to the sign."""
+    for _ in range(_digits(np.abs(values).max()) + 1):
+        halves = np.floor(values / 2)
+        yield values != 2 * halves
+        values = halves
+
+
+def _values(slices: Slices, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """What the slices hold for some queries and rows, as Python integers."""
+    digits = np.stack(slices).view(np.uint8)[:, query, row // 8] >> 7 - row % 8 & 1
+    return np.array([2**place for place in range(len(slices))], object) @ digits.astype(object)
 
 
-def _digits(value: np.integer) -> int:
+def _digits(value: float) -> int:
     return max(1, int(value).bit_length())
 
 

@@ -1,19 +1,24 @@
 """Exact top-k inner products of quantised vectors, from bit-sliced indexes.
 
-Rows and queries are each dealt into blocks of bounded size. A task indexes one block of rows and
-answers one block of queries from it, so that only ``k`` rows per query leave the task. Neither
-side is broadcast or collected, and equal vectors are spread like any others.
+Each task indexes the vectors that it reads, in blocks of bounded size, and the indexes are stored.
+The queries are then broadcast a bounded lot at a time. A task searches its blocks for the whole
+lot and keeps each query's best rows as it goes. So every index is built once, no vector is
+shuffled, and equal vectors are spread like any others.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookledger.llm.arrays import flat_lists, owners, ranges
-from rookledger.llm.bit_slices import BitSlicedIndex
+from rookledger.llm.arrays import bounds_of, flat_lists, owners, ranges
+from rookledger.llm.bit_slices import SCORE_LIMIT, BitSlicedIndex, attribute_slices
+from rookledger.llm.turns import Leaders, query_lots, ranked, shared
 from rookledger.sources.scratch import materialize
 
 SCALE = 256
@@ -21,19 +26,8 @@ SCALE = 256
 # A block holds about this many components: 8,192 vectors of 64.
 BLOCK_COMPONENTS = 2**19
 
-
-def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and ``codes``, which is ``floor(scale * x)`` for each x of the ``embedding``.
-
-    Rows take no part if the id or the vector is null, or a component is null or not finite. Nor do
-    they if the codes are so large that their inner product with themselves would not fit a bigint.
-    """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    # Null, NaN and infinity all fail the comparison.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (square < 2.0**63))
-    codes = F.transform(scaled, lambda x: F.floor(x))
-    return usable.select(F.col("vec_id").cast("bigint"), codes.alias("codes"))
+# The queries that are searched for together, at eight bytes a component.
+QUERY_LOT_BYTES = 16 * 2**20
 
 
 def top_inner_products(
@@ -42,55 +36,100 @@ def top_inner_products(
     k: int,
     scale: int = SCALE,
     block_components: int = BLOCK_COMPONENTS,
+    lot_bytes: int = QUERY_LOT_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` highest scores, or all if fewer: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and ``embedding``, and their other columns are ignored; see
-    ``quantised`` for the rows that take no part. No query finds its own id, and ties go to the
-    smaller id. A shorter vector is padded with zeros. A repeated row of ``vectors`` is found as
-    often as it occurs. A repeated query is answered once, and different queries under one id are
-    ranked apart.
+    Both tables have ``vec_id`` and ``embedding``, and their other columns are ignored. Each
+    component x becomes the code ``floor(scale * x)``, with as many slices as it needs. Rows take no
+    part if the id or the vector is null, or a component is null or not finite. It is an error if a
+    code does not fit a double, or if a score that has to be returned does not fit a bigint.
+
+    No query finds its own id, and ties go to the smaller id. A shorter vector is padded with zeros.
+    A repeated row of ``vectors`` is found as often as it occurs. A repeated query is answered once,
+    and different queries under one id are ranked apart.
     """
-    rows, row_blocks = _in_blocks(quantised(vectors, scale), block_components)
-    asked, query_blocks = _in_blocks(quantised(queries, scale).distinct(), block_components)
-    rows = rows.select("*", _each_of(query_blocks).alias("partner")).groupBy("block", "partner")
-    asked = asked.select("*", _each_of(row_blocks).alias("partner")).groupBy("partner", "block")
-    best = rows.cogroup(asked).applyInArrow(
-        lambda rows, asked: _search_block(rows, asked, k),
-        "query_no bigint, query_id bigint, vec_id bigint, score bigint",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
-    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _in_blocks(vectors: DataFrame, block_components: int) -> tuple[DataFrame, int]:
-    """The vectors with a ``row_no`` and a ``block``, and the number of blocks."""
-    stored = materialize(vectors.withColumn("row_no", F.monotonically_increasing_id()))
-    total, width = stored.agg(F.count("*"), F.max(F.size("codes"))).head()
-    blocks = max(1, min(total, math.ceil(total * (width or 1) / block_components)))
-    block = F.pmod(F.xxhash64("row_no"), F.lit(blocks)).cast("int")
-    return stored.withColumn("block", block), blocks
-
-
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _search_block(rows: pa.Table, asked: pa.Table, k: int) -> pa.Table:
-    query = vec_id = score = np.zeros(0, np.int64)
-    if len(rows) and len(asked):
-        rows = rows.sort_by("vec_id")
-        both = _matrix(pa.concat_arrays([*rows["codes"].chunks, *asked["codes"].chunks]))
-        index = BitSlicedIndex(rows["vec_id"].to_numpy(), both[: len(rows)])
-        query, vec_id, score = index.top(asked["vec_id"].to_numpy(), both[len(rows) :], k)
-    asking = {"query_no": asked["row_no"].take(query), "query_id": asked["vec_id"].take(query)}
-    return pa.table({**asking, "vec_id": vec_id, "score": score})
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return search_index(build_index(vectors, scale, block_components), queries, k, scale, lot_bytes)
+
+
+def build_index(
+    vectors: DataFrame, scale: int = SCALE, block_components: int = BLOCK_COMPONENTS
+) -> DataFrame:
+    """One stored row per block of vectors: their ``ids``, their ``width`` and the ``slices``."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            width = pc.max(pc.list_value_length(batch["embedding"])).as_py() or 1
+            step = max(1, block_components // width)
+            for first in range(0, len(batch), step):
+                ids, embeddings = batch[first : first + step].sort_by("vec_id").columns
+                slices = attribute_slices(_codes(embeddings, scale, width))
+                row = {"ids": ids.to_numpy().tobytes(), "width": width, "slices": slices.tobytes()}
+                yield pa.RecordBatch.from_pylist([row])
+
+    fields = "ids binary, width bigint, slices binary"
+    return materialize(_usable(vectors).mapInArrow(blocks, fields))
+
+
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    scale: int = SCALE,
+    lot_bytes: int = QUERY_LOT_BYTES,
+) -> DataFrame:
+    """The result of ``top_inner_products``, from an index that may serve many sets of queries."""
+
+    def search(lot: DataFrame) -> DataFrame:
+        with shared(index.sparkSession, lot.toArrow()) as asked:
+            leaders = index.mapInArrow(
+                lambda batches: _search_blocks(batches, asked.value, k, scale),
+                "query_no bigint, query_id bigint, vec_id bigint, score bigint",
+            )
+            return materialize(ranked(leaders, "vec_id", k))
+
+    lots = query_lots(_usable(queries).distinct(), 8 * F.size("embedding"), lot_bytes)
+    found, score = reduce(DataFrame.union, map(search, lots)), F.col("score")
+    too_large = F.raise_error(F.format_string("a score of query %d exceeds a bigint", "query_id"))
+    exact = F.when(F.abs(score) < SCORE_LIMIT, score).otherwise(too_large)
+    return found.select("query_id", "rank", "vec_id", exact.alias("score"))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    embedding = F.col("embedding").cast("array<double>")
+    # Null, NaN and infinity all fail the comparison.
+    finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("bigint"), embedding.alias("embedding"))
+
+
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], asked: pa.Table, k: int, scale: int
+) -> Iterator[pa.RecordBatch]:
+    best = Leaders(len(asked), k)
+    own_ids, embeddings = asked["vec_id"].to_numpy(), asked["embedding"].combine_chunks()
+    for batch in batches:
+        for row in zip(*batch.columns):
+            ids, width, slices = (value.as_py() for value in row)
+            ids = np.frombuffer(ids, np.int64)
+            slices = np.frombuffer(slices, np.uint64).reshape(-1, width, math.ceil(len(ids) / 64))
+            index, step = BitSlicedIndex(ids, slices), max(1, BLOCK_COMPONENTS // width)
+            for first in range(0, len(asked), step):
+                some = slice(first, first + step)
+                query, *found = index.top(own_ids[some], _codes(embeddings[some], scale, width), k)
+                best.offer(first + query, *found)
+    query, vec_id, score = best.rows
+    asking = {"query_no": asked["query_no"].to_numpy()[query], "query_id": own_ids[query]}
+    yield pa.record_batch({**asking, "vec_id": vec_id, "score": score})
+
+
+def _codes(vectors: pa.ListArray, scale: int, width: int) -> np.ndarray:
+    """The first ``width`` codes of each vector, as doubles, which hold them exactly."""
     values, bounds = flat_lists(vectors)
-    sizes = np.diff(bounds)
-    matrix = np.zeros((len(sizes), sizes.max(initial=1)), np.int64)
-    matrix[owners(bounds), ranges(np.zeros_like(sizes), sizes)] = values
-    return matrix
+    sizes = np.minimum(np.diff(bounds), width)
+    codes = np.zeros((len(sizes), width))
+    cells = owners(bounds_of(sizes)), ranges(np.zeros_like(sizes), sizes)
+    codes[cells] = np.floor(scale * values[ranges(bounds[:-1], sizes)])
+    if not np.isfinite(codes).all():
+        raise OverflowError(f"{scale} times a component exceeds a double")
+    return codes

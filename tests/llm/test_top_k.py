@@ -6,10 +6,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from rookledger.llm.bit_slices import BitSlicedIndex
+from rookledger.llm.bit_slices import BitSlicedIndex, attribute_slices
 from rookledger.llm.jobs import nearest_vectors
-from rookledger.llm.top_k import top_inner_products
+from rookledger.llm.top_k import build_index, search_index, top_inner_products
 from tests.llm.corpus import with_clashes
 from tests.support import plan_of, read_rows, tuples
 
@@ -37,7 +38,8 @@ def test_the_index_equals_a_stable_sort(rows, width, largest):
         for query in ids
         for row in [n for n in np.argsort(-scores[query], kind="stable") if n != query][:5]
     ]
-    assert sorted(zip(*BitSlicedIndex(ids, vectors).top(ids, vectors, 5))) == sorted(wanted)
+    index = BitSlicedIndex(ids, attribute_slices(vectors))
+    assert sorted(zip(*index.top(ids, vectors, 5))) == sorted(wanted)
 
 
 def test_ties_and_a_hot_vector_across_many_blocks(spark):
@@ -51,11 +53,39 @@ def test_ties_and_a_hot_vector_across_many_blocks(spark):
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [2.0, 1.0, 9.0])]
-    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*usable, *enumerate(unusable, 4), (None, [1.0, 1.0])]
     assert search(spark, rows, 2, 5) == list(by_sorting(usable, 2, 5))
 
 
+@pytest.mark.parametrize(
+    ("rows", "k"),
+    [
+        ([(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 0.0]), (50, [0.0, 2e7])], 5),
+        ([(0, [1.0, 0.0]), (1, [-1e30, 0.0]), (2, [0.5, 1e200]), (3, [0.25, -1e30])], 2),
+        ([(0, [1e30, 1e30, 1.0]), (1, [2.0, -2.0, 3.0]), (2, [-9.0, 9.0, 4.0])], 2),
+    ],
+)
+def test_finite_vectors_of_any_size_take_part(spark, rows, k):
+    assert search(spark, rows, 50, k) == list(by_sorting(rows, 50, k))
+
+
+def test_a_best_score_beyond_a_bigint_is_an_error(spark):
+    with pytest.raises(SparkRuntimeException, match="query 0 exceeds"):
+        search(spark, [(0, [1.0]), (1, [1e30])], 2, 5)
+
+
+def test_one_stored_index_serves_many_lots_of_queries(spark):
+    pick = random.Random(6)
+    rows = [(n, [pick.uniform(-1, 1) for _ in range(8)]) for n in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    index = build_index(vectors, block_components=200)
+    found = search_index(index, vectors.where("vec_id % 2 = 0"), 3, lot_bytes=20 * 128)
+    assert tuples(found) == list(by_sorting(rows, 2, 3))
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 10
+    assert "Arrow" not in plan_of(index) and index.count() >= 16
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (3, [1.0])]])
 def test_nothing_to_find(spark, rows):
     assert search(spark, rows, 2, 5) == []
