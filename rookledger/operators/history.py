@@ -23,6 +23,9 @@ MONTH = ["year", "month"]
 PLAYER_MONTH = ["player_id", *MONTH]
 HAS_MONTH = "year IS NOT NULL AND month IS NOT NULL"
 
+# No career has more months than this, so a player with more rows has repeated or senseless ones.
+ORDINARY_CAREER = 1_200
+
 _IS_LATER = "year2 > year1 OR (year2 = year1 AND month2 > month1)"
 
 
@@ -108,15 +111,17 @@ def monthly_ranks(rankings: DataFrame, players: DataFrame, lazy: bool = False) -
     return rank_by_counting(dated, MONTH) if lazy else rank_by_rating(dated, within=MONTH)
 
 
-def rating_diff(rankings: DataFrame, players: DataFrame, max_gap: int | None = None) -> DataFrame:
+def rating_diff(
+    rankings: DataFrame, players: DataFrame, max_gap: int | None = None, lazy: bool = False
+) -> DataFrame:
     """The rating gain from every earlier to every later history row of each stored player.
 
     A player with m months has m(m-1)/2 rows. With ``max_gap`` only the months that lie one to that
-    many months later are looked up.
+    many months later are looked up. With ``lazy`` nothing is read until the result is.
     """
     rows = rankings.select(*PLAYER_MONTH, "rating")
     if max_gap is None:
-        pairs = _earlier_and_later(rows, players)
+        pairs = _earlier_and_later(rows, players, lazy=lazy)
     else:
         pairs = _within_gap(rows, players, max_gap)
     return pairs.selectExpr(
@@ -177,38 +182,56 @@ def monthly_movers(rankings: DataFrame, players: DataFrame, limit: int = 10) ->
 
 
 def _earlier_and_later(
-    rows: DataFrame, players: DataFrame, min_gain: int | None = None
+    rows: DataFrame, players: DataFrame, min_gain: int | None = None, lazy: bool = False
 ) -> DataFrame:
     """Each row of a stored player beside each of their rows of a later month, suffixed 1 and 2.
 
-    A self-join by player would compare all rows of a much-repeated month with each other. So a row
-    meets its player's calendar, which has a summary of each month. That is the whole of a month
-    with a single row, and only the pairs that end in another month go through a second join. With
-    ``min_gain``, rows too close to their player's peak are left out before any pairing.
+    Careers of more than ``ORDINARY_CAREER`` rows are paired in a way of their own, which is left
+    out of the plan if a count finds none. With ``min_gain``, rows too close to their player's
+    later ratings are left out before any pairing.
     """
-    rows = rows.where("player_id IS NOT NULL")
-    values = [column for column in rows.columns if column not in PLAYER_MONTH]
-    summaries = rows.groupBy(*PLAYER_MONTH).agg(
-        F.count("*").alias("size"), *[F.max(name).alias(name) for name in values]
-    )
-    month = F.struct("size", *[F.col(name).alias(f"{name}2") for name in [*MONTH, *values]])
-    calendars = summaries.repartition("player_id").groupBy("player_id").agg(
-        F.collect_list(month).alias("months"), F.max("rating").alias("peak")
+    rows = rows.where("player_id IS NOT NULL AND year IS NOT NULL")
+    sizes, names = rows.groupBy("player_id").count(), players.select("player_id", "name")
+    crowded = sizes.where(F.col("count") > ORDINARY_CAREER).select("player_id")
+    if not lazy and crowded.isEmpty():
+        return _paired_in_place(rows, names, min_gain)
+    crowded = crowded if lazy else materialize(crowded)
+    few, many = (skew_join(rows, crowded, ["player_id"], how) for how in ("left_anti", "left_semi"))
+    ordinary = _paired_in_place(few, names, min_gain)
+    return ordinary.unionByName(_paired_by_month(many, names, min_gain))
+
+
+def _paired_in_place(rows: DataFrame, names: DataFrame, min_gain: int | None) -> DataFrame:
+    """Each short career becomes one list, which is unfolded against itself after one shuffle."""
+    values = rows.drop("player_id").columns
+    careers = rows.repartition("player_id").groupBy("player_id").agg(
+        F.collect_list(F.struct(*values)).alias("career"), F.max("rating").alias("peak")
     )
-    named = calendars.join(players.select("player_id", "name"), "player_id")
-    earlier = skew_join(_suffixed(rows, "1"), named, ["player_id"])
+    first, second = (F.inline("career").alias(*[x + suffix for x in values]) for suffix in "12")
+    earlier = careers.join(names, "player_id").select("*", first)
     if min_gain is not None:
         earlier = earlier.where(F.col("peak") - F.col("rating1") >= min_gain)
-    kept = earlier.drop("months", "peak").columns
-    pairs = earlier.select(*kept, F.inline_outer("months")).where(_IS_LATER)
-
-    later_month = F.struct("year2", "month2")
-    repeated = skew_join(
-        pairs.where("size > 1").select(*kept, later_month.alias("later")),
-        _suffixed(rows, "2").withColumn("later", later_month),
-        ["player_id", "later"],
-    )
-    return pairs.where("size = 1").drop("size").unionByName(repeated.drop("later"))
+    return earlier.select("*", second).where(_IS_LATER).drop("career", "peak")
+
+
+def _paired_by_month(rows: DataFrame, names: DataFrame, min_gain: int | None) -> DataFrame:
+    """Each row first meets its player's later months, and then the rows of those.
+
+    So the rows of one much-repeated month are never compared with each other, and Spark can split
+    both joins.
+    """
+    months = rows.groupBy(*PLAYER_MONTH).agg(F.max("rating").alias("peak"))
+    # Under a key of its own, this join shares no shuffle with the one that chose the rows.
+    sides = _suffixed(rows, "1"), _suffixed(months, "2").join(names, "player_id")
+    own, named = (side.withColumn("career", F.struct("player_id")) for side in sides)
+    wanted = skew_join(own, named.drop("player_id"), ["career"]).drop("career").where(_IS_LATER)
+    if min_gain is not None:
+        wanted = wanted.where(F.col("peak2") - F.col("rating1") >= min_gain)
+    # Inside a struct, a missing month matches itself.
+    month = F.struct("year2", "month2")
+    earlier = wanted.withColumn("later", month).drop("year2", "month2", "peak2")
+    later = _suffixed(rows, "2").withColumn("later", month)
+    return skew_join(earlier, later, ["player_id", "later"]).drop("later")
 
 
 def _within_gap(rows: DataFrame, players: DataFrame, max_gap: int) -> DataFrame:

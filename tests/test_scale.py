@@ -18,7 +18,8 @@ from rookledger.operators.ranking import best_first, rank_by_counting, rank_by_r
 from rookledger.plans.views import publish_views
 from rookledger.sources.database import Database, read_table, read_tables
 from rookledger.sources.scratch import materialize
-from tests.support import assert_matches_sql, plan_of, settings, tuples
+from tests.messy_federation import messy_tables
+from tests.support import assert_matches_sql, plan_of, rows_of, settings, tuples, write_tables
 
 # Nothing is small enough to broadcast, and a few kilobytes are a large partition.
 AS_IF_LARGE = {
@@ -184,6 +185,25 @@ def test_standings_and_month_pairs_keep_to_their_shuffles(spark, messy_dir):
         assert "Join" not in plan_of(jobs()["big_movers"](spark, messy_dir))
 
 
+def test_ordinary_careers_are_paired_after_one_scan_and_one_shuffle(spark, messy_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = jobs()["rating_diff"](spark, messy_dir)
+        assert plan_of(pairs).count("rankings.parquet") == 1
+        assert shuffles_run(pairs) == 2, "one of the history, and one of the names"
+
+
+@pytest.mark.parametrize("name", ["rating_diff", "big_movers"])
+def test_crowded_and_ordinary_careers_give_the_same_pairs(spark, tmp_path, name):
+    tables = messy_tables(seed=1)
+    months = [(2024, None), (None, 1), (2025, 2), (2025, 2), (2026, None)]
+    months += history.ORDINARY_CAREER * [(2025, 1)]
+    for player_id in (tables["players"][0]["player_id"], 10**9):
+        rows = [(player_id, 2_900 - n, *month) for n, month in enumerate(months)]
+        tables["rankings"] += rows_of("player_id rating year month", *rows)
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_sql(jobs()[name](spark, folder), definition(name), folder)
+
+
 @pytest.mark.parametrize("max_gap", [0, 1, 14])
 def test_a_gap_between_months_is_a_join_key(spark, sample_dir, max_gap):
     result = jobs()["rating_diff"](spark, sample_dir, max_gap)
