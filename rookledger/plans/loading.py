@@ -81,8 +81,9 @@ def rebuild_tables(
 ) -> DataFrame:
     """Replace all five tables from files in one commit, and report what each one kept.
 
-    Publishes the blitz and rapid views. The audit log stays. The logs of applied feed rows are
-    emptied, since what those rows changed is gone with the old tables.
+    Games are stored in the order of their tournaments, and the blitz and rapid views are published.
+    The audit log stays. The logs of applied feed rows are emptied, since what those rows changed is
+    gone with the old tables.
     """
     lines, db = read_delivery(spark, data_dir, files=files), Database.for_output(spark, output_dir)
     _replace_records(db, lines)
@@ -105,18 +106,21 @@ def load_in_given_order(
 ) -> DataFrame:
     """Replace all five tables, and trace each player, tournament and game to the line that won.
 
-    With ``files``, ``file_no`` is the place in that list. Without, the usual order is reversed, so
-    that later deliveries overrule earlier ones. The trace is stored as the table ``row_origins``.
+    For the layouts that ``files`` names, ``file_no`` is the place in that list. For the others the
+    usual order is reversed, so that later deliveries overrule earlier ones. The trace is stored as
+    the table ``row_origins``.
     """
+    named = [file.partition("/")[0] for file in files or []]
 
-    def turned(rows: DataFrame) -> DataFrame:
-        return rows if files else rows.withColumn("file_no", F.bitwise_not("file_no"))
+    def turned(rows: DataFrame, layout: str) -> DataFrame:
+        as_given = F.when(F.col(layout).isin(named), F.col("file_no"))
+        return rows.withColumn("file_no", as_given.otherwise(F.bitwise_not("file_no")))
 
-    lines = turned(read_delivery(spark, data_dir, files=files))
+    lines = turned(read_delivery(spark, data_dir, files=files), "layout")
     db = Database.for_output(spark, output_dir)
     origins, _ = side_by_side(
         spark,
-        lambda: db.replace("row_origins", turned(loading.origins(lines))),
+        lambda: db.replace("row_origins", turned(loading.origins(lines), "table_name")),
         lambda: _replace_records(db, lines),
     )
     db.commit()

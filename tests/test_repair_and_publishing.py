@@ -54,6 +54,18 @@ def test_rows_are_traced_to_their_place_in_the_given_order(spark, tmp_path):
     assert tuples(read_table(spark, db, "games"), "result") == [("1/2-1/2",)]
 
 
+def test_naming_the_files_of_one_layout_leaves_the_others_newest_first(spark, tmp_path):
+    lines = {"games/1.csv": "7,30,,1,2,1-0", "games/2.csv": "7,30,,1,2,0-1"}
+    for name, line in (lines | {"players/a.csv": "0,1,Ada", "players/b.csv": "0,1,Bo"}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"header\n{line}\n")
+    db = str(tmp_path / "db")
+    traced = load_in_given_order(spark, str(tmp_path), db, ["players/a.csv", "players/b.csv"])
+    assert tuples(traced, "table_name", "file_no") == [("games", 4), ("players", 1)]
+    assert tuples(read_table(spark, db, "games"), "result") == [("0-1",)]
+    assert tuples(read_table(spark, db, "players"), "name") == [("Ada",)]
+
+
 def test_a_missed_month_carries_the_rating_and_each_list_has_a_folder(spark, tmp_path):
     folder = write_tables(
         tmp_path,
