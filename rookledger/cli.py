@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,8 @@ def _parser(offered: Commands) -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Offer each of the job's parameters after ``spark``, typed by its annotation."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        declared = parameter.annotation
+        kind = get_args(declared)[0] if isinstance(declared, UnionType) else declared
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if default is parameter.empty:
             command.add_argument(name)
@@ -75,6 +77,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             command.add_argument(flag, type=_moment, default=now, help="default: now, in UTC")
         elif kind == list[str]:
             command.add_argument(flag, nargs="+")
+        elif kind == tuple[int, int]:
+            command.add_argument(flag, nargs=2, type=int, default=default, metavar="ID")
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:

@@ -1,4 +1,9 @@
-"""What the games say about each player and each pair of players."""
+"""What the games say about each player and each pair of players.
+
+A lookup of one player or pair filters the stored id columns first, so that Parquet skips the row
+groups without them. A view cannot know its filter yet. With ``scan_per_colour`` it reads the games
+once for each colour, and Spark then carries a later filter on the player into both scans.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +20,27 @@ def by_colour(for_white: Column | str, for_black: Column | str) -> Column:
     return F.when(F.col("is_white"), white).otherwise(black)
 
 
-def both_sides(games: DataFrame) -> DataFrame:
+def games_of(games: DataFrame, player_id: int) -> DataFrame:
+    """The games that have this id on either side."""
+    return games.where((F.col("white_id") == player_id) | (F.col("black_id") == player_id))
+
+
+def games_between(games: DataFrame, one: int, other: int) -> DataFrame:
+    """The games of these two ids against each other, with either colours."""
+    white, black = F.col("white_id"), F.col("black_id")
+    return games.where((white == one) & (black == other) | (white == other) & (black == one))
+
+
+def both_sides(games: DataFrame, scan_per_colour: bool = False) -> DataFrame:
     """Each row twice, with ``is_white``, ``player_id`` and ``opponent_id`` added.
 
     This turns "White or Black is this player" into a plain key to group and join by, in one scan.
     """
-    doubled = games.withColumn("is_white", F.explode(F.lit([True, False])))
+    if scan_per_colour:
+        white, black = (games.withColumn("is_white", F.lit(side)) for side in (True, False))
+        doubled = white.union(black)
+    else:
+        doubled = games.withColumn("is_white", F.explode(F.lit([True, False])))
     return doubled.withColumns(
         {
             "player_id": by_colour("white_id", "black_id"),
@@ -29,9 +49,9 @@ def both_sides(games: DataFrame) -> DataFrame:
     )
 
 
-def scored_sides(games: DataFrame) -> DataFrame:
+def scored_sides(games: DataFrame, scan_per_colour: bool = False) -> DataFrame:
     """Both sides of each game with their ``score``, null unless it was won, drawn or lost."""
-    sides = both_sides(games.withColumn("score", white_score()))
+    sides = both_sides(games.withColumn("score", white_score()), scan_per_colour)
     return sides.withColumn("score", by_colour("score", 1 - F.col("score")))
 
 
@@ -57,44 +77,58 @@ def result_distribution(games: DataFrame) -> DataFrame:
     return games.groupBy(standard_result().alias("result")).agg(F.count("*").alias("nb"))
 
 
-def score_records(games: DataFrame) -> DataFrame:
+def score_records(games: DataFrame, scan_per_colour: bool = False) -> DataFrame:
     """Wins, draws and losses of every id that has a game. Other results count nowhere."""
     score = F.col("score")
-    return scored_sides(games).groupBy("player_id").agg(
+    return scored_sides(games, scan_per_colour).groupBy("player_id").agg(
         F.count_if(score == 1).alias("wins"),
         F.count_if(score == 0.5).alias("draws"),
         F.count_if(score == 0).alias("losses"),
     )
 
 
-def player_score(games: DataFrame, players: DataFrame) -> DataFrame:
-    """Every stored player's wins, draws and losses; zeros for those who have not played."""
-    scores = players.select("player_id", "name").join(score_records(games), "player_id", "left")
+def player_score(
+    games: DataFrame,
+    players: DataFrame,
+    player_id: int | None = None,
+    scan_per_colour: bool = False,
+) -> DataFrame:
+    """The wins, draws and losses of every stored player, or of one; zeros without any game."""
+    if player_id is not None:
+        games, players = games_of(games, player_id), players.where(F.col("player_id") == player_id)
+    records = score_records(games, scan_per_colour)
+    scores = players.select("player_id", "name").join(records, "player_id", "left")
     return scores.fillna(0, ["wins", "draws", "losses"])
 
 
-def head_to_head(games: DataFrame) -> DataFrame:
-    """The record of every two ids that have met; ``p1`` is the lower id.
+def head_to_head(
+    games: DataFrame, pair: tuple[int, int] | None = None, scan_per_colour: bool = False
+) -> DataFrame:
+    """The record of every two ids that have met, or of one ``pair``; ``p1`` is the lower id.
 
     ``draws`` is null while no result of the pair is known. Nobody wins against themselves.
     """
     white, black = F.col("white_id"), F.col("black_id")
+    if pair is not None:
+        games = games_between(games, *pair)
+    if scan_per_colour:
+        white_first = games.where(white <= black).withColumns({"p1": white, "p2": black})
+        met = white_first.union(games.where(white > black).withColumns({"p1": black, "p2": white}))
+    else:
+        ids = {"p1": F.least(white, black), "p2": F.greatest(white, black)}
+        met = games.where(white.isNotNull() & black.isNotNull()).withColumns(ids)
     lower_score = F.when(white < black, white_score()).when(white > black, 1 - white_score())
-    return (
-        games.where(white.isNotNull() & black.isNotNull())
-        .groupBy(F.least(white, black).alias("p1"), F.greatest(white, black).alias("p2"))
-        .agg(
-            F.count_if(lower_score == 1).alias("win_p1"),
-            F.sum(is_draw().cast("long")).alias("draws"),
-            F.count_if(lower_score == 0).alias("win_p2"),
-        )
+    return met.groupBy("p1", "p2").agg(
+        F.count_if(lower_score == 1).alias("win_p1"),
+        F.sum(is_draw().cast("long")).alias("draws"),
+        F.count_if(lower_score == 0).alias("win_p2"),
     )
 
 
-def form_letters(games: DataFrame) -> DataFrame:
+def form_letters(games: DataFrame, scan_per_colour: bool = False) -> DataFrame:
     """Each side's letter for the form string. Whatever is not decisive is a D."""
-    letter = F.coalesce(outcome_letter(F.col("score")), F.lit("D"))
-    return scored_sides(games).select("player_id", "game_id", "is_white", letter.alias("letter"))
+    letter = F.coalesce(outcome_letter(F.col("score")), F.lit("D")).alias("letter")
+    return scored_sides(games, scan_per_colour).select("player_id", "game_id", "is_white", letter)
 
 
 def latest_letters(letters: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
@@ -108,6 +142,18 @@ def latest_letters(letters: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     )
 
 
-def recent_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
+def recent_form(
+    games: DataFrame, length: int = FORM_LENGTH, scan_per_colour: bool = False
+) -> DataFrame:
     """The results of each id's last entered games as a string such as WWDLW, newest first."""
-    return latest_letters(form_letters(games), length).select("player_id", "last5_results")
+    letters = form_letters(games, scan_per_colour)
+    return latest_letters(letters, length).select("player_id", "last5_results")
+
+
+def player_form(
+    games: DataFrame, players: DataFrame, player_id: int, length: int = FORM_LENGTH
+) -> DataFrame:
+    """One player's ``name`` and ``last5_results``, if they are stored and have played."""
+    player = players.where(F.col("player_id") == player_id)
+    form = recent_form(games_of(games, player_id), length)
+    return player.join(form, "player_id").select("name", "last5_results")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rookledger.functions.results import white_score
 from rookledger.operators.games import both_sides, by_colour, scored_sides
-from rookledger.operators.keyed import of_known_players, salt, skew_join
+from rookledger.operators.keyed import of_known_players, only_ids, salt, skew_join
 from rookledger.operators.ranking import best_first, count_ahead, top_per_group
 from rookledger.sources.scratch import materialize
 
@@ -20,6 +20,20 @@ PAIRING = ["tournament_id", "white_id", "black_id"]
 _BAND_WIDTH = 4_096
 
 
+def of_tournament(
+    games: DataFrame, players: DataFrame, tournament_id: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """One tournament's games and those who played them, by filters that reach both scans.
+
+    Tournaments are scored apart, so these give the same rows for it as the whole tables would.
+    Without an id the tables are returned as they are.
+    """
+    if tournament_id is None:
+        return games, players
+    own = games.where(F.col("tournament_id") == tournament_id)
+    return own, players.transform(only_ids(both_sides(own).select("player_id")))
+
+
 def tournament_points(games: DataFrame, players: DataFrame) -> DataFrame:
     """Each stored player's points per tournament. A game without a proper result gives none."""
     points = scored_sides(games).groupBy(*ENTRY).agg(F.sum(F.zeroifnull("score")).alias("pts"))
@@ -61,7 +75,7 @@ def sonneborn_berger(games: DataFrame, players: DataFrame) -> DataFrame:
 
 def tournament_scores(totals: DataFrame, players: DataFrame) -> DataFrame:
     """From ``pair_totals``, ``pts`` and ``sb_score`` of all who have a place in the standings."""
-    sides = both_sides(totals).withColumn("score", by_colour("white_pts", "black_pts"))
+    sides = _scores_against(totals)
     points = of_known_players(sides.groupBy(*ENTRY).agg(F.sum("score").alias("pts")), players)
     opponents = points.withColumnRenamed("player_id", "opponent_id")
     met = skew_join(sides, opponents, ["opponent_id", "tournament_id"])
@@ -70,12 +84,42 @@ def tournament_scores(totals: DataFrame, players: DataFrame) -> DataFrame:
     return scores.dropna(subset=["pts", "sb_score"])
 
 
-def tournament_standings(games: DataFrame, players: DataFrame, lazy: bool = False) -> DataFrame:
-    """Every tournament's standings, by points and then tie-break. Full ties share a place.
+def scores_after(
+    added: DataFrame, scores: DataFrame, totals: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Bring the ``scores`` of the pair ``totals`` up to date with the ``added`` ones.
 
-    The scores are computed now and stored. With ``lazy`` they are not, and a later filter on the
-    tournament reaches the scans.
+    A tie-break grows by the new results times the opponents' new points, and by the earlier results
+    times the points that those opponents have just gained. So of ``totals`` only the pairs of the
+    players who gained are read. ``sb_score`` is null until a player has met a stored opponent.
     """
+    new = _scores_against(added)
+    gains = of_known_players(new.groupBy(*ENTRY).agg(F.sum("score").alias("gain")), players)
+    before = gains.join(scores, ENTRY, "left")
+    movers = materialize(before.selectExpr(*ENTRY, "gain", "zeroifnull(pts) + gain AS pts"))
+
+    opponents = movers.withColumnRenamed("player_id", "opponent_id")
+    who_gained = only_ids(opponents.where("gain > 0").select("opponent_id"))
+    earlier = who_gained(_scores_against(totals, scan_per_colour=True))
+    results = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    earned = skew_join(results, opponents, ["opponent_id", "tournament_id"]).selectExpr(
+        *ENTRY, "score * if(is_new, pts, gain) AS sb_score"
+    )
+    parts = scores.unionByName(movers.selectExpr(*ENTRY, "gain AS pts"), True)
+    sums = [F.sum(column).alias(column) for column in ("pts", "sb_score")]
+    # Only stored players ever have points.
+    return parts.unionByName(earned, True).groupBy(*ENTRY).agg(*sums).where("pts IS NOT NULL")
+
+
+def tournament_standings(
+    games: DataFrame, players: DataFrame, tournament_id: int | None = None, lazy: bool = False
+) -> DataFrame:
+    """The standings of all tournaments or of one, by points and tie-break. Full ties share a place.
+
+    The scores are computed now and stored, so name the tournament here rather than filter later.
+    With ``lazy`` nothing is stored, and a later filter on the tournament reaches the scans too.
+    """
+    games, players = of_tournament(games, players, tournament_id)
     scores = tournament_scores(pair_totals(games), players)
     return standings_of(scores if lazy else materialize(scores), players)
 
@@ -113,3 +157,9 @@ def with_places(scores: DataFrame) -> DataFrame:
     place = (F.max("ahead").over(Window.partitionBy(*cell)) + 1).cast("int")
     placed = rows.unionByName(places, allowMissingColumns=True).withColumn("classement", place)
     return placed.where("player_id IS NOT NULL").select(*scores.columns, "classement")
+
+
+def _scores_against(totals: DataFrame, scan_per_colour: bool = False) -> DataFrame:
+    """What each side of ``pair_totals`` scored against the other."""
+    score = by_colour("white_pts", "black_pts").alias("score")
+    return both_sides(totals, scan_per_colour).select(*ENTRY, "opponent_id", score)

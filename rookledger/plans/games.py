@@ -1,4 +1,8 @@
-"""Records, form and tournament standings from the games."""
+"""Records, form and tournament standings from the games.
+
+Given a ``tournament_id``, ``player_id`` or ``pair``, a job answers for that one alone, and reads
+only the row groups that may hold its games.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,42 +25,66 @@ def result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.result_distribution(read_table(spark, data_dir, "games"))
 
 
-def player_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's wins, draws and losses."""
-    return games.player_score(*read_tables(spark, data_dir, "games", "players"))
+def player_score(spark: SparkSession, data_dir: str, player_id: int | None = None) -> DataFrame:
+    """Every player's wins, draws and losses, or one player's."""
+    return games.player_score(*read_tables(spark, data_dir, "games", "players"), player_id)
+
 
+def head_to_head(
+    spark: SparkSession, data_dir: str, pair: tuple[int, int] | None = None
+) -> DataFrame:
+    """The record of every two players who have met, or of one pair, given in either order."""
+    return games.head_to_head(read_table(spark, data_dir, "games"), pair)
 
-def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every two players who have met."""
-    return games.head_to_head(read_table(spark, data_dir, "games"))
 
+def recent_form(spark: SparkSession, data_dir: str, player_id: int | None = None) -> DataFrame:
+    """Each player's last five results as a string such as WWDLW, newest first.
 
-def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's last five results as a string such as WWDLW, newest first."""
-    return games.recent_form(read_table(spark, data_dir, "games"))
+    The answer for one player has their name in place of the id.
+    """
+    if player_id is None:
+        return games.recent_form(read_table(spark, data_dir, "games"))
+    return games.player_form(*read_tables(spark, data_dir, "games", "players"), player_id)
 
 
-def tournament_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def tournament_points(
+    spark: SparkSession, data_dir: str, tournament_id: int | None = None
+) -> DataFrame:
     """Each player's points in each tournament."""
-    return standings.tournament_points(*read_tables(spark, data_dir, "games", "players"))
+    return standings.tournament_points(*_games_and_players(spark, data_dir, tournament_id))
 
 
-def tournament_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tournament_performance(
+    spark: SparkSession, data_dir: str, tournament_id: int | None = None
+) -> DataFrame:
     """Each player's points per game in each tournament."""
-    return standings.tournament_performance(*read_tables(spark, data_dir, "games", "players"))
+    return standings.tournament_performance(*_games_and_players(spark, data_dir, tournament_id))
 
 
-def top_tournament_performers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_tournament_performers(
+    spark: SparkSession, data_dir: str, limit: int = 10, tournament_id: int | None = None
+) -> DataFrame:
     """The players with the most points per game in each tournament."""
-    tables = read_tables(spark, data_dir, "games", "players")
+    tables = _games_and_players(spark, data_dir, tournament_id)
     return standings.top_tournament_performers(*tables, limit)
 
 
-def sonneborn_berger(spark: SparkSession, data_dir: str) -> DataFrame:
+def sonneborn_berger(
+    spark: SparkSession, data_dir: str, tournament_id: int | None = None
+) -> DataFrame:
     """Each player's tie-break per tournament, which rewards results against high scorers."""
-    return standings.sonneborn_berger(*read_tables(spark, data_dir, "games", "players"))
+    return standings.sonneborn_berger(*_games_and_players(spark, data_dir, tournament_id))
+
+
+def tournament_standings(
+    spark: SparkSession, data_dir: str, tournament_id: int | None = None
+) -> DataFrame:
+    """The standings of every tournament, by points and then tie-break; of one, in that order."""
+    placed = standings.tournament_standings(*_games_and_players(spark, data_dir, tournament_id))
+    return placed if tournament_id is None else placed.orderBy("classement", "player_id")
 
 
-def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standings of every tournament, by points and then tie-break."""
-    return standings.tournament_standings(*read_tables(spark, data_dir, "games", "players"))
+def _games_and_players(
+    spark: SparkSession, data_dir: str, tournament_id: int | None
+) -> tuple[DataFrame, DataFrame]:
+    return standings.of_tournament(*read_tables(spark, data_dir, "games", "players"), tournament_id)

@@ -23,7 +23,7 @@ def enforce_constraints(
     db = Database.for_output(spark, output_dir, data_dir)
 
     def store(table: str, judged: DataFrame) -> DataFrame:
-        db.replace(table, repair.staying(judged))
+        db.replace(table, repair.staying(judged), are_new=False)
         removed = db.append(f"removed_{table}", repair.going(judged))
         return removed.withColumn("table_name", F.lit(table))
 

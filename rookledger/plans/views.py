@@ -1,8 +1,10 @@
 """The named views that analysts query with SQL."""
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
+from threading import Lock, RLock
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -21,36 +23,42 @@ class _Published(NamedTuple):
     """What a view was built from, and the hash by which its plan is recognised."""
 
     folder: str
+    version: int
+    paths: list[list[str]]
     as_of: datetime
     plan_hash: int
 
 
-_published: WeakKeyDictionary[SparkSession, dict[str, _Published]] = WeakKeyDictionary()
+@dataclass
+class _SessionViews:
+    """The library's views in one session. Commits in other threads refresh them too."""
 
+    records: dict[str, _Published] = field(default_factory=dict)
+    lock: RLock = field(default_factory=RLock)
 
-def _views(db: Database, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
-    """Each view's name and how to build it, so that only the wanted ones open their tables."""
+
+_sessions: WeakKeyDictionary[SparkSession, _SessionViews] = WeakKeyDictionary()
+_sessions_lock = Lock()
+
+
+def _views(as_of: datetime) -> dict[str, tuple[list[str], Callable[..., DataFrame]]]:
+    """Each view's name, the tables that it reads, and how to build it from them."""
+    people, played, rated = ["players"], ["games", "players"], ["rankings", "players"]
     return {
-        "v_top_blitz": lambda: players.speed_list(db.table("players"), "elo_blitz"),
-        "v_top_rapid": lambda: players.speed_list(db.table("players"), "elo_rapid"),
-        "v_country_avg": lambda: players.country_average(db.table("players")),
-        "v_player_score": lambda: games.player_score(*db.tables("games", "players")),
-        "v_perf_tournament": lambda: standings.tournament_performance(
-            *db.tables("games", "players")
-        ),
-        "v_rankings_latest": lambda: history.latest_rankings(db.table("rankings")),
-        "v_rating_diff": lambda: history.rating_diff(*db.tables("rankings", "players")),
-        "v_rank_diff": lambda: history.rank_diff(
-            history.monthly_ranks(*db.tables("rankings", "players"), lazy=True), db.table("players")
-        ),
-        "v_tournament_standings": lambda: standings.tournament_standings(
-            *db.tables("games", "players"), lazy=True
-        ),
-        "v_h2h_summary": lambda: games.head_to_head(db.table("games")),
-        "v_yearly_progress": lambda: history.yearly_progress(db.table("rankings")),
-        "v_country_top": lambda: players.country_leaders(db.table("players")),
-        "v_recent_form": lambda: games.recent_form(db.table("games")),
-        "v_age_bucket": lambda: players.age_buckets(db.table("players"), as_of),
+        "v_top_blitz": (people, lambda rows: players.speed_list(rows, "elo_blitz")),
+        "v_top_rapid": (people, lambda rows: players.speed_list(rows, "elo_rapid")),
+        "v_country_avg": (people, players.country_average),
+        "v_player_score": (played, partial(games.player_score, scan_per_colour=True)),
+        "v_perf_tournament": (played, standings.tournament_performance),
+        "v_rankings_latest": (["rankings"], history.latest_rankings),
+        "v_rating_diff": (rated, partial(history.rating_diff, lazy=True)),
+        "v_rank_diff": (rated, _rank_diff),
+        "v_tournament_standings": (played, partial(standings.tournament_standings, lazy=True)),
+        "v_h2h_summary": (["games"], partial(games.head_to_head, scan_per_colour=True)),
+        "v_yearly_progress": (["rankings"], history.yearly_progress),
+        "v_country_top": (people, players.country_leaders),
+        "v_recent_form": (["games"], partial(games.recent_form, scan_per_colour=True)),
+        "v_age_bucket": (people, lambda rows: players.age_buckets(rows, as_of)),
     }
 
 
@@ -63,18 +71,32 @@ def publish_views(
     """Make the views, or ``only`` some, available to SQL in the session. Returns their names.
 
     A view that somebody else has defined under one of the names is kept unless ``replace`` is set.
-    The library's own views show the database that they were last published for, and follow its
-    commits in this session. They are computed when queried and rest on no scratch table.
+    The library's own views show the database that they were last published for, and follow what
+    any session of this process commits to it; see ``lookups.Reader`` for other processes. They are
+    computed when queried and rest on no scratch table.
     """
-    views = {n: v for n, v in _views(db, as_of).items() if only is None or n in only}
-    for name, build in views.items():
-        if replace or not db.spark.catalog.tableExists(name) or _is_own(db.spark, name):
-            build().createOrReplaceTempView(name)
-            record = _Published(db.folder.path, as_of, db.spark.table(name).semanticHash())
-            _published.setdefault(db.spark, {})[name] = record
+    views = {name: view for name, view in _views(as_of).items() if only is None or name in only}
+    own = _views_of(db.spark)
+    with own.lock:
+        for name, (tables, build) in views.items():
+            if replace or not db.spark.catalog.tableExists(name) or _is_own(db.spark, name):
+                build(*db.tables(*tables)).createOrReplaceTempView(name)
+                paths, plan = [*map(db.paths_of, tables)], db.spark.table(name).semanticHash()
+                own.records[name] = _Published(db.folder.path, db.version, paths, as_of, plan)
     return list(views)
 
 
+def refresh_views(db: Database) -> None:
+    """Build those of the session's views of this database again whose tables have changed."""
+    own = _views_of(db.spark)
+    with own.lock:
+        for name, record in list(own.records.items()):
+            if record.folder == db.folder.path and record.version < db.version:
+                tables, _ = _views(record.as_of)[name]
+                if record.paths != [*map(db.paths_of, tables)] and _is_own(db.spark, name):
+                    publish_views(db, record.as_of, only=[name], replace=True)
+
+
 def register_views(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, replace: bool = False
 ) -> DataFrame:
@@ -112,16 +134,28 @@ def live_views(
     return reduce(DataFrame.union, side_by_side(spark, *[partial(compare, x) for x in before]))
 
 
+def _rank_diff(rankings: DataFrame, stored: DataFrame) -> DataFrame:
+    return history.rank_diff(history.monthly_ranks(rankings, stored, lazy=True), stored)
+
+
+def _views_of(spark: SparkSession) -> _SessionViews:
+    with _sessions_lock:
+        return _sessions.setdefault(spark, _SessionViews())
+
+
 def _is_own(spark: SparkSession, name: str) -> bool:
-    record = _published.get(spark, {}).get(name)
+    record = _views_of(spark).records.get(name)
     exists = record is not None and spark.catalog.tableExists(name)
     return exists and spark.table(name).semanticHash() == record.plan_hash
 
 
 def _follow_commit(db: Database) -> None:
-    for name, record in list(_published.get(db.spark, {}).items()):
-        if record.folder == db.folder.path and _is_own(db.spark, name):
-            publish_views(db, record.as_of, only=[name], replace=True)
+    with _sessions_lock:
+        sessions = list(_sessions.items())
+    for spark, own in sessions:
+        shows_it = db.folder.path in [record.folder for record in list(own.records.values())]
+        if shows_it and spark.sparkContext is db.spark.sparkContext:
+            refresh_views(Database(spark, db.folder.path))
 
 
 after_commit.append(_follow_commit)

@@ -80,7 +80,6 @@ LIVE = {
     "seen_by_game_validation": _SEEN_SUBMISSIONS,
     "seen_by_standings": _SEEN_SUBMISSIONS,
     "seen_by_daily_results": _SEEN_SUBMISSIONS,
-    "seen_by_archive_on_game": _columns(game_id=ID),
     "accepted_submissions": _JUDGED_SUBMISSIONS,
     "quarantined_submissions": _JUDGED_SUBMISSIONS,
     "current_ratings": _columns(player_id=ID, rating=INT, year=INT, month=INT, applied=FLAG),
@@ -90,8 +89,9 @@ LIVE = {
     ),
     "live_pairs": _columns(
         tournament_id=ID, white_id=ID, black_id=ID, white_pts=REAL, black_pts=REAL,
-        games_version=TEXT,
     ),
+    "live_scores": _columns(tournament_id=ID, player_id=ID, pts=REAL, sb_score=REAL),
+    "live_basis": _columns(version=TEXT),
     "game_origins": _columns(game_id=ID, file_key=TEXT, line_no=ID),
     "live_standings": _columns(
         tournament_id=ID, player_id=ID, name=TEXT, pts=REAL, sb_score=REAL, classement=INT,
@@ -113,6 +113,16 @@ LOOKUP_ORDER = {
     "game_origins": ["game_id"],
 }
 
+# These tables are sorted on every write.
+CLUSTERED = {"games": ["tournament_id", "game_id"]}
+
+# Lookups by these ids follow no order of the files, so each row group says which ones it holds.
+LOOKUP_IDS = {
+    "games": ["white_id", "black_id"],
+    "players": ["player_id"],
+    "live_pairs": ["white_id", "black_id"],
+}
+
 # The rows that repairs have taken out of the records.
 QUARANTINE = {
     f"removed_{name}": T.StructType([*table, T.StructField("reason", TEXT)])

@@ -29,6 +29,15 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """Another session with the same settings, which shares no view with this one."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
 

@@ -19,6 +19,7 @@ from rookledger import schemas
 from rookledger.operators.keyed import Transform, skew_join
 from rookledger.sources import scratch
 from rookledger.sources.filesystem import Folder, path_of, without_globbing
+from rookledger.sources.layout import write_table
 
 _log = logging.getLogger(__name__)
 
@@ -40,6 +41,7 @@ class Database:
         self._base = base
         self.version = 0
         self._paths: dict[str, list[str]] = {}
+        self._game_arrivals: list[str] | None = None
         self.stream_batches: dict[str, int] = {}
         if versions := self.folder.names("versions"):
             self._load(versions[-1])
@@ -52,6 +54,11 @@ class Database:
         base = cls(spark, data_dir) if data_dir else None
         return cls(spark, output_dir or scratch.new_folder(spark).path, base)
 
+    def catch_up(self) -> None:
+        """Go on from the newest commit if another job has made one, dropping pending changes."""
+        if self.folder.has(f"versions/{_version_file(self.version + 1)}"):
+            self._load(self.folder.names("versions")[-1])
+
     def has(self, name: str) -> bool:
         """Whether the table exists."""
         return self._find(name) is not None
@@ -75,15 +82,28 @@ class Database:
             raise FileNotFoundError(f"no table {name} in {(self._base or self).folder.path}")
         return paths or []
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        self._paths[name] = [self._write(name, rows)]
+    def game_arrivals(self) -> list[str]:
+        """The paths that games were loaded or added in, even if they have been rewritten since."""
+        if self._game_arrivals is not None:
+            return self._game_arrivals
+        is_own = not self._base or "games" in self._paths or self.folder.has("games.parquet")
+        return self.paths_of("games") if is_own else self._base.game_arrivals()
+
+    def replace(self, name: str, rows: DataFrame, are_new: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written.
+
+        Unless they ``are_new`` they stem from the stored rows, and do not count as arriving.
+        """
+        written = [self._write(name, rows)]
+        if name == "games":
+            self._game_arrivals = written if are_new else self.game_arrivals()
+        self._paths[name] = written
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as written."""
         written = self._write(name, rows)
-        self._paths[name] = [*self.paths_of(name), written]
+        self._move(name, [*self.paths_of(name), written], added=[written])
         return self._read(name, [written])
 
     def clear(self, name: str) -> None:
@@ -105,7 +125,7 @@ class Database:
                 untouched.remove(path)
         written = self._write(name, change(self._read(name, touched)))
         appended = [*self.paths_of(name), written]
-        self._paths[name] = [written, *sorted(untouched)] if touched else appended
+        self._move(name, [written, *sorted(untouched)] if touched else appended)
 
     def update(self, name: str, keys: DataFrame, change: Transform) -> None:
         """Apply a ``change`` that concerns only the rows that equal a row of ``keys``."""
@@ -131,32 +151,45 @@ class Database:
             if len(small) > 1:
                 rows, order = self._read(name, small), schemas.LOOKUP_ORDER.get(name)
                 merged = rows.orderBy(*order) if order else rows.hint("rebalance")
-                self._paths[name] = [self._write(name, merged), *large]
+                self._move(name, [self._write(name, merged), *large])
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another job has committed in the meantime."""
         for name in [*schemas.RECORDS, "deletions_log", *schemas.FEED_LOGS]:
             if (paths := self._find(name)) is not None:
-                self._paths[name] = paths
-        own = self.folder.child("")
-        tables = {
-            name: [path.removeprefix(own) for path in paths] for name, paths in self._paths.items()
+                self._move(name, paths)
+
+        def relative(paths: list[str]) -> list[str]:
+            return [path.removeprefix(self.folder.child("")) for path in paths]
+
+        content = {
+            "tables": {name: relative(paths) for name, paths in self._paths.items()},
+            "game_arrivals": self._game_arrivals and relative(self._game_arrivals),
+            "stream_batches": self.stream_batches,
         }
-        content = json.dumps({"tables": tables, "stream_batches": self.stream_batches}, indent=1)
-        self.folder.publish_text("versions", f"{self.version + 1:012d}.json", content)
+        text = json.dumps(content, indent=1)
+        self.folder.publish_text("versions", _version_file(self.version + 1), text)
         self.version += 1
         _log.info("committed version %d of %s", self.version, self.folder.path)
         for notify in after_commit:
             notify(self)
 
+    def _move(self, name: str, paths: list[str], added: Sequence[str] = ()) -> None:
+        """Let the table consist of ``paths``, of which only those ``added`` bring new rows."""
+        if name == "games":
+            self._game_arrivals = [*self.game_arrivals(), *added]
+        self._paths[name] = paths
+
     def _load(self, version_file: str) -> None:
+        def absolute(paths: list[str]) -> list[str]:
+            return [path if ":/" in path else self.folder.child(path) for path in paths]
+
         content = json.loads(self.folder.read_text(f"versions/{version_file}"))
         self.version = int(version_file.removesuffix(".json"))
         self.stream_batches = content["stream_batches"]
-        self._paths = {
-            name: [path if ":/" in path else self.folder.child(path) for path in paths]
-            for name, paths in content["tables"].items()
-        }
+        self._paths = {name: absolute(paths) for name, paths in content["tables"].items()}
+        arrivals = content.get("game_arrivals")
+        self._game_arrivals = arrivals and absolute(arrivals)
 
     def _find(self, name: str) -> list[str] | None:
         if name in self._paths:
@@ -176,11 +209,14 @@ class Database:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = self.folder.child(f"tables/{name}/{uuid4().hex}")
-        typed = schemas.conform(rows, name) if name in schemas.TABLES else rows
-        typed.write.parquet(path, partitionBy=schemas.PARTITIONS.get(name))
+        write_table(rows, name, path)
         return path
 
 
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _matching(keys: DataFrame, how: str) -> Transform:
     return lambda rows: skew_join(rows, keys.distinct(), keys.columns, how)
 

@@ -1,5 +1,7 @@
 """Structured Streaming jobs. Each takes ``(spark, data_dir)`` and returns the table it keeps.
 
 A run works off the files that have arrived and stops. Running it again with the same
-``output_dir`` resumes from the saved progress.
+``output_dir`` resumes from the saved progress. The jobs on a feed also take ``every``: they then
+look for new files every so many seconds, until they are interrupted or their query, which is among
+``spark.streams.active``, is stopped.
 """

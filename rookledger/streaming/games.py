@@ -44,9 +44,10 @@ def stream_load_games(
         winners = materialize(first_game_records(lines).withColumnRenamed("file_no", "file_key"))
         if not db.table("games").isEmpty():
             winners = materialize(_ahead_of_stored(winners, db))
+            db.delete("games", winners.select("game_id"))
         side_by_side(
             spark,
-            partial(db.upsert, "games", winners, ["game_id"]),
+            partial(db.append, "games", winners),
             partial(db.upsert, "game_origins", winners, ["game_id"]),
         )
 

@@ -14,7 +14,7 @@ from rookledger.operators.keyed import flag_matches, only_ids
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database
 from rookledger.sources.scratch import materialize
-from rookledger.streaming.runner import FILES_PER_BATCH, follow_table, read_feed, run_stream
+from rookledger.streaming.runner import FILES_PER_BATCH, follow_new_games, read_feed, run_stream
 
 
 def stream_current_rating(
@@ -22,6 +22,7 @@ def stream_current_rating(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Merge each player's newest arriving rating into the players table.
 
@@ -30,13 +31,12 @@ def stream_current_rating(
     their stored history reaches further.
     """
     db = Database.for_output(spark, output_dir, data_dir)
-    players, rankings = db.tables("players", "rankings")
-    ids = players.select("player_id")
 
     def merge(newest: DataFrame) -> None:
+        players, rankings = db.tables("players", "rankings")
         arrived = only_ids(newest.select("player_id"))
         stored = newest_months(arrived(rankings))
-        known = flag_matches(newest, arrived(ids), "known")
+        known = flag_matches(newest, arrived(players.select("player_id")), "known")
         applies = F.col("known") & ~F.col("superseded")
         ratings = materialize(flag_superseded(known, stored).withColumn("applied", applies))
         applied = ratings.where("applied").select("player_id", "rating")
@@ -48,7 +48,7 @@ def stream_current_rating(
         )
 
     arrivals = dated_arrivals(read_feed(spark, data_dir, "rankings_import", files_per_batch))
-    run_stream(newest_arrivals(arrivals), db, "current_rating", merge, output_mode="update")
+    run_stream(newest_arrivals(arrivals), db, "current_rating", merge, "update", every=every)
     return db.table("current_ratings")
 
 
@@ -61,24 +61,22 @@ def stream_archive_on_game(
 ) -> DataFrame:
     """Archive the month's ratings as soon as a game arrives, and only once.
 
-    Games arrive as new files of the table, committed ones included. Their ids are remembered, so
-    the games of a file that was only rewritten do not arrive again. Returns the month's history,
-    with ``is_new`` and a rank on the rows that this job added.
+    Games arrive as new files in a plain ``games.parquet``, or by a commit that loads or adds some.
+    Commits say which files those are, so a file that a deletion or repair only rewrote archives
+    nothing, and no game id has to be remembered. One game of a batch is all that is read of it.
+    Returns the month's history, with ``is_new`` and a rank on the rows that this job added.
     """
     db = Database.for_output(spark, output_dir, data_dir)
     archived = False
 
-    def archive(games: DataFrame) -> None:
+    def archive(_game: DataFrame) -> None:
         nonlocal archived
-        seen = "seen_by_archive_on_game"
-        if db.has(seen):
-            games = games.join(db.table(seen).transform(only_ids(games)), "game_id", "left_anti")
-        if not db.append(seen, games).isEmpty() and not archived:
+        if not archived:
             db.append("archived_on_game", Federation(db, as_of).archive_month())
             archived = True
 
-    games = follow_table(Database(spark, data_dir), "games", files_per_batch).select("game_id")
-    run_stream(games, db, "archive_on_game", archive)
+    games = follow_new_games(Database(spark, data_dir), files_per_batch).select("game_id")
+    run_stream(games, db, "archive_on_game", archive, prepare=lambda batch: batch.limit(1))
     month, added = (
         table.where(is_month_of(as_of)) for table in db.tables("rankings", "archived_on_game")
     )

@@ -19,6 +19,9 @@ FILES_PER_BATCH = 1_000
 # Every batch leaves a few small files, which are merged after this many batches.
 BATCHES_PER_MERGE = 50
 
+# By default Spark would pass over a file whose time is a week before that of the newest one.
+_ANY_AGE = "36500d"
+
 # State with a row per player outgrows the executors' memory, so it is kept on their disks.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,6 +45,12 @@ def follow_table(db: Database, name: str, files_per_batch: int) -> DataFrame:
     return _read_paths(db.spark, name, paths, files_per_batch)
 
 
+def follow_new_games(db: Database, files_per_batch: int) -> DataFrame:
+    """The games as they were loaded or added. Those that a job only rewrote do not arrive again."""
+    paths = db.game_arrivals() or [db.folder.child("tables/games/none")]
+    return _read_paths(db.spark, "games", paths, files_per_batch)
+
+
 def file_reader(spark: SparkSession, paths: Sequence[str], files: int) -> DataStreamReader:
     """A reader for ``paths`` that takes at most so many ``files`` in a batch.
 
@@ -49,7 +58,8 @@ def file_reader(spark: SparkSession, paths: Sequence[str], files: int) -> DataSt
     ``copy[1].csv``. With such a path about, files are taken one at a time.
     """
     is_plain = all(path == without_globbing(path) for path in paths)
-    return spark.readStream.option("maxFilesPerTrigger", files if is_plain else 1)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files if is_plain else 1)
 
 
 def version_of(paths: Sequence[str]) -> str:
@@ -64,19 +74,25 @@ def run_stream(
     apply: Callable[[DataFrame], None],
     output_mode: str = "append",
     prepare: Transform = lambda batch: batch,
+    every: float | None = None,
 ) -> None:
     """Let ``apply`` change the database for each non-empty batch that has arrived.
 
     Progress is saved in the database folder. The batch's number is committed with its changes, so
     a batch that Spark replays after a stop is recognised and skipped. ``prepare`` sees each batch
     first, while its rows are still in the order of their files.
+
+    With ``every`` the stream goes on until it is stopped. Other jobs may commit between batches.
     """
+    if every is not None and every <= 0:
+        raise ValueError("every must be a positive number of seconds")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with scratch.cleaning_up():
             # Written once and read by the caller's session: the stream's own has adaptive
             # execution turned off, and would compute the batch anew for every use.
             rows = scratch.ScratchTable(prepare(batch), spark=db.spark).rows
+            db.catch_up()
             if number > db.stream_batches.get(name, -1) and not rows.isEmpty():
                 apply(rows)
                 if (number + 1) % BATCHES_PER_MERGE == 0:
@@ -89,8 +105,9 @@ def run_stream(
         raise FileNotFoundError(f"the saved progress {db.folder.child(progress)} is missing")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer = writer.option("checkpointLocation", db.folder.child(progress))
+    trigger = {"processingTime": f"{every:f} seconds"} if every else {"availableNow": True}
     with _unless_set(db.spark, _STATE_ON_DISK):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(**trigger).queryName(db.folder.child(progress)).start()
     try:
         query.awaitTermination()
     finally:

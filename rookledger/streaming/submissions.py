@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from rookledger.functions.periods import utc_day_number
 from rookledger.functions.results import white_score
-from rookledger.operators.keyed import first_per_key, flag_matches, only_ids, skew_join
+from rookledger.operators.keyed import first_per_key, only_ids
 from rookledger.operators.rules import ACCEPTED, DETAILS, RECORDED, with_details, with_verdict
-from rookledger.operators.standings import pair_totals, standings_of, tournament_scores
+from rookledger.operators.standings import pair_totals, scores_after, standings_of
 from rookledger.schemas import LOOKUP_ORDER
 from rookledger.session import side_by_side
-from rookledger.sources.database import Database, read_table, read_tables
-from rookledger.sources.scratch import materialize
+from rookledger.sources.database import Database
+from rookledger.sources.scratch import cleaning_up, materialize
 from rookledger.streaming.runner import FILES_PER_BATCH, read_feed, run_stream, version_of
 
 _IDENTITY = ["submission_id", "submitted_at"]
@@ -26,10 +26,18 @@ def stream_game_validation(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
-    """Sort arriving games into ``accepted_submissions`` and ``quarantined_submissions``."""
-    db = Database.for_output(spark, output_dir)
-    registrations = read_table(spark, data_dir, "registrations")
+    """Sort arriving games into ``accepted_submissions`` and ``quarantined_submissions``.
+
+    Each is judged once, by the registrations that are stored when its batch runs.
+    """
+    source, db = Database(spark, data_dir), Database.for_output(spark, output_dir)
+
+    def judge(fresh: DataFrame, batch: DataFrame) -> DataFrame:
+        source.catch_up()
+        concerned = only_ids(batch.select("tournament_id"))
+        return with_verdict(fresh, concerned(source.table("registrations")))
 
     def sort_out(judged: DataFrame, batch: DataFrame) -> None:
         passed = F.col("verdict") == ACCEPTED
@@ -41,7 +49,7 @@ def stream_game_validation(
         )
 
     feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
-    _once_per_submission(feed, db, "game_validation", sort_out, registrations)
+    _once_per_submission(feed, db, "game_validation", sort_out, every, judge)
     verdicts = db.table("accepted_submissions").union(db.table("quarantined_submissions"))
     return verdicts.select("submission_id", "tournament_id", "white_id", "black_id", "verdict")
 
@@ -51,45 +59,34 @@ def stream_standings(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Keep ``live_standings`` current for every tournament that results are submitted for.
 
-    ``live_pairs`` holds the points per tournament and pairing. A tournament's stored games are
-    added to it once, and each batch adds its own results. One result moves the tie-break of all
-    earlier opponents of its players, so the touched tournaments are placed anew from those totals.
-    If the stored games have changed since the last run, the totals are built up again, and a
-    result that has meanwhile been recorded as a game counts only as that.
-    """
-    db = Database.for_output(spark, output_dir)
-    registrations, games, players, log = read_tables(
-        spark, data_dir, "registrations", "games", "players", "submission_log"
-    )
-    recorded = log.where(F.col("status") == RECORDED)
-    version = F.lit(version_of(games.inputFiles()))
-    if db.table("live_pairs").limit(1).where(F.col("games_version") != version).count():
-        db.clear("live_pairs")
-
-    def unrecorded(results: DataFrame) -> DataFrame:
-        return results.join(recorded, "submission_id", "left_anti").select(*_RESULT)
-
-    def update_standings(judged: DataFrame, _batch: DataFrame) -> None:
-        arrived = db.append("live_results", judged.where(F.col("verdict") == ACCEPTED))
-        ids = arrived.select("tournament_id").distinct()
-        touched = only_ids(ids)
-        totalled = touched(db.table("live_pairs")).select("tournament_id")
-        ids = materialize(flag_matches(ids, totalled, "known"))
-        old, new = (ids.where(side).select("tournament_id") for side in ("known", "NOT known"))
-        results = unrecorded(skew_join(arrived, old, ["tournament_id"], "left_semi"))
-        if not new.isEmpty():
-            stored, live = map(only_ids(new), (games, db.table("live_results")))
-            results = results.union(stored.select(*_RESULT)).union(unrecorded(live))
-        db.append("live_pairs", pair_totals(results).withColumn("games_version", version))
-        scores = materialize(tournament_scores(touched(db.table("live_pairs")), players))
-        db.upsert("live_standings", materialize(standings_of(scores, players)), ["tournament_id"])
+    ``live_pairs`` holds the points per tournament and pairing, and ``live_scores`` those per
+    player. A tournament's stored games are added to both once. A batch then changes the scores of
+    its players and their earlier opponents only, and places its tournaments anew from the scores.
 
+    Once the stored games, players or registrations have changed, all results so far are judged and
+    scored again, whether or not a file has arrived. So the standings are always those of a fresh
+    run, and a result that has meanwhile been recorded as a game counts only as that.
+    """
+    source, db = Database(spark, data_dir), Database.for_output(spark, output_dir)
+
+    def update_standings(fresh: DataFrame, _batch: DataFrame) -> None:
+        standings, arrived = _LiveStandings(source, db), db.append("live_results", fresh)
+        if standings.is_outdated():
+            standings.rebuild()
+        else:
+            standings.add(arrived)
+
+    if db.has("live_results") and (earlier := _LiveStandings(source, db)).is_outdated():
+        with cleaning_up():
+            earlier.rebuild()
+        db.commit()
     feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
     results = feed.select(*_IDENTITY, *_RESULT)
-    _once_per_submission(results, db, "standings", update_standings, registrations)
+    _once_per_submission(results, db, "standings", update_standings, every)
     return db.table("live_standings")
 
 
@@ -98,6 +95,7 @@ def stream_daily_results(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Keep ``daily_results`` current: the submitted results by kind, per UTC day."""
     db = Database.for_output(spark, output_dir)
@@ -118,20 +116,65 @@ def stream_daily_results(
         db.replace("daily_results", totals)
 
     feed = read_feed(spark, data_dir, "game_submissions", files_per_batch)
-    _once_per_submission(feed.select(*_IDENTITY, "result"), db, "daily_results", add_up)
+    _once_per_submission(feed.select(*_IDENTITY, "result"), db, "daily_results", add_up, every)
     return db.table("daily_results")
 
 
+class _LiveStandings:
+    """The live tables in ``db``, and the newest records in ``source`` that they are to follow."""
+
+    def __init__(self, source: Database, db: Database):
+        source.catch_up()
+        records = source.tables("registrations", "games", "players", "submission_log")
+        self._db, (self._registrations, self._games, self._players, self._log) = db, records
+        self._version = version_of([file for table in records for file in table.inputFiles()])
+
+    def is_outdated(self) -> bool:
+        """Whether the live tables were made from other records."""
+        return self._db.table("live_basis").head() != (self._version,)
+
+    def rebuild(self) -> None:
+        """Start again from all results that have ever arrived."""
+        db = self._db
+        for name in ("live_pairs", "live_scores", "live_standings"):
+            db.clear(name)
+        db.replace("live_basis", db.spark.range(1).select(F.lit(self._version).alias("version")))
+        self.add(db.table("live_results"))
+
+    def add(self, results: DataFrame) -> None:
+        """Count the accepted ones of results that have not been counted yet."""
+        db, key = self._db, ["tournament_id"]
+        entries = self._registrations.transform(only_ids(results.select(*key)))
+        accepted = materialize(with_verdict(results, entries).where(F.col("verdict") == ACCEPTED))
+        touched = only_ids(accepted.select(*key))
+        totals, scores = map(touched, db.tables("live_pairs", "live_scores"))
+
+        recorded = self._log.where(F.col("status") == RECORDED)
+        played = accepted.join(recorded, "submission_id", "left_anti").select(*_RESULT)
+        first_met = accepted.select(*key).distinct().subtract(totals.select(*key).distinct())
+        stored = self._games.transform(only_ids(first_met)).select(*_RESULT)
+        added = db.append("live_pairs", pair_totals(played.union(stored)))
+
+        scores = materialize(scores_after(added, scores, totals, self._players))
+        placed = materialize(standings_of(scores.where("sb_score IS NOT NULL"), self._players))
+        side_by_side(
+            db.spark,
+            partial(db.upsert, "live_scores", scores, key),
+            partial(db.upsert, "live_standings", placed, key),
+        )
+
+
 def _once_per_submission(
     feed: DataFrame,
     db: Database,
     name: str,
     apply: Callable[[DataFrame, DataFrame], None],
-    registrations: DataFrame | None = None,
+    every: float | None,
+    judge: Callable[[DataFrame, DataFrame], DataFrame] = lambda fresh, _batch: fresh,
 ) -> None:
     """Run the stream, handing ``apply`` the submissions that it has never seen, and their batch.
 
-    They come without the bulky ``DETAILS``, and with a verdict if ``registrations`` are given.
+    They come without the bulky ``DETAILS``, and with whatever ``judge`` adds to them.
 
     A copy may come any time later, so no watermark could bound the state of ``dropDuplicates``,
     which would also send all copies of a row to one task. The ids are kept in a table instead, in
@@ -145,11 +188,9 @@ def _once_per_submission(
         if db.has(seen):
             earlier = db.table(seen).transform(only_ids(batch.select("day_no")))
             fresh = fresh.join(earlier, key, "left_anti")
-        if registrations is not None:
-            entries = registrations.transform(only_ids(batch.select("tournament_id")))
-            fresh = with_verdict(fresh, entries)
-        fresh = materialize(fresh)
+        fresh = materialize(judge(fresh, batch))
         remember = partial(db.append, seen, fresh.sortWithinPartitions(*LOOKUP_ORDER[seen]))
         side_by_side(db.spark, partial(apply, fresh, batch), remember)
 
-    run_stream(feed.withColumn("day_no", utc_day_number("submitted_at")), db, name, apply_to_fresh)
+    dated = feed.withColumn("day_no", utc_day_number("submitted_at"))
+    run_stream(dated, db, name, apply_to_fresh, every=every)

@@ -1,6 +1,11 @@
 """Streams end in the same state however their input is ordered, split or interrupted."""
 
+import os
 import random
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,10 +14,14 @@ from pyspark.sql import functions as F
 
 from rookledger.catalog import jobs
 from rookledger.definitions import definition
+from rookledger.operators.standings import pair_totals, scores_after, tournament_scores
 from rookledger.plans.games import recent_form
 from rookledger.plans.loading import load_games, rebuild_tables
+from rookledger.plans.lookups import cluster_games
 from rookledger.plans.maintenance import cascade_delete, record_games, seed_top_players
+from rookledger.plans.repair import enforce_constraints
 from rookledger.sources.database import Database, read_table
+from rookledger.sources.scratch import materialize
 from rookledger.streaming import runner
 from rookledger.streaming.games import stream_load_games, stream_recent_form
 from rookledger.streaming.ratings import stream_archive_on_game, stream_current_rating
@@ -22,7 +31,16 @@ from rookledger.streaming.submissions import (
     stream_standings,
 )
 from tests.messy_federation import MIDNIGHT, messy_tables
-from tests.support import add_file, assert_matches_sql, rows_of, settings, tuples, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    tuples,
+    write_tables,
+)
 
 FEED_OF = {
     "stream_game_validation": "game_submissions",
@@ -34,6 +52,40 @@ FEED_OF = {
     "stream_load_games": "csv_lines",
 }
 
+SUBMISSION = "submission_id batch_id submitted_at tournament_id white_id black_id result"
+
+
+@contextmanager
+def running(job, spark, *folders):
+    """The query of a job that keeps running, and the job's result for when the block has ended."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(job, spark, *folders, every=0.2)
+        while not spark.streams.active:
+            assert not outcome.done(), outcome.result()
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            yield query, outcome
+        finally:
+            query.stop()
+
+
+def hand_in(query, data_dir, feed, rows, modified=None):
+    """Let a whole file appear in the feed, and wait until the stream has dealt with it."""
+    staging = Path(data_dir).with_name("staging")
+    batches = Path(query.name.removeprefix("file:"), "commits")
+    add_file(staging, feed, rows)
+    (file,) = (staging / f"{feed}.parquet").iterdir()
+    if modified:
+        os.utime(file, (modified, modified))
+    query.processAllAvailable()
+    done = set(batches.glob("[0-9]*"))
+    file.rename(Path(data_dir, f"{feed}.parquet", file.name))
+    deadline = time.monotonic() + 300
+    while set(batches.glob("[0-9]*")) == done:
+        assert query.isActive and time.monotonic() < deadline
+        query.processAllAvailable()
+
 
 @pytest.mark.parametrize("name", FEED_OF)
 def test_stops_and_late_files_change_nothing(spark, tmp_path, stop_at_commit, name):
@@ -56,6 +108,101 @@ def test_stops_and_late_files_change_nothing(spark, tmp_path, stop_at_commit, na
     assert_matches_sql(run(), definition(name), data_dir)
 
 
+def test_a_file_added_to_a_running_stream_is_judged_exactly_once(spark, tmp_path):
+    first, second, third = ((n, n, MIDNIGHT, 30, 1, 2, "1-0") for n in (1, 2, 3))
+    folder = write_tables(
+        tmp_path / "db",
+        players=rows_of("player_id name", (1, "Ada"), (2, "Bo")),
+        registrations=rows_of("tournament_id player_id", (30, 1)),
+        change_requests=rows_of("request_id kind tournament_id", (1, "enter_top_players", 30)),
+    )
+    with running(stream_game_validation, spark, folder, folder) as (query, outcome):
+        hand_in(query, folder, "game_submissions", rows_of(SUBMISSION, first))
+        assert read_table(spark, folder, "quarantined_submissions").count() == 1
+        seed_top_players(spark, folder, folder)
+        hand_in(query, folder, "game_submissions", rows_of(SUBMISSION, first, second), modified=1e9)
+    judged = [(1, "black_unregistered"), (2, "accepted")]
+    assert tuples(outcome.result(), "submission_id", "verdict") == judged
+
+    add_file(folder, "game_submissions", rows_of(SUBMISSION, second, third))
+    resumed = stream_game_validation(spark, folder, folder)
+    assert tuples(resumed, "submission_id", "verdict") == [*judged, (3, "accepted")]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_standings", "stream_daily_results", "stream_current_rating"]
+)
+def test_a_running_stream_ends_as_its_definition_says(spark, tmp_path, name):
+    tables, feed = messy_tables(seed=4), FEED_OF[name]
+    rows = tables.pop(feed)
+    data_dir = write_tables(tmp_path / "data", **tables)
+    with running(jobs()[name], spark, data_dir, str(tmp_path / "output")) as (query, outcome):
+        for part in range(2):
+            hand_in(query, data_dir, feed, rows[part::2])
+    assert_matches_sql(outcome.result(), definition(name), data_dir)
+
+
+@pytest.mark.parametrize("later", [[], [(3, 3, MIDNIGHT, 31, 1, 2, "0-1")]])
+def test_live_standings_forget_a_deleted_player(spark, tmp_path, later):
+    submitted = [(1, 1, MIDNIGHT, 30, 1, 2, "1-0"), (2, 2, MIDNIGHT, 30, 2, 3, "1-0")]
+    data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
+    write_tables(
+        data_dir,
+        players=rows_of("player_id name", (1, "Ada"), (2, "Bo"), (3, "Cy")),
+        registrations=[{"tournament_id": t, "player_id": p} for t in (30, 31) for p in (1, 2, 3)],
+        games=rows_of("game_id tournament_id white_id black_id result", (1, 30, 1, 3, "1-0")),
+        game_submissions=rows_of(SUBMISSION, *submitted),
+        change_requests=rows_of("request_id kind player_id", (1, "delete_player", 3)),
+    )
+    assert stream_standings(spark, data_dir, output_dir).count() == 3
+    cascade_delete(spark, data_dir, data_dir)
+    if later:
+        add_file(data_dir, "game_submissions", rows_of(SUBMISSION, *later))
+    stream_standings(spark, data_dir, output_dir)
+    wanted = [(30, 1, "Ada", 1, 0, 1), (30, 2, "Bo", 0, 0, 2)]
+    wanted += [(31, 1, "Ada", 0, 0, 2), (31, 2, "Bo", 1, 0, 1)] if later else []
+    assert tuples(read_table(spark, output_dir, "live_standings")) == wanted
+
+
+def test_one_more_game_reads_only_the_earlier_pairs_of_its_winner(spark):
+    players = spark.range(39).toDF("player_id")
+    games = spark.range(1_601).selectExpr(
+        "id", "1L AS tournament_id", "(id + 7) % 40 AS white_id", "id div 40 % 40 AS black_id",
+        "if(id % 4 = 0, '1-0', elt(1 + pmod(hash(id), 3), '0-1', '0.5-0.5', '*')) AS result",
+    )
+    totals, added = (materialize(pair_totals(games.where(x))) for x in ("id < 1600", "id = 1600"))
+    scores = scores_after(added, materialize(tournament_scores(totals, players)), totals, players)
+    folder, plan = Path(totals.inputFiles()[0]).parent.name, plan_of(scores)
+    white, black = re.findall(rf"{folder}\]\n(.*)", plan)
+    assert "EqualTo(black_id,7)" in white and "EqualTo(white_id,7)" in black
+    assert tuples(scores) == tuples(tournament_scores(pair_totals(games), players))
+
+
+def test_only_games_that_were_added_archive_a_month_whatever_their_ids(spark, tmp_path):
+    game = {"tournament_id": 30, "white_id": 1, "black_id": 2, "result": "1-0"}
+    folder = write_tables(
+        tmp_path,
+        players=rows_of("player_id name", (1, "Ada"), (2, "Bo")),
+        tournaments=[{"tournament_id": 30}],
+        registrations=rows_of("tournament_id player_id", (30, 1), (30, 2)),
+        games=[game | {"game_id": 8}, game | {"game_id": 9, "result": "*"}],
+    )
+
+    def archived(month):
+        as_of = MIDNIGHT.replace(2026, month, 1)
+        return stream_archive_on_game(spark, folder, folder, as_of).count()
+
+    assert archived(1) == 2
+    enforce_constraints(spark, folder, folder)
+    assert cluster_games(spark, folder, folder).count() == 1 and archived(2) == 0
+    db = Database(spark, folder)
+    db.append("games", frame(spark, "games", [game | {"game_id": 1}]))
+    db.merge_small_files()
+    db.commit()
+    assert archived(3) == 2
+    assert not any(name.startswith("seen_by") for name in Database(spark, folder).names())
+
+
 def test_rejected_games_go_to_the_quarantine(spark, messy_dir, tmp_path):
     stream_game_validation(spark, messy_dir, str(tmp_path))
     accepted, rejected = (
