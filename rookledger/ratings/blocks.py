@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -17,19 +18,22 @@ GAME_RATINGS = (
     "submission_id long, white_id long, black_id long, white_rating double, black_rating double"
 )
 OUTCOMES = (
-    "block long, player_id long, circle long, members long, "
-    "start double, end double, alone double, together double"
+    "block long, player_id long, circle long, members long, traced boolean, "
+    "start double, end double, alone double, together double, shares array<double>"
 )
 
 # Games that share no player are rated as vectors while a wave has this many, and this share of
 # what is left. Beyond that, as in the chain of a busy account, one by one is faster.
 _MIN_WAVE, _MIN_WAVE_SHARE = 32, 0.01
 
+# The Elo curve is nearly straight over this many points. Following a slope further would overshoot.
+_LINEAR_REACH = 150
+
 
 def game_ratings(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     """A block's games with both ratings just after each."""
     games = games.sort_values("submission_id")
-    white, black = _replay(games, starts)[0]
+    white, black, _ = _replay(games, starts)[0]
     return games.assign(white_rating=white, black_rating=black).drop(columns=["block", "score"])
 
 
@@ -37,10 +41,31 @@ def outcomes(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     """Where each player ends a block, and how much of an error at its start is left by then.
 
     ``together`` is for an error that the player's whole circle shares, and ``alone`` for one by
-    which the player differs from the circle.
+    which the player differs from the circle. A ``traced`` player also has their ``shares`` of the
+    error of each member who plays in the block, in the order of the ids.
+    """
+    games, starts = games.sort_values("submission_id"), starts.sort_values("player_id")
+    (_, _, passed_on), (end, alone, together) = _replay(games, starts)
+    shares = _shares(games.assign(passed_on=passed_on), starts[starts.traced])
+    listed = pd.Series([*map(shares.get, starts.player_id)], starts.index, object)
+    return starts.assign(end=end, alone=alone, together=together, shares=listed)
+
+
+def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add a ``better`` start to outcomes in the order of circle, block and player.
+
+    It is where the player's previous block would have ended, to first order, had that begun from
+    its own better starts. Only one block of a circle is held at a time.
     """
-    end, alone, together = _replay(games.sort_values("submission_id"), starts)[1]
-    return starts.assign(end=end, alone=alone, together=together)
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    for _, history in groupby(rows, lambda row: row.circle):
+        reached = {}
+        for _, members in groupby(history, lambda row: row.block):
+            block = pd.DataFrame(members)
+            better = np.array([*map(reached.get, block.player_id, block.start)])
+            error = np.clip(better - block.start.to_numpy(), -_LINEAR_REACH, _LINEAR_REACH)
+            reached.update(zip(block.player_id, block.end + np.stack(block.shares) @ error))
+            yield block.assign(better=better)
 
 
 def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,8 +81,25 @@ def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(carried=value)
 
 
+def _shares(games: pd.DataFrame, traced: pd.DataFrame) -> dict[int, np.ndarray]:
+    """The derivatives of each member's last rating by the first ratings of their circle."""
+    circle, shares = dict(zip(traced.player_id, traced.circle)), {}
+    for _, members in traced.groupby("circle").player_id:
+        shares.update(zip(members, np.eye(len(members))))
+    theirs = games[games.white_id.isin(traced.player_id) | games.black_id.isin(traced.player_id)]
+    for white, black, passed_on in zip(theirs.white_id, theirs.black_id, theirs.passed_on):
+        if circle.get(white) == circle.get(black):
+            flow = passed_on * (shares[black] - shares[white])
+            shares[white] += flow
+            shares[black] -= flow
+        else:
+            for player in filter(shares.__contains__, (white, black)):
+                shares[player] *= 1 - passed_on
+    return shares
+
+
 def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> tuple[np.ndarray, list]:
-    """Both ratings after each game, and each player's state after the last."""
+    """What ``_play`` returns for each game, and each player's state after the last."""
     players = pd.Index(starts.player_id)
     white, black = players.get_indexer(games.white_id), players.get_indexer(games.black_id)
     circle, members = starts.circle.to_numpy(), starts.members.to_numpy()
@@ -67,7 +109,7 @@ def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> tuple[np.ndarray, list
     facts = white, black, games.score.to_numpy(), inside, pull
 
     state = [starts.start.to_numpy(copy=True), np.ones(len(starts)), np.ones(len(starts))]
-    after, left = np.empty((2, len(games))), np.arange(len(games))
+    after, left = np.empty((3, len(games))), np.arange(len(games))
     while True:
         next_game = np.full(len(starts), len(games))
         for side in (white, black):
@@ -80,12 +122,15 @@ def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> tuple[np.ndarray, list
 
     state = [values.tolist() for values in state]
     rest = zip(*(fact[left].tolist() for fact in facts))
-    after[:, left] = np.reshape([_play(state, math.tanh, *game) for game in rest], (-1, 2)).T
+    after[:, left] = np.reshape([_play(state, math.tanh, *game) for game in rest], (-1, 3)).T
     return after, state
 
 
 def _play(state: list, tanh: Callable, white, black, score, inside, pull) -> tuple:
-    """Rate one game, or arrays of games that share no player."""
+    """Rate one game, or arrays of games that share no player.
+
+    Returns both new ratings, and the share of an error that either player passes on to the other.
+    """
     rating, alone, together = state
     # The Elo expectation, in a form that cannot overflow.
     expected = 0.5 + 0.5 * tanh(0.5 * LOG_ODDS_PER_POINT * (rating[white] - rating[black]))
@@ -99,4 +144,4 @@ def _play(state: list, tanh: Callable, white, black, score, inside, pull) -> tup
     of_white, of_black = together[white], together[black]
     together[white] += passed_on * (inside * of_black - of_white)
     together[black] += passed_on * (inside * of_white - of_black)
-    return rating[white], rating[black]
+    return rating[white], rating[black], passed_on

@@ -10,10 +10,13 @@ divided in time instead, by the parareal method (Lions, Maday and Turinici, 2001
 3. Players who mostly meet each other form a circle, of any size. Games conserve the sum of ratings,
    so what members hand on to each other stays in the circle. It is carried as one sum per circle
    and given back to all members; otherwise it would advance by only one block per pass.
+4. Sums cannot stand for clubs that play much and rarely meet. So players with long careers form a
+   circle as soon as any games connect them, and their errors are traced from member to member,
+   through each block's linearised update.
 
 The steps repeat until no estimate moves, which is the state of a replay in sequence. Every pass
-makes at least one more block exact, and ten to twenty passes do for any number of blocks unless a
-circle of very long careers falls into parts that rarely meet.
+makes at least one more block exact, and ten to twenty passes do for any number of blocks, unless
+very long careers fall into parts that rarely meet and have too many members to be traced.
 """
 
 import logging
@@ -45,7 +48,11 @@ SETTLED = 1e-9
 # of them met most.
 _CLOSE_SHARE = 0.25
 
-_START = ["block", "player_id", "circle", "members", "start"]
+# A circle is traced from this many games per member. Its update has a number for every two members,
+# which makes at most 2 MB a block.
+_LONG_CAREER, MAX_TRACED_MEMBERS = 100, 512
+
+_START = ["block", "player_id", "circle", "members", "traced", "start"]
 
 
 def replay_games(
@@ -70,7 +77,7 @@ def replay_games(
     present = both_sides(games).select("block", "player_id").distinct()
     stored = rated.selectExpr("player_id", "double(rating) AS start")
     entrants = _circles(games).join(stored, "player_id")
-    guesses = of_known_players(present, entrants, "circle", "members", "start")
+    guesses = of_known_players(present, entrants, "circle", "members", "traced", "start")
     estimates = _better_starts(_outcomes(games, guesses))
     while True:
         moving = estimates.rows.where("moving")
@@ -104,18 +111,33 @@ def _games_to_rate(submissions: DataFrame, registrations: DataFrame, rated: Data
 
 
 def _circles(games: DataFrame) -> DataFrame:
-    """Each player's ``circle`` and its number of ``members``, which may be one."""
+    """Each player's ``circle``, its one or more ``members``, and whether it is ``traced``."""
     met = both_sides(games).groupBy("player_id", "opponent_id").count()
-    most = met.groupBy("player_id").agg(F.max("count").alias("most"))
+    most = met.groupBy("player_id").agg(F.max("count").alias("most"), F.sum("count").alias("nb"))
     pairs = skew_join(met, most, ["player_id"]).groupBy(
         F.least("player_id", "opponent_id").alias("a"),
         F.greatest("player_id", "opponent_id").alias("b"),
     )
-    judged = pairs.agg(F.every(F.col("count") >= _CLOSE_SHARE * F.col("most")).alias("close"))
-    linked = connected_components(judged.where("close")).withColumnRenamed("node", "player_id")
-    sizes = linked.groupBy("root").agg(F.count("*").alias("members"))
-    return most.join(skew_join(linked, sizes, ["root"]), "player_id", "left").selectExpr(
-        "player_id", "coalesce(root, player_id) AS circle", "coalesce(members, 1) AS members"
+    close = F.every(F.col("count") >= _CLOSE_SHARE * F.col("most")).alias("close")
+    judged = pairs.agg(close, F.every(F.col("nb") >= _LONG_CAREER).alias("busy"))
+    links = materialize(judged.where("close OR busy"))
+
+    def linked_by(chosen: DataFrame) -> DataFrame:
+        linked = connected_components(chosen).toDF("player_id", "circle")
+        traced = F.count("*").between(3, MAX_TRACED_MEMBERS) & (F.avg("nb") >= _LONG_CAREER)
+        circles = linked.join(most, "player_id").groupBy("circle")
+        sizes = circles.agg(F.count("*").alias("members"), traced.alias("traced"))
+        return skew_join(linked, sizes, ["circle"])
+
+    of_busy, others = materialize(linked_by(links.where("busy")).where("traced")), links
+    for end in "ab":
+        others = skew_join(others, of_busy.selectExpr(f"player_id AS {end}"), [end], "left_anti")
+    circles = of_busy.union(linked_by(others.where("close")))
+    return most.join(circles, "player_id", "left").selectExpr(
+        "player_id",
+        "coalesce(circle, player_id) AS circle",
+        "coalesce(members, 1) AS members",
+        "coalesce(traced, false) AS traced",
     )
 
 
@@ -139,9 +161,13 @@ def _better_starts(outcomes: DataFrame) -> ScratchTable:
     own = ScratchTable(chained.withColumnRenamed("carried", "error"))
 
     shared = F.when(F.col("debut"), 0).otherwise(F.col("level"))
-    corrected = own.rows.join(_circle_levels(own.rows), ["block", "circle"]).select(
+    pooled, traced = (own.rows.where(side) for side in ("NOT traced", "traced"))
+    corrected = pooled.join(_circle_levels(pooled), ["block", "circle"]).select(
         *outcomes.columns, (F.col("start") + F.col("error") + shared).alias("better")
     )
+    circles = traced.select(*outcomes.columns).repartition("circle")
+    in_order = circles.sortWithinPartitions("circle", "block", "player_id")
+    corrected = corrected.union(in_order.mapInPandas(blocks.trace, corrected.schema))
     moved = F.max(F.abs(F.col("better") - F.col("start"))).over(Window.partitionBy("block"))
     estimates = ScratchTable(corrected.withColumn("moving", moved > SETTLED))
     own.discard()
