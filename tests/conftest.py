@@ -90,7 +90,7 @@ def started_tests(request, spark, tmp_path_factory):
         return request.getfixturevalue(name)
 
     # Otherwise each call to the JVM waits five milliseconds for any test that computes in Python.
-    sys.setswitchinterval(0.0002)
+    sys.setswitchinterval(0.001)
     pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
     for item in request.session.items:
         if "started_tests" in item.fixturenames and OUTCOME not in item.stash:
