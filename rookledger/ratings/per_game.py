@@ -49,8 +49,11 @@ SETTLED = 1e-9
 _CLOSE_SHARE = 0.25
 
 # A circle is traced from this many games per member. Its update has a number for every two members,
-# which makes at most 2 MB a block.
-_LONG_CAREER, MAX_TRACED_MEMBERS = 100, 512
+# which may make at most 2 MB a block, and only so many for each game that a block holds.
+_LONG_CAREER, MAX_TRACED_MEMBERS, _NUMBERS_PER_GAME = 100, 512, 32
+
+# Long careers form a circle of their own only if they have this share of their games together.
+_CLOSED_SHARE = 0.8
 
 _START = ["block", "player_id", "circle", "members", "traced", "start"]
 
@@ -76,7 +79,8 @@ def replay_games(
 
     present = both_sides(games).select("block", "player_id").distinct()
     stored = rated.selectExpr("player_id", "double(rating) AS start")
-    entrants = _circles(games).join(stored, "player_id")
+    traceable = min(MAX_TRACED_MEMBERS, math.isqrt(_NUMBERS_PER_GAME * games_per_block))
+    entrants = _circles(games, traceable).join(stored, "player_id")
     guesses = of_known_players(present, entrants, "circle", "members", "traced", "start")
     estimates = _better_starts(_outcomes(games, guesses))
     while True:
@@ -110,29 +114,37 @@ def _games_to_rate(submissions: DataFrame, registrations: DataFrame, rated: Data
     return judged.where(F.col("verdict") == ACCEPTED).drop("tournament_id", "verdict")
 
 
-def _circles(games: DataFrame) -> DataFrame:
+def _circles(games: DataFrame, traceable: int) -> DataFrame:
     """Each player's ``circle``, its one or more ``members``, and whether it is ``traced``."""
     met = both_sides(games).groupBy("player_id", "opponent_id").count()
     most = met.groupBy("player_id").agg(F.max("count").alias("most"), F.sum("count").alias("nb"))
+    most = materialize(most)
     pairs = skew_join(met, most, ["player_id"]).groupBy(
         F.least("player_id", "opponent_id").alias("a"),
         F.greatest("player_id", "opponent_id").alias("b"),
     )
     close = F.every(F.col("count") >= _CLOSE_SHARE * F.col("most")).alias("close")
-    judged = pairs.agg(close, F.every(F.col("nb") >= _LONG_CAREER).alias("busy"))
+    busy = F.every(F.col("nb") >= _LONG_CAREER).alias("busy")
+    judged = pairs.agg(close, busy, F.sum("count").alias("sides"))
     links = materialize(judged.where("close OR busy"))
 
     def linked_by(chosen: DataFrame) -> DataFrame:
         linked = connected_components(chosen).toDF("player_id", "circle")
-        traced = F.count("*").between(3, MAX_TRACED_MEMBERS) & (F.avg("nb") >= _LONG_CAREER)
+        traced = F.count("*").between(3, traceable) & (F.avg("nb") >= _LONG_CAREER)
         circles = linked.join(most, "player_id").groupBy("circle")
-        sizes = circles.agg(F.count("*").alias("members"), traced.alias("traced"))
+        sizes = circles.agg(
+            F.count("*").alias("members"), traced.alias("traced"), F.sum("nb").alias("all_sides")
+        )
         return skew_join(linked, sizes, ["circle"])
 
     of_busy, others = materialize(linked_by(links.where("busy")).where("traced")), links
+    inner = skew_join(links.where("busy"), of_busy.withColumnRenamed("player_id", "a"), ["a"])
+    share = (F.sum("sides") / F.max("all_sides")).alias("share")
+    closed = inner.groupBy("circle").agg(share).where(F.col("share") >= _CLOSED_SHARE)
+    of_busy = materialize(of_busy.join(closed, "circle", "left_semi"))
     for end in "ab":
         others = skew_join(others, of_busy.selectExpr(f"player_id AS {end}"), [end], "left_anti")
-    circles = of_busy.union(linked_by(others.where("close")))
+    circles = of_busy.unionByName(linked_by(others.where("close")))
     return most.join(circles, "player_id", "left").selectExpr(
         "player_id",
         "coalesce(circle, player_id) AS circle",
