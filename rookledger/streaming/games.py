@@ -16,8 +16,10 @@ from rookledger.sources.filesystem import Folder, without_globbing
 from rookledger.sources.scratch import materialize
 from rookledger.streaming.runner import (
     FILES_PER_BATCH,
+    changes_of,
     file_reader,
     follow_table,
+    keep_up_with,
     read_feed,
     run_stream,
     version_of,
@@ -29,6 +31,7 @@ def stream_load_games(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Merge game files into the games table as they are delivered. A game's first row wins.
 
@@ -36,7 +39,7 @@ def stream_load_games(
     still takes its place in the order. Games that came another way are never replaced. Raw files
     under ``games/`` are ordered by name, exactly as ``load_games`` orders them.
     """
-    db = Database.for_output(spark, output_dir)
+    delivery, db = Folder(spark, data_dir), Database.for_output(spark, output_dir)
     if not db.has("games"):
         db.clear("games")
 
@@ -51,12 +54,7 @@ def stream_load_games(
             partial(db.upsert, "game_origins", winners, ["game_id"]),
         )
 
-    delivery = Folder(spark, data_dir)
-    if delivery.has("csv_lines.parquet"):
-        lines = read_feed(spark, data_dir, "csv_lines", files_per_batch).where("layout = 'games'")
-        unsigned = F.expr(f"lpad(file_no + {2**63}BD, 20, '0')")
-        run_stream(lines.withColumn("file_no", unsigned), db, "load_games", merge)
-    else:
+    def load_raw_files() -> None:
         reader = file_reader(spark, [delivery.path, *delivery.names("games")], files_per_batch)
         text = reader.text(without_globbing(delivery.child("games")), lineSep="\n")
         run_stream(
@@ -66,6 +64,14 @@ def stream_load_games(
             lambda lines: merge(_in_name_order(lines)),
             prepare=number_lines,
         )
+
+    if delivery.has("csv_lines.parquet"):
+        lines = read_feed(spark, data_dir, "csv_lines", files_per_batch).where("layout = 'games'")
+        unsigned = F.expr(f"lpad(file_no + {2**63}BD, 20, '0')")
+        run_stream(lines.withColumn("file_no", unsigned), db, "load_games", merge, every=every)
+    else:
+        # The size of a batch depends on the names of the files, so it is chosen at each arrival.
+        keep_up_with([delivery.child("games")], db, "load_games", load_raw_files, every)
     return db.table("games").drop("round", "board", "pgn")
 
 
@@ -74,6 +80,7 @@ def stream_recent_form(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Keep each player's last five results current in ``live_form``, as games arrive in any order.
 
@@ -84,14 +91,6 @@ def stream_recent_form(
     deleted or replaced, five sides no longer tell what is left, and the form is built up afresh.
     """
     source, db = Database(spark, data_dir), Database.for_output(spark, output_dir)
-    generation = f"recent_form-{version_of(source.paths_of('games')[:1])}"
-    name = next((name for name in db.stream_batches if name.startswith("recent_form")), None)
-    if name and not name.startswith(generation):
-        del db.stream_batches[name]
-        db.clear("live_form")
-        db.commit()
-    if name not in db.stream_batches:
-        name = f"{generation}-{db.version}"
 
     def merge(games: DataFrame) -> None:
         letters = form_letters(games).where("player_id IS NOT NULL")
@@ -103,11 +102,27 @@ def stream_recent_form(
         changed = materialize(merged.withColumn("last_game_id", F.col("recent")[0]["game_id"]))
         db.upsert("live_form", changed, ["player_id"])
 
-    feed = follow_table(source, "games", files_per_batch)
-    run_stream(feed.select("game_id", "white_id", "black_id", "result"), db, name, merge)
+    def work_off() -> None:
+        source.catch_up()
+        db.catch_up()
+        name, feed = _form_stream(source, db), follow_table(source, "games", files_per_batch)
+        run_stream(feed.select("game_id", "white_id", "black_id", "result"), db, name, merge)
+
+    keep_up_with(changes_of(source, "games"), db, "recent_form", work_off, every)
     return db.table("live_form").drop("recent")
 
 
+def _form_stream(source: Database, db: Database) -> str:
+    """The stream to resume. If games were not just added, a new one, from an empty table."""
+    generation = f"recent_form-{version_of(source.paths_of('games')[:1])}"
+    name = next((name for name in db.stream_batches if name.startswith("recent_form")), None)
+    if name and not name.startswith(generation):
+        del db.stream_batches[name]
+        db.clear("live_form")
+        db.commit()
+    return name if name in db.stream_batches else f"{generation}-{db.version}"
+
+
 def _ahead_of_stored(records: DataFrame, db: Database) -> DataFrame:
     """The records of new games, and those that come before the record a game was loaded from."""
     games, origins = map(only_ids(records.select("game_id")), db.tables("games", "game_origins"))

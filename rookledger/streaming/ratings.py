@@ -1,6 +1,8 @@
 """Jobs that keep current ratings and the monthly archive in step with arriving rows."""
 
-from datetime import datetime
+import time
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,14 @@ from rookledger.operators.keyed import flag_matches, only_ids
 from rookledger.session import side_by_side
 from rookledger.sources.database import Database
 from rookledger.sources.scratch import materialize
-from rookledger.streaming.runner import FILES_PER_BATCH, follow_new_games, read_feed, run_stream
+from rookledger.streaming.runner import (
+    FILES_PER_BATCH,
+    changes_of,
+    follow_new_games,
+    keep_up_with,
+    read_feed,
+    run_stream,
+)
 
 
 def stream_current_rating(
@@ -58,6 +67,7 @@ def stream_archive_on_game(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Archive the month's ratings as soon as a game arrives, and only once.
 
@@ -65,21 +75,34 @@ def stream_archive_on_game(
     Commits say which files those are, so a file that a deletion or repair only rewrote archives
     nothing, and no game id has to be remembered. One game of a batch is all that is read of it.
     Returns the month's history, with ``is_new`` and a rank on the rows that this job added.
+
+    With ``every``, time moves on from ``as_of``, so each new month is archived at its first game.
     """
-    db = Database.for_output(spark, output_dir, data_dir)
-    archived = False
-
-    def archive(_game: DataFrame) -> None:
-        nonlocal archived
-        if not archived:
-            db.append("archived_on_game", Federation(db, as_of).archive_month())
-            archived = True
-
-    games = follow_new_games(Database(spark, data_dir), files_per_batch).select("game_id")
-    run_stream(games, db, "archive_on_game", archive, prepare=lambda batch: batch.limit(1))
-    month, added = (
-        table.where(is_month_of(as_of)) for table in db.tables("rankings", "archived_on_game")
-    )
+    source, db = Database(spark, data_dir), Database.for_output(spark, output_dir, data_dir)
+    now = _clock_from(as_of) if every else lambda: as_of
+
+    def work_off() -> None:
+        archived = set()
+
+        def archive(_game: DataFrame) -> None:
+            moment = now()
+            if (moment.year, moment.month) not in archived:
+                db.append("archived_on_game", Federation(db, moment).archive_month())
+                archived.add((moment.year, moment.month))
+
+        source.catch_up()
+        games = follow_new_games(source, files_per_batch).select("game_id")
+        run_stream(games, db, "archive_on_game", archive, prepare=lambda batch: batch.limit(1))
+
+    keep_up_with(changes_of(source, "games"), db, "archive_on_game", work_off, every)
+    is_current = is_month_of(now())
+    month, added = (table.where(is_current) for table in db.tables("rankings", "archived_on_game"))
     return flag_matches(month, added.select("player_id"), "is_new").select(
         "player_id", "rating", F.when(F.col("is_new"), F.col("rank")).alias("rank"), "is_new"
     )
+
+
+def _clock_from(start: datetime) -> Callable[[], datetime]:
+    """A clock that shows ``start`` now, and runs on from there."""
+    started = time.monotonic()
+    return lambda: start + timedelta(seconds=time.monotonic() - started)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from rookledger.operators.keyed import Transform
 from rookledger.schemas import TABLES
@@ -84,8 +84,7 @@ def run_stream(
 
     With ``every`` the stream goes on until it is stopped. Other jobs may commit between batches.
     """
-    if every is not None and every <= 0:
-        raise ValueError("every must be a positive number of seconds")
+    trigger = _trigger(every)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with scratch.cleaning_up():
@@ -105,9 +104,49 @@ def run_stream(
         raise FileNotFoundError(f"the saved progress {db.folder.child(progress)} is missing")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer = writer.option("checkpointLocation", db.folder.child(progress))
-    trigger = {"processingTime": f"{every:f} seconds"} if every else {"availableNow": True}
     with _unless_set(db.spark, _STATE_ON_DISK):
         query = writer.trigger(**trigger).queryName(db.folder.child(progress)).start()
+    _await(query)
+
+
+def keep_up_with(
+    paths: Sequence[str], db: Database, name: str, work_off: Callable[[], None], every: float | None
+) -> None:
+    """Call ``work_off``, and with ``every`` call it again whenever a file appears in ``paths``.
+
+    A stream's paths are fixed when it starts, but each commit gives a table new ones. So the stream
+    that keeps running only lists files, and ``work_off`` resumes the one that reads them. An idle
+    folder costs one listing per trigger. The query to stop is the one whose name ends in ``/watch``.
+    """
+    trigger = _trigger(every)
+    work_off()
+    if every is None:
+        return
+    # The watch starts afresh, so its first batch covers whatever has arrived in the meantime.
+    progress = scratch.new_folder(db.spark)
+    files = db.spark.readStream.option("maxFileAge", _ANY_AGE).text(any_of(paths))
+    writer = files.writeStream.foreachBatch(lambda _files, _number: work_off())
+    writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
+    try:
+        _await(writer.queryName(db.folder.child(f"streams/{name}/watch")).start())
+    finally:
+        progress.remove()
+
+
+def changes_of(db: Database, name: str) -> list[str]:
+    """The folders in which a file appears when a table changes: the commits and the plain table."""
+    return [db.folder.child("versions"), db.folder.child(f"{name}.parquet")]
+
+
+def _trigger(every: float | None) -> dict[str, str | bool]:
+    if every is None:
+        return {"availableNow": True}
+    if every <= 0:
+        raise ValueError("every must be a positive number of seconds")
+    return {"processingTime": f"{every:f} seconds"}
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

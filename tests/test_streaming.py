@@ -22,7 +22,7 @@ from rookledger.plans.maintenance import cascade_delete, record_games, seed_top_
 from rookledger.plans.repair import enforce_constraints
 from rookledger.sources.database import Database, read_table
 from rookledger.sources.scratch import materialize
-from rookledger.streaming import runner
+from rookledger.streaming import ratings, runner
 from rookledger.streaming.games import stream_load_games, stream_recent_form
 from rookledger.streaming.ratings import stream_archive_on_game, stream_current_rating
 from rookledger.streaming.submissions import (
@@ -70,6 +70,38 @@ def running(job, spark, *folders):
             query.stop()
 
 
+@contextmanager
+def watching(job, spark, *arguments):
+    """Like ``running`` for a job that watches a folder, with a way to wait until it caught up."""
+
+    def watches():
+        return [query for query in spark.streams.active if query.name.endswith("/watch")]
+
+    def caught_up():
+        # The first wait may end with a listing that began before the change.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(job, spark, *arguments, every=0.2)
+        while not watches():
+            assert not outcome.done(), outcome.result()
+            time.sleep(0.2)
+        (query,) = watches()
+        try:
+            caught_up()
+            yield caught_up, outcome
+        finally:
+            query.stop()
+
+
+def commit_rows(spark, folder, **tables):
+    db = Database(spark, folder)
+    for table, rows in tables.items():
+        db.append(table, frame(spark, table, rows))
+    db.commit()
+
+
 def hand_in(query, data_dir, feed, rows, modified=None):
     """Let a whole file appear in the feed, and wait until the stream has dealt with it."""
     staging = Path(data_dir).with_name("staging")
@@ -130,7 +162,8 @@ def test_a_file_added_to_a_running_stream_is_judged_exactly_once(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_standings", "stream_daily_results", "stream_current_rating"]
+    "name",
+    ["stream_standings", "stream_daily_results", "stream_current_rating", "stream_load_games"],
 )
 def test_a_running_stream_ends_as_its_definition_says(spark, tmp_path, name):
     tables, feed = messy_tables(seed=4), FEED_OF[name]
@@ -142,6 +175,100 @@ def test_a_running_stream_ends_as_its_definition_says(spark, tmp_path, name):
     assert_matches_sql(outcome.result(), definition(name), data_dir)
 
 
+@pytest.mark.parametrize("output", ["data", "output"])
+def test_running_form_follows_files_commits_and_deletions(spark, tmp_path, output):
+    columns = "game_id tournament_id white_id black_id result"
+    data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / output)
+    write_tables(
+        data_dir,
+        tournaments=rows_of("tournament_id", (30,), (31,)),
+        games=rows_of(columns, (5, 30, 1, 2, "1-0")),
+        change_requests=rows_of("request_id kind tournament_id", (1, "delete_tournament", 31)),
+    )
+    add_file(tmp_path / "staging", "games", rows_of(columns, (2, 31, 2, 1, "1-0")))
+    (late_file,) = (tmp_path / "staging" / "games.parquet").iterdir()
+
+    with watching(stream_recent_form, spark, data_dir, output_dir) as (caught_up, outcome):
+
+        def form():
+            caught_up()
+            return tuples(read_table(spark, output_dir, "live_form"), "player_id", "last5_results")
+
+        assert form() == [(1, "W"), (2, "L")]
+        late_file.rename(Path(data_dir, "games.parquet", late_file.name))
+        assert form() == [(1, "WL"), (2, "LW")]
+        commit_rows(spark, data_dir, games=rows_of(columns, (6, 30, 1, 2, "1/2-1/2")))
+        assert form() == [(1, "DWL"), (2, "DLW")]
+        cascade_delete(spark, data_dir, data_dir)
+        assert form() == [(1, "DW"), (2, "DL")]
+    wanted = [(1, 2, 6, "DW"), (2, 2, 6, "DL")]
+    for result in (outcome.result(), stream_recent_form(spark, data_dir, output_dir)):
+        assert tuples(result, "player_id", "nb", "last_game_id", "last5_results") == wanted
+
+
+def test_a_running_archive_takes_in_newcomers_and_the_next_month(spark, tmp_path, monkeypatch):
+    moments, clock_from = [MIDNIGHT.replace(2030, 12, 31)], ratings._clock_from
+
+    def set_by_hand(start):
+        return (lambda: moments[-1]) if start == moments[0] else clock_from(start)
+
+    monkeypatch.setattr(ratings, "_clock_from", set_by_hand)
+    folder = write_tables(tmp_path, players=rows_of("player_id name", (1, "Ada")))
+    watch = watching(stream_archive_on_game, spark, folder, folder, moments[0])
+    with watch as (caught_up, outcome):
+
+        def history_after(**tables):
+            commit_rows(spark, folder, **tables)
+            caught_up()
+            return tuples(read_table(spark, folder, "rankings"), "year", "month", "player_id")
+
+        december = [(2030, 12, 1), (2030, 12, 2)]
+        assert history_after(games=[{"game_id": 1}]) == december[:1]
+        assert history_after(players=rows_of("player_id name", (2, "Bo"))) == december[:1]
+        assert history_after(games=[{"game_id": 2}]) == december
+        moments.append(MIDNIGHT.replace(2031, 1, 1))
+        assert history_after(tournaments=[{"tournament_id": 30}]) == december
+        assert history_after(games=[{"game_id": 3}]) == [*december, (2031, 1, 1), (2031, 1, 2)]
+    assert tuples(outcome.result(), "player_id", "rank", "is_new") == [(1, 1, True), (2, 2, True)]
+
+
+def test_a_running_load_takes_raw_files_of_any_name(spark, tmp_path):
+    files, output_dir = tmp_path / "delivery" / "games", str(tmp_path / "output")
+    files.mkdir(parents=True)
+    delivered = {"b.csv": [1, 2], "a[1].csv": [2, 3], "c.csv": [3, 4]}
+    with watching(stream_load_games, spark, str(files.parent), output_dir) as (caught_up, outcome):
+        for name, games in delivered.items():
+            # The header looks like a game, so a file that was read twice would show.
+            lines = [f"{game},1,2025-01-01,1,2,{name},Blitz" for game in [99, *games]]
+            (tmp_path / name).write_text("\n".join(lines))
+            (tmp_path / name).rename(files / name)
+            caught_up()
+    wanted = [(1, "b.csv"), (2, "a[1].csv"), (3, "a[1].csv"), (4, "c.csv")]
+    assert tuples(outcome.result(), "game_id", "result") == wanted
+
+
+def test_a_watch_that_is_stopped_at_work_ends_quietly_and_loses_nothing(spark, tmp_path):
+    tables = messy_tables(seed=5)
+    games = tables.pop("games")
+    data_dir, output_dir = write_tables(tmp_path / "data", **tables), str(tmp_path / "output")
+    with watching(stream_recent_form, spark, data_dir, output_dir) as (_, outcome):
+        commit_rows(spark, data_dir, games=games)
+        while not any(Path(output_dir).glob("streams/*/offsets/1")):
+            assert not outcome.done(), outcome.result()
+            time.sleep(0.05)
+    committed = read_table(spark, output_dir, "live_form").drop("recent")
+    assert tuples(outcome.result()) == tuples(committed) and not spark.streams.active
+    wanted = tuples(recent_form(spark, data_dir).where("player_id IS NOT NULL"))
+    resumed = stream_recent_form(spark, data_dir, output_dir)
+    assert tuples(resumed, "player_id", "last5_results") == wanted
+
+
+@pytest.mark.parametrize("name", FEED_OF)
+def test_a_stream_needs_a_positive_interval(spark, messy_dir, name):
+    with pytest.raises(ValueError, match="positive"):
+        jobs()[name](spark, messy_dir, every=0)
+
+
 @pytest.mark.parametrize("later", [[], [(3, 3, MIDNIGHT, 31, 1, 2, "0-1")]])
 def test_live_standings_forget_a_deleted_player(spark, tmp_path, later):
     submitted = [(1, 1, MIDNIGHT, 30, 1, 2, "1-0"), (2, 2, MIDNIGHT, 30, 2, 3, "1-0")]
