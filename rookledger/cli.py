@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,8 +75,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
         elif kind is datetime:
             now = datetime.now(UTC).replace(microsecond=0)
             command.add_argument(flag, type=_moment, default=now, help="default: now, in UTC")
-        elif kind == list[str]:
-            command.add_argument(flag, nargs="+")
+        elif get_origin(kind) is list:
+            command.add_argument(flag, nargs="+", type=get_args(kind)[0])
         elif kind == tuple[int, int]:
             command.add_argument(flag, nargs=2, type=int, default=default, metavar="ID")
         elif kind is bool:
