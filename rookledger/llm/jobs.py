@@ -6,6 +6,7 @@ digests in place of long outputs.
 """
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,28 +130,33 @@ def sentencepiece_ids(
 
 
 def shard_manifest(
-    spark: SparkSession, data_dir: str, shards: int = 24, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    shards: int = 24,
+    output_dir: str | None = None,
+    weights: list[float] | None = None,
 ) -> DataFrame:
     """Each document's shard and slot, its size and checksum, and its shard if there were one more.
 
     The ``law`` is ``key``: the id and the number of shards decide, whatever else the corpus holds.
     With ``output_dir`` the documents are also written there, in a subfolder for each shard.
+    ``weights`` gives unequal shards in place of ``shards``; the further one has their mean weight.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs, weights = read_corpus_table(spark, data_dir, "documents"), weights or [1.0] * shards
     if output_dir:
-        write_shards(docs, output_dir, shards)
+        write_shards(docs, output_dir, weights)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     size = F.length(content).cast("bigint") + _ID_BYTES
     # Stored, because a sort reads its input twice.
     records = materialize(docs.select("doc_id", size.alias("size"), F.crc32(content).alias("crc")))
-    return assign_shards(records, shards).select(
+    return assign_shards(records, weights).select(
         "doc_id",
         "size",
         F.col("crc").alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
         "slot",
-        shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+        shard_of(F.col("doc_id"), [*weights, fmean(weights)]).alias("grown_shard"),
     )
 
 
@@ -160,11 +166,18 @@ def importance_sample(
     percent: int = resampling.PERCENT,
     max_words: int = 1,
     seed: int = resampling.SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """How much each document resembles the benchmark, and its rank if it is drawn for that."""
-    docs, target = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    """How much each document resembles the benchmark, and its rank if it is drawn for that.
+
+    With ``output_dir`` the drawn documents are also written there, whole, as Parquet.
+    """
+    docs, target = (read_corpus_table(spark, data_dir, x) for x in ("documents", "benchmark"))
     features = resampling.Features(max_words)
-    return resampling.importance_ranks(docs, target, features, percent, seed=seed).drop("text_hash")
+    ranks = resampling.importance_ranks(docs, target, features, percent, seed=seed)
+    if output_dir:
+        resampling.drawn_rows(docs, ranks).write.parquet(output_dir)
+    return ranks.drop("text_hash")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str, k: int = lexical_search.K) -> DataFrame:
@@ -195,7 +208,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """The number of base spans of each kind, their digest, and all spans as ``kind:start:end``."""
+    """The number of base spans of each kind, their digest, and all spans as ``kind:start:end``.
+
+    ``scores`` has the score of each span, in the same order.
+    """
     base = F.filter("spans", lambda span: span["base"])
 
     def number_of(kind: str) -> Column:
@@ -210,4 +226,5 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         *(number_of(kind).alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        found["spans"]["score"].alias("scores"),
     )

@@ -108,11 +108,20 @@ def importance_ranks(
 
 def resample(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
     """The rows that ``importance_ranks`` draws, with all their columns unchanged."""
-    drawn = importance_ranks(docs, target, **options).where("rank IS NOT NULL")
+    return drawn_rows(docs, importance_ranks(docs, target, **options))
+
+
+def drawn_rows(docs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """A whole row of ``docs`` for each row of their ``importance_ranks`` that has a rank.
+
+    Rows that share both id and text stand for each other, and one of them is returned as often as
+    they were drawn. Rows that were not drawn go no further than the first join.
+    """
     identity = partial(F.concat_ws, ":", "doc_id")
     packed = docs.select(identity(_text_hash()).alias("identity"), F.struct("*").alias("row"))
-    unrepeated = first_per_key(packed, ["identity"], ["identity"])
-    wanted = drawn.select(identity("text_hash").alias("identity"))
+    wanted = ranks.where("rank IS NOT NULL").select(identity("text_hash").alias("identity"))
+    found = skew_join(packed, wanted.distinct(), ["identity"], "left_semi")
+    unrepeated = first_per_key(found, ["identity"], ["identity"])
     return skew_join(wanted, unrepeated, ["identity"]).select("row.*")
 
 

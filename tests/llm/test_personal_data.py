@@ -110,5 +110,15 @@ def test_the_report_equals_the_plain_patterns(spark, sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         wanted.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     report = personal_data_report(spark, sample_dir)
-    assert tuples(report) == sorted(wanted)
+    assert tuples(report.drop("scores")) == sorted(wanted)
     assert "Exchange" not in plan_of(report)
+
+
+def test_the_report_has_the_score_of_each_span_in_its_context(spark, tmp_path):
+    # The addresses are made up for the test.
+    rows = [(1, "server 192.0.2.1"), (2, "192.0.2.1"), (3, "192.0.2.1 a@example.org"), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = tuples(personal_data_report(spark, str(tmp_path)), "doc_id", "spans", "scores")
+    (supported,), (plain,), (_, beside_example), none = (scores for _, _, scores in report)
+    assert supported > plain > beside_example and none == []
+    assert report[2][1] == "email:10:23,ip:0:9"

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rookledger.llm.jobs import importance_sample, read_corpus_table
 from rookledger.llm.packed import unpack_numbers
 from rookledger.llm.prefix_crc import crcs_between, running_crcs
 from rookledger.llm.resampling import Features, importance_ranks, resample
@@ -107,6 +108,23 @@ def test_the_draw_leans_towards_the_target_and_returns_whole_rows(spark):
     assert drawn.where("lang = 'de'").count() > 0.55 * 130 and drawn.count() == 130
 
 
+def test_a_much_repeated_row_is_returned_as_often_as_it_is_drawn(spark):
+    rows = [*odd_rows(), *((n, prose(n, 20)) for n in range(200)), *100 * [(7, prose(7, 20))]]
+    docs, target = documents(spark, rows), documents(spark, [])
+    ranks = plain_ranks(rows, [], percent=100)
+    percent = (min(rank for n, *_, rank in ranks if n == 7) + 50) * 100 // len(rows)
+    wanted = [(n,) for n, *_, rank in plain_ranks(rows, [], percent=percent) if rank]
+    assert 1 < wanted.count((7,)) < 101
+    assert tuples(resample(docs, target, percent=percent), "doc_id") == wanted
+
+
+def test_the_job_writes_the_documents_that_it_ranks(spark, sample_dir, tmp_path):
+    ranks = importance_sample(spark, sample_dir, output_dir=str(tmp_path / "drawn"))
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    wanted = tuples(docs.join(ranks.where("rank IS NOT NULL"), "doc_id", "left_semi"))
+    assert wanted and tuples(spark.read.parquet(str(tmp_path / "drawn"))) == wanted
+
+
 def test_an_empty_corpus(spark):
     docs, target = documents(spark, []), documents(spark, [(1, "a")])
     assert importance_ranks(docs, target).collect() == resample(docs, target).collect() == []

@@ -97,6 +97,14 @@ def test_written_shards_agree_with_the_manifest_and_replace_nothing(spark, sampl
         write_shards(written, path, 5)
 
 
+def test_the_manifest_of_weighted_shards(spark, sample_dir):
+    manifest = shard_manifest(spark, sample_dir, weights=[1, 0, 5])
+    ids = sorted(n for n, _ in sample_texts(sample_dir))
+    wanted = [(n, plain_shard(n, [1, 0, 5]), plain_shard(n, [1, 0, 5, 2])) for n in ids]
+    assert tuples(manifest, "doc_id", "shard", "grown_shard") == wanted
+    assert_gapless(manifest)
+
+
 def test_the_manifest_of_the_sample_and_of_odd_rows(spark, sample_dir, tmp_path):
     rows = [*sample_texts(sample_dir), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
