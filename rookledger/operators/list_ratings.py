@@ -7,7 +7,7 @@ from rookledger.functions.elo import expected_score, monthly_change
 from rookledger.functions.periods import month_order, year_and_month
 from rookledger.functions.results import is_ratable, white_score
 from rookledger.operators.games import by_colour, scored_sides
-from rookledger.operators.history import PLAYER_MONTH, monthly_ratings
+from rookledger.operators.history import PLAYER_MONTH
 from rookledger.operators.keyed import skew_join
 
 
@@ -16,26 +16,16 @@ def with_list_rating(
 ) -> DataFrame:
     """Add ``name``: the rating of ``player`` on their newest list not after the month of ``day``.
 
-    Each list rating holds until the player's next one. That makes the as-of lookup an equi-join
-    by player with at most one match, which can be split however many rows a player has.
+    The rating is found once per player and month, and then joined by both. So a row has one match
+    to look at however long the career is, and a busy account can be split. ``rows`` is read twice.
     """
-    since = month_order(F.col("year"), F.col("month"))
-    spells = monthly_ratings(rankings).select(
-        F.col("player_id").alias(player),
-        F.col("rating").alias(name),
-        since.alias("_since"),
-        F.lead(since).over(Window.partitionBy("player_id").orderBy(since)).alias("_until"),
-    )
-    dated = rows.withColumn("_month", month_order(F.year(day), F.month(day)))
-    in_force = F.expr("_since <= _month AND (_month < _until OR _until IS NULL)")
-    return skew_join(dated, spells, [player], "left", in_force).select(*rows.columns, name)
+    return _with_ratings(rows, rankings, day, {player: name})
 
 
 def with_list_ratings(games: DataFrame, rankings: DataFrame) -> DataFrame:
     """Add the ``white_rating`` and ``black_rating`` that were in force on each game's date."""
-    for colour in ("white", "black"):
-        games = with_list_rating(games, rankings, f"{colour}_id", "game_date", f"{colour}_rating")
-    return games
+    names = {"white_id": "white_rating", "black_id": "black_rating"}
+    return _with_ratings(games, rankings, "game_date", names)
 
 
 def ratings_at_game_time(games: DataFrame, rankings: DataFrame) -> DataFrame:
@@ -71,3 +61,34 @@ def elo_changes(games: DataFrame, rankings: DataFrame) -> DataFrame:
         *PLAYER_MONTH, "nb", "score", "expected", "old_rating",
         (F.col("old_rating") + change).alias("new_rating"),
     )
+
+
+def _with_ratings(
+    rows: DataFrame, rankings: DataFrame, day: str, names: dict[str, str]
+) -> DataFrame:
+    """Add the rating in force for each id column in ``names``, under the name given there."""
+    dated = rows.withColumn("_month", month_order(F.year(day), F.month(day)))
+    asked = dated.select(F.explode(F.array(*names)).alias("player_id"), "_month")
+    in_force = _ratings_in_force(asked, rankings)
+    for player, name in names.items():
+        ratings = in_force.toDF(player, "_month", name)
+        dated = skew_join(dated, ratings, [player, "_month"], "left")
+    return dated.select(*rows.columns, *names.values())
+
+
+def _ratings_in_force(asked: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The list ``rating`` of each distinct ``player_id, _month`` of ``asked`` that has one.
+
+    The months asked for are merged with the listed ones, and one sweep carries the ratings forward.
+    Repeats are gone by then, so the calendar bounds the window of a player.
+    """
+    month = month_order(F.col("year"), F.col("month")).alias("_month")
+    listed = rankings.select("player_id", month, "rating", F.lit(False).alias("asked"))
+    merged = listed.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    key = ["player_id", "_month"]
+    months = merged.dropna(subset=key).groupBy(*key).agg(
+        F.max("rating").alias("rating"), F.bool_or("asked").alias("asked")
+    )
+    so_far = Window.partitionBy("player_id").orderBy("_month")
+    carried = months.withColumn("rating", F.last("rating", ignorenulls=True).over(so_far))
+    return carried.where("asked AND rating IS NOT NULL").select(*key, "rating")

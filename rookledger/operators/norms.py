@@ -112,7 +112,7 @@ def _entrants(
         F.coalesce("start_date", "first_day").alias("rated_on"),
         F.coalesce("last_day", "start_date").alias("achieved_on"),
     )
-    rated = with_list_rating(dated, rankings, "player_id", "rated_on", "rating")
+    rated = with_list_rating(materialize(dated), rankings, "player_id", "rated_on", "rating")
     codes = [_tidy(code).alias(code) for code in ("title", "country", "gender")]
     return rated.join(players.select("player_id", "name", *codes), "player_id", "left")
 

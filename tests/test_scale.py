@@ -212,6 +212,15 @@ def test_a_gap_between_months_is_a_join_key(spark, sample_dir, max_gap):
     assert not max_gap or re.search(r"Left keys.*month_no2", plan_of(result))
 
 
+def test_the_rating_in_force_is_joined_by_month_without_searching_a_career(spark, messy_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rated = jobs()["ratings_at_game_time"](spark, messy_dir)
+        assert shuffles_run(rated) == 5, "three for the ratings of both colours, two of the games"
+    keys = re.findall(r"Left keys.*", plan_of(rated))
+    assert keys and all("_month" in key for key in keys)
+    assert set(re.findall(r"Join condition: (.*)", plan_of(rated))) == {"None"}
+
+
 def test_ranks_by_counting_equal_ranks_by_sorting(spark):
     rows = spark.range(5_000).selectExpr(
         "pmod(hash(id), 2000) * 1000L - 500000 AS player_id",
