@@ -12,6 +12,9 @@ windows, wherever they start, hold an equal shorter stretch that starts on the c
 Both shuffles by hash end in a count or a minimum, so a passage in a third of all documents leaves
 one row per task, and nothing is joined by hash. A document only learns which anchors and windows
 are its own, in lists that are no longer than it is, and concludes that the others are not.
+
+Rows that share an id would share those lists too. So they extend all their anchors, and look up
+their windows in a join that Spark can split, which gives each text a list of its own.
 """
 
 from dataclasses import dataclass
@@ -62,11 +65,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     geometry = _Geometry(window_words)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     inputs = [whole_text(), F.col("doc_id")]
+    sizes = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    reused_ids = materialize(sizes.where("count > 1").select("doc_id"))
+    all_unique = reused_ids.isEmpty()
+
+    def of_unique_ids(rows: DataFrame) -> DataFrame:
+        return rows if all_unique else skew_join(rows, reused_ids, ["doc_id"], "left_anti")
 
     schema = "hash long, doc_id long, number int"
     anchors = flat_map(docs, inputs, schema, lambda: partial(_anchors, geometry))
     with releasing_shuffles(docs.sparkSession):
-        shared = materialize(_shared_anchors(anchors))
+        shared = materialize(_shared_anchors(of_unique_ids(_lone_anchors(anchors))))
 
     # Both joins of the documents start from one and the same shuffle of the texts.
     windows = flat_map(
@@ -76,27 +85,52 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         lambda: partial(_extended_windows, geometry),
     )
     firsts = windows.groupBy("hash", "more_hash").agg(F.min("doc_id").alias("doc_id"))
-    findings = shared.join(_per_document(firsts, "hash"), "doc_id", "full")
+    firsts = firsts if all_unique else materialize(firsts)
+    findings = shared.join(_per_document(of_unique_ids(firsts), "hash"), "doc_id", "full")
+    judged = skew_join(of_unique_ids(docs), findings, ["doc_id"], "left")
+    if not all_unique:
+        others = skew_join(docs, reused_ids, ["doc_id"], "left_semi")
+        by_text = _with_own_windows(geometry, others, firsts)
+        judged = judged.unionByName(by_text, allowMissingColumns=True)
 
     return flat_map(
-        skew_join(docs, findings, ["doc_id"], "left"),
+        judged,
         [*inputs, F.col("shared"), F.col("own")],
         "doc_id long, n_words long, n_removed long, removed array<array<int>>, kept_text string",
         lambda: partial(_cut, geometry),
     )
 
 
-def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """The numbers of each document's anchors that occur again, as the list ``shared``.
-
-    An id with several rows has no tally of its own, and so no list. All its anchors are extended.
-    """
+def _lone_anchors(anchors: DataFrame) -> DataFrame:
+    """The anchors, and the tallies, whose hash occurs once."""
     groups = anchors.groupBy("hash").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("number").alias("number")
     )
-    lone = _per_document(groups.where("n = 1"), "number").withColumn("total", -F.array_min("own"))
+    return groups.where("n = 1")
+
+
+def _shared_anchors(lone: DataFrame) -> DataFrame:
+    """The numbers of each document's anchors that occur again, as the list ``shared``.
+
+    A document whose tally is not among the ``lone`` has no list. All its anchors are extended.
+    """
+    listed = _per_document(lone, "number").withColumn("total", -F.array_min("own"))
     others = F.array_except(F.sequence(F.lit(0), F.col("total") - 1), "own")
-    return lone.where("total > 0").select("doc_id", others.alias("shared"))
+    return listed.where("total > 0").select("doc_id", others.alias("shared"))
+
+
+def _with_own_windows(geometry: "_Geometry", docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``own``: those windows of the row's text that belong to its id, by ``firsts``."""
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    windows = flat_map(
+        keyed,
+        [whole_text(), F.col("text_hash"), F.lit(None).cast("array<int>")],
+        "hash long, more_hash int, text_hash long",
+        lambda: partial(_extended_windows, geometry),
+    )
+    owned = skew_join(windows.distinct(), firsts, ["hash", "more_hash"])
+    lists = owned.groupBy("doc_id", "text_hash").agg(F.collect_list("hash").alias("own"))
+    return skew_join(keyed, lists, ["doc_id", "text_hash"], "left").drop("text_hash")
 
 
 def _per_document(rows: DataFrame, value: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -74,6 +75,21 @@ def test_odd_rows_and_clashing_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_a_short_row_takes_no_anchors_from_a_long_one_with_its_id(spark):
+    rows = [(1, prose(1)), (2, prose(1)), (2, None), (2, "a few words"), (3, prose(3))]
+    cut = remove_repeated_passages(documents(spark, rows, partitions=5))
+    assert tuples(cut, *RESULT) == in_order(by_every_window(rows, 50))
+
+
+def test_an_id_with_a_third_of_the_rows_gets_a_list_for_each_text(spark):
+    rows = [(n if n % 3 else 100, f"{prose(n, 60)} {prose(n % 7, 60)}") for n in range(300)]
+    rows += 20 * [(100, prose(0))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cut = remove_repeated_passages(documents(spark, rows))
+        assert tuples(cut, *RESULT) == in_order(by_every_window(rows, 50))
+    assert re.search(r"Keys \[2\]: \[doc_id#\w+, text_hash#\w+\]\n.*collect_list", plan_of(cut))
+
+
 def test_the_report_on_the_sample_shuffles_the_texts_once(spark, sample_dir):
     wanted = [
         (*row, hashlib.sha256(kept.encode()).hexdigest())
