@@ -80,7 +80,9 @@ def number_runs(rows: DataFrame, run: Column, name: str, within: Sequence[str] =
         F.count("*").alias("size"), F.min("_slot").alias("first_slot")
     )
     shift = count_ahead("size", ["_group"], ["_run"]) + 1 - F.col("first_slot")
-    numbered = placed.join(runs.select("_group", "_run", shift.alias("_shift")), ["_group", "_run"])
+    # Stored, so that Spark sees how small they are before it begins to shuffle the rows again.
+    shifts = materialize(runs.select("_group", "_run", shift.alias("_shift")))
+    numbered = placed.join(shifts, ["_group", "_run"])
     return numbered.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))
 
 

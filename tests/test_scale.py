@@ -110,6 +110,11 @@ def test_ranks_equal_row_number_and_identical_rows_are_divided(lopsided, within)
     assert max(row["count"] for row in sorted_files.groupBy("_run").count().collect()) < 6_000
 
 
+def test_sorted_rows_are_not_shuffled_again_for_their_numbers(spark, lopsided):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert shuffles_run(rank_by_rating(lopsided, within=["month"])) == 0
+
+
 def test_places_equal_rank_for_scores_of_any_size(spark):
     scores = spark.range(5_000).selectExpr(
         "id % 3 AS tournament_id",
