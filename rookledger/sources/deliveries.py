@@ -10,6 +10,7 @@ and lines has to survive a parallel read. A delivery folder holds either
 import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +61,12 @@ def file_key(name: str) -> str:
 
 def read_csv_files(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
     """The lines of ``(path, layout)`` files, numbered in the order given."""
-    listed = [
-        (Folder(spark, path).path, layout, file_no)
-        for file_no, (path, layout) in enumerate(files, start=1)
-    ]
-    paths = sorted({without_globbing(path) for path, _, _ in listed})
-    lines = number_lines(with_origin(spark.read.text(paths, lineSep="\n")))
-    order = spark.createDataFrame(listed, "path string, layout string, file_no bigint")
+    paths, layouts = [Folder(spark, path).path for path, _ in files], [kind for _, kind in files]
+    patterns = sorted({*map(without_globbing, paths)})
+    lines = number_lines(with_origin(spark.read.text(patterns, lineSep="\n")))
+    # Spark knows the size of an Arrow table. For a plain list it would shuffle all lines by path.
+    listed = pa.table({"path": paths, "layout": layouts, "file_no": range(1, len(files) + 1)})
+    order = spark.createDataFrame(listed)
     return lines.join(order, "path").select("file_no", "line_no", "layout", "line")
 
 

@@ -17,6 +17,7 @@ from rookledger.operators.players import country_leaders
 from rookledger.operators.ranking import best_first, rank_by_counting, rank_by_rating, top_per_group
 from rookledger.plans.views import publish_views
 from rookledger.sources.database import Database, read_table, read_tables
+from rookledger.sources.deliveries import read_csv_files
 from rookledger.sources.scratch import materialize
 from tests.messy_federation import messy_tables
 from tests.support import assert_matches_sql, plan_of, rows_of, settings, tuples, write_tables
@@ -115,6 +116,15 @@ def test_sorted_rows_are_not_shuffled_again_for_their_numbers(spark, lopsided):
         assert shuffles_run(rank_by_rating(lopsided, within=["month"])) == 0
 
 
+def test_the_lines_of_a_large_file_are_not_gathered_by_its_path(spark, tmp_path):
+    file = tmp_path / "games.csv"
+    file.write_text("".join(f"{n},{n**3}\n" for n in range(1, 60_001)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        lines = read_csv_files(spark, [(str(file), "games")])
+        assert shuffles_run(lines) == 0
+    assert tuples(lines.where("line_no = 60000")) == [(1, 60_000, "games", f"60000,{60_000**3}")]
+
+
 def test_places_equal_rank_for_scores_of_any_size(spark):
     scores = spark.range(5_000).selectExpr(
         "id % 3 AS tournament_id",
