@@ -5,52 +5,89 @@ scores finite and makes the solution unique: it is the maximum of a concave Brad
 likelihood, whose gradient is each player's ``surplus`` over expectation.
 
 The maximum is found by L-BFGS in its compact form (Byrd, Nocedal and Schnabel, 1994), scaled by
-each player's own curvature. All vectors are columns of one table with a row per player. A pass
-joins that table to the pairings once, and only a few dozen dot products leave the cluster.
+each player's own curvature. Pairings and players are dealt into blocks once and stay cached there.
+A pass shuffles only the ratings that each block of pairings needs and the sums that it returns,
+and only a few dozen dot products per block leave the cluster.
 """
 
 import logging
+import math
+import pickle
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookledger.functions.elo import LOG_ODDS_PER_POINT, SCALE, STARTING_RATING, expected_score
-from rookledger.operators.games import both_sides, by_colour
-from rookledger.operators.keyed import skew_join
-from rookledger.ratings.pairings import against_expectation, pairings
-from rookledger.sources.scratch import ScratchTable
+from rookledger.functions.elo import STARTING_RATING
+from rookledger.ratings import strength_blocks as task
+from rookledger.ratings.pairings import pairings
+from rookledger.sources.scratch import ScratchTable, cleaning_up
 
 _log = logging.getLogger(__name__)
 
-IMAGINARY_DRAWS = 10
+# A block has at most about this many games, and no fewer than that just to keep more cores busy.
+_MOST_GAMES, _FEWEST_GAMES = 2_000_000, 50_000
 
-# The last few steps, oldest first, and the fall in surplus that each of them brought.
-_STEPS = [f"step_{i}" for i in range(4)]
-_FALLS = [f"fall_{i}" for i in range(4)]
+# A player's remembered steps take as much memory as this many games.
+_GAMES_PER_PLAYER = 4
+
+# The players are stored this often, so that a lost block is not computed from the first pass on.
+_PASSES_PER_SAVE = 10
+
+_PARCELS = "block bigint, parcel binary"
+_STRENGTHS = "player_id bigint, nb bigint, score double, strength double"
 
 
 def strength_from_results(
-    games: DataFrame, players: DataFrame, tolerance: float = 0.001, max_passes: int = 1_000
+    games: DataFrame,
+    players: DataFrame,
+    tolerance: float = 0.001,
+    max_passes: int = 1_000,
+    blocks: int | None = None,
 ) -> DataFrame:
-    """Each player's games, score and strength, the last within ``tolerance`` of its size."""
-    pairs = pairings(games)
-    for column in ("white_id", "black_id"):
-        pairs = skew_join(pairs, players.select(F.col("player_id").alias(column)), [column])
-    stored_pairs = ScratchTable(pairs)
-
-    state = ScratchTable(_evaluate(_start(stored_pairs.rows, players), stored_pairs.rows))
-    for number in range(1, max_passes + 1):
-        products = _Products.of(state.rows, tolerance)
-        _log.info("pass %d: %d strengths have not settled", number, products.unsettled)
-        if not products.unsettled:
-            stored_pairs.discard()
-            return state.rows.selectExpr("player_id", "nb", "score", "rating AS strength")
-        move = _retreat if products.overshot else _advance
-        moved = move(state.rows, products)
-        previous, state = state, ScratchTable(_evaluate(moved, stored_pairs.rows))
-        previous.discard()
+    """Each player's games, score and strength, the last within ``tolerance`` of its size.
+
+    The number of ``blocks`` follows the size of the tables unless it is given.
+    """
+    spark, nb_games = games.sparkSession, games.count()
+    blocks = blocks or _blocks_for(spark, nb_games + _GAMES_PER_PLAYER * players.count())
+    anchors = players.where("player_id IS NOT NULL").select(
+        task.home_of(F.col("player_id"), blocks).alias("block"),
+        "player_id",
+        F.coalesce("rating", F.lit(STARTING_RATING)).alias("anchor"),
+    )
+
+    with cleaning_up() as scope, ExitStack() as caches:
+
+        def cached(rdd: RDD) -> RDD:
+            caches.callback(rdd.unpersist)
+            return rdd.persist(StorageLevel.MEMORY_AND_DISK)
+
+        dealt = _dealt(pairings(games, _block_of_game(games, nb_games, blocks)), blocks)
+        index = partial(task.index_pairings, blocks=blocks)
+        pairs = cached(dealt.groupByKey(blocks).mapValues(index))
+        start = _delivered(pairs.flatMap(task.requests), _dealt(anchors, blocks))
+        previous = cached(start.mapValues(task.start))
+        state, saved = cached(_evaluate(previous, pairs, "nb", "score")), None
+        for number in range(1, max_passes + 1):
+            products = _Products.of(state, tolerance)
+            previous.unpersist()
+            _log.info("pass %d: %d strengths have not settled", number, products.unsettled)
+            if not products.unsettled:
+                rows = spark.createDataFrame(state.values().flatMap(task.strengths), _STRENGTHS)
+                return scope.keep(ScratchTable(rows)).rows
+            previous = state
+            if number % _PASSES_PER_SAVE == 0:
+                parcels = spark.createDataFrame(state.mapValues(pickle.dumps), _PARCELS)
+                outdated, saved = saved, ScratchTable(parcels)
+                state = _opened(saved.rows, blocks)
+                if outdated:
+                    outdated.discard()
+            state = cached(_evaluate(state.mapValues(products.move()), pairs))
     raise RuntimeError(f"strengths have not settled after {max_passes} passes")
 
 
@@ -66,15 +103,11 @@ class _Products:
     unsettled: int
 
     @classmethod
-    def of(cls, state: DataFrame, tolerance: float) -> "_Products":
-        left = [*_STEPS, *[f"{fall} / curvature" for fall in _FALLS]]
-        sums = [f"coalesce(sum({a} * {b}), 0)" for a in left for b in [*_FALLS, "surplus"]]
-        # Raising everybody alike changes only the imaginary games. If those can absorb every
-        # surplus within the tolerance, the solution is no further away. The second bound is what
-        # floating point can resolve.
-        allowed = f"greatest({tolerance} * abs(rating) * anchoring, 1e-8 * curvature)"
-        *values, unsettled = state.selectExpr(*sums, f"count_if(abs(surplus) > {allowed})").head()
-        return cls(*np.reshape(values, (2, len(_STEPS), -1)), unsettled)
+    def of(cls, state: RDD, tolerance: float) -> "_Products":
+        shape = 2, task.MEMORY, task.MEMORY + 1
+        shares = state.values().map(partial(task.products, tolerance=tolerance))
+        *values, unsettled = shares.fold(np.zeros(math.prod(shape) + 1), np.add)
+        return cls(*np.reshape(values, shape), int(unsettled))
 
     @property
     def overshoot(self) -> float:
@@ -89,7 +122,7 @@ class _Products:
 
     def weights(self) -> tuple[np.ndarray, np.ndarray]:
         """The weights of the falls and of the earlier steps in the next step."""
-        falls, steps = np.zeros((2, len(_STEPS)))
+        falls, steps = np.zeros((2, task.MEMORY))
         used = np.flatnonzero(np.diag(self.with_steps) > 1e-6 * np.abs(self.with_steps[:, -1]))
         upper = np.triu(self.with_steps[np.ix_(used, used)])
         falls[used] = np.linalg.solve(upper, self.with_steps[used, -1])
@@ -97,61 +130,50 @@ class _Products:
         steps[used] = np.linalg.solve(upper.T, np.diag(upper) * falls[used] - rest)
         return falls, steps
 
+    def move(self) -> partial:
+        """What every block of players does next."""
+        if self.overshot:
+            return partial(task.retreat, share=self.overshoot)
+        falls, steps = self.weights()
+        return partial(task.advance, of_falls=falls, of_steps=steps)
 
-def _start(pairs: DataFrame, players: DataFrame) -> DataFrame:
-    score = by_colour("score", F.col("nb") - F.col("score"))
-    totals = both_sides(pairs).groupBy("player_id").agg(
-        F.sum("nb").alias("nb"), F.sum(score).alias("score")
-    )
-    anchor = F.coalesce("rating", F.lit(STARTING_RATING))
-    return totals.join(players, "player_id").select(
-        *totals.columns,
-        anchor.alias("anchor"),
-        anchor.alias("rating"),
-        *[F.lit(0.0).alias(name) for name in [*_STEPS, *_FALLS]],
-    )
 
+def _blocks_for(spark: SparkSession, size: int) -> int:
+    for_cores = min(spark.sparkContext.defaultParallelism, size // _FEWEST_GAMES)
+    return max(math.ceil(size / _MOST_GAMES), for_cores, 1)
 
-def _advance(state: DataFrame, products: _Products) -> DataFrame:
-    """Take a new step and forget the oldest."""
-    falls, steps = (
-        " + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, names))
-        for weights, names in zip(products.weights(), (_FALLS, _STEPS))
-    )
-    step = f"(surplus - ({falls})) / curvature + {steps}"
-    return _moved(state, step, [*_STEPS[1:], step], [*_FALLS[1:], "surplus"])
 
+def _block_of_game(games: DataFrame, nb_games: int, blocks: int) -> Column:
+    """A tournament stays in one block, so that one rating serves all of a player's games in it.
 
-def _retreat(state: DataFrame, products: _Products) -> DataFrame:
-    """Take back part of the last step."""
-    step = f"{-products.overshoot:.17e} * {_STEPS[-1]}"
-    steps = [*_STEPS[:-1], f"{_STEPS[-1]} + {step}"]
-    return _moved(state, step, steps, [*_FALLS[:-1], f"{_FALLS[-1]} + surplus"])
+    The few that would fill over a sixteenth of a block are spread by pairing, as are the games
+    without a tournament. So neither a huge league nor a busy account fills a task.
+    """
+    sizes = games.groupBy("tournament_id").count().dropna()
+    large = [row[0] for row in sizes.where(F.col("count") > nb_games / (16 * blocks)).collect()]
+    pair = F.least("white_id", "black_id"), F.greatest("white_id", "black_id")
+    is_spread = F.isnull("tournament_id") | F.col("tournament_id").isin(large)
+    key = F.when(is_spread, F.xxhash64(*pair)).otherwise(F.xxhash64("tournament_id"))
+    return F.pmod(key, F.lit(blocks)).alias("block")
 
 
-def _moved(state: DataFrame, step: str, steps: list[str], falls: list[str]) -> DataFrame:
-    memory = [f"{value} AS {name}" for value, name in zip(steps + falls, _STEPS + _FALLS)]
-    return state.selectExpr(
-        "player_id", "nb", "score", "anchor", f"rating + {step} AS rating", *memory
-    )
+def _dealt(rows: DataFrame, blocks: int) -> RDD:
+    """The columns of ``rows`` as parcels of arrays, in the partition of their ``block``."""
+    return _opened(rows.mapInArrow(task.parcels, _PARCELS), blocks)
 
 
-def _evaluate(moved: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add each player's surplus and curvature at the new ratings, and complete the last fall."""
-    real = against_expectation(pairs, moved).groupBy("player_id").agg(
-        F.sum("surplus").alias("surplus"), F.sum("variance").alias("variance")
-    )
-    joined = moved.join(real, "player_id").withColumn(
-        "p", expected_score(F.col("rating"), F.col("anchor"))
-    )
-    surplus = f"(surplus + {IMAGINARY_DRAWS} * (0.5 - p))"
-    anchoring = f"{LOG_ODDS_PER_POINT:.17e} * {IMAGINARY_DRAWS} * p * (1 - p)"
-    curvature = f"{LOG_ODDS_PER_POINT:.17e} * variance + {anchoring}"
-    return joined.selectExpr(
-        *moved.drop(_FALLS[-1]).columns,
-        f"{_FALLS[-1]} - {surplus} AS {_FALLS[-1]}",
-        f"{surplus} AS surplus",
-        f"{anchoring} AS anchoring",
-        # Far from all opponents the curvature vanishes, and a step must not grow without bound.
-        f"greatest({curvature}, abs({surplus}) / {SCALE}, 1e-12) AS curvature",
-    )
+def _opened(parcels: DataFrame, blocks: int) -> RDD:
+    return parcels.rdd.mapValues(pickle.loads).partitionBy(blocks)
+
+
+def _delivered(messages: RDD, receivers: RDD) -> RDD:
+    """Each block of ``receivers`` with its messages. Only the messages are shuffled."""
+    blocks = receivers.getNumPartitions()
+    return receivers.cogroup(messages.partitionBy(blocks), blocks)
+
+
+def _evaluate(moved: RDD, pairs: RDD, *totals: str) -> RDD:
+    """The players with their surplus and curvature at the new ratings, and any more ``totals``."""
+    names = "surplus", "variance", *totals
+    sums = _delivered(moved.flatMap(task.ratings), pairs).flatMap(partial(task.sums, names=names))
+    return _delivered(sums, moved).mapValues(partial(task.evaluate, names=names))

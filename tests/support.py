@@ -1,13 +1,16 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
 import math
-from contextlib import contextmanager
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rookledger.schemas import FEEDS, RECORDS, TABLES
@@ -104,3 +107,38 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(
         frame._jdf.queryExecution(), "formatted"
     )
+
+
+def bytes_moved(spark, action):
+    """The result of ``action``, and the bytes that its jobs shuffled, spilled and wrote.
+
+    Spark remembers only its latest stages, so they are looked at while the action runs.
+    """
+    context, tag, moved, ended = spark.sparkContext, uuid4().hex, {}, set()
+    scala = context._jsc.sc()
+
+    def tagged():
+        context.addJobTag(tag)
+        try:
+            return action()
+        finally:
+            context.removeJobTag(tag)
+
+    def look():
+        for job in scala.statusTracker().getJobIdsForTag(tag):
+            if job not in ended and (info := context.statusTracker().getJobInfo(job)):
+                for number in info.stageIds:
+                    with suppress(Py4JJavaError):
+                        stage = scala.statusStore().lastStageAttempt(number)
+                        sizes = stage.shuffleWriteBytes(), stage.diskBytesSpilled()
+                        moved[number] = max(moved.get(number, 0), sum(sizes) + stage.outputBytes())
+                if info.status == "SUCCEEDED":
+                    ended.add(job)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(tagged)
+        while wait([running], timeout=2).not_done:
+            look()
+    time.sleep(1)
+    look()
+    return running.result(), sum(moved.values())
