@@ -14,6 +14,7 @@ from rookledger.functions.periods import (
     month_number,
     month_order,
 )
+from rookledger.operators.crowds import crowded_keys, split_crowded
 from rookledger.operators.keyed import of_known_players, skew_join
 from rookledger.operators.players import best
 from rookledger.operators.ranking import best_first, rank_by_counting, rank_by_rating, top_per_group
@@ -130,20 +131,37 @@ def rating_diff(
     )
 
 
-def rank_diff(ranked: DataFrame, players: DataFrame, cross_year: bool = False) -> DataFrame:
+def crowded_careers(rows: DataFrame) -> DataFrame:
+    """The ids of the players with more than ``ORDINARY_CAREER`` rows."""
+    return crowded_keys(rows.where("player_id IS NOT NULL"), ["player_id"], ORDINARY_CAREER)
+
+
+def rank_diff(
+    ranked: DataFrame,
+    players: DataFrame,
+    cross_year: bool = False,
+    rankings: DataFrame | None = None,
+    lazy: bool = False,
+) -> DataFrame:
     """The places gained in ``monthly_ranks`` from each month to the next.
 
-    December to January counts only with ``cross_year``. Gaps are never bridged.
+    December to January counts only with ``cross_year``. Gaps are never bridged. Ordinary careers
+    are named and paired after one shuffle, and crowded ones by joins that Spark can split. They
+    are told apart more cheaply if the ``rankings`` that were ranked are given. With ``lazy``
+    nothing is read until the result is.
     """
     if cross_year:
         ranked = ranked.withColumns({"step": month_number(), "year": F.lit(0)})
     else:
         ranked = ranked.withColumn("step", F.col("month").cast("long"))
-    before = of_known_players(ranked, players, "name").selectExpr(
-        "player_id", "name", "year", "step + 1 AS step", "month AS month1", "rank AS rank1"
-    )
-    after = ranked.selectExpr("player_id", "year", "step", "month AS month2", "rank AS rank2")
-    return skew_join(before, after, ["player_id", "year", "step"]).selectExpr(
+    steps = ranked.select(*PLAYER_MONTH, "step", "rank").where("player_id IS NOT NULL")
+    crowded = crowded_careers(steps if rankings is None else rankings)
+    if not lazy and crowded.isEmpty():
+        pairs = _adjacent_in_place(steps, players)
+    else:
+        few, many = split_crowded(steps, crowded)
+        pairs = _adjacent_in_place(few, players).unionByName(_adjacent_by_join(many, players))
+    return pairs.selectExpr(
         "player_id", "name", "month1", "rank1", "month2", "rank2", "rank1 - rank2 AS places_gagnees"
     )
 
@@ -181,6 +199,25 @@ def monthly_movers(rankings: DataFrame, players: DataFrame, limit: int = 10) ->
     )
 
 
+def _adjacent_in_place(steps: DataFrame, players: DataFrame) -> DataFrame:
+    """Each year of a short career becomes one list, which is unfolded against itself."""
+    years = steps.repartition("player_id").groupBy("player_id", "year").agg(
+        F.collect_list(F.struct("step", "month", "rank")).alias("months")
+    )
+    first, second = (F.inline("months").alias(f"step{n}", f"month{n}", f"rank{n}") for n in "12")
+    named = years.join(players.select("player_id", "name"), "player_id")
+    pairs = named.select("*", first).select("*", second)
+    return pairs.where("year IS NOT NULL AND step2 = step1 + 1").drop("months", "step1", "step2")
+
+
+def _adjacent_by_join(steps: DataFrame, players: DataFrame) -> DataFrame:
+    before = of_known_players(steps, players, "name").selectExpr(
+        "player_id", "name", "year", "step + 1 AS step", "month AS month1", "rank AS rank1"
+    )
+    after = steps.selectExpr("player_id", "year", "step", "month AS month2", "rank AS rank2")
+    return skew_join(before, after, ["player_id", "year", "step"]).drop("step")
+
+
 def _earlier_and_later(
     rows: DataFrame, players: DataFrame, min_gain: int | None = None, lazy: bool = False
 ) -> DataFrame:
@@ -191,12 +228,10 @@ def _earlier_and_later(
     later ratings are left out before any pairing.
     """
     rows = rows.where("player_id IS NOT NULL AND year IS NOT NULL")
-    sizes, names = rows.groupBy("player_id").count(), players.select("player_id", "name")
-    crowded = sizes.where(F.col("count") > ORDINARY_CAREER).select("player_id")
+    crowded, names = crowded_careers(rows), players.select("player_id", "name")
     if not lazy and crowded.isEmpty():
         return _paired_in_place(rows, names, min_gain)
-    crowded = crowded if lazy else materialize(crowded)
-    few, many = (skew_join(rows, crowded, ["player_id"], how) for how in ("left_anti", "left_semi"))
+    few, many = split_crowded(rows, crowded if lazy else materialize(crowded))
     ordinary = _paired_in_place(few, names, min_gain)
     return ordinary.unionByName(_paired_by_month(many, names, min_gain))
 

@@ -1,16 +1,21 @@
 """Checks of the rules that Parquet cannot enforce. Clean tables give no rows."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookledger.functions.results import LEGAL_RESULTS
+from rookledger.operators import packed_rows
 from rookledger.operators.edits import ID_COLUMNS
 from rookledger.operators.history import HAS_MONTH, MONTH, PLAYER_MONTH
 from rookledger.operators.keyed import last_per_key, of_known_players, salt
 from rookledger.sources.scratch import materialize
 
+# Fewer rows than this do not repay the start of Python workers.
+_WORTH_PACKING = 100_000
+
 
 def game_faults() -> dict[str, Column]:
     """The rules that a game can break on its own. A missing result or id breaks none."""
@@ -78,14 +83,26 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return missing.selectExpr("relationship", "id AS missing_id", "nb")
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def row_changes(
+    before: DataFrame,
+    after: DataFrame,
+    expected_rows: int = 0,
+    key: str | None = None,
+    crowded: Collection = (),
+) -> DataFrame:
     """One row that counts two states of a table, and the whole rows that only one of them has.
 
-    Null equals null, and each surplus copy of a repeated row counts.
+    Null equals null, and each surplus copy of a repeated row counts. The other arguments change
+    only the cost. Given many ``expected_rows`` in both states together, rows travel packed by
+    ``key``, the first column by default, except for its ``crowded`` values.
     """
     states = before.withColumn("_new", F.lit(False)).union(after.withColumn("_new", F.lit(True)))
-    copies = states.groupBy(*before.columns).agg(
-        F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")
+    if expected_rows >= _WORTH_PACKING and {x for _, x in states.dtypes} <= packed_rows.PACKABLE:
+        counts = packed_rows.matched(states, key or before.columns[0], expected_rows, crowded)
+    else:
+        counts = states.selectExpr("*", "bigint(NOT _new) AS _before", "bigint(_new) AS _after")
+    copies = counts.groupBy(*counts.drop("_new", "_before", "_after").columns).agg(
+        F.sum("_before").alias("_before"), F.sum("_after").alias("_after")
     )
     totals = {
         "nb_before": "_before",

@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookledger.operators.crowds import crowded_keys, flag_crowded
 from rookledger.sources.scratch import materialize
 
-# Equal ratings are counted in cells of 2 ** this consecutive ids.
+# Up to this many equal ratings are numbered in one task.
+ORDINARY_TIE = 100_000
+
+# More are counted in cells of 2 ** this consecutive ids.
 _CELL_BITS = 16
 
 
@@ -94,16 +98,20 @@ def rank_by_rating(
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 
-def rank_by_counting(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+def rank_by_counting(
+    rows: DataFrame, within: Sequence[str], ordinary_tie: int = ORDINARY_TIE
+) -> DataFrame:
     """Add the ``rank`` of ``rank_by_rating`` without storing anything, as a view must.
 
     A rank is the rows of better ratings, plus those of earlier cells of the same rating, plus the
-    place in the cell. A cell is a range of ids, so a large tie is divided. Groups may not be null.
+    place in the cell. A large tie is divided into cells by ranges of ids, and any other is one
+    cell, so that there are far fewer cells than rows. Groups may not be null.
     """
-    keyed = rows.withColumns(
-        {"_tie": F.struct("rating"), "_cell": F.shiftright("player_id", _CELL_BITS)}
-    )
     tie, cell = [*within, "_tie"], [*within, "_tie", "_cell"]
+    tied = rows.withColumn("_tie", F.struct("rating"))
+    keyed = flag_crowded(tied, crowded_keys(tied, tie, ordinary_tie)).withColumn(
+        "_cell", F.shiftright("player_id", _CELL_BITS) * F.isnotnull("_crowded").cast("int")
+    )
     cells = keyed.groupBy(*cell).count()
     # The head row of a rating has no cell, so it comes first, and stands for all better ratings.
     heads = cells.groupBy(*tie).agg(F.sum("count").alias("size")).select(

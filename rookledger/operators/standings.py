@@ -1,13 +1,14 @@
 """Points, tie-breaks and places within each tournament.
 
 One tournament may be an online league with a third of all games, and one account may play most
-of those. Nothing here is partitioned by tournament alone until it has been reduced to counts.
+of those. Such a league is never partitioned by tournament alone until it is reduced to counts.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookledger.functions.results import white_score
+from rookledger.operators.crowds import crowded_keys, split_crowded
 from rookledger.operators.games import both_sides, by_colour, scored_sides
 from rookledger.operators.keyed import of_known_players, only_ids, salt, skew_join
 from rookledger.operators.ranking import best_first, count_ahead, top_per_group
@@ -16,6 +17,9 @@ from rookledger.sources.scratch import materialize
 ENTRY = ["tournament_id", "player_id"]
 PAIRING = ["tournament_id", "white_id", "black_id"]
 
+# A tournament of up to this many games, as even a large open is, is scored within one task.
+ORDINARY_TOURNAMENT = 10_000
+
 # Tie-breaks are multiples of a quarter point, and a band holds this many consecutive ones.
 _BAND_WIDTH = 4_096
 
@@ -58,10 +62,8 @@ def pair_totals(games: DataFrame) -> DataFrame:
 
     Totals of separate lots of games may be put together with a plain union.
     """
-    score = white_score()
-    return games.where("tournament_id IS NOT NULL").groupBy(*PAIRING).agg(
-        F.sum(F.zeroifnull(score)).alias("white_pts"),
-        F.sum(F.zeroifnull(1 - score)).alias("black_pts"),
+    return _game_points(games).groupBy(*PAIRING).agg(
+        F.sum("white_pts").alias("white_pts"), F.sum("black_pts").alias("black_pts")
     )
 
 
@@ -75,13 +77,7 @@ def sonneborn_berger(games: DataFrame, players: DataFrame) -> DataFrame:
 
 def tournament_scores(totals: DataFrame, players: DataFrame) -> DataFrame:
     """From ``pair_totals``, ``pts`` and ``sb_score`` of all who have a place in the standings."""
-    sides = _scores_against(totals)
-    points = of_known_players(sides.groupBy(*ENTRY).agg(F.sum("score").alias("pts")), players)
-    opponents = points.withColumnRenamed("player_id", "opponent_id")
-    met = skew_join(sides, opponents, ["opponent_id", "tournament_id"])
-    parts = met.selectExpr(*ENTRY, "score * pts AS earned").unionByName(points, True)
-    scores = parts.groupBy(*ENTRY).agg(F.max("pts").alias("pts"), F.sum("earned").alias("sb_score"))
-    return scores.dropna(subset=["pts", "sb_score"])
+    return _with_tie_breaks(_points(totals, players), totals)
 
 
 def scores_after(
@@ -120,15 +116,21 @@ def tournament_standings(
     With ``lazy`` nothing is stored, and a later filter on the tournament reaches the scans too.
     """
     games, players = of_tournament(games, players, tournament_id)
-    scores = tournament_scores(pair_totals(games), players)
-    return standings_of(scores if lazy else materialize(scores), players)
+    results = _game_points(games)
+    points = _points(results, players)
+    leagues = crowded_keys(results, ["tournament_id"], ORDINARY_TOURNAMENT)
+    if not lazy and leagues.isEmpty():
+        return _named(materialize(_placed_by_tournament(points, results)), players)
+    (few, many), (few_points, many_points) = (split_crowded(x, leagues) for x in (results, points))
+    # A later filter would not reach the scan behind the nested join that picks a league's points.
+    in_leagues = _with_tie_breaks(points if lazy else many_points, many)
+    placed = _placed_by_tournament(few_points, few).unionByName(with_places(in_leagues))
+    return _named(placed if lazy else materialize(placed), players)
 
 
 def standings_of(scores: DataFrame, players: DataFrame) -> DataFrame:
     """``tournament_scores`` with names and places."""
-    return of_known_players(with_places(scores), players, "name").select(
-        *ENTRY, "name", "pts", "sb_score", "classement"
-    )
+    return _named(with_places(scores), players)
 
 
 def with_places(scores: DataFrame) -> DataFrame:
@@ -159,6 +161,53 @@ def with_places(scores: DataFrame) -> DataFrame:
     return placed.where("player_id IS NOT NULL").select(*scores.columns, "classement")
 
 
+def _game_points(games: DataFrame) -> DataFrame:
+    """The columns of ``pair_totals`` for each single game."""
+    score = white_score()
+    return games.where("tournament_id IS NOT NULL").select(
+        *PAIRING, F.zeroifnull(score).alias("white_pts"), F.zeroifnull(1 - score).alias("black_pts")
+    )
+
+
+def _points(totals: DataFrame, players: DataFrame) -> DataFrame:
+    points = _scores_against(totals).groupBy(*ENTRY).agg(F.sum("score").alias("pts"))
+    return of_known_players(points, players)
+
+
+def _with_tie_breaks(points: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``points`` of those who met a stored opponent in ``totals``, with their ``sb_score``."""
+    opponents = points.withColumnRenamed("player_id", "opponent_id")
+    met = skew_join(_scores_against(totals), opponents, ["opponent_id", "tournament_id"])
+    return _summed(met.selectExpr(*ENTRY, "score * pts AS earned").unionByName(points, True))
+
+
+def _placed_by_tournament(points: DataFrame, totals: DataFrame) -> DataFrame:
+    """Tie-breaks and places after one shuffle, for tournaments that each fit into a task.
+
+    A player's points travel as a game against themselves without a score, so that they lie among
+    the sides of all who met that player.
+    """
+    own = points.selectExpr(
+        "tournament_id", "player_id AS white_id", "player_id AS black_id", "pts"
+    )
+    sides = both_sides(totals.unionByName(own, True).repartition("tournament_id"))
+    opponents_points = F.max("pts").over(Window.partitionBy("tournament_id", "opponent_id"))
+    parts = sides.withColumn("earned", by_colour("white_pts", "black_pts") * opponents_points)
+    best_down = Window.partitionBy("tournament_id").orderBy(F.desc("pts"), F.desc("sb_score"))
+    return _summed(parts).withColumn("classement", F.rank().over(best_down))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    scores = parts.groupBy(*ENTRY).agg(F.max("pts").alias("pts"), F.sum("earned").alias("sb_score"))
+    return scores.dropna(subset=["pts", "sb_score"])
+
+
+def _named(placed: DataFrame, players: DataFrame) -> DataFrame:
+    return of_known_players(placed, players, "name").select(
+        *ENTRY, "name", "pts", "sb_score", "classement"
+    )
+
+
 def _scores_against(totals: DataFrame, scan_per_colour: bool = False) -> DataFrame:
     """What each side of ``pair_totals`` scored against the other."""
     score = by_colour("white_pts", "black_pts").alias("score")

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookledger.functions.periods import DEFAULT_AS_OF
 from rookledger.operators import games, history, players, standings
@@ -18,6 +19,9 @@ from rookledger.session import side_by_side
 from rookledger.sources.database import Database, after_commit
 from rookledger.sources.scratch import cleaning_up, materialize
 
+# The month pairs of up to this many crowded careers are each compared in many tasks.
+_SPREAD_CAREERS = 1_000
+
 
 class _Published(NamedTuple):
     """What a view was built from, and the hash by which its plan is recognised."""
@@ -126,16 +130,30 @@ def live_views(
         maintenance.record_games(spark, data_dir, db.folder.path, as_of)
         maintenance.upsert_players(spark, data_dir, db.folder.path)
         maintenance.cascade_delete(spark, data_dir, db.folder.path, as_of)
+    sizes, crowded = _expected_sizes(Database(spark, db.folder.path), as_of)
 
     def compare(name: str) -> DataFrame:
-        changes = row_changes(before[name], spark.table(name))
+        by_player = ("player_id", crowded) if ("player_id", "bigint") in before[name].dtypes else ()
+        changes = row_changes(before[name], spark.table(name), 2 * sizes[name], *by_player)
         return materialize(changes.selectExpr(f"'{name}' AS view_name", "*"))
 
     return reduce(DataFrame.union, side_by_side(spark, *[partial(compare, x) for x in before]))
 
 
+def _expected_sizes(db: Database, as_of: datetime) -> tuple[dict[str, int], list[int]]:
+    """About how many rows each view has at most, and the ids of the most crowded careers."""
+    counts = {table: db.table(table).count() for table in ("players", "games", "rankings")}
+    sizes = {name: counts[tables[0]] for name, (tables, _) in _views(as_of).items()}
+    careers = db.table("rankings").groupBy("player_id").count().dropna()
+    (pairs,) = careers.selectExpr("zeroifnull(sum(count * count div 2))").head()
+    crowded = careers.where(F.col("count") > history.ORDINARY_CAREER).orderBy(F.desc("count"))
+    sizes["v_rating_diff"] = min(pairs, counts["rankings"] * history.ORDINARY_CAREER // 2)
+    return sizes, [career.player_id for career in crowded.take(_SPREAD_CAREERS)]
+
+
 def _rank_diff(rankings: DataFrame, stored: DataFrame) -> DataFrame:
-    return history.rank_diff(history.monthly_ranks(rankings, stored, lazy=True), stored)
+    ranked = history.monthly_ranks(rankings, stored, lazy=True)
+    return history.rank_diff(ranked, stored, rankings=rankings, lazy=True)
 
 
 def _views_of(spark: SparkSession) -> _SessionViews:
