@@ -11,6 +11,7 @@ from rookledger.operators import packed_rows
 from rookledger.operators.edits import ID_COLUMNS
 from rookledger.operators.history import HAS_MONTH, MONTH, PLAYER_MONTH
 from rookledger.operators.keyed import last_per_key, of_known_players, salt
+from rookledger.operators.sieve import bloom_filter, keys_held_twice, sift
 from rookledger.sources.scratch import materialize
 
 # Fewer rows than this do not repay the start of Python workers.
@@ -45,7 +46,8 @@ def _violations(rows: DataFrame, table: str, key: str, rules: dict[str, Column])
 
 def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys held by several rows, with the number of rows and of different ``versions``."""
-    versions = rows.groupBy(*rows.columns).count()
+    suspects, _ = sift(rows, (key, bloom_filter(keys_held_twice(rows, key))))
+    versions = suspects.groupBy(*rows.columns).count()
     keys = versions.groupBy(*key).agg(F.sum("count").alias("nb"), F.count("*").alias("versions"))
     return keys.where("nb > 1")
 
