@@ -18,6 +18,7 @@ from rookledger.operators.crowds import crowded_keys, split_crowded
 from rookledger.operators.keyed import of_known_players, skew_join
 from rookledger.operators.players import best
 from rookledger.operators.ranking import best_first, rank_by_counting, rank_by_rating, top_per_group
+from rookledger.operators.sieve import bloom_filter, missing_keys, sift
 from rookledger.sources.scratch import materialize
 
 MONTH = ["year", "month"]
@@ -66,6 +67,14 @@ def latest_rankings(rankings: DataFrame) -> DataFrame:
     return flagged.where("NOT superseded").drop("superseded")
 
 
+def possibly_latest(rankings: DataFrame) -> DataFrame:
+    """A small part of the history with the same ``latest_rankings``, found without shuffling it."""
+    dated = rankings.withColumn("_order", month_order(F.col("year"), F.col("month")))
+    newest = ["player_id", "_order"], bloom_filter(newest_months(rankings))
+    suspects, _ = sift(dated, newest, also=F.isnull("player_id") | F.isnull("_order"))
+    return suspects.drop("_order")
+
+
 def top_latest_ratings(rankings: DataFrame, players: DataFrame, limit: int = 20) -> DataFrame:
     """The best ratings among the stored players' newest history rows."""
     contenders = top_per_group(latest_rankings(rankings), ["player_id"], best_first(), limit)
@@ -108,8 +117,13 @@ def monthly_ranks(rankings: DataFrame, players: DataFrame, lazy: bool = False) -
 
     The rows are sorted now and stored. With ``lazy`` they are counted whenever the result is read.
     """
-    dated = of_known_players(rankings.where(HAS_MONTH).select(*PLAYER_MONTH, "rating"), players)
-    return rank_by_counting(dated, MONTH) if lazy else rank_by_rating(dated, within=MONTH)
+    dated = rankings.where(HAS_MONTH).select(*PLAYER_MONTH, "rating")
+    if lazy:
+        return rank_by_counting(of_known_players(dated, players), MONTH)
+    # Only the rows that may be an unknown player's are shuffled to meet the players.
+    unknown = bloom_filter(missing_keys(dated, players.select("player_id")))
+    suspects, known = sift(dated, (["player_id"], unknown))
+    return rank_by_rating(known.union(of_known_players(suspects, players)), within=MONTH)
 
 
 def rating_diff(

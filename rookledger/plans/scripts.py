@@ -133,9 +133,10 @@ def _sections(federation: Federation) -> Iterator[tuple[str, dict[str, DataFrame
         "tournament_performance": standings.tournament_performance(played, members),
         "top_tournament_performers": standings.top_tournament_performers(played, members),
     }
+    recent = scratch.materialize(history.possibly_latest(rankings))
     yield "latest", {
-        "latest_rankings": history.latest_rankings(rankings),
-        "top_latest_ratings": history.top_latest_ratings(rankings, members),
+        "latest_rankings": history.latest_rankings(recent),
+        "top_latest_ratings": history.top_latest_ratings(recent, members),
     }
     yield "archive", {"archived_ratings": federation.archive_month()}
 
@@ -143,7 +144,7 @@ def _sections(federation: Federation) -> Iterator[tuple[str, dict[str, DataFrame
     ranked = history.monthly_ranks(rankings, members)
     yield "movers", {
         "rating_diff": history.rating_diff(rankings, members),
-        "rank_diff": history.rank_diff(ranked, members),
+        "rank_diff": history.rank_diff(ranked, members, rankings=rankings),
         "big_movers": history.big_movers(ranked, members),
     }
     yield "purge", {"orphan_players": federation.purge_orphans()}
